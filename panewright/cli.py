@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from panewright.plans.catalog import JOBS
 from panewright.session import build_session
 from panewright.storage import output_folder
-from panewright.streaming.job import published_messages
 from panewright.streaming.options import Mode, RunOptions
-from panewright.streaming.sinks import console
+from panewright.streaming.sinks import console, published_messages
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:

@@ -64,14 +64,19 @@ def session_results(
     )
 
 
+def as_fragments(rows: DataFrame, time_col: str = ARRIVAL) -> DataFrame:
+    """Each row as a fragment of its own."""
+    return rows.withColumns(dict.fromkeys(["first_ts", "last_ts"], F.col(time_col))).drop(time_col)
+
+
 def assign_sessions(
     fragments: DataFrame, keys: Sequence[str], gap: int, totals: Measures | None = None
 ) -> DataFrame:
     """Widen `first_ts` and `last_ts` of every fragment to those of its session, and add `totals`.
 
-    This is for fragments that are cut finer than `keys`, such as per game and player for sessions
-    per game. A hot key can have any number of those, so they are never ordered per key: sessions
-    are found from the occupied slots alone and joined back on key and slot.
+    This is for single rows, or fragments that are cut finer than `keys`. A hot key can have any
+    number of those, so they are never ordered per key: sessions are found from the occupied slots
+    alone and joined back on key and slot.
     """
     totals = totals or {}
     fragments = fragments.withColumn("_slot", floor_time("first_ts", gap))

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panewright.functions.clock import ARRIVAL, MINUTE, SEQ
-from panewright.operators.combiners import Combiner
-from panewright.operators.windows import Tumbling, window_aggregate
+from panewright.functions.deliveries import seq_range
+from panewright.operators.windows import Tumbling
 from panewright.sources import records
 from panewright.sources.tables import BATTLE_MESSAGES, STORE_MESSAGES, Table
 from panewright.streaming.job import Job
@@ -21,15 +21,24 @@ def feed_health(
     job = Job(spark, data_dir, options)
     store = _deliveries(job, "store", STORE_MESSAGES, records.SALE)
     battle = _deliveries(job, "battle", BATTLE_MESSAGES, records.BATTLE)
-    # A stream cannot count distinct values exactly, so deliveries are first counted per message.
-    messages = store.unionByName(battle).groupBy(*store.columns).count()
-    copies = F.col("count")
-    amounts = {"n_rows": copies, "n_redelivered": copies - 1, "n_bytes": copies * F.col("length")}
-    for outcome in (*records.REJECT_REASONS, WELL_FORMED):
-        amounts[f"n_{outcome}"] = F.when(F.col("outcome") == outcome, copies).otherwise(0)
-    measures = {name: Combiner(amount, F.sum) for name, amount in amounts.items()}
-    minutes = window_aggregate(messages, ["feed"], Tumbling(MINUTE), measures)
-    return job.publish(minutes.drop("window_end"))
+    outcomes = (*records.REJECT_REASONS, WELL_FORMED)
+    counts = {
+        "n_rows": F.count("*"),
+        "n_redelivered": F.count("*") - F.size(F.collect_set(SEQ)),
+        "n_bytes": F.sum("length"),
+        **{f"n_{outcome}": F.count_if(F.col("outcome") == outcome) for outcome in outcomes},
+    }
+    ranges = (
+        store.unionByName(battle)
+        .groupBy("feed", Tumbling(MINUTE).bounds(ARRIVAL), seq_range())
+        .agg(*(count.alias(name) for name, count in counts.items()))
+    )
+
+    def add_up(closed: DataFrame) -> DataFrame:
+        minutes = closed.groupBy("feed", F.col("window.start").alias("window_start"))
+        return minutes.agg(*(F.sum(name).alias(name) for name in counts))
+
+    return job.publish(ranges, finish=add_up)
 
 
 def _deliveries(job: Job, feed: str, table: Table, layout: records.Layout) -> DataFrame:

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from panewright.functions.clock import ARRIVAL, SEQ
 from panewright.operators import combiners
 from panewright.operators.combiners import Combiner
-from panewright.operators.windows import Session, window_aggregate
+from panewright.operators.windows import Session
 from panewright.sources.tables import BATTLE_MESSAGES, STORE_MESSAGES
+from panewright.streaming.carry import Carry
+from panewright.streaming.incremental import closed_sessions, first_deliveries
 from panewright.streaming.job import Job
 from panewright.streaming.options import DEFAULT_OPTIONS, RunOptions
 
@@ -29,16 +31,13 @@ def suppress_resends(
     Equal values less than `timeout` seconds apart form a chain. Its first message is kept, and
     `n_resends` counts the others. Repeated deliveries of one `seq` are not resends.
     """
+
+    def step(deliveries: DataFrame, carry: Carry) -> DataFrame:
+        measures = {"first": Combiner(F.struct(ARRIVAL, SEQ), F.min), "n": combiners.count()}
+        messages = first_deliveries(deliveries, carry)
+        chains = closed_sessions(messages, carry, ["value"], Session(timeout), measures)
+        n_resends = (F.col("n") - 1).alias("n_resends")
+        return chains.select(f"first.{SEQ}", f"first.{ARRIVAL}", "value", n_resends)
+
     job = Job(spark, data_dir, options)
-    deliveries = job.watermarked(job.read(BATTLE_MESSAGES).where(F.isnotnull("value")))
-    messages = deliveries.groupBy(SEQ, ARRIVAL, "value").count()
-    measures = {"first": Combiner(F.struct(ARRIVAL, SEQ), F.min), "n": combiners.count()}
-    chains = window_aggregate(messages, ["value"], Session(timeout), measures)
-    return job.publish(
-        chains.select(
-            F.col("first")[SEQ].alias(SEQ),
-            F.col("window_start").alias(ARRIVAL),
-            "value",
-            (F.col("n") - 1).alias("n_resends"),
-        )
-    )
+    return job.publish_steps(job.read(BATTLE_MESSAGES).where(F.isnotnull("value")), step)

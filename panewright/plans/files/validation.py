@@ -1,13 +1,14 @@
 """A gate that loads sound sales files and holds back the others."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panewright.plans.retail.sales import CITIES
 from panewright.sources import records
-from panewright.sources.text_files import STORE_FILES, split_lines
+from panewright.sources.text_files import STORE_FILES, is_first_line, split_lines
 from panewright.streaming.job import Job
 from panewright.streaming.options import BATCH_OPTIONS, RunOptions
 
@@ -16,23 +17,36 @@ class RefusedFilesError(ValueError):
     """A strict run met files that it cannot load."""
 
 
-def file_verdicts(files: DataFrame, cities: Sequence[str] = CITIES) -> DataFrame:
+def file_verdicts(blocks: DataFrame, cities: Sequence[str] = CITIES) -> DataFrame:
     """Per file, how many lines a profit run for `cities` would take and how many would stop it."""
-    fatal = records.stops_profit_run(cities)
-    counts = (
-        records.parse_sale_lines(split_lines(files, skip_header=True))
-        .groupBy("file_name")
+    is_sale = ~is_first_line()
+    fatal = is_sale & records.stops_profit_run(cities)
+    counts = {
+        "n_lines": F.count_if(is_sale),
+        "n_selected": F.count_if(is_sale & F.col("store_location").isin(*cities)),
+        "n_fatal": F.count_if(fatal),
+    }
+    block = ["file_name", "offset"]
+    findings = (
+        records.parse_sale_lines(split_lines(blocks))
+        .groupBy(*block)
         .agg(
-            F.count("*").alias("n_lines"),
-            F.count_if(F.col("store_location").isin(*cities)).alias("n_selected"),
-            F.count_if(fatal).alias("n_fatal"),
-            F.min(F.when(fatal, F.col("line_number"))).alias("first_fatal_line"),
+            *(count.alias(name) for name, count in counts.items()),
+            F.count("*").alias("length"),
+            F.min(F.when(fatal, F.col("index") + 1)).alias("first_fatal"),
         )
     )
+    so_far = Window.partitionBy("file_name").orderBy("offset")
+    lines_before = F.sum("length").over(so_far) - F.col("length")
+    # The blocks themselves come along so that a file without lines gets a verdict too.
     return (
-        files.select("file_name")
-        .join(counts, "file_name", "left")
-        .fillna(0, ["n_lines", "n_selected", "n_fatal"])
+        findings.unionByName(blocks.select(*block), allowMissingColumns=True)
+        .withColumn("first_fatal", lines_before + F.col("first_fatal"))
+        .groupBy("file_name")
+        .agg(
+            *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts),
+            F.min("first_fatal").alias("first_fatal_line"),
+        )
         .withColumn("accepted", F.col("n_fatal") == 0)
     )
 
@@ -49,7 +63,7 @@ def file_validation_gate(
     any file fails before it loads anything.
     """
     job = Job(spark, data_dir, options)
-    files = job.load(STORE_FILES)
+    files = job.load(replace(STORE_FILES, list_empty=True))
     verdicts = file_verdicts(files, cities)
     job.add_table("verdicts", verdicts)
     verdicts = job.read_table("verdicts", like=verdicts)
@@ -59,5 +73,5 @@ def file_validation_gate(
     if options.strict and not refused.isEmpty():
         raise RefusedFilesError(f"{refused.count()} files were refused; see {job.folder.uri}")
     sound_lines = split_lines(files.join(refused, "file_name", "left_anti"), skip_header=True)
-    job.add_table("sales", records.sales(sound_lines, cities, strict=True))
+    job.add_table("sales", records.sales(sound_lines, cities, strict=True).drop("offset", "index"))
     return verdicts

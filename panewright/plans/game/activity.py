@@ -7,7 +7,7 @@ from panewright.functions.clock import ARRIVAL, MICROS, SEQ, add_seconds, floor_
 from panewright.operators import combiners
 from panewright.operators.combiners import Combiner
 from panewright.operators.running import overlapping_slices, running_sums
-from panewright.operators.sessions import assign_sessions, session_fragments
+from panewright.operators.sessions import as_fragments, assign_sessions
 from panewright.operators.transforms import fan_out
 from panewright.operators.windows import Sliding, window_aggregate
 from panewright.plans.game.battles import PLAY_SESSION, SCORE_WINDOW, both_players
@@ -22,18 +22,19 @@ ACTIVE_WINDOW = Sliding(300, 100)
 def play_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's battles, won or lost, cut into play sessions across games and weapons."""
     gap = PLAY_SESSION.gap
-    won = F.col("won").cast("long")
-    measures = {"wins": Combiner(won, F.sum), "losses": Combiner(1 - won, F.sum)}
-    sides = _known_sides(spark, data_dir, "game_id")
-    fragments = session_fragments(sides, ["player_id", "game_id"], gap, measures)
+    sides = as_fragments(_known_sides(spark, data_dir, "game_id"))
     return (
-        assign_sessions(fragments, ["player_id"], gap)
+        assign_sessions(sides, ["player_id"], gap)
         .groupBy(
             "player_id",
             F.col("first_ts").alias("window_start"),
             add_seconds("last_ts", gap).alias("window_end"),
         )
-        .agg(*combiners.from_partials(measures), F.count_distinct("game_id").alias("n_games"))
+        .agg(
+            F.count_if("won").alias("wins"),
+            F.count_if(~F.col("won")).alias("losses"),
+            F.count_distinct("game_id").alias("n_games"),
+        )
     )
 
 

@@ -26,7 +26,7 @@ def player_styles(spark: SparkSession, data_dir: str, styles: int = 4, min_wins:
     means = [F.avg(value).alias(name) for name, value in features.items()]
     players = battles.groupBy("player_id").agg(F.count("*").alias("wins"), *means)
     players = cut_lineage(players.where(F.col("wins") >= min_wins))
-    if players.isEmpty():
+    if len(players.select(*features).distinct().take(2)) < 2:
         return players.withColumn("style", F.lit(0))
 
     stages = [

@@ -55,13 +55,14 @@ def store_silence_alerts(
 
     def step(sales: DataFrame, carry: Carry) -> DataFrame:
         spells = closed_sessions(sales, carry, ["store_id"], Session(silence), measures={})
-        if carry.is_final:
-            spells = spells.where(F.unix_micros("window_end") <= carry.now.latest)
-        return spells.select(
+        alerts = spells.select(
             "store_id",
             add_seconds("window_end", -silence).alias("last_seen_ts"),
             F.col("window_end").alias("alert_ts"),
         )
+        if not carry.is_final:
+            return alerts
+        return alerts.where(F.col("alert_ts") <= alerts.select(F.max("last_seen_ts")).scalar())
 
     job = Job(spark, data_dir, options)
     return job.publish_steps(live_sales(job).select(ARRIVAL, "store_id"), step)

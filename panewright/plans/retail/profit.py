@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panewright.functions.clock import ARRIVAL, HOUR, MINUTE, SEQ, add_seconds, floor_time
+from panewright.functions.deliveries import seq_range
 from panewright.functions.messages import result_text
 from panewright.operators import combiners
 from panewright.operators.combiners import Measures
@@ -73,15 +74,20 @@ def store_profit_deduplicated(
 ) -> DataFrame:
     """Store profit per 20 seconds in which a message counts once, however often it is delivered.
 
-    Copies are merged by an aggregate rather than by `dropDuplicates`, so they already collapse
-    before the shuffle. A message is forgotten when its window closes.
+    A message is remembered, across micro-batches and restarts, until its window closes.
     """
     job = Job(spark, data_dir, options)
     sales = job.watermarked(live_sales(job, cities))
-    one_copy = {"profit": combiners.greatest("profit")}
-    messages = stamped_aggregate(sales, ["store_id", SEQ], STORE_WINDOW, one_copy)
-    measures = {"n_messages": combiners.count(), **_profit()}
-    return job.publish(window_aggregate(messages, ["store_id"], STORE_WINDOW, measures))
+    seen = sales.groupBy(STORE_WINDOW.bounds(ARRIVAL), seq_range()).agg(
+        F.collect_set(F.struct(SEQ, ARRIVAL, "store_id", "profit")).alias("messages")
+    )
+
+    def add_up(closed: DataFrame) -> DataFrame:
+        messages = closed.select(F.inline("messages"))
+        measures = {"n_messages": combiners.count(), **_profit()}
+        return window_aggregate(messages, ["store_id"], STORE_WINDOW, measures)
+
+    return job.publish(seen, finish=add_up)
 
 
 def profit_rollup(

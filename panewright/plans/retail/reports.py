@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from panewright.functions.clock import ARRIVAL, HOUR, MINUTE, floor_time, utc_day
 from panewright.operators import combiners
 from panewright.operators.running import top_per_group
-from panewright.operators.sessions import assign_sessions, session_fragments
+from panewright.operators.sessions import as_fragments, assign_sessions
 from panewright.operators.windows import Tumbling, window_aggregate
 from panewright.plans.retail.sales import (
     CITIES,
@@ -105,11 +105,9 @@ def session_window_attribution(
     sales = archived_sales(history, "store_id", "product_id")
     sales = sales.withColumn("window_start", floor_time(ARRIVAL, STORE_WINDOW.size))
     store_window, gap = ["store_id", "window_start"], PRODUCT_SESSION.gap
-    profit = combiners.total("profit")
-
-    fragments = session_fragments(sales, ["product_id", *store_window], gap, {"profit": profit})
+    totals = {"session_profit": combiners.total("profit")}
     shares = (
-        assign_sessions(fragments, ["product_id"], gap, {"session_profit": profit})
+        assign_sessions(as_fragments(sales), ["product_id"], gap, totals)
         .groupBy("product_id", F.col("first_ts").alias("session_start"), *store_window)
         .agg(F.sum("profit").alias("shared_profit"), F.max("session_profit").alias("session_profit"))
     )

@@ -1,6 +1,5 @@
 """Spark sessions and the settings that streaming jobs start with."""
 
-import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -10,7 +9,7 @@ from panewright.storage import SharedPath
 
 _STREAMING_PACKAGE = "org.apache.spark.sql.execution.streaming"
 
-STREAMING_DEFAULTS = {
+STATE_DEFAULTS = {
     # State lives on disk, so a backlog with many open windows does not exhaust the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         f"{_STREAMING_PACKAGE}.state.RocksDBStateStoreProvider"
@@ -30,8 +29,6 @@ POSIX_CHECKPOINT_DEFAULTS = {
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
-_STARTING = threading.Lock()
-
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session, or a new one. Master and resources come from `spark-submit`."""
@@ -41,27 +38,27 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
-@contextmanager
-def streaming_settings(
-    checkpoint: SharedPath, extra: Mapping[str, str] | None = None
-) -> Iterator[None]:
-    """Fill in the streaming settings that the session leaves unset, while queries are started.
-
-    A query copies its settings when it starts, so the session is left as it was found.
-    """
-    spark = checkpoint.spark
-    defaults = {
-        **STREAMING_DEFAULTS,
+def streaming_defaults(checkpoint: SharedPath) -> dict[str, str]:
+    """The settings for streaming queries that keep their state in `checkpoint`."""
+    cores = str(checkpoint.spark.sparkContext.defaultParallelism)
+    return {
+        **STATE_DEFAULTS,
         **(POSIX_CHECKPOINT_DEFAULTS if checkpoint.is_posix() else {}),
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-        **(extra or {}),
+        # Adaptive execution cannot resize state partitions, and each costs a commit per batch.
+        "spark.sql.shuffle.partitions": cores,
+        # Otherwise a micro-batch looks up its files with one task for each.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
     }
-    with _STARTING:
-        unset = [key for key in defaults if spark.conf.get(key, None) is None]
+
+
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, fill in those of `defaults` that the session leaves unset."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
         for key in unset:
-            spark.conf.set(key, defaults[key])
-        try:
-            yield
-        finally:
-            for key in unset:
-                spark.conf.unset(key)
+            spark.conf.unset(key)

@@ -1,0 +1,48 @@
+"""Reading one large text file with many tasks."""
+
+import io
+import re
+import sys
+from collections.abc import Iterator
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Tasks receive this module's code with their function, so executors need not install the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_HADOOP_PATH = re.compile(r"(?P<scheme>\w+):(?://(?P<authority>[^/]*))?(?P<path>.*)", re.DOTALL)
+
+
+def read_in_blocks(files: DataFrame, block_bytes: int) -> DataFrame:
+    """`file_name`, `offset` and `content` of each block of files listed with `path` and `length`."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in batch.to_pylist():
+                block["content"] = read_block(block.pop("path"), block["offset"], block_bytes)
+                yield pa.RecordBatch.from_pylist([block])
+
+    offsets = F.sequence(F.lit(0), F.col("length") - 1, F.lit(block_bytes))
+    ranges = files.select("path", "file_name", F.explode(offsets).alias("offset"))
+    # Ranges are tiny rows, so without a number adaptive execution would give them all to one task.
+    spread = ranges.repartition(files.sparkSession.sparkContext.defaultParallelism)
+    return spread.mapInArrow(read, "file_name string, offset bigint, content binary")
+
+
+def read_block(hadoop_path: str, offset: int, size: int) -> bytes:
+    """The whole lines of a file that start within the `size` bytes from `offset` on."""
+    scheme, authority, path = _HADOOP_PATH.fullmatch(hadoop_path).groups(default="")
+    system, path = FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}://{authority}{quote(path)}")
+    with io.BufferedReader(system.open_input_file(path)) as file:
+        if offset:
+            file.seek(offset - 1)
+            file.readline()
+        content = file.read(max(offset + size - file.tell(), 0))
+        if content and not content.endswith(b"\n"):
+            content += file.readline()
+    return content

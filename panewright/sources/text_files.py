@@ -1,70 +1,98 @@
 """Text files as one record per line, byte for byte.
 
 Spark's text source drops a byte order mark, ends lines at a lone CR and cannot tell a file's first
-line, so files are read as bytes and cut here, still with built-in functions.
+line. So files are read as *blocks* of whole lines, with `file_name`, `offset` and `content`, and
+the blocks are cut into lines with built-in functions.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from panewright.sources.byte_ranges import read_in_blocks
 from panewright.sources.tables import Table, stream_options
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 # This encoding maps every byte to one character and back, so invalid UTF-8 survives the split.
 _ONE_TO_ONE = "ISO-8859-1"
 
 
+@dataclass(frozen=True)
 class FileSet(Table):
-    """Files as rows of `file_name` and `content`.
+    """A folder of text files or, if its path ends in `.parquet`, an archive with one per row.
 
-    A path that ends in `.parquet` is an archive that holds such rows; any other is a folder of the
-    files themselves.
+    A file is one block, but in a folder one of more than `block_bytes` is read by several tasks.
+    Spark skips the empty files of a folder; `list_empty` brings them back in a batch.
     """
 
-    def __init__(self, name: str):
-        super().__init__(name, "file_name string, content binary")
+    schema: str = "file_name string, content binary"
+    block_bytes: int = 32 * 2**20
+    list_empty: bool = False
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         if _is_archive(path):
-            return super().read(spark, path)
-        return _read_folder(spark.read, path)
+            return _as_blocks(super().read(spark, path))
+        return self._read_folder(spark.read, path)
 
     def read_stream(
         self, spark: SparkSession, path: str, files_per_batch: int | None = None
     ) -> DataFrame:
         if _is_archive(path):
-            return super().read_stream(spark, path, files_per_batch)
-        return _read_folder(spark.readStream.options(**stream_options(files_per_batch)), path)
+            return _as_blocks(super().read_stream(spark, path, files_per_batch))
+        return self._read_folder(spark.readStream.options(**stream_options(files_per_batch)), path)
+
+    def _read_folder(self, reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+        files = reader.format("binaryFile").schema(_LISTING_SCHEMA).load(folder)
+        files = files.withColumn("file_name", F.substring_index("path", "/", -1))
+        is_large = F.col("length") > self.block_bytes
+        large = read_in_blocks(files.where(is_large), self.block_bytes)
+        blocks = _as_blocks(files.where(~is_large)).unionByName(large)
+        return blocks.unionByName(_as_blocks(_empty_files(files))) if self.list_empty else blocks
 
 
 STORE_FILES = FileSet("store_files")
 BATTLE_FILES = FileSet("battle_files")
 
 
-def split_lines(files: DataFrame, skip_header: bool = False) -> DataFrame:
-    """One row per line: `file_name`, `line_number`, from 1, and `value`, without its ending.
+def split_lines(blocks: DataFrame, skip_header: bool = False) -> DataFrame:
+    """One row per line: `file_name`, `offset`, `index` within the block, from 0, and `value`.
 
     A line ends at LF, at CR LF or at the end of the file, and a final ending opens no further line.
+    `value` is the line without its ending.
     """
-    pieces = files.select("file_name", F.split(F.decode("content", _ONE_TO_ONE), "\n").alias("all"))
-    lines = pieces.withColumn("last", F.size("all") - 1).select(
-        "file_name", "last", F.posexplode("all").alias("index", "text")
+    pieces = blocks.withColumn("pieces", F.split(F.decode("content", _ONE_TO_ONE), "\n"))
+    lines = pieces.withColumn("last", F.size("pieces") - 1).select(
+        "file_name", "offset", "last", F.posexplode("pieces").alias("index", "text")
     )
     index, text = F.col("index"), F.col("text")
     has_ending = index < F.col("last")
-    line = F.when(has_ending & text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return lines.where((has_ending | (text != "")) & (index >= int(skip_header))).select(
-        "file_name",
-        (index + 1).cast("long").alias("line_number"),
-        F.encode(line, _ONE_TO_ONE).alias("value"),
-    )
+    lines = lines.where(has_ending | (text != ""))
+    if skip_header:
+        lines = lines.where(~is_first_line())
+    line = F.when(has_ending & text.endswith("\r"), F.left(text, F.length(text) - 1))
+    value = F.encode(line.otherwise(text), _ONE_TO_ONE)
+    return lines.select("file_name", "offset", "index", value.alias("value"))
+
+
+def is_first_line() -> Column:
+    """Whether a row of `split_lines` is the first line of its file."""
+    return (F.col("offset") == 0) & (F.col("index") == 0)
 
 
 def _is_archive(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def _read_folder(reader, folder: str) -> DataFrame:
-    files = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(folder)
-    return files.select(F.substring_index("path", "/", -1).alias("file_name"), "content")
+def _as_blocks(files: DataFrame) -> DataFrame:
+    return files.select("file_name", F.lit(0).cast("long").alias("offset"), "content")
+
+
+def _empty_files(files: DataFrame) -> DataFrame:
+    """The files that are in Spark's listing of a folder but give no row."""
+    listed = [(unquote(uri.rpartition("/")[2]), b"") for uri in files.inputFiles()]
+    all_files = files.sparkSession.createDataFrame(listed, FileSet.schema)
+    return all_files.join(files, "file_name", "left_anti")

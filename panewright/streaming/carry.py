@@ -9,46 +9,39 @@ batch then share one implementation and cannot drift apart.
 import json
 from collections.abc import Callable
 from contextlib import ExitStack
-from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from panewright.storage import cached
 from panewright.streaming.sinks import BatchFolder
 
+# The watermark before any input, and after all of it.
 BEGINNING = -(2**63)
 END = 2**63 - 1
 
 
-@dataclass(frozen=True)
-class Progress:
-    """How far the input has come, in microseconds of arrival time."""
-
-    # Everything that arrived before this has been read. It is `END` once the input has ended.
-    watermark: int = BEGINNING
-    # The greatest arrival among the rows read.
-    latest: int = BEGINNING
-
-
 class Carry(ExitStack):
-    """What a step knows of the micro-batches before it, and what it leaves for the next one."""
-
-    def __init__(self, before: Progress, now: Progress, tables: dict[str, DataFrame]):
+    """What a step knows of the micro-batches before it, and what it leaves for the next one.
+
+    Everything that arrived before `watermark`, in microseconds, has been read. The defaults make a
+    step treat its rows as the whole input.
+    """
+
+    def __init__(
+        self,
+        previous_watermark: int = BEGINNING,
+        watermark: int = END,
+        tables: dict[str, DataFrame] | None = None,
+    ):
         super().__init__()
-        self.before, self.now = before, now
+        self.previous_watermark, self.watermark = previous_watermark, watermark
         self.kept: dict[str, DataFrame] = {}
-        self._tables = tables
-
-    @classmethod
-    def for_batch(cls) -> "Carry":
-        """The carry under which a step treats its rows as the whole input."""
-        return cls(Progress(), Progress(END), {})
+        self._tables = tables or {}
 
     @property
     def is_final(self) -> bool:
-        return self.now.watermark == END
+        return self.watermark == END
 
     def table(self, name: str) -> DataFrame | None:
         """What the previous micro-batch kept under `name`, if anything."""
@@ -69,43 +62,53 @@ class Carry(ExitStack):
 
     def has_passed(self, instant: Column | str) -> Column:
         """Whether everything up to `instant` has been read."""
-        return F.unix_micros(instant) < self.now.watermark
+        return F.lit(True) if self.is_final else F.unix_micros(instant) < self.watermark
 
     def is_due(self, instant: Column | str) -> Column:
         """Whether `instant` has passed in this very micro-batch, which is true exactly once."""
-        return self.has_passed(instant) & (F.unix_micros(instant) >= self.before.watermark)
+        if self.previous_watermark == BEGINNING:
+            return self.has_passed(instant)
+        return self.has_passed(instant) & (F.unix_micros(instant) >= self.previous_watermark)
 
 
-# The new rows of a micro-batch, to the results that are due in it.
+# From the new rows of a micro-batch to the results that are due in it.
 Step = Callable[[DataFrame, Carry], DataFrame]
 
 
 class CarryStore:
-    """The progress and the kept tables of each micro-batch, saved together or not at all."""
+    """The watermark and the kept tables of each micro-batch, saved together or not at all."""
 
     _SUMMARY = "summary.json"
 
     def __init__(self, folder: BatchFolder):
         self._folder = folder
 
-    def load(self, batch_id: int) -> tuple[Progress, dict[str, DataFrame]]:
+    def load(self, batch_id: int) -> tuple[int, dict[str, DataFrame]]:
         """What the micro-batch before `batch_id` left."""
         if batch_id == 0:
-            return Progress(), {}
+            return BEGINNING, {}
         folder = self._folder.batch(batch_id - 1)
-        summary = json.loads((folder / self._SUMMARY).read_line())
+        summary = self._summary(batch_id - 1)
         tables = {
-            name: folder.spark.read.schema(StructType.fromJson(schema)).parquet((folder / name).uri)
+            name: folder.spark.read.schema(schema).parquet((folder / name).uri)
             for name, schema in summary["tables"].items()
         }
-        return Progress(**summary["progress"]), tables
+        return summary["watermark"], tables
+
+    def saved_watermark(self, batch_id: int) -> int | None:
+        """The watermark that an earlier attempt at `batch_id` reached, if there was one."""
+        attempted = self._folder.batch(batch_id).exists()
+        return self._summary(batch_id)["watermark"] if attempted else None
 
     def save(self, batch_id: int, carry: Carry) -> None:
-        schemas = {name: rows.schema.jsonValue() for name, rows in carry.kept.items()}
+        schemas = {name: rows.schema.toDDL() for name, rows in carry.kept.items()}
         with self._folder.writing(batch_id) as folder:
             for name, rows in carry.kept.items():
                 rows.write.parquet((folder / name).uri)
-            summary = {"progress": asdict(carry.now), "tables": schemas}
+            summary = {"watermark": carry.watermark, "tables": schemas}
             (folder / self._SUMMARY).write_line(json.dumps(summary))
         # Until Spark has committed this batch it may replay it, which needs the one before.
         self._folder.forget_before(batch_id - 1)
+
+    def _summary(self, batch_id: int) -> dict:
+        return json.loads((self._folder.batch(batch_id) / self._SUMMARY).read_line())

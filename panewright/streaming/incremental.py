@@ -6,7 +6,7 @@ only what later results need.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panewright.functions.clock import ARRIVAL, add_seconds
@@ -85,8 +85,13 @@ def closed_sessions(
     return session_results(sessions.where(closed), keys, window.gap, measures)
 
 
+def held_until(rows: DataFrame, carry: Carry, instant: Column | str) -> DataFrame:
+    """Let each row through in the micro-batch in which its `instant` has passed."""
+    rows = carry.resume("held", rows)
+    carry.keep("held", rows.where(~carry.has_passed(instant)))
+    return rows.where(carry.has_passed(instant))
+
+
 def first_deliveries(rows: DataFrame, carry: Carry) -> DataFrame:
     """Each row once. Copies share their arrival time, so all are in when that time has passed."""
-    rows = carry.resume("unsettled", rows)
-    carry.keep("unsettled", rows.where(~carry.has_passed(ARRIVAL)))
-    return rows.where(carry.has_passed(ARRIVAL)).distinct()
+    return held_until(rows, carry, ARRIVAL).distinct()

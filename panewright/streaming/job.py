@@ -10,7 +10,6 @@ Results and messages are Parquet, and another job can read either as a stream.
 """
 
 import logging
-import uuid
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,47 +17,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from panewright.functions.clock import ARRIVAL, MICROS
-from panewright.session import streaming_settings
+from panewright.session import default_settings, streaming_defaults
 from panewright.sources.disorder import file_disorder
 from panewright.sources.tables import Table
-from panewright.storage import Draft, SharedPath, cached, output_folder
-from panewright.streaming.carry import END, Carry, CarryStore, Progress, Step
+from panewright.storage import cached, output_folder
+from panewright.streaming.carry import END, Carry, CarryStore, Step
 from panewright.streaming.options import DEFAULT_OPTIONS, Mode, RunOptions
-from panewright.streaming.sinks import BatchFolder
+from panewright.streaming.sinks import BatchFolder, Publisher
+from panewright.streaming.ticks import END_OF_INPUT_US, IS_TICK, Ticks, without_ticks
 
 logger = logging.getLogger(__name__)
 
-# A watermark moves only with rows. A *tick* is a row that holds nothing but a time; the tick that
-# marks the end of the input lies in the year 100,000 and so closes every window.
-_TICK = "_is_tick"
-_END_OF_INPUT_US = 3_093_527_980_800 * MICROS
-
 
 class StragglerError(RuntimeError):
     """Input came so far out of order that results which should hold it were already published."""
 
 
-def published_messages(output: SharedPath) -> DataFrame:
-    """All messages that a job has published to its output folder so far, as `value`."""
-    return BatchFolder(output / "messages").read("value string")
-
-
 class Job:
-    """Reads the sources of a job, collects its sinks and runs them to the end of `options.mode`."""
+    """Reads the sources of a job, collects its sinks and runs them as `options.mode` says."""
 
     def __init__(self, spark: SparkSession, data_dir: str, options: RunOptions = DEFAULT_OPTIONS):
         self.spark, self.data_dir, self.options = spark, data_dir, options
         self.folder = output_folder(spark, options.output)
-        self.is_streaming = options.mode != Mode.BATCH
         self._checkpoints = self.folder / "checkpoints"
-        self._end_mark = self._checkpoints / "end_of_input"
-        self._results = BatchFolder(self.folder / "results")
-        self._messages = BatchFolder(self.folder / "messages")
-        self._result_schema = None
+        self._ticks = Ticks(self._checkpoints / "end_of_input", options.heartbeat)
+        self._writers: dict[str, DataStreamWriter] = {}
         self._disorder = options.max_disorder
         self._unmeasured: list[Table] = []
         self._reads_all_at_once = options.files_per_batch is None
-        self._writers: dict[str, DataStreamWriter] = {}
 
     def load(self, table: Table) -> DataFrame:
         """A table as a batch."""
@@ -68,7 +54,7 @@ class Job:
     def read(self, table: Table) -> DataFrame:
         """A table as a stream or, in batch mode, as a batch."""
         source = self._source(table)
-        if isinstance(source, DataFrame) or not self.is_streaming:
+        if isinstance(source, DataFrame) or self.options.mode == Mode.BATCH:
             self._reads_all_at_once = False
             return self.load(table)
         if self.options.files_per_batch:
@@ -76,11 +62,11 @@ class Job:
         return table.read_stream(self.spark, source, self.options.files_per_batch)
 
     def watermarked(self, rows: DataFrame) -> DataFrame:
-        """`rows` with a watermark on `arrival_ts` that also follows heartbeats and the input's end."""
+        """`rows` with a watermark on `arrival_ts`, which the job's ticks move too."""
         if not rows.isStreaming:
             return rows
-        ticking = self._with_ticks(rows).withWatermark(ARRIVAL, f"{self._delay()} seconds")
-        return self._without_ticks(ticking)
+        delay = f"{self._watermark_delay()} seconds"
+        return without_ticks(self._ticks.mix_into(rows).withWatermark(ARRIVAL, delay))
 
     def add_table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Append `rows` to the Parquet table `name` in the output folder, exactly once."""
@@ -92,19 +78,29 @@ class Job:
             rows.write.partitionBy(*partition_by).parquet(path)
 
     def read_table(self, name: str, like: DataFrame) -> DataFrame:
-        """What `add_table` has written, with the columns of `like`."""
+        """The table `name` in the output folder, which has the columns of `like`."""
         (self.folder / name).make_folder()
         return self.spark.read.schema(like.schema.toDDL()).parquet((self.folder / name).uri)
 
     def add_sink(self, name: str, rows: DataFrame, write: Callable[[DataFrame, int], None]) -> None:
         """Call `write` with each micro-batch and its number. It must tolerate a repeated batch."""
+        checkpoint = self._checkpoints / name
         if rows.isStreaming:
             self._writers[name] = rows.writeStream.foreachBatch(write)
-        elif (self.folder / name).exists():
-            raise FileExistsError(f"a batch run needs a new output folder, not {self.folder.uri}")
+        elif checkpoint.exists():
+            raise FileExistsError(f"a batch run cannot resume, and {self.folder.uri} has been used")
         else:
+            checkpoint.make_folder()
             write(rows, 0)
 
+    def run(self) -> None:
+        """Run the streaming tables and sinks that were added. A live job returns when stopped."""
+        if self.options.mode == Mode.DRAIN and self._ticks.in_use:
+            if not self._reads_all_at_once:
+                self._run_queries()
+            self._ticks.mark_end_of_input()
+        self._run_queries()
+
     def publish(
         self,
         rows: DataFrame,
@@ -116,52 +112,64 @@ class Job:
         `finish` is applied to each micro-batch first. All keys of a fixed window close in the same
         micro-batch, so it may rank or compare them.
         """
+        publisher = Publisher(self.folder, message, self.options.second_sink)
 
-        def write(batch: DataFrame, batch_id: int) -> None:
-            if finish is None:
-                return self.deliver(batch, batch_id, message)
+        def finish_and_write(batch: DataFrame, batch_id: int) -> None:
             with cached(batch):
-                self.deliver(finish(batch), batch_id, message)
+                publisher.write(finish(batch), batch_id)
 
-        self.add_sink("results", rows, write)
+        self.add_sink("results", rows, finish_and_write if finish else publisher.write)
         self.run()
-        return self.results(lambda: finish(self._without_rows(rows)) if finish else rows)
+        return publisher.results(lambda: finish(self._empty(rows)) if finish else rows)
 
     def publish_steps(self, rows: DataFrame, step: Step, message: Column | None = None) -> DataFrame:
         """Like `publish`, for results that `step` computes from new rows and carried tables."""
+        if not rows.isStreaming:
+            return self.publish(step(rows, Carry()), message)
+        publisher = Publisher(self.folder, message, self.options.second_sink)
         store = CarryStore(BatchFolder(self._checkpoints / "carry"))
 
         def write(batch: DataFrame, batch_id: int) -> None:
-            before, tables = store.load(batch_id)
-            in_time = F.isnull(_TICK) & (F.unix_micros(ARRIVAL) >= before.watermark)
-            with cached(batch), Carry(before, self._progress(batch, before), tables) as carry:
-                self.deliver(step(batch.where(in_time).drop(_TICK), carry), batch_id, message)
-                store.save(batch_id, carry)
-
-        self.add_sink("results", self._with_ticks(rows), write)
+            previous, tables = store.load(batch_id)
+            fresh = batch.where(~F.col(IS_TICK) & (F.unix_micros(ARRIVAL) >= previous))
+            with cached(batch):
+                # A replay must use the watermark of the first attempt, even under new options.
+                watermark = store.saved_watermark(batch_id)
+                if watermark is None:
+                    watermark = self._advance(previous, batch)
+                with Carry(previous, watermark, tables) as carry:
+                    results = step(fresh.drop(IS_TICK), carry)
+                    store.save(batch_id, carry)
+                    publisher.write(results, batch_id)
+
+        self.add_sink("results", self._ticks.mix_into(rows), write)
         self.run()
-        return self.results(lambda: step(self._without_rows(rows), Carry.for_batch()))
+        return publisher.results(lambda: step(self._empty(rows), Carry()))
 
-    def deliver(self, results: DataFrame, batch_id: int, message: Column | None = None) -> None:
-        """Write one micro-batch to all sinks. It is computed once; the others get the stored copy."""
-        stored = self._results.write(batch_id, results)
-        self._result_schema = stored.schema
-        if message is not None and not stored.isEmpty():
-            messages = self._messages.write(batch_id, stored.select(message.alias("value")))
-            if self.options.second_sink:
-                self.options.second_sink(messages)
+    def _source(self, table: Table) -> str | DataFrame:
+        sources = self.options.sources
+        return sources[table.name] if table.name in sources else table.path(self.data_dir)
 
-    def results(self, template: Callable[[], DataFrame]) -> DataFrame:
-        """All results delivered so far. `template` gives their columns if this run added none."""
-        return self._results.read((self._result_schema or template().schema).toDDL())
+    def _empty(self, like: DataFrame) -> DataFrame:
+        return self.spark.createDataFrame([], like.schema)
 
-    def run(self) -> None:
-        """Run the streaming sinks that were added. A live job returns when it is stopped."""
-        if self.options.mode == Mode.DRAIN and self._end_mark.exists():
-            if not self._reads_all_at_once:
-                self._run_queries()
-            self._mark_end_of_input()
-        self._run_queries()
+    def _watermark_delay(self) -> int:
+        """Seconds by which the watermark trails. Files read in several batches may need more."""
+        while self._unmeasured:
+            self._disorder = max(self._disorder, file_disorder(self.load(self._unmeasured.pop())))
+        return self._disorder
+
+    def _advance(self, watermark: int, batch: DataFrame) -> int:
+        """The watermark of a step after `batch`."""
+        arrival = F.unix_micros(ARRIVAL)
+        is_straggler = ~F.col(IS_TICK) & (arrival < watermark)
+        reached, stragglers = batch.agg(F.max(arrival), F.count_if(is_straggler)).first()
+        self._report_stragglers(stragglers)
+        if reached is None:
+            return watermark
+        if reached == END_OF_INPUT_US:
+            return END
+        return max(watermark, reached - self._watermark_delay() * MICROS)
 
     def _run_queries(self, settings: Mapping[str, str] | None = None) -> list[StreamingQuery]:
         """Run one query per streaming sink from its checkpoint. If one fails, all are stopped."""
@@ -170,15 +178,15 @@ class Job:
         else:
             trigger = {"availableNow": True}
         queries = []
-        try:
-            with streaming_settings(self._checkpoints, settings):
+        with default_settings(self.spark, streaming_defaults(self._checkpoints) | (settings or {})):
+            try:
                 for name, writer in self._writers.items():
                     checkpoint = (self._checkpoints / name).uri
                     queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
-            self._watch(queries)
-        finally:
-            for query in queries:
-                query.stop()
+                self._watch(queries)
+            finally:
+                for query in queries:
+                    query.stop()
         return queries
 
     def _watch(self, queries: list[StreamingQuery]) -> None:
@@ -189,60 +197,12 @@ class Job:
                 ended = query.awaitTermination(self.options.poll_seconds)
                 for batch in query.recentProgress:
                     if batch.numInputRows and batch.batchId > last:
-                        dropped = (state.numRowsDroppedByWatermark for state in batch.stateOperators)
+                        dropped = (op.numRowsDroppedByWatermark for op in batch.stateOperators)
                         self._report_stragglers(sum(dropped))
                         checked[query] = batch.batchId
                 if ended:
                     del checked[query]
 
-    def _delay(self) -> int:
-        """Seconds by which the watermark trails. Files read in several batches may need more."""
-        while self._unmeasured:
-            self._disorder = max(self._disorder, file_disorder(self.load(self._unmeasured.pop())))
-        return self._disorder
-
-    def _source(self, table: Table) -> str | DataFrame:
-        sources = self.options.sources
-        return sources[table.name] if table.name in sources else table.path(self.data_dir)
-
-    def _without_rows(self, rows: DataFrame) -> DataFrame:
-        return self.spark.createDataFrame([], rows.schema)
-
-    def _with_ticks(self, rows: DataFrame) -> DataFrame:
-        if rows.isStreaming:
-            self._end_mark.make_folder()
-            end = self.spark.readStream.text(self._end_mark.uri, recursiveFileLookup=True)
-        else:
-            end = self.spark.range(1)
-        ticks = end.select(F.timestamp_micros(F.lit(_END_OF_INPUT_US)).alias(ARRIVAL))
-        if self.options.heartbeat:
-            ticks = ticks.union(self.spark.readStream.format("rate").load().select("timestamp"))
-        return rows.unionByName(ticks.withColumn(_TICK, F.lit(True)), allowMissingColumns=True)
-
-    def _without_ticks(self, rows: DataFrame) -> DataFrame:
-        # No filter is pushed through one that depends on the task. So neither this filter nor a
-        # later one can remove the ticks before a watermark below has seen them.
-        return rows.where(F.isnull(_TICK) | (F.spark_partition_id() < 0)).drop(_TICK)
-
-    def _mark_end_of_input(self) -> None:
-        draft = Draft(self._end_mark)
-        draft.path.write_line("The input has ended.")
-        draft.publish(self._end_mark / f"mark-{uuid.uuid4().hex}")
-
-    def _progress(self, batch: DataFrame, before: Progress) -> Progress:
-        arrival = F.unix_micros(ARRIVAL)
-        of_row = F.when(F.isnull(_TICK), arrival)
-        reached, latest, stragglers = batch.agg(
-            F.max(arrival),
-            F.greatest(F.max(of_row), F.lit(before.latest)),
-            F.count_if(of_row < before.watermark),
-        ).first()
-        self._report_stragglers(stragglers)
-        if reached is None:
-            return before
-        watermark = END if reached == _END_OF_INPUT_US else reached - self._delay() * MICROS
-        return Progress(max(watermark, before.watermark), latest)
-
     def _report_stragglers(self, count: int) -> None:
         if not count:
             return

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
 from panewright.storage import Draft, SharedPath
@@ -72,3 +72,34 @@ class BatchFolder:
         """Remove the batches before `batch_id` that this run wrote. Those of other runs stay."""
         for old in [old for old in self._written if old < batch_id]:
             self._written.pop(old).discard()
+
+
+class Publisher:
+    """Delivers each micro-batch as typed `results`, as text `messages` and to a second sink.
+
+    The batch is computed once; the later sinks read the stored copy. Without a `message`
+    expression there are only the results.
+    """
+
+    def __init__(self, output: SharedPath, message: Column | None, second_sink: Sink | None):
+        self._results = BatchFolder(output / "results")
+        self._messages = BatchFolder(output / "messages")
+        self._message, self._second_sink = message, second_sink
+        self._schema: StructType | None = None
+
+    def write(self, results: DataFrame, batch_id: int) -> None:
+        stored = self._results.write(batch_id, results)
+        self._schema = results.schema
+        if self._message is not None and not stored.isEmpty():
+            messages = self._messages.write(batch_id, stored.select(self._message.alias("value")))
+            if self._second_sink:
+                self._second_sink(messages)
+
+    def results(self, template: Callable[[], DataFrame]) -> DataFrame:
+        """All results so far. `template` gives their columns if this run has added none."""
+        return self._results.read((self._schema or template().schema).toDDL())
+
+
+def published_messages(output: SharedPath) -> DataFrame:
+    """All messages that a job has published to its output folder so far, as `value`."""
+    return BatchFolder(output / "messages").read("value string")

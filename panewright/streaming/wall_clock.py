@@ -19,11 +19,18 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from panewright.streaming.job import Job
 from panewright.streaming.options import Mode, RunOptions
+from panewright.streaming.ticks import without_ticks
 
 # Tasks receive this module's code with their function, so executors need not install the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_PANE_SCHEMA = "end_ms bigint, pane_index bigint, fire_reason string, fire_ms bigint, n_rows bigint"
+_PANE_FIELDS = {
+    "end_ms": "bigint",
+    "pane_index": "bigint",
+    "fire_reason": "string",
+    "fire_ms": "bigint",
+    "n_rows": "bigint",
+}
 
 
 @dataclass
@@ -84,48 +91,42 @@ class WallClockTrigger:
                 del windows[window.end_ms]
         return panes
 
-    def __call__(
-        self, key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
+
+def wall_clock_panes(
+    windowed: DataFrame, keys: Sequence[str], trigger: WallClockTrigger
+) -> DataFrame:
+    """Accumulating panes of a stream whose rows have `keys` and `window_end`.
+
+    The result has `keys`, `window_end`, `pane_index`, `fire_reason`, `fire_ts`, which is the time
+    of the micro-batch that emitted the pane, and `n_rows`, the window's count so far.
+    """
+
+    def fire(key: tuple, counts: Iterator[pd.DataFrame], state: GroupState):
         stored = json.loads(state.get[0]) if state.exists else []
         windows = {fields[0]: WindowCount(*fields) for fields in stored}
         arrivals = (
             pair
-            for chunk in ([] if state.hasTimedOut else chunks)
+            for chunk in ([] if state.hasTimedOut else counts)
             for pair in zip(chunk["end_ms"].tolist(), chunk["n_rows"].tolist())
         )
         now_ms = state.getCurrentProcessingTimeMs()
-        panes = self.advance(windows, arrivals, now_ms)
+        panes = trigger.advance(windows, arrivals, now_ms)
         if windows:
-            state.update((json.dumps([astuple(window) for window in windows.values()]),))
+            state.update((json.dumps([list(vars(window).values()) for window in windows.values()]),))
             state.setTimeoutDuration(min(window.wake_ms for window in windows.values()) - now_ms)
         else:
             state.remove()
         if panes:
-            yield pd.DataFrame([(*key, *pane) for pane in panes])
-
-
-def wall_clock_panes(windowed: DataFrame, keys: Sequence[str], trigger: WallClockTrigger):
-    """Accumulating panes of a stream whose rows have `keys` and `window_end`.
-
-    The result has `keys`, `window_end`, `pane_index`, `fire_reason`, `fire_ts`, which is the time
-    of the micro-batch that emitted the pane, and `n_rows`, the window's count so far.
-    """
-
-    def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
-            counts = groups.aggregate([([], "count_all")])
-            yield from counts.rename_columns({"count_all": "n_rows"}).to_batches()
+            yield pd.DataFrame([(*key, *pane) for pane in panes], columns=[*keys, *_PANE_FIELDS])
 
     key_schema = windowed.select(*keys).schema.toDDL()
     panes = (
         windowed.select(*keys, F.unix_millis("window_end").alias("end_ms"))
-        .mapInArrow(count_in_task, f"{key_schema}, end_ms bigint, n_rows bigint")
+        .mapInArrow(_count_equal_rows, f"{key_schema}, end_ms bigint, n_rows bigint")
         .groupBy(*keys)
         .applyInPandasWithState(
-            trigger.__call__,
-            outputStructType=f"{key_schema}, {_PANE_SCHEMA}",
+            fire,
+            outputStructType=", ".join([key_schema, *map(" ".join, _PANE_FIELDS.items())]),
             stateStructType="windows string",
             outputMode="append",
             timeoutConf=GroupStateTimeout.ProcessingTimeTimeout,
@@ -141,6 +142,13 @@ def wall_clock_panes(windowed: DataFrame, keys: Sequence[str], trigger: WallCloc
     )
 
 
+def _count_equal_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+        counts = groups.aggregate([([], "count_all")])
+        yield from counts.rename_columns({"count_all": "n_rows"}).to_batches()
+
+
 class WallClockJob(Job):
     """A job whose drain waits for its timers instead of moving a watermark."""
 
@@ -158,7 +166,7 @@ class WallClockJob(Job):
     def panes(self, windowed: DataFrame, keys: Sequence[str]) -> DataFrame:
         """`wall_clock_panes` under the job's trigger."""
         observed = windowed.observe("windows", F.max(F.unix_seconds("window_end")).alias("end"))
-        return wall_clock_panes(self._without_ticks(self._with_ticks(observed)), keys, self.trigger)
+        return wall_clock_panes(without_ticks(self._ticks.mix_into(observed)), keys, self.trigger)
 
     def run(self) -> None:
         if self.options.mode == Mode.LIVE:
@@ -170,5 +178,5 @@ class WallClockJob(Job):
             until_closed = max(last_end - time.time(), 0) + self.trigger.grace
             time.sleep(min(until_closed, self.trigger.delay))
             # The mark brings about one more micro-batch, in which the timers fire.
-            self._mark_end_of_input()
+            self._ticks.mark_end_of_input()
             self._run_queries(self._STOP_WITH_INPUT)

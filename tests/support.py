@@ -1,17 +1,25 @@
-"""Building input tables and comparing results."""
+"""Running jobs and comparing their results."""
 
+import inspect
 import math
 import os
-from collections.abc import Iterable
+import time
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from importlib import import_module
 from importlib.util import find_spec
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from panewright.plans.catalog import JOBS
+from panewright.storage import SharedPath
+from panewright.streaming.options import Mode, RunOptions
+from panewright.streaming.sinks import published_messages
+from tests.builders import arrow_table, write_table
 
 
 def data_dir(scale: str) -> Path:
@@ -67,3 +75,57 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
     actual, expected = plain(actual), plain(expected)
     assert actual.schema == expected.schema, f"{actual.schema}\n!=\n{expected.schema}"
     assert_rows(rows_of(actual), rows_of(expected))
+
+
+def frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """Rows as a DataFrame, with timestamps given as microseconds."""
+    return spark.createDataFrame(arrow_table(rows, schema))
+
+
+def default_options(name: str) -> RunOptions | None:
+    """The options that a job runs with by default; None for a plain report."""
+    parameter = inspect.signature(JOBS[name]).parameters.get("options")
+    return parameter and parameter.default
+
+
+class Deployment:
+    """A job with a data folder and an output folder, to be fed and started again and again."""
+
+    def __init__(self, spark: SparkSession, root: Path, name: str, **parameters):
+        self.spark, self.data, self.output = spark, root / "data", root / "output"
+        self._job, self._parameters = JOBS[name], parameters
+
+    def feed(self, table: str, rows: list[tuple]) -> "Deployment":
+        write_table(self.data, table, rows)
+        return self
+
+    def run(self, mode: Mode = Mode.DRAIN, **options) -> DataFrame:
+        settings = RunOptions(str(self.output), mode, **{"second_sink": None, **options})
+        return self._job(self.spark, str(self.data), settings, **self._parameters)
+
+    def table(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(str(self.output / name))
+
+    def messages(self) -> list[str]:
+        published = published_messages(SharedPath(self.spark, str(self.output)))
+        return sorted(row.value for row in published.collect())
+
+    @contextmanager
+    def live(self, **options) -> Iterator[None]:
+        """Keep the job running in another thread during the block."""
+        with ThreadPoolExecutor(1) as pool:
+            running = pool.submit(self.run, Mode.LIVE, **options)
+            try:
+                wait_for(lambda: self.spark.streams.active or running.done())
+                yield
+            finally:
+                for query in self.spark.streams.active:
+                    query.stop()
+                running.result()
+
+
+def wait_for(condition: Callable[[], object], seconds: int = 90) -> None:
+    deadline = time.monotonic() + seconds
+    while not condition():
+        assert time.monotonic() < deadline, "timed out"
+        time.sleep(0.2)
