@@ -15,7 +15,19 @@ INTEGER_PATTERN = r"\A[ \t]*[+-]?[0-9]+[ \t]*\z"
 
 def clean_line(value: Column) -> Column:
     """Bytes or text as text without white space at its ends; null if it is not valid UTF-8."""
-    return F.btrim(F.try_validate_utf8(value.cast("string")), F.lit(WHITE_SPACE))
+    raw = value.cast("binary")
+
+    def is_visible_ascii(position: int) -> Column:
+        return F.substring(raw, position, 1).between(b"!", b"~")
+
+    def text(data: Column) -> Column:
+        return F.try_validate_utf8(data.cast("string"))
+
+    # Most lines have nothing to lose but CR LF, and cutting two bytes is much cheaper than a trim.
+    is_tidy = (F.substring(raw, -2, 2) == b"\r\n") & is_visible_ascii(1) & is_visible_ascii(-3)
+    return F.when(is_tidy, text(F.substring(raw, 1, F.length(raw) - 2))).otherwise(
+        F.btrim(text(raw), F.lit(WHITE_SPACE))
+    )
 
 
 def split_fields(value: Column, wanted: int) -> Column:

@@ -2,8 +2,8 @@
 
 Such a window can hold a large share of all rows, so it is never put in order as a whole. Time is
 cut into slots, and rows are ordered within their key and slot only. A short summary per slot then
-tells how many rows, and how many pane *places*, lie before it. Every pane has `count` places; one
-that fires on its timer leaves some unfilled. A row's pane is its place divided by `count`.
+tells how many rows lie before it. Every pane has `count` places, and one that fires on its timer
+leaves some *unfilled*, so a row's pane is the rows and unfilled places before it over `count`.
 """
 
 from bisect import bisect_left
@@ -11,22 +11,25 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
-from panewright.functions.clock import ARRIVAL, MICROS, SEQ, add_seconds, floor_div, floor_time
+from panewright.functions.clock import ARRIVAL, MICROS, SEQ, add_seconds, floor_div
 from panewright.operators.panes import amount_of
 from panewright.operators.sessions import label_sessions
 from panewright.operators.triggers import firing
 
+CROWDED_SLOT_US = 10_000
+
 
 @dataclass(frozen=True)
 class OpenEndedPanes:
     """Panes that fire on every `count`-th row of a key. Give exactly one way to fire the rest.
 
     With `gap`, windows are sessions and a remainder fires when its session closes. With `delay`,
-    there is one window for all time and a pane fires at the latest `delay` seconds after it opened.
+    there is one window for all time, and a pane fires at most `delay` seconds after it opened.
+
+    Slots are as wide as the gap or delay, or much narrower if `crowded`. The result is the same.
     """
 
     keys: Sequence[str]
@@ -34,6 +37,7 @@ class OpenEndedPanes:
     gap: int | None = None
     delay: int | None = None
     value: str | None = None
+    crowded: bool = False
 
     def __post_init__(self):
         if (self.gap is None) == (self.delay is None):
@@ -45,16 +49,18 @@ class OpenEndedPanes:
         """One row per pane, with the columns that `summarise` describes."""
         return self.summarise(self.number(rows))
 
+    def slot(self) -> Column:
+        """A row's key and slot, as one struct."""
+        width = CROWDED_SLOT_US if self.crowded else (self.gap or self.delay) * MICROS
+        return F.struct(*self.keys, floor_div(F.unix_micros(ARRIVAL), width).alias("_number"))
+
     def number(self, rows: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
         """Add `window_start`, `pane_index`, `running_rows` and `running_total` to every row.
 
         `earlier` holds the last pane that each key fired before these rows, if there is one.
         """
-        slot = floor_time(ARRIVAL, self.gap or self.delay).alias("_start")
-        rows = rows.withColumns(
-            {"_slot": F.struct(*self.keys, slot), "amount": amount_of(rows, self.value)}
-        )
-        slots = self._slots(rows)
+        rows = rows.withColumns({"_slot": self.slot(), "amount": amount_of(rows, self.value)})
+        slots = self._timed_slots(rows) if self.delay else self._slots(rows, unfilled=F.lit(0))
         if earlier is not None:
             slots = slots.unionByName(self._as_slots(earlier), allowMissingColumns=True)
         so_far = (
@@ -93,30 +99,50 @@ class OpenEndedPanes:
         panes = panes.withColumn("_firing", fired.otherwise(timeout))
         return panes.select("*", "_firing.*").drop("_firing", "first_ts")
 
-    def _slots(self, rows: DataFrame) -> DataFrame:
+    def _slots(self, rows: DataFrame, **more: Column) -> DataFrame:
         """One summary per key and slot."""
-        summary = [
+        return rows.groupBy("_slot").agg(
             *(F.col("_slot")[key].alias(key) for key in self.keys),
             F.min(ARRIVAL).alias("first_ts"),
             F.max(ARRIVAL).alias("last_ts"),
             F.count("*").alias("n_rows"),
             F.sum("amount").alias("total"),
-        ]
-        if self.gap:
-            return rows.groupBy("_slot").agg(*summary).withColumn("places", F.col("n_rows"))
+            *(column.alias(name) for name, column in more.items()),
+        )
+
+    def _timed_slots(self, rows: DataFrame) -> DataFrame:
+        """Summaries with `unfilled`: the places left by a pane from before that timed out.
+
+        A slot is no wider than the delay, so only a pane that crosses its edge can time out, and
+        the slot's first and last `count` arrivals tell whether it does. That depends on the pane
+        before, so a key's summaries are walked in order.
+        """
+        keys, count, delay_us = self.keys, self.count, self.delay * MICROS
+
+        def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            current_key, missing, deadline = None, 0, 0
+            for batch in batches:
+                unfilled = []
+                columns = (batch[name].to_pylist() for name in ("n_rows", "edges", *keys))
+                for n_rows, edges, *key in zip(*columns):
+                    if key != current_key:
+                        current_key, missing = key, 0
+                    in_time = min(bisect_left(edges, deadline), missing)
+                    missing -= in_time
+                    unfilled.append(missing if in_time < n_rows else 0)
+                    if in_time < n_rows:
+                        waiting = (n_rows - in_time) % count
+                        missing, deadline = -waiting % count, edges[-waiting] + delay_us
+                batch = batch.append_column("unfilled", pa.array(unfilled, pa.int64()))
+                yield batch.drop_columns("edges")
 
-        # A slot is as wide as the delay, so only a pane that crosses its edge can time out, and
-        # only the first and last `count` arrivals of a slot are needed to tell whether it does.
         in_slot = Window.partitionBy("_slot").orderBy(ARRIVAL)
-        near_edge = F.isnull(F.lag(ARRIVAL, self.count).over(in_slot)) | F.isnull(
-            F.lead(ARRIVAL, self.count).over(in_slot)
-        )
-        slots = (
-            rows.withColumn("_edge", F.when(near_edge, F.unix_micros(ARRIVAL)))
-            .groupBy("_slot")
-            .agg(*summary, F.sort_array(F.collect_list("_edge")).alias("_edges"))
-        )
-        return _with_timed_places(slots, self.keys, self.count, self.delay * MICROS)
+        before, after = F.lag(ARRIVAL, count).over(in_slot), F.lead(ARRIVAL, count).over(in_slot)
+        edge = F.when(F.isnull(before) | F.isnull(after), F.unix_micros(ARRIVAL))
+        edges = F.sort_array(F.collect_list("_edge"))
+        slots = self._slots(rows.withColumn("_edge", edge), edges=edges)
+        ordered = slots.repartition(*keys).sortWithinPartitions(*keys, "first_ts")
+        return ordered.mapInArrow(walk, f"{slots.drop('edges').schema.toDDL()}, unfilled bigint")
 
     def _as_slots(self, panes: DataFrame) -> DataFrame:
         """Each pane as a slot without rows of its own, which stands for its window so far."""
@@ -126,49 +152,20 @@ class OpenEndedPanes:
             "last_ts",
             F.col("running_rows").alias("n_rows"),
             F.col("running_total").alias("total"),
-            ((F.col("pane_index") + 1) * self.count).alias("places"),
+            ((F.col("pane_index") + 1) * self.count - F.col("running_rows")).alias("unfilled"),
         )
 
     def _offsets(self, slots: DataFrame) -> DataFrame:
         """Per slot, its window and what that window held before the slot."""
+        window = self.keys
         if self.gap:
-            slots = label_sessions(slots, self.keys, self.gap)
-        window = [*self.keys, "session_start"] if self.gap else self.keys
-        so_far = (
-            Window.partitionBy(*window)
-            .orderBy("first_ts", F.isnotnull("_slot"))
-            .rowsBetween(Window.unboundedPreceding, 0)
-        )
-        before = {"n_rows": "rows_before", "total": "total_before", "places": "places_before"}
-        unfilled = F.coalesce("unfilled", F.lit(0)) if self.delay else F.lit(0)
+            slots, window = label_sessions(slots, window, self.gap), [*window, "session_start"]
+        so_far = Window.partitionBy(*window).orderBy("first_ts", F.isnotnull("_slot"))
+        rows_before = F.sum("n_rows").over(so_far) - F.col("n_rows")
         return slots.select(
             "_slot",
             F.min("first_ts").over(so_far).alias("window_start"),
-            unfilled.alias("_unfilled"),
-            *((F.sum(name).over(so_far) - F.col(name)).alias(new) for name, new in before.items()),
-        ).withColumn("places_before", F.col("places_before") + F.col("_unfilled"))
-
-
-def _with_timed_places(slots: DataFrame, keys: Sequence[str], count: int, delay_us: int):
-    """Add `unfilled`, the places left by a pane that timed out on entering the slot, and `places`.
-
-    Whether a pane times out depends on the one before it, so this walks each key's slot summaries
-    in order. It keeps two numbers between slots and never sees a row.
-    """
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current_key, waiting, deadline = None, 0, 0
-        for batch in batches:
-            unfilled = []
-            columns = (batch[name].to_pylist() for name in ("n_rows", "_edges", *keys))
-            for n_rows, edges, *key in zip(*columns):
-                missing = -waiting % count if key == current_key else 0
-                in_time = min(bisect_left(edges, deadline), missing)
-                unfilled.append(missing - in_time)
-                current_key, waiting = key, (n_rows - in_time) % count
-                deadline = edges[-waiting] + delay_us
-            yield batch.drop_columns("_edges").append_column("unfilled", pa.array(unfilled, "int64"))
-
-    schema = StructType([*slots.drop("_edges").schema, StructField("unfilled", LongType())])
-    ordered = slots.repartition(*keys).sortWithinPartitions(*keys, "first_ts")
-    return ordered.mapInArrow(walk, schema).withColumn("places", F.col("n_rows") + F.col("unfilled"))
+            rows_before.alias("rows_before"),
+            (rows_before + F.sum("unfilled").over(so_far)).alias("places_before"),
+            (F.sum("total").over(so_far) - F.col("total")).alias("total_before"),
+        )

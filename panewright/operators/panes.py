@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, LongType, StructField, StructType
 
 from panewright.functions.clock import ARRIVAL, MICROS, SEQ, add_seconds, floor_div
+from panewright.operators.crowded_panes import cut_crowded
 from panewright.operators.timed_panes import SUMMARY_COLUMNS, TimedPaneCutter
 from panewright.operators.triggers import Trigger, firing
 from panewright.operators.windows import Sliding, assign_windows
@@ -26,12 +27,16 @@ def pane_aggregate(
     value: str | None = None,
     time_col: str = ARRIVAL,
     lateness: int = 0,
+    crowded: bool = False,
 ) -> DataFrame:
     """One row per pane: `keys`, `PANE_COLUMNS` and the count and sum of the integer `value`.
 
     `n_rows` and `total` cover the pane's own rows, `running_rows` and `running_total` all of the
     window so far; `discarding` and `accumulating` pick one pair. Windows are cut on `time_col`,
     and rows that arrive `lateness` seconds or more after their window's end are dropped.
+
+    `crowded` spreads even a single window over many tasks, at the price of more shuffles. It does
+    not change the result.
     """
     windowed = assign_windows(rows, window, time_col, None if time_col == ARRIVAL else lateness)
     narrow = windowed.select(
@@ -41,7 +46,7 @@ def pane_aggregate(
         SEQ,
         amount_of(rows, value).alias("amount"),
     )
-    cut = _cut_by_timer if trigger.delay else _cut_by_count
+    cut = cut_crowded if crowded else _cut_by_timer if trigger.delay else _cut_by_count
     panes = cut(narrow, [*keys, "end_us"], trigger)
     if trigger.once:
         panes = panes.where(F.col("pane_index") == 0)

@@ -2,10 +2,11 @@
 
 from panewright.plans.custom import own_code, own_table
 from panewright.plans.feeds import health, ingest, relays
-from panewright.plans.files import backfills, validation
+from panewright.plans.files import backfills, publishing, validation
 from panewright.plans.game import activity, matches, ratings, scores, styles, weapons, win_model
 from panewright.plans.retail import (
     alerts,
+    archive,
     emission,
     lateness,
     models,
@@ -14,6 +15,7 @@ from panewright.plans.retail import (
     sale_time,
     serving,
     sketches,
+    tills,
     triggered_profit,
     tuning,
 )
@@ -31,6 +33,8 @@ JOBS = {
         backfills.file_profit_backfill,
         backfills.file_battle_scores,
         validation.file_validation_gate,
+        publishing.publish_files,
+        profit.row_profit,
         profit.store_profit_tumbling,
         profit.store_profit_sliding,
         profit.product_and_store_profit,
@@ -62,7 +66,11 @@ JOBS = {
         alerts.loss_streak_alerts,
         alerts.store_silence_alerts,
         alerts.profit_spike_alerts,
-        reports.archived_store_profit,
+        tills.till_clock_audit,
+        tills.store_backlog_flushes,
+        archive.tumbling_window,
+        archive.sliding_window,
+        archive.session_window,
         reports.top_products_per_window,
         reports.location_category_profit,
         reports.store_profit_trend,
@@ -74,6 +82,7 @@ JOBS = {
         scores.player_team_scores,
         scores.wall_clock_scores,
         scores.all_time_team_wins,
+        scores.final_scores,
         scores.leaderboards,
         scores.player_share_of_team,
         scores.player_totals_upsert,
@@ -85,6 +94,7 @@ JOBS = {
         activity.play_sessions,
         activity.concurrent_players,
         activity.win_burst_alerts,
+        activity.win_streaks,
         activity.active_players_approx,
         matches.team_lead_changes,
         matches.game_summaries,

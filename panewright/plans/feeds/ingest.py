@@ -11,10 +11,16 @@ from panewright.streaming.job import Job
 from panewright.streaming.options import DEFAULT_OPTIONS, RunOptions
 
 
-def clean_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sales message as a readable `line`, stripped at both ends; null if it is not UTF-8."""
-    messages = STORE_MESSAGES.load(spark, data_dir)
-    return messages.select(SEQ, ARRIVAL, clean_line(F.col("value")).alias("line"))
+def clean_messages(
+    spark: SparkSession, data_dir: str, options: RunOptions = DEFAULT_OPTIONS
+) -> DataFrame:
+    """Follow a feed and show each message as a readable `line`; null if it is not valid UTF-8.
+
+    With the `messages` folder of another job as `store_messages`, this watches that job's output.
+    """
+    job = Job(spark, data_dir, options)
+    lines = job.read(STORE_MESSAGES).select(SEQ, ARRIVAL, clean_line(F.col("value")).alias("line"))
+    return job.publish(lines, message=F.col("line"))
 
 
 def parse_sales(

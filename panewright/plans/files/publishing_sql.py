@@ -1,0 +1,8 @@
+"""Reference SQL for publishing files."""
+
+from panewright.plans import shared_sql as sql
+
+PUBLISH_FILES = f"""
+    SELECT feed, TIMESTAMP '2025-01-01' + to_seconds(line_number) AS arrival_ts, value FROM (
+        SELECT 'store' AS feed, * FROM {sql.file_lines("store_files", skip=1)}
+        UNION ALL SELECT 'battle', * FROM {sql.file_lines("battle_files", skip=0)})"""

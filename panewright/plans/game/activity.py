@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panewright.functions.clock import ARRIVAL, MICROS, SEQ, add_seconds, floor_time
+from panewright.functions.clock import ARRIVAL, MICROS, MINUTE, SEQ, add_seconds, floor_time
 from panewright.operators import combiners
 from panewright.operators.combiners import Combiner
 from panewright.operators.running import overlapping_slices, running_sums
 from panewright.operators.sessions import as_fragments, assign_sessions
 from panewright.operators.transforms import fan_out
 from panewright.operators.windows import Sliding, window_aggregate
-from panewright.plans.game.battles import PLAY_SESSION, SCORE_WINDOW, both_players
+from panewright.plans.game.battles import PLAY_SESSION, SCORE_WINDOW, are_two, both_players
 from panewright.sources import records
 from panewright.sources.tables import BATTLE_HISTORY, BATTLE_MESSAGES
 from panewright.streaming.job import Job
@@ -98,6 +98,33 @@ def win_burst_alerts(
     return players.where(F.col("n_alerts") > 0)
 
 
+def win_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's longest run of wins without a defeat; the earliest one on a tie.
+
+    Wins with the same number of defeats before them form one run. A repeated delivery counts once,
+    and a battle against oneself or an unknown opponent not at all.
+    """
+    battles = BATTLE_HISTORY.load(spark, data_dir).where(are_two("player_id", "loser_id"))
+    sides = running_sums(
+        both_players(battles, ARRIVAL, SEQ).distinct(),
+        keys=["player_id"],
+        order=[ARRIVAL, SEQ],
+        stretch=floor_time(ARRIVAL, MINUTE),
+        amounts={"defeats": (~F.col("won")).cast("int")},
+    )
+    runs = (
+        sides.where("won")
+        .groupBy("player_id", "defeats")
+        .agg(F.count("*").alias("wins"), F.min(ARRIVAL).alias("first"), F.max(ARRIVAL).alias("last"))
+    )
+    rank = F.struct("wins", -F.col("defeats"))
+    return runs.groupBy("player_id").agg(
+        F.max("wins").alias("wins"),
+        F.max_by("first", rank).alias("first_win_ts"),
+        F.max_by("last", rank).alias("last_win_ts"),
+    )
+
+
 def active_players_approx(
     spark: SparkSession, data_dir: str, options: RunOptions = DEFAULT_OPTIONS
 ) -> DataFrame:

@@ -32,3 +32,16 @@ WIN_BURST_ALERTS = f"""
             PARTITION BY player_id ORDER BY t RANGE {30 * sql.SECOND - 1} PRECEDING) AS burst
         FROM (SELECT DISTINCT seq, t, player_id FROM {sql.ARCHIVED_BATTLES} WHERE player_id <> ''))
     GROUP BY player_id HAVING max_burst >= 6"""
+
+WIN_STREAKS = f"""
+    SELECT player_id, count(*) AS wins, make_timestamp(min(t)) AS first_win_ts,
+        make_timestamp(max(t)) AS last_win_ts
+    FROM (
+        SELECT *, row_number() OVER (PARTITION BY player_id ORDER BY t, seq)
+            - row_number() OVER (PARTITION BY player_id, won ORDER BY t, seq) AS run
+        FROM (
+            SELECT DISTINCT seq, t, unnest([player_id, loser_id]) AS player_id,
+                unnest([true, false]) AS won
+            FROM {sql.ARCHIVED_BATTLES} WHERE {sql.two_ids("player_id", "loser_id")}))
+    WHERE won GROUP BY player_id, run
+    QUALIFY row_number() OVER (PARTITION BY player_id ORDER BY wins DESC, run) = 1"""

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panewright.functions.clock import ARRIVAL, SEQ, add_seconds
+from panewright.functions.messages import result_text
 from panewright.operators import combiners
 from panewright.operators.combiners import Combiner
 from panewright.operators.open_ended_panes import OpenEndedPanes
@@ -103,13 +104,19 @@ def all_time_team_wins(
     return job.publish_steps(live_wins(job).select(SEQ, ARRIVAL, "team_id"), step)
 
 
+def final_scores(
+    spark: SparkSession, data_dir: str, options: RunOptions = DEFAULT_OPTIONS
+) -> DataFrame:
+    """Wins per player and per team per 100 seconds, published just once, when the window closes."""
+    job = Job(spark, data_dir, options)
+    return job.publish(_closed_scores(job), message=result_text(score_key(), "wins"))
+
+
 def leaderboards(
     spark: SparkSession, data_dir: str, options: RunOptions = DEFAULT_OPTIONS, places: int = 10
 ) -> DataFrame:
     """The players and the teams with the most wins in every 100 seconds of the live feed."""
     job = Job(spark, data_dir, options)
-    wins = job.watermarked(scoped_wins(live_wins(job)))
-    scores = window_aggregate(wins, SCORE_KEY, SCORE_WINDOW, {"wins": combiners.count()})
     board = ["scope", "window_start", "window_end"]
 
     def rank(closed: DataFrame) -> DataFrame:
@@ -117,7 +124,7 @@ def leaderboards(
         best = top_per_group(closed, board, order, places)
         return best.select(*board, "place", "entity_id", "entity_name", "wins")
 
-    return job.publish(scores, finish=rank)
+    return job.publish(_closed_scores(job), finish=rank)
 
 
 def player_share_of_team(
@@ -177,5 +184,10 @@ def player_totals_upsert(
     )
 
 
+def _closed_scores(job: Job) -> DataFrame:
+    wins = job.watermarked(scoped_wins(live_wins(job)))
+    return window_aggregate(wins, SCORE_KEY, SCORE_WINDOW, {"wins": combiners.count()})
+
+
 def _score_messages() -> Column:
     return F.explode(score_fields(score_key(), F.col("wins"), F.col("fire_ts")))

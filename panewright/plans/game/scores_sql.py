@@ -21,7 +21,7 @@ ALL_TIME_TEAM_WINS = f"""
         running_n AS wins
     FROM {sql.panes(_ALL_TIME, "team_id", count=60, delay=30)}"""
 
-WINS_PER_WINDOW = f"""
+FINAL_SCORES = f"""
     SELECT {_KEY}, {sql.bounds("ws", "we")}, count(*) AS wins FROM {_WINS} GROUP BY ALL"""
 
 LEADERBOARDS = f"""
@@ -30,7 +30,7 @@ LEADERBOARDS = f"""
             PARTITION BY scope, window_start ORDER BY wins DESC, entity_id, entity_name
         ))::INT AS place,
         entity_id, entity_name, wins
-    FROM ({WINS_PER_WINDOW}) QUALIFY place <= 10"""
+    FROM ({FINAL_SCORES}) QUALIFY place <= 10"""
 
 PLAYER_SHARE_OF_TEAM = f"""
     SELECT *, wins / team_wins AS win_share FROM (

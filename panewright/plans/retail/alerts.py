@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from panewright.functions.clock import ARRIVAL, add_seconds, floor_time
 from panewright.operators import combiners
 from panewright.operators.windows import Session, stamped_aggregate, window_aggregate
-from panewright.plans.retail.reports import archived_store_profit
+from panewright.plans.retail.archive import tumbling_window
 from panewright.plans.retail.sales import CITIES, STORE_WINDOW, live_sales
 from panewright.streaming.carry import Carry
 from panewright.streaming.incremental import closed_sessions
@@ -84,7 +84,7 @@ def profit_spike_alerts(
     past = {f"past_{i}": F.lag("profit", i).over(in_order) for i in range(1, past_windows + 1)}
     typical, spread = F.col("median_profit"), F.col("spread")
     return (
-        archived_store_profit(spark, data_dir)
+        tumbling_window(spark, data_dir)
         .withColumns(past)
         .where(F.isnotnull(f"past_{past_windows}"))
         .withColumn("median_profit", median([F.col(name) for name in past]))

@@ -9,7 +9,12 @@ from panewright.functions.clock import ARRIVAL
 from panewright.operators.panes import accumulating, discarding
 from panewright.operators.triggers import Trigger
 from panewright.operators.windows import Sliding
-from panewright.plans.retail.sales import STORE_SLIDING_WINDOW, STORE_WINDOW, archived_sales
+from panewright.plans.retail.sales import (
+    STORE_SLIDING_WINDOW,
+    STORE_WINDOW,
+    archived_sales,
+    pane_input,
+)
 from panewright.plans.retail.triggered_profit import (
     COUNT_OR_DELAY,
     EARLY_AND_LATE,
@@ -102,7 +107,6 @@ def _store_panes(
 ) -> DataFrame:
     """Windows are cut on the time of sale if a `lateness` is given, else on arrival."""
     time_col = ARRIVAL if lateness is None else "event_ts"
-    needed = ["store_id"] if lateness is None else ["store_id", time_col]
 
     def step(sales: DataFrame, carry: Carry) -> DataFrame:
         panes = fired_panes(
@@ -110,4 +114,5 @@ def _store_panes(
         )
         return report(panes, "profit")
 
-    return job.publish_steps(archived_sales(job.read(STORE_HISTORY), *needed), step)
+    sales = archived_sales(job.read(STORE_HISTORY), "store_id", time_col)
+    return job.publish_steps(pane_input(sales, "store_id", time_col), step)

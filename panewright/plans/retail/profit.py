@@ -27,6 +27,18 @@ from panewright.streaming.options import DEFAULT_OPTIONS, RunOptions
 ROLLUP_SECONDS = (STORE_WINDOW.size, 5 * MINUTE, HOUR)
 
 
+def row_profit(
+    spark: SparkSession,
+    data_dir: str,
+    options: RunOptions = DEFAULT_OPTIONS,
+    cities: Sequence[str] = CITIES,
+) -> DataFrame:
+    """The single sales behind the published profit figures, for tracing one of them back."""
+    job = Job(spark, data_dir, options)
+    columns = [SEQ, ARRIVAL, "store_id", "store_location", "product_id", "profit"]
+    return job.publish(live_sales(job, cities).select(*columns))
+
+
 def store_profit_tumbling(
     spark: SparkSession,
     data_dir: str,

@@ -2,6 +2,10 @@
 
 from panewright.plans import shared_sql as sql
 
+ROW_PROFIT = f"""
+    SELECT seq, make_timestamp(t) AS arrival_ts, store_id, store_location, product_id, profit
+    FROM {sql.CITY_SALES}"""
+
 STORE_PROFIT_TUMBLING = f"""
     SELECT *, '(' || {sql.quoted("store_id")} || ', ' || profit || ')' AS message FROM (
         SELECT store_id, {sql.bounds("ws", "we")}, sum(profit)::BIGINT AS profit

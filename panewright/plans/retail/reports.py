@@ -10,6 +10,7 @@ from panewright.operators import combiners
 from panewright.operators.running import top_per_group
 from panewright.operators.sessions import as_fragments, assign_sessions
 from panewright.operators.windows import Tumbling, window_aggregate
+from panewright.plans.retail.archive import tumbling_window
 from panewright.plans.retail.sales import (
     CITIES,
     PRODUCT_SESSION,
@@ -23,15 +24,6 @@ from panewright.streaming.job import Job
 from panewright.streaming.options import DEFAULT_OPTIONS, RunOptions
 
 
-def archived_store_profit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profit per store and 20 seconds of arrival time, over the whole archive.
-
-    A store has at most 4,320 of these a day however busy it is, so they can be ordered per store.
-    """
-    sales = archived_sales(STORE_HISTORY.load(spark, data_dir), "store_id")
-    return window_aggregate(sales, ["store_id"], STORE_WINDOW, count_and_profit())
-
-
 def top_products_per_window(
     spark: SparkSession,
     data_dir: str,
@@ -55,9 +47,8 @@ def top_products_per_window(
 
 def location_category_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly pieces and profit by city and category, with subtotals per city and for the chain."""
-    history = STORE_HISTORY.load(spark, data_dir)
+    sales = archived_sales(STORE_HISTORY.load(spark, data_dir))
     hour, city, category = "window_start", "store_location", "product_category"
-    sales = archived_sales(history, "pieces_sold", nullable=[city, category])
     amounts = {
         "n_rows": F.count("*"),
         "n_losses": F.count_if(F.col("profit") < 0),
@@ -86,7 +77,7 @@ def store_profit_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     day_so_far = Window.partitionBy("store_id", utc_day("window_start")).orderBy("window_start")
     adjacent = F.lag("window_end").over(in_order) == F.col("window_start")
     previous = F.when(adjacent, F.lag("profit").over(in_order)).otherwise(0)
-    windows = archived_store_profit(spark, data_dir).withColumn("previous_profit", previous)
+    windows = tumbling_window(spark, data_dir).withColumn("previous_profit", previous)
     return windows.select(
         "store_id",
         "window_start",

@@ -5,10 +5,6 @@ from panewright.plans import shared_sql as sql
 _SALES = sql.filled(sql.ARCHIVED_SALES, "profit")
 _STORE_WINDOWS = sql.windows(sql.filled(_SALES, "store_id"), 20)
 
-ARCHIVED_STORE_PROFIT = f"""
-    SELECT store_id, {sql.bounds("ws", "we")}, {sql.COUNT_AND_PROFIT}
-    FROM {_STORE_WINDOWS} GROUP BY ALL"""
-
 TOP_PRODUCTS_PER_WINDOW = f"""
     SELECT store_location, {sql.bounds("ws", "we")},
         (row_number() OVER (PARTITION BY store_location, ws ORDER BY profit DESC, product_id))::INT

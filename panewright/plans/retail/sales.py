@@ -29,13 +29,15 @@ def live_sales(job: Job, cities: Sequence[str] | None = None) -> DataFrame:
     return records.sales(job.read(STORE_MESSAGES), cities, job.options.strict)
 
 
-def archived_sales(history: DataFrame, *columns: str, nullable: Sequence[str] = ()) -> DataFrame:
-    """`seq`, `arrival_ts`, `columns` and `profit` of the archived sales that have all of them.
+def archived_sales(history: DataFrame, *required: str) -> DataFrame:
+    """The archived sales that have a `profit`, which is added, and all `required` columns."""
+    complete = without_nulls(history, *required, "pieces_sold", "buy_rate", "sell_price")
+    return complete.withColumn("profit", sale_profit())
 
-    The `nullable` columns come along without being required.
-    """
-    complete = without_nulls(history, *columns, "pieces_sold", "buy_rate", "sell_price")
-    return complete.select(SEQ, ARRIVAL, *columns, *nullable, sale_profit().alias("profit"))
+
+def pane_input(sales: DataFrame, *columns: str) -> DataFrame:
+    """Only `columns`, `profit` and the order of arrival, so that little has to be carried."""
+    return sales.select(*dict.fromkeys([SEQ, ARRIVAL, *columns, "profit"]))
 
 
 def count_and_profit() -> dict[str, combiners.Combiner]:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panewright.functions.clock import ARRIVAL, SEQ
+from panewright.functions.clock import ARRIVAL
 from panewright.functions.messages import result_text
 from panewright.operators.panes import discarding
 from panewright.operators.triggers import Trigger
@@ -20,6 +20,7 @@ from panewright.plans.retail.sales import (
     STORE_WINDOW,
     count_and_profit,
     live_sales,
+    pane_input,
 )
 from panewright.streaming.carry import Carry
 from panewright.streaming.incremental import closed_sessions, fired_panes
@@ -86,9 +87,8 @@ def publish_triggered_profit(
         )
         return union_labelled(_as_only_pane(sessions), discarding(panes, "profit"))
 
-    needed = dict.fromkeys([SEQ, ARRIVAL, time_col, "store_id", "product_id", "profit"])
-    message = result_text("result_key", "profit", "label")
-    return job.publish_steps(live_sales(job, cities).select(*needed), step, message)
+    sales = pane_input(live_sales(job, cities), "store_id", "product_id", time_col)
+    return job.publish_steps(sales, step, message=result_text("result_key", "profit", "label"))
 
 
 def _as_only_pane(sessions: DataFrame) -> DataFrame:

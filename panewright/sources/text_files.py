@@ -8,7 +8,7 @@ the blocks are cut into lines with built-in functions.
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -78,6 +78,16 @@ def split_lines(blocks: DataFrame, skip_header: bool = False) -> DataFrame:
     return lines.select("file_name", "offset", "index", value.alias("value"))
 
 
+def numbered_lines(blocks: DataFrame) -> DataFrame:
+    """`split_lines` with `line_number`, counted from 1 through all blocks of a file."""
+    lines, block = split_lines(blocks), ["file_name", "offset"]
+    so_far = Window.partitionBy("file_name").orderBy("offset")
+    before = (F.sum("count").over(so_far) - F.col("count")).alias("lines_before")
+    placed = lines.join(lines.groupBy(*block).count().select(*block, before), block)
+    number = F.col("lines_before") + F.col("index") + 1
+    return placed.select("file_name", number.alias("line_number"), "value")
+
+
 def is_first_line() -> Column:
     """Whether a row of `split_lines` is the first line of its file."""
     return (F.col("offset") == 0) & (F.col("index") == 0)

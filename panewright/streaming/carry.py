@@ -7,6 +7,7 @@ batch then share one implementation and cannot drift apart.
 """
 
 import json
+import math
 from collections.abc import Callable
 from contextlib import ExitStack
 
@@ -24,8 +25,8 @@ END = 2**63 - 1
 class Carry(ExitStack):
     """What a step knows of the micro-batches before it, and what it leaves for the next one.
 
-    Everything that arrived before `watermark`, in microseconds, has been read. The defaults make a
-    step treat its rows as the whole input.
+    Everything that arrived before `watermark`, in microseconds, has been read; `n_rows` of it came
+    with this micro-batch. The defaults make a step treat its rows as the whole input.
     """
 
     def __init__(
@@ -33,9 +34,11 @@ class Carry(ExitStack):
         previous_watermark: int = BEGINNING,
         watermark: int = END,
         tables: dict[str, DataFrame] | None = None,
+        n_rows: float = math.inf,
     ):
         super().__init__()
         self.previous_watermark, self.watermark = previous_watermark, watermark
+        self.n_rows = n_rows
         self.kept: dict[str, DataFrame] = {}
         self._tables = tables or {}
 
@@ -95,10 +98,10 @@ class CarryStore:
         }
         return summary["watermark"], tables
 
-    def saved_watermark(self, batch_id: int) -> int | None:
-        """The watermark that an earlier attempt at `batch_id` reached, if there was one."""
+    def first_watermark(self, batch_id: int, watermark: int) -> int:
+        """`watermark`, unless an earlier attempt at the batch has already used another one."""
         attempted = self._folder.batch(batch_id).exists()
-        return self._summary(batch_id)["watermark"] if attempted else None
+        return self._summary(batch_id)["watermark"] if attempted else watermark
 
     def save(self, batch_id: int, carry: Carry) -> None:
         schemas = {name: rows.schema.toDDL() for name, rows in carry.kept.items()}

@@ -5,11 +5,13 @@ only what later results need.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panewright.functions.clock import ARRIVAL, add_seconds
+from panewright.operators import skew
 from panewright.operators.combiners import Measures
 from panewright.operators.joins import join_on
 from panewright.operators.open_ended_panes import OpenEndedPanes
@@ -36,7 +38,8 @@ def fired_panes(
     expiry = add_seconds(window.last_end(time_col), lateness)
     carry.keep("open_windows", rows.where(~carry.has_passed(expiry)))
     settled = rows.where(carry.has_passed(ARRIVAL))
-    panes = pane_aggregate(settled, keys, window, trigger, value, time_col, lateness)
+    crowded = _is_crowded(settled, carry, [*keys, window.last_end(time_col)])
+    panes = pane_aggregate(settled, keys, window, trigger, value, time_col, lateness, crowded)
     return panes.where(carry.is_due("fire_ts"))
 
 
@@ -44,7 +47,9 @@ def fired_open_ended_panes(rows: DataFrame, carry: Carry, rule: OpenEndedPanes)
     """`OpenEndedPanes` on a stream. A key keeps its last pane and the rows not yet reported."""
     rows = carry.resume("unreported", rows)
     earlier = carry.table("last_panes")
-    numbered = carry.reused(rule.number(rows.where(carry.has_passed(ARRIVAL)), earlier))
+    settled = rows.where(carry.has_passed(ARRIVAL))
+    rule = replace(rule, crowded=_is_crowded(settled, carry, [rule.slot()]))
+    numbered = carry.reused(rule.number(settled, earlier))
     panes = carry.reused(rule.summarise(numbered))
     fired = panes.where(carry.has_passed("fire_ts"))
 
@@ -95,3 +100,8 @@ def held_until(rows: DataFrame, carry: Carry, instant: Column | str) -> DataFram
 def first_deliveries(rows: DataFrame, carry: Carry) -> DataFrame:
     """Each row once. Copies share their arrival time, so all are in when that time has passed."""
     return held_until(rows, carry, ARRIVAL).distinct()
+
+
+def _is_crowded(rows: DataFrame, carry: Carry, group: Sequence[Column | str]) -> bool:
+    """A small micro-batch shows that the job is keeping up, so it is spared the measurement."""
+    return carry.n_rows > skew.MIN_CROWDED_ROWS and skew.has_crowded_group(rows, group)

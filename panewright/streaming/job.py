@@ -133,11 +133,9 @@ class Job:
             previous, tables = store.load(batch_id)
             fresh = batch.where(~F.col(IS_TICK) & (F.unix_micros(ARRIVAL) >= previous))
             with cached(batch):
-                # A replay must use the watermark of the first attempt, even under new options.
-                watermark = store.saved_watermark(batch_id)
-                if watermark is None:
-                    watermark = self._advance(previous, batch)
-                with Carry(previous, watermark, tables) as carry:
+                watermark, n_rows = self._inspect(batch, previous)
+                watermark = store.first_watermark(batch_id, watermark)
+                with Carry(previous, watermark, tables, n_rows) as carry:
                     results = step(fresh.drop(IS_TICK), carry)
                     store.save(batch_id, carry)
                     publisher.write(results, batch_id)
@@ -159,17 +157,17 @@ class Job:
             self._disorder = max(self._disorder, file_disorder(self.load(self._unmeasured.pop())))
         return self._disorder
 
-    def _advance(self, watermark: int, batch: DataFrame) -> int:
-        """The watermark of a step after `batch`."""
+    def _inspect(self, batch: DataFrame, watermark: int) -> tuple[int, int]:
+        """The watermark of a step after `batch`, and the number of rows in it."""
         arrival = F.unix_micros(ARRIVAL)
-        is_straggler = ~F.col(IS_TICK) & (arrival < watermark)
-        reached, stragglers = batch.agg(F.max(arrival), F.count_if(is_straggler)).first()
-        self._report_stragglers(stragglers)
-        if reached is None:
-            return watermark
+        stragglers = F.count_if(~F.col(IS_TICK) & (arrival < watermark))
+        n_rows, reached, n_stragglers = batch.agg(F.count("*"), F.max(arrival), stragglers).first()
+        self._report_stragglers(n_stragglers)
         if reached == END_OF_INPUT_US:
-            return END
-        return max(watermark, reached - self._watermark_delay() * MICROS)
+            watermark = END
+        elif n_rows:
+            watermark = max(watermark, reached - self._watermark_delay() * MICROS)
+        return watermark, n_rows
 
     def _run_queries(self, settings: Mapping[str, str] | None = None) -> list[StreamingQuery]:
         """Run one query per streaming sink from its checkpoint. If one fails, all are stopped."""

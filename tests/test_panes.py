@@ -69,8 +69,9 @@ def test_panes_equal_a_replay(spark, tiny_arrow_batches, trigger, window, time_c
         for pane in replay_window(members, trigger, group[-1], lateness)
     ]
     table = frame(spark, rows, SCHEMA)
-    panes = pane_aggregate(table, ["key"], window, trigger, "v", time_col, lateness)
-    assert rows_of(panes) == in_order(expected)
+    for crowded in (False, True):
+        panes = pane_aggregate(table, ["key"], window, trigger, "v", time_col, lateness, crowded)
+        assert rows_of(panes) == in_order(expected)
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
@@ -134,7 +135,8 @@ def test_sums_are_exact_up_to_64_bits_and_an_error_beyond(spark, trigger):
 
 
 @pytest.mark.parametrize("count, delay", [(1, 5), (2, 1), (5, 3), (5, 30), (60, 30)])
-def test_panes_of_all_time_equal_a_replay(spark, tiny_arrow_batches, count, delay):
+@pytest.mark.parametrize("crowded", [False, True])
+def test_panes_of_all_time_equal_a_replay(spark, tiny_arrow_batches, count, delay, crowded):
     rows = random_rows(count, seconds=600)
     expected = [
         (key, *pane)
@@ -143,13 +145,13 @@ def test_panes_of_all_time_equal_a_replay(spark, tiny_arrow_batches, count, dela
             [row[1:4] for row in rows if row[0] == key], Trigger(count, delay), math.inf
         )
     ]
-    rule = OpenEndedPanes(["key"], count, delay=delay, value="v")
+    rule = OpenEndedPanes(["key"], count, delay=delay, value="v", crowded=crowded)
     panes = rule.aggregate(frame(spark, rows, SCHEMA))
     assert rows_of(panes.select("key", *OUTCOME)) == in_order(expected)
 
 
-@pytest.mark.parametrize("count, gap", [(1, 2), (5, 3), (4, 30)])
-def test_panes_of_sessions_equal_a_replay(spark, count, gap):
+@pytest.mark.parametrize("count, gap, crowded", [(1, 2, False), (5, 3, True), (4, 30, False)])
+def test_panes_of_sessions_equal_a_replay(spark, count, gap, crowded):
     rows = random_rows(count, seconds=600)
     expected = [
         (key, session[0][0], *pane)
@@ -157,7 +159,8 @@ def test_panes_of_sessions_equal_a_replay(spark, count, gap):
         for session in split_sessions([row[1:4] for row in rows if row[0] == key], gap)
         for pane in replay_window(session, Trigger(count), session[-1][0] + gap * SECOND)
     ]
-    panes = OpenEndedPanes(["key"], count, gap=gap, value="v").aggregate(frame(spark, rows, SCHEMA))
+    rule = OpenEndedPanes(["key"], count, gap=gap, value="v", crowded=crowded)
+    panes = rule.aggregate(frame(spark, rows, SCHEMA))
     assert rows_of(panes.select("key", "window_start", *OUTCOME)) == in_order(expected)
 
 

@@ -3,7 +3,7 @@ import time
 from pyspark.sql import functions as F
 
 from panewright.plans.game.battles import SCORE_KEY
-from panewright.plans.game.scores_sql import WINS_PER_WINDOW
+from panewright.plans.game.scores_sql import FINAL_SCORES
 from panewright.streaming.wall_clock import WallClockTrigger
 from tests.builders import SECOND, battle, line_of, odd_tables
 from tests.support import Deployment, assert_same, rows_of, run_sql, wait_for
@@ -35,7 +35,7 @@ def test_the_last_pane_of_each_window_holds_its_total_across_runs(spark, tmp_pat
     panes = job.feed("battle_messages", rows[450:]).run()
     windows = panes.groupBy(*SCORE_KEY, "window_start", "window_end")
     totals = windows.agg(F.max_by("wins", "pane_index").alias("wins"))
-    assert_same(totals, run_sql(WINS_PER_WINDOW, job.data))
+    assert_same(totals, run_sql(FINAL_SCORES, job.data))
     assert all(started < fired < time.time() * SECOND for (fired,) in rows_of(panes.select("fire_ts")))
 
 
