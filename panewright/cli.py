@@ -10,7 +10,7 @@ from panewright.plans.catalog import JOBS
 from panewright.session import build_session
 from panewright.storage import output_folder
 from panewright.streaming.options import Mode, RunOptions
-from panewright.streaming.sinks import console, published_messages
+from panewright.streaming.sinks import connector, console, published_messages
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -51,7 +51,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def weapon_score_cluster_job(spark: SparkSession, data_dir: str, output: str | None = None):
+def weapon_score_cluster_job(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Run `weapon_session_score` as a cluster would, from arguments, and return its messages."""
     folder = output_folder(spark, output)
     main(["weapon_session_score", "--source", data_dir, "--output", folder.uri], spark)
@@ -87,9 +89,15 @@ def _add_run_options(command: argparse.ArgumentParser, defaults: RunOptions) ->
     add("--poll-seconds", type=int, default=defaults.poll_seconds, help="pace of a live job")
     add("--heartbeat", action="store_true", help="close windows by the wall clock when idle")
     add("--quiet", action="store_true", help="do not show published messages")
+    add("--forward", metavar="FORMAT", help="send messages to a Spark connector, not the console")
+    _add_pairs(command, "--forward-option", "KEY=VALUE", "an option of that connector")
 
 
 def _run_options(arguments: argparse.Namespace) -> RunOptions:
+    if arguments.forward:
+        second_sink = connector(arguments.forward, dict(arguments.forward_option))
+    else:
+        second_sink = None if arguments.quiet else console
     return RunOptions(
         output=arguments.output,
         mode=arguments.mode,
@@ -100,5 +108,5 @@ def _run_options(arguments: argparse.Namespace) -> RunOptions:
         files_per_batch=arguments.files_per_batch,
         poll_seconds=arguments.poll_seconds,
         heartbeat=arguments.heartbeat,
-        second_sink=None if arguments.quiet else console,
+        second_sink=second_sink,
     )

@@ -30,7 +30,7 @@ def micros_between(earlier: Column | str, later: Column | str) -> Column:
 
 
 def floor_div(number: Column, divisor: Column | int) -> Column:
-    """Exact integer division that rounds down."""
+    """Exact integer division, towards minus infinity."""
     return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))
 
 

@@ -58,7 +58,7 @@ def mean(column: str) -> Combiner:
 
 
 def distinct_estimate(column: str) -> Combiner:
-    """The number of distinct non-null, non-empty values, from a HyperLogLog sketch of fixed size."""
+    """The number of distinct non-null, non-empty values, from a HyperLogLog sketch."""
     return Combiner(
         F.col(column),
         F.hll_union_agg,

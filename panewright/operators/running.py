@@ -1,6 +1,6 @@
 """Ordered computations per key that stay parallel when one key holds most of the rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -55,7 +55,9 @@ def overlapping_slices(rows: DataFrame, reach: int) -> DataFrame:
     return sliced.withColumn("is_context", F.col("slice") != own)
 
 
-def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int) -> DataFrame:
+def top_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int
+) -> DataFrame:
     """The first `k` rows of each group, numbered as `place`.
 
     Spark applies the limit before the shuffle too, so a group moves at most `k` rows per task.
@@ -64,7 +66,16 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return rows.withColumn("place", place).where(F.col("place") <= k)
 
 
-def _running(rows, keys, order, stretch, amounts, aggregate, lift, last_row) -> DataFrame:
+def _running(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    stretch: Column,
+    amounts: Mapping[str, Column],
+    aggregate: Callable[[str], Column],
+    lift: Callable[[Column, Column], Column],
+    last_row: int,
+) -> DataFrame:
     # As one struct, the parts join even where a key is null, and the window reuses that shuffle.
     rows = rows.withColumns({"_part": F.struct(*keys, stretch.alias("_stretch")), **amounts})
     earlier_parts = (

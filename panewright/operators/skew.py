@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panewright.session import parallelism
+
 # One task puts this many rows in order within seconds, so a smaller group is never worth splitting.
 MIN_CROWDED_ROWS = 1_000_000
 
@@ -23,5 +25,4 @@ def has_crowded_group(rows: DataFrame, group: Sequence[Column | str]) -> bool:
     largest, total = buckets.agg(F.max("count"), F.sum("count")).first()
     if not total:
         return False
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return largest > max(MIN_CROWDED_ROWS, FAIR_SHARES * total / cores)
+    return largest > max(MIN_CROWDED_ROWS, FAIR_SHARES * total / parallelism(rows.sparkSession))

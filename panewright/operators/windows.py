@@ -7,6 +7,7 @@ once, when no row can change it any more.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -76,15 +77,18 @@ def window_aggregate(
     only if it arrives less than `lateness` seconds after its window's end. That depends on the
     row's own two times, so batch and stream agree whatever the order of the input.
     """
-    if isinstance(window, Sliding):
-        return _fixed_aggregate(rows, keys, window, measures, time_col, lateness)
-    if lateness is not None:
+    if isinstance(window, Session) and lateness is not None:
         rows = rows.where(~is_too_late(window, time_col, lateness))
-    if rows.isStreaming:
-        return _stream_sessions(rows, keys, window, measures, time_col, lateness)
-    fragments = session_fragments(rows, keys, window.gap, measures, time_col)
-    sessions = merge_fragments(fragments, keys, window.gap, measures)
-    return session_results(sessions, keys, window.gap, measures)
+    if isinstance(window, Session) and not rows.isStreaming:
+        fragments = session_fragments(rows, keys, window.gap, measures, time_col)
+        sessions = merge_fragments(fragments, keys, window.gap, measures)
+        return session_results(sessions, keys, window.gap, measures)
+
+    prepare = _session_groups if isinstance(window, Session) else _fixed_groups
+    rows, group, start, end = prepare(rows, window, time_col, lateness)
+    bounds = [start.alias("window_start"), end.alias("window_end")]
+    combined = rows.groupBy(*keys, group).agg(*combiners.from_rows(measures))
+    return combined.select(*keys, *bounds, *combiners.finished(measures))
 
 
 def stamped_aggregate(
@@ -125,40 +129,40 @@ def closing_at(rows: DataFrame, name: str, instant: Column) -> DataFrame:
 
     A streaming aggregate grouped by `name` emits each group when arrivals have passed `instant`.
     """
-    watermark = rows.schema[ARRIVAL].metadata
+    # Spark knows its event-time column by metadata, and allows only one. Recomputing drops it.
     return rows.select(
         *(column for column in rows.columns if column != ARRIVAL),
-        F.timestamp_micros(F.unix_micros(ARRIVAL)).alias(ARRIVAL),
-        instant.alias(name, metadata=watermark),
+        add_seconds(ARRIVAL, 0).alias(ARRIVAL),
+        instant.alias(name, metadata=rows.schema[ARRIVAL].metadata),
     )
 
 
-def _fixed_aggregate(rows, keys, window, measures, time_col, lateness) -> DataFrame:
+class _Groups(NamedTuple):
+    """Rows, the column that groups them by window, and a group's bounds."""
+
+    rows: DataFrame
+    group: Column
+    start: Column
+    end: Column
+
+
+def _fixed_groups(rows: DataFrame, window: Sliding, time_col: str, lateness: int | None) -> _Groups:
     if lateness is None:
-        grouped = rows.groupBy(*keys, window.bounds(time_col))
-        start, end = F.col("window.start"), F.col("window.end")
-    else:
-        rows = assign_windows(rows, window, time_col, lateness)
-        rows = closing_at(rows, "_expiry", add_seconds("window_end", lateness))
-        grouped = rows.groupBy(*keys, "_expiry")
-        end = add_seconds("_expiry", -lateness)
-        start = add_seconds(end, -window.size)
-    return _results(grouped.agg(*combiners.from_rows(measures)), keys, start, end, measures)
-
-
-def _stream_sessions(rows, keys, window, measures, time_col, lateness) -> DataFrame:
+        return _Groups(rows, window.bounds(time_col), F.col("window.start"), F.col("window.end"))
+    rows = assign_windows(rows, window, time_col, lateness)
+    rows = closing_at(rows, "_expiry", add_seconds("window_end", lateness))
+    end = add_seconds("_expiry", -lateness)
+    return _Groups(rows, F.col("_expiry"), add_seconds(end, -window.size), end)
+
+
+def _session_groups(
+    rows: DataFrame, window: Session, time_col: str, lateness: int | None
+) -> _Groups:
     # A row can arrive up to `hold` after its time. Sessions are built that much later, which
     # keeps each of them open until no admissible row can reach it, and are then moved back.
     hold = 0 if lateness is None else window.gap + lateness
     if hold:
         rows, time_col = closing_at(rows, "_held", add_seconds(time_col, hold)), "_held"
-    sessions = rows.groupBy(*keys, window.bounds(time_col)).agg(*combiners.from_rows(measures))
     start = add_seconds("session_window.start", -hold)
     end = F.timestamp_micros(F.unix_micros("session_window.end") + 1 - hold * MICROS)
-    return _results(sessions, keys, start, end, measures)
-
-
-def _results(combined, keys, start, end, measures) -> DataFrame:
-    return combined.select(
-        *keys, start.alias("window_start"), end.alias("window_end"), *combiners.finished(measures)
-    )
+    return _Groups(rows, window.bounds(time_col), start, end)

@@ -13,7 +13,7 @@ from panewright.sources.tables import EVENTS
 
 
 def event_sessions(events: DataFrame, key: str, time_col: str, measure: str, gap: int) -> DataFrame:
-    """Count, sum and mean per key and session. Values that are not finite stay out of the last two."""
+    """Count, sum and mean per key and session. Values that are not finite are only counted."""
     finite = F.when(F.abs(measure) < math.inf, F.col(measure))
     measures = {
         "n_events": combiners.count(),

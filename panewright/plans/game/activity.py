@@ -112,10 +112,9 @@ def win_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
         stretch=floor_time(ARRIVAL, MINUTE),
         amounts={"defeats": (~F.col("won")).cast("int")},
     )
-    runs = (
-        sides.where("won")
-        .groupBy("player_id", "defeats")
-        .agg(F.count("*").alias("wins"), F.min(ARRIVAL).alias("first"), F.max(ARRIVAL).alias("last"))
+    wins = sides.where("won")
+    runs = wins.groupBy("player_id", "defeats").agg(
+        F.count("*").alias("wins"), F.min(ARRIVAL).alias("first"), F.max(ARRIVAL).alias("last")
     )
     rank = F.struct("wins", -F.col("defeats"))
     return runs.groupBy("player_id").agg(
@@ -128,7 +127,7 @@ def win_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def active_players_approx(
     spark: SparkSession, data_dir: str, options: RunOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
-    """Estimate the distinct players of the last five minutes, every 100 seconds of the live feed."""
+    """Estimate the distinct players of the last five minutes, every 100 seconds."""
     job = Job(spark, data_dir, options)
     sides = both_players(records.battles(job.read(BATTLE_MESSAGES), options.strict), ARRIVAL)
     measures = {

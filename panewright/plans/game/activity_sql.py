@@ -4,7 +4,8 @@ from panewright.plans import shared_sql as sql
 
 _SIDES = f"""(
     SELECT player_id, game_id, t, true AS won FROM {sql.ARCHIVED_BATTLES} WHERE player_id <> ''
-    UNION ALL SELECT loser_id, game_id, t, false FROM {sql.ARCHIVED_BATTLES} WHERE loser_id <> '')"""
+    UNION ALL
+    SELECT loser_id, game_id, t, false FROM {sql.ARCHIVED_BATTLES} WHERE loser_id <> '')"""
 
 PLAY_SESSIONS = f"""
     SELECT player_id, {sql.bounds("ss", "se")}, count(*) FILTER (won) AS wins,

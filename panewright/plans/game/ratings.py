@@ -1,12 +1,10 @@
 """Ratings that weigh a win by the strength of the opponent.
 
-Both are loops of one join and one partial aggregate over battles that were counted per pair first.
-Every step ends in a checkpoint, so a lost executor costs one step.
+Both are loops of a lookup and a partial aggregate over battles that were counted per pair first.
+Every step is saved to the shared folder, so a lost executor costs one step at most.
 """
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panewright.functions.clock import ARRIVAL, HOUR, MICROS, floor_div
@@ -16,37 +14,32 @@ from panewright.plans.game.battles import are_two
 from panewright.sources.tables import BATTLE_HISTORY
 from panewright.storage import cached, cut_lineage, output_folder
 
-STRENGTH_UPDATES = 20
-
 # The usual Elo constants: first rating, the gap at which odds are 10 to 1, and the greatest step.
 FIRST_RATING = 1500.0
 RATING_SCALE = 400
 RATING_STEP = 32
 
+_STANDINGS_SCHEMA = "id string, wins bigint, losses bigint, level double"
+_LEVELS = {"winner": "winner_level", "loser": "loser_level"}
+
 
-def player_strength(spark: SparkSession, data_dir: str, updates: int = STRENGTH_UPDATES):
-    """Bradley-Terry strengths, by `updates` steps of the MM algorithm (Hunter, 2004).
+def player_strength(spark: SparkSession, data_dir: str, updates: int = 20) -> DataFrame:
+    """Bradley-Terry strengths of players, by `updates` steps of the MM algorithm (Hunter, 2004).
 
     Everyone is credited one win and one loss against an opponent of strength 1, which keeps the
     strengths of unbeaten and winless players finite and positive.
     """
-    battles = BATTLE_HISTORY.load(spark, data_dir).where(are_two("player_id", "loser_id"))
-    pairs = battles.groupBy(F.col("player_id").alias("winner"), F.col("loser_id").alias("loser"))
-
-    def update(rated: DataFrame) -> DataFrame:
-        weight = F.col("count") / (F.col("winner_strength") + F.col("loser_strength"))
-        sides = _sides(rated.withColumn("weight", weight), "player_id", "strength", "weight")
-        divisor = 2 / (F.max("strength") + 1) + F.sum("weight")
-        strength = ((F.sum("wins") + 1) / divisor).alias("strength")
-        return cut_lineage(sides.groupBy("player_id").agg(*_record(), strength))
-
-    with cached(pairs.count()) as pairs:
-        players = update(pairs.withColumns({f"{side}_strength": F.lit(1.0) for side in _SIDES}))
-        size = measure_bytes(players, "player_id")
+    weight = F.col("count") / (F.col("winner_level") + F.col("loser_level"))
+    strength = (F.sum("wins") + 1) / (2 / (F.max("level") + 1) + F.sum("weight"))
+
+    with cached(_count_pairs(spark, data_dir, "player_id", "loser_id")) as pairs:
+        all_equal = pairs.withColumns(dict.fromkeys(_LEVELS.values(), F.lit(1.0)))
+        players = cut_lineage(_standings(all_equal, weight, strength))
+        size = measure_bytes(players, "id")
         for _ in range(updates - 1):
-            strengths = players.select("player_id", "strength")
-            players = update(look_up(pairs, strengths, size, _lookups("strength")))
-    return players
+            rated = look_up(pairs, players.select("id", "level"), size, _LEVELS)
+            players = cut_lineage(_standings(rated, weight, strength))
+    return players.toDF("player_id", "wins", "losses", "strength")
 
 
 def team_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,56 +48,60 @@ def team_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     After each hour a team moves by its mean surprise in that hour's battles, all of which are
     judged by the ratings at the hour's start.
     """
-    battles = BATTLE_HISTORY.load(spark, data_dir).where(are_two("team_id", "loser_team_id"))
-    pairs = battles.groupBy(
-        F.col("team_id").alias("winner"),
-        F.col("loser_team_id").alias("loser"),
-        floor_div(F.unix_micros(ARRIVAL), HOUR * MICROS).alias("hour"),
-    ).count()
-    # Stored by hour, so that each step reads only its own battles.
-    by_hour = output_folder(spark).uri
-    pairs.write.partitionBy("hour").parquet(by_hour)
-    pairs = spark.read.schema(pairs.schema).parquet(by_hour)
-
-    schema = "team_id string, window_start timestamp, wins bigint, losses bigint, rating double"
-    results = [spark.createDataFrame([], schema)]
-    ratings = results[0].select("team_id", "rating")
-    size = measure_bytes(pairs.select(F.explode(F.array(*_SIDES)).alias("id")).distinct(), "id")
-    for hour in sorted(row.hour for row in pairs.select("hour").distinct().collect()):
-        fought = pairs.where(F.col("hour") == hour)
-        rated = look_up(fought, ratings, size, _lookups("rating"), default=FIRST_RATING)
-        moved = _rate_hour(rated).withColumn("window_start", F.timestamp_seconds(F.lit(hour * HOUR)))
-        everyone = moved.join(ratings.toDF("team_id", "before"), "team_id", "full")
-        everyone = cut_lineage(everyone.withColumn("rating", F.coalesce("rating", "before")))
-        ratings = everyone.select("team_id", "rating")
-        results.append(everyone.where(F.isnotnull("wins")).select(results[0].columns))
-    return reduce(DataFrame.unionByName, results)
-
-
-_SIDES = ("winner", "loser")
-
-
-def _rate_hour(rated: DataFrame) -> DataFrame:
-    lead = F.col("winner_rating") - F.col("loser_rating")
-    upset = 1 - 1 / (1 + F.pow(10.0, -lead / RATING_SCALE))
-    sides = _sides(rated.withColumn("upset", upset), "team_id", "rating", "upset")
     wins, losses = F.col("wins"), F.col("losses")
-    surprise = F.sum((wins - losses) * F.col("upset")) / F.sum(wins + losses)
-    rating = (F.max("rating") + RATING_STEP * surprise).alias("rating")
-    return sides.groupBy("team_id").agg(*_record(), rating)
-
-
-def _lookups(measure: str) -> dict[str, str]:
-    return {side: f"{side}_{measure}" for side in _SIDES}
+    lead = F.col("winner_level") - F.col("loser_level")
+    upset = 1 - 1 / (1 + F.pow(10.0, -lead / RATING_SCALE))
+    surprise = F.sum((wins - losses) * F.col("weight")) / F.sum(wins + losses)
+    rating = F.max("level") + RATING_STEP * surprise
+
+    # Battles and standings are stored by hour, so that each step reads only what it needs.
+    scratch = output_folder(spark)
+    battles, history = scratch / "battles", scratch / "standings"
+    hour = floor_div(F.unix_micros(ARRIVAL), HOUR * MICROS).alias("hour")
+    pairs = _count_pairs(spark, data_dir, "team_id", "loser_team_id", hour)
+    pairs.write.partitionBy("hour").parquet(battles.uri)
+    pairs = spark.read.schema(pairs.schema).parquet(battles.uri)
+    size = measure_bytes(pairs.select(F.explode(F.array(*_LEVELS)).alias("id")).distinct(), "id")
+
+    history.make_folder()
+    standings = spark.read.schema(_STANDINGS_SCHEMA).parquet(history.uri)
+    for number in sorted(row.hour for row in pairs.select("hour").distinct().collect()):
+        before = standings.select("id", F.col("level").alias("before"))
+        rated = look_up(pairs.where(F.col("hour") == number), before, size, _LEVELS, FIRST_RATING)
+        everyone = _standings(rated, upset, rating).join(before, "id", "full")
+        path = (history / f"hour={number}").uri
+        everyone.withColumn("level", F.coalesce("level", "before")).write.parquet(path)
+        standings = spark.read.schema(_STANDINGS_SCHEMA).parquet(path)
+
+    hours = spark.read.schema(f"{_STANDINGS_SCHEMA}, hour bigint").parquet(history.uri)
+    return hours.where(F.isnotnull("wins")).select(
+        F.col("id").alias("team_id"),
+        F.timestamp_seconds(F.col("hour") * HOUR).alias("window_start"),
+        "wins",
+        "losses",
+        F.col("level").alias("rating"),
+    )
+
+
+def _count_pairs(
+    spark: SparkSession, data_dir: str, winner: str, loser: str, *by: Column
+) -> DataFrame:
+    battles = BATTLE_HISTORY.load(spark, data_dir).where(are_two(winner, loser))
+    return battles.groupBy(F.col(winner).alias("winner"), F.col(loser).alias("loser"), *by).count()
+
+
+def _standings(rated_pairs: DataFrame, weight: Column, new_level: Column) -> DataFrame:
+    """`id`, `wins`, `losses` and the new `level` of everyone who fought.
+
+    `new_level` aggregates someone's pairs, each with their `level`, `wins`, `losses` and `weight`.
+    """
 
+    def side(name: str, wins: Column, losses: Column) -> dict[str, Column]:
+        return {"id": F.col(name), "level": F.col(_LEVELS[name]), "wins": wins, "losses": losses}
 
-def _sides(pairs: DataFrame, key: str, measure: str, shared: str) -> DataFrame:
-    """Each counted pair from the winner's side and from the loser's."""
     n, zero = F.col("count"), F.lit(0)
-    winner = {key: F.col("winner"), measure: F.col(f"winner_{measure}"), "wins": n, "losses": zero}
-    loser = {key: F.col("loser"), measure: F.col(f"loser_{measure}"), "wins": zero, "losses": n}
-    return fan_out(pairs, [shared], winner, loser)
-
-
-def _record() -> list:
-    return [F.sum("wins").alias("wins"), F.sum("losses").alias("losses")]
+    weighed = rated_pairs.withColumn("weight", weight)
+    sides = fan_out(weighed, ["weight"], side("winner", n, zero), side("loser", zero, n))
+    return sides.groupBy("id").agg(
+        F.sum("wins").alias("wins"), F.sum("losses").alias("losses"), new_level.alias("level")
+    )

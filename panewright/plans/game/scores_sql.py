@@ -12,7 +12,8 @@ _WINS = sql.windows(
 )
 
 PLAYER_TEAM_SCORES = f"""
-    SELECT {_KEY}, {sql.PANE}, running_n AS wins FROM {sql.panes(_WINS, _KEY, count=60, delay=30)}"""
+    SELECT {_KEY}, {sql.PANE}, running_n AS wins
+    FROM {sql.panes(_WINS, _KEY, count=60, delay=30)}"""
 
 _ALL_TIME = f"(SELECT *, 0 AS ws, {2**62} AS we FROM {sql.LIVE_WINS})"
 

@@ -11,7 +11,9 @@ from panewright.sources.tables import BATTLE_HISTORY
 from panewright.storage import cut_lineage
 
 
-def player_styles(spark: SparkSession, data_dir: str, styles: int = 4, min_wins: int = 5):
+def player_styles(
+    spark: SparkSession, data_dir: str, styles: int = 4, min_wins: int = 5
+) -> DataFrame:
     """Sort players into styles by what scores points: battle length, weapon rank and distance.
 
     Styles are k-means clusters of the three features, each scaled to unit variance.

@@ -55,7 +55,7 @@ def emit_count_or_delay(
     count: int = 5,
     delay: int = 10,
 ) -> DataFrame:
-    """Report a store's profit increment after `count` sales or `delay` seconds, whichever is first."""
+    """Report a store's increment after `count` sales or `delay` seconds, whichever is first."""
     return _store_panes(Job(spark, data_dir, options), Trigger(count, delay))
 
 
@@ -66,7 +66,7 @@ def emit_count_and_delay(
     count: int = 5,
     delay: int = 10,
 ) -> DataFrame:
-    """Report only when both `count` sales and `delay` seconds have passed, to quieten busy stores."""
+    """Report only after both `count` sales and `delay` seconds, to quieten busy stores."""
     return _store_panes(Job(spark, data_dir, options), Trigger(count, delay, require_both=True))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panewright.functions.clock import ARRIVAL, DAY, MICROS, MINUTE, floor_div, micros_between
-from panewright.operators import combiners
+from panewright.operators.joins import join_on
 from panewright.operators.running import running_sums
 from panewright.operators.transforms import fan_out, without_nulls
 from panewright.operators.windows import Tumbling
@@ -14,7 +14,6 @@ from panewright.plans.retail.sales import STORE_WINDOW, archived_sales, live_sal
 from panewright.sources.tables import STORE_HISTORY
 from panewright.storage import cached, saved_once
 from panewright.streaming.job import Job
-from panewright.streaming.keyed_table import KeyedTable
 from panewright.streaming.options import DEFAULT_OPTIONS, RunOptions
 
 DELAY_PERCENTILES = (50, 90, 99)
@@ -90,22 +89,28 @@ def arrival_delay_quantiles(
     )
 
 
+def count_needs(sales: DataFrame) -> DataFrame:
+    """The `count` of sales per `store_id` and `needed` lateness."""
+    timed = without_nulls(sales, "store_id", "event_ts")
+    return timed.groupBy("store_id", needed_lateness().alias("needed")).count()
+
+
 def learn_lateness(needs: DataFrame, percent_kept: int, min_rows: int) -> DataFrame:
     """The least lateness that keeps `percent_kept` of the sales of each store with `min_rows`.
 
-    `needs` counts sales per `store_id` and `needed` lateness. The row with a null `store_id` holds
-    the value for all stores together.
+    The row with a null `store_id` holds the value for all stores together.
     """
-    pooled = fan_out(
-        needs, ["needed", "count"], {"store_id": F.col("store_id")}, {"store_id": F.lit(None)}
-    )
-    histograms = pooled.groupBy("store_id", "needed").agg(F.sum("count").alias("count"))
-    kept = running_sums(
-        histograms, ["store_id"], ["needed"], floor_div(F.col("needed"), DAY), {"kept": F.col("count")}
+    own, pooled = {"store_id": F.col("store_id")}, {"store_id": F.lit(None)}
+    histograms = (
+        fan_out(needs, ["needed", "count"], own, pooled)
+        .groupBy("store_id", "needed")
+        .agg(F.sum("count").alias("count"))
     )
-    sizes = histograms.groupBy(F.col("store_id").alias("of")).agg(F.sum("count").alias("size"))
+    stretch = floor_div(F.col("needed"), DAY)
+    kept = running_sums(histograms, ["store_id"], ["needed"], stretch, {"kept": F.col("count")})
+    sizes = histograms.groupBy("store_id").agg(F.sum("count").alias("size"))
     return (
-        kept.join(sizes, F.col("store_id").eqNullSafe(F.col("of")))
+        join_on(kept, sizes, ["store_id"])
         .where(F.isnull("store_id") | (F.col("size") >= min_rows))
         .where(F.col("kept") * 100 >= F.col("size") * percent_kept)
         .groupBy("store_id")
@@ -120,41 +125,28 @@ def adaptive_lateness(
     percent_kept: int = 95,
     min_rows: int = 50,
 ) -> DataFrame:
-    """Learn each store's allowed lateness from the archive, and count what the live feed still drops.
+    """Learn each store's allowed lateness from the archive, and count the live sales still dropped.
 
-    The learned values are saved as `lateness` in the output folder, and a restart reuses them.
+    The learned values are saved as `lateness` in the output folder, and a restart reuses them. Each
+    micro-batch publishes its own counts; their totals are returned.
     """
     job = Job(spark, data_dir, options)
-
-    def needs(sales: DataFrame) -> DataFrame:
-        timed = without_nulls(sales, "store_id", "event_ts")
-        return timed.groupBy("store_id", needed_lateness().alias("needed")).count()
-
-    with cached(needs(job.load(STORE_HISTORY))) as archived:
+    with cached(count_needs(job.load(STORE_HISTORY))) as archived:
         learned = saved_once(
             job.folder / "lateness", lambda: learn_lateness(archived, percent_kept, min_rows)
         )
     pooled = learned.where(F.isnull("store_id")).first()
-    fallback = F.lit(pooled.lateness_seconds if pooled else 0)
+    allowed = F.coalesce("lateness_seconds", F.lit(pooled.lateness_seconds if pooled else 0))
+    setting = {"lateness_seconds": allowed, "own_value": F.isnotnull("lateness_seconds")}
 
     def tally(sales: DataFrame) -> DataFrame:
-        allowed = F.coalesce("lateness_seconds", fallback)
-        return (
-            needs(sales)
-            .join(learned, "store_id", "left")
-            .withColumn("dropped", F.when(F.col("needed") > allowed, F.col("count")).otherwise(0))
-            .groupBy(
-                "store_id",
-                allowed.alias("lateness_seconds"),
-                F.isnotnull("lateness_seconds").alias("own_value"),
-            )
-            .agg(*combiners.from_rows(measures))
+        dropped = F.when(F.col("needed") > F.col("lateness_seconds"), F.col("count")).otherwise(0)
+        needs = count_needs(sales).join(learned, "store_id", "left").withColumns(setting)
+        return needs.groupBy("store_id", *setting).agg(
+            F.sum("count").alias("n_rows"), F.sum(dropped).alias("n_dropped")
         )
 
-    measures = {"n_rows": combiners.total("count"), "n_dropped": combiners.total("dropped")}
-    sales = live_sales(job).select(ARRIVAL, "store_id", "event_ts")
-    table = KeyedTable(job.folder / "table", ["store_id", "lateness_seconds", "own_value"])
-    table.create_if_missing(tally(job.load(STORE_HISTORY).limit(0)))
-    job.add_sink("merge", sales, lambda rows, i: table.accumulate(i, tally(rows), measures))
-    job.run()
-    return table.read()
+    batches = job.publish(live_sales(job).select(ARRIVAL, "store_id", "event_ts"), finish=tally)
+    return batches.groupBy("store_id", *setting).agg(
+        F.sum("n_rows").alias("n_rows"), F.sum("n_dropped").alias("n_dropped")
+    )

@@ -24,7 +24,7 @@ RECENT_SHARE = 0.2
 
 
 def price_response(spark: SparkSession, data_dir: str, min_rows: int = 30) -> DataFrame:
-    """Per product, the least-squares line from log price to log pieces; its slope is the elasticity."""
+    """Each product's price elasticity: the least-squares slope of log pieces on log price."""
     sales = without_nulls(STORE_HISTORY.load(spark, data_dir), "product_id")
     sales = sales.where((F.col("pieces_sold") > 0) & (F.col("sell_price") > 0))
     pieces, price = F.log("pieces_sold"), F.log("sell_price")

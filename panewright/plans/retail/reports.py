@@ -97,10 +97,10 @@ def session_window_attribution(
     sales = sales.withColumn("window_start", floor_time(ARRIVAL, STORE_WINDOW.size))
     store_window, gap = ["store_id", "window_start"], PRODUCT_SESSION.gap
     totals = {"session_profit": combiners.total("profit")}
-    shares = (
-        assign_sessions(as_fragments(sales), ["product_id"], gap, totals)
-        .groupBy("product_id", F.col("first_ts").alias("session_start"), *store_window)
-        .agg(F.sum("profit").alias("shared_profit"), F.max("session_profit").alias("session_profit"))
+    placed = assign_sessions(as_fragments(sales), ["product_id"], gap, totals)
+    session = ["product_id", F.col("first_ts").alias("session_start")]
+    shares = placed.groupBy(*session, *store_window).agg(
+        F.sum("profit").alias("shared_profit"), F.max("session_profit").alias("session_profit")
     )
     windows = sales.groupBy(*store_window).agg(F.sum("profit").alias("window_profit"))
     return shares.join(windows, store_window).select(*shares.columns, "window_profit")

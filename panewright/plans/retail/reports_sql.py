@@ -35,7 +35,8 @@ STORE_PROFIT_TREND = f"""
     SELECT a.store_id, make_timestamp(a.ws) AS window_start, a.profit,
         coalesce(b.profit, 0) AS previous_profit, a.profit - previous_profit AS profit_change,
         (sum(a.profit) OVER (
-            PARTITION BY a.store_id, make_timestamp(a.ws)::DATE ORDER BY a.ws))::BIGINT AS day_profit
+            PARTITION BY a.store_id, make_timestamp(a.ws)::DATE ORDER BY a.ws
+        ))::BIGINT AS day_profit
     FROM sums a LEFT JOIN sums b ON a.store_id = b.store_id AND a.ws = b.we"""
 
 _LINKED = sql.where(_STORE_WINDOWS, f"product_id IS NOT NULL AND {sql.IN_CITIES}")

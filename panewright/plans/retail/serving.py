@@ -5,10 +5,10 @@ Each lies in `table` in the output folder. No sale is too late for them.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panewright.functions.clock import ARRIVAL, add_seconds
+from panewright.functions.clock import ARRIVAL, add_seconds, utc_day
 from panewright.operators import combiners
 from panewright.operators.combiners import Combiner, Measures
 from panewright.operators.sessions import (
@@ -28,9 +28,11 @@ from panewright.plans.retail.sales import (
 from panewright.sources.tables import STORE_HISTORY
 from panewright.storage import cached
 from panewright.streaming.job import Job
-from panewright.streaming.keyed_table import DELETED, KeyedTable
+from panewright.streaming.keyed_table import DELETED, KeyedTable, distinct_sections
 from panewright.streaming.options import DEFAULT_OPTIONS, RunOptions
 
+OVERNIGHT = "overnight"
+
 
 def store_profit_upsert(
     spark: SparkSession,
@@ -50,7 +52,7 @@ def store_profit_upsert(
     def merge(sales: DataFrame, batch_id: int) -> None:
         table.accumulate(batch_id, windows(sales, live=True), measures(live=True))
 
-    table = KeyedTable(job.folder / "table", ["store_id", "window_start", "window_end"])
+    table = KeyedTable(job.folder / "table", ["store_id", "window_start", "window_end"], _day())
     table.create_if_missing(windows(_archive(job, "store_id", cities), live=False))
     job.add_sink("merge", live_sales(job, cities).select(*_columns("store_id")), merge)
     job.run()
@@ -69,9 +71,12 @@ def product_session_merge(
 
     def merge(sales: DataFrame, batch_id: int) -> None:
         with cached(session_fragments(sales, keys, gap, _measures(True), "event_ts")) as fresh:
-            table.merge(batch_id, lambda stored: session_changes(stored, fresh))
+            reach = [add_seconds("first_ts", -gap), add_seconds("last_ts", gap)]
+            days = F.array(*(utc_day(end).cast("string") for end in reach), F.lit(OVERNIGHT))
+            sections = distinct_sections(fresh, F.explode(days))
+            table.merge(batch_id, lambda stored: session_changes(stored, fresh), sections)
 
-    table = KeyedTable(job.folder / "table", [*keys, "window_start"])
+    table = KeyedTable(job.folder / "table", [*keys, "window_start"], _day())
     archive = _archive(job, "product_id", cities)
     table.create_if_missing(
         window_aggregate(archive, keys, PRODUCT_SESSION, _measures(False), "event_ts")
@@ -82,14 +87,15 @@ def product_session_merge(
 
 
 def session_changes(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """The product sessions that `fresh` fragments create or alter, and the stored ones they absorb."""
+    """The sessions that `fresh` fragments create or alter, and the stored ones they absorb."""
     keys, gap, measures = ["product_id"], PRODUCT_SESSION.gap, _measures(True)
     reach = fresh.groupBy(*keys).agg(
         F.min("first_ts").alias("earliest"), add_seconds(F.max("last_ts"), gap).alias("latest")
     )
     nearby = (
         stored.join(reach, keys)
-        .where((F.col("window_end") > F.col("earliest")) & (F.col("window_start") < F.col("latest")))
+        .where(F.col("window_end") > F.col("earliest"))
+        .where(F.col("window_start") < F.col("latest"))
         .select(
             *keys,
             F.col("window_start").alias("first_ts"),
@@ -111,6 +117,12 @@ def session_changes(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     return written.unionByName(absorbed, allowMissingColumns=True)
 
 
+def _day() -> Column:
+    """A table's sections: the UTC day of a window, or `OVERNIGHT` for any that reaches midnight."""
+    day = utc_day("window_start")
+    return F.when(day == utc_day("window_end"), day.cast("string")).otherwise(OVERNIGHT)
+
+
 def _columns(key: str) -> list[str]:
     return [ARRIVAL, key, "event_ts", "profit"]
 

@@ -13,7 +13,8 @@ _SALES = f"""(
 _MEASURES = "count(*) AS n_rows, count(*) FILTER (live) AS n_live, sum(profit)::BIGINT AS profit"
 
 STORE_PROFIT_UPSERT = f"""
-    SELECT store_id, {sql.bounds("ws", "we")}, {_MEASURES}, make_timestamp(max(t)) AS last_arrival_ts
+    SELECT store_id, {sql.bounds("ws", "we")}, {_MEASURES},
+        make_timestamp(max(t)) AS last_arrival_ts
     FROM {sql.windows(sql.filled(_SALES, "store_id"), 20, time="e")} GROUP BY ALL"""
 
 PRODUCT_SESSION_MERGE = f"""

@@ -1,4 +1,4 @@
-"""Estimates from summaries of fixed size, which merge across tasks whatever the number of products."""
+"""Estimates from mergeable summaries whose size does not grow with the number of products."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +27,8 @@ def distinct_products_approx(
     """
     job = Job(spark, data_dir, options)
     sales = without_nulls(job.load(STORE_HISTORY), "store_id").where(F.col("product_id") != "")
-    measures = {"n_rows": combiners.count(), "n_products": combiners.distinct_estimate("product_id")}
+    products = combiners.distinct_estimate("product_id")
+    measures = {"n_rows": combiners.count(), "n_products": products}
     summaries = sales.groupBy("store_id", floor_time(ARRIVAL, HOUR).alias("window_start")).agg(
         *combiners.from_rows(measures)
     )
@@ -47,9 +48,10 @@ def hot_products_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     leaders = F.call_function(
         "approx_top_k", F.col("product_id"), F.lit(MOST_HOT_PRODUCTS), F.lit(TRACKED_PRODUCTS)
     )
+    each_leader = F.inline("leaders").alias("product_id", "estimated_rows")
     return (
         sales.groupBy(floor_time(ARRIVAL, HOUR).alias("window_start"))
         .agg(F.count("*").alias("window_rows"), leaders.alias("leaders"))
-        .select("window_start", F.inline("leaders").alias("product_id", "estimated_rows"), "window_rows")
+        .select("window_start", each_leader, "window_rows")
         .where(F.col("estimated_rows") >= HOT_SHARE * F.col("window_rows"))
     )

@@ -38,7 +38,7 @@ def profit_delay_trigger(
     options: RunOptions = DEFAULT_OPTIONS,
     cities: Sequence[str] = CITIES,
 ) -> DataFrame:
-    """Each store window reports just once, ten seconds after its first sale; later ones are lost."""
+    """Each store window reports once, ten seconds after its first sale; later ones are lost."""
     return publish_triggered_profit(Job(spark, data_dir, options), ONCE_AFTER_DELAY, cities)
 
 

@@ -1,4 +1,4 @@
-"""Reports on the sales archive that help to choose gaps, triggers and watermarks before going live."""
+"""Reports on the sales archive that help to choose gaps, triggers and watermarks."""
 
 from collections.abc import Sequence
 
@@ -24,7 +24,9 @@ from panewright.plans.retail.triggered_profit import COUNT_OR_DELAY, EARLY_AND_L
 from panewright.sources.tables import STORE_HISTORY
 
 
-def source_watermark(spark: SparkSession, data_dir: str, step: int = 10, delay: int = 10):
+def source_watermark(
+    spark: SparkSession, data_dir: str, step: int = 10, delay: int = 10
+) -> DataFrame:
     """How a watermark on sale time would advance, and how many sales would fall behind it.
 
     Arrival time is cut into steps of `step` seconds. A step's watermark trails the greatest
@@ -95,7 +97,9 @@ def session_gap_sweep(
     fragments = session_fragments(sales, ["product_id"], min(gaps), {"n_rows": combiners.count()})
     in_order = Window.partitionBy("product_id").orderBy("first_ts")
     pause = micros_between(F.lag("last_ts").over(in_order), "first_ts")
-    numbers = {f"at_{gap}": F.count_if(F.col("pause") >= gap * MICROS).over(in_order) for gap in gaps}
+    numbers = {
+        f"at_{gap}": F.count_if(F.col("pause") >= gap * MICROS).over(in_order) for gap in gaps
+    }
     per_gap = fan_out(
         fragments.withColumn("pause", pause).withColumns(numbers),
         fragments.columns,
@@ -141,7 +145,9 @@ def trigger_policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         policy("on_close", sent=first, reported=always, at="window_end"),
         policy("early", sent=always, reported=always, at="fire_ts"),
         policy("once", sent=first, reported=first, at="fire_ts"),
-    ).unionByName(fan_out(count_or_delay, keep, policy("count_or_delay", always, always, "fire_ts")))
+    )
+    last_policy = policy("count_or_delay", sent=always, reported=always, at="fire_ts")
+    outcomes = outcomes.unionByName(fan_out(count_or_delay, keep, last_policy))
     n_reported = F.sum(F.when(F.isnotnull("waited"), F.col("n_rows")))
     return outcomes.groupBy("store_id", "policy").agg(
         F.count_if("sent").alias("n_panes"),

@@ -87,7 +87,8 @@ def panes(
         ), replay(g, i, pane_index, opened, held) AS (
             SELECT g, i, 0::BIGINT, t, 1::BIGINT FROM numbered WHERE i = 1
             UNION ALL
-            SELECT g, i, pane_index + fresh::INT, if(fresh, t, opened), if(fresh, 1, held + 1) FROM (
+            SELECT g, i, pane_index + fresh::INT, if(fresh, t, opened), if(fresh, 1, held + 1)
+            FROM (
                 SELECT r.g, n.i, t, pane_index, opened, held, CASE
                     WHEN t >= we THEN opened < we OR held = 2
                     ELSE held >= {count} {join} t >= opened + {wait} END AS fresh

@@ -1,14 +1,25 @@
-"""Spark sessions and the settings that streaming jobs start with."""
+"""Spark sessions, and the settings that streaming jobs run with."""
 
+import threading
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
-from panewright.storage import SharedPath
+from panewright.storage import SharedPath, is_local
 
 _STREAMING_PACKAGE = "org.apache.spark.sql.execution.streaming"
 
+# Whether Spark runs a micro-batch without input when windows or timers have fallen due.
+IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
+# Results depend on these, so they hold for a streaming query whatever the session says.
+REQUIRED_SETTINGS = {
+    "spark.sql.ansi.enabled": "true",
+    "spark.sql.streaming.multipleWatermarkPolicy": "min",
+    IDLE_BATCHES: "true",
+}
+
 STATE_DEFAULTS = {
     # State lives on disk, so a backlog with many open windows does not exhaust the heap.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -29,6 +40,12 @@ POSIX_CHECKPOINT_DEFAULTS = {
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
+# A cluster that allocates executors on demand may have hardly any cores when a job starts.
+MIN_CLUSTER_TASKS = 200
+INPUT_BYTES_PER_PARTITION = 64 * 2**20
+
+_STARTING = threading.Lock()
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session, or a new one. Master and resources come from `spark-submit`."""
@@ -38,27 +55,53 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
-def streaming_defaults(checkpoint: SharedPath) -> dict[str, str]:
-    """The settings for streaming queries that keep their state in `checkpoint`."""
-    cores = str(checkpoint.spark.sparkContext.defaultParallelism)
-    return {
-        **STATE_DEFAULTS,
-        **(POSIX_CHECKPOINT_DEFAULTS if checkpoint.is_posix() else {}),
-        # Adaptive execution cannot resize state partitions, and each costs a commit per batch.
-        "spark.sql.shuffle.partitions": cores,
-        # Otherwise a micro-batch looks up its files with one task for each.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
-    }
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks it takes to keep the cluster busy."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, MIN_CLUSTER_TASKS)
 
 
 @contextmanager
-def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, fill in those of `defaults` that the session leaves unset."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
+def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply `settings` within the block, and then leave the session as it was found."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def file_defaults(checkpoint: SharedPath) -> AbstractContextManager[None]:
+    """Speed up a running query's work on files. Its sources read these from the live session."""
+    spark = checkpoint.spark
+    defaults = {
+        # Otherwise a micro-batch looks up its files with one task for each.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallelism(spark)),
+        **(POSIX_CHECKPOINT_DEFAULTS if checkpoint.is_posix() else {}),
+    }
+    return overriding(spark, _left_unset(spark, defaults))
+
+
+@contextmanager
+def starting_queries(
+    spark: SparkSession, required: Mapping[str, str], batch_bytes: int
+) -> Iterator[None]:
+    """The settings that a query copies when it starts. Only one thread at a time gets them.
+
+    `batch_bytes` is the size of the first micro-batch, if that is known to be the only one.
+    """
+    # Adaptive execution cannot resize state partitions, and each costs a commit per micro-batch.
+    partitions = max(parallelism(spark), batch_bytes // INPUT_BYTES_PER_PARTITION)
+    defaults = {**STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(partitions)}
+    with _STARTING, overriding(spark, {**_left_unset(spark, defaults), **required}):
+        yield
+
+
+def _left_unset(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}

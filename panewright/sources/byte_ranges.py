@@ -12,6 +12,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panewright.session import parallelism
+
 # Tasks receive this module's code with their function, so executors need not install the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -19,7 +21,7 @@ _HADOOP_PATH = re.compile(r"(?P<scheme>\w+):(?://(?P<authority>[^/]*))?(?P<path>
 
 
 def read_in_blocks(files: DataFrame, block_bytes: int) -> DataFrame:
-    """`file_name`, `offset` and `content` of each block of files listed with `path` and `length`."""
+    """`file_name`, `offset` and `content` per block of files given by `path` and `length`."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -30,7 +32,7 @@ def read_in_blocks(files: DataFrame, block_bytes: int) -> DataFrame:
     offsets = F.sequence(F.lit(0), F.col("length") - 1, F.lit(block_bytes))
     ranges = files.select("path", "file_name", F.explode(offsets).alias("offset"))
     # Ranges are tiny rows, so without a number adaptive execution would give them all to one task.
-    spread = ranges.repartition(files.sparkSession.sparkContext.defaultParallelism)
+    spread = ranges.repartition(parallelism(files.sparkSession))
     return spread.mapInArrow(read, "file_name string, offset bigint, content binary")
 
 

@@ -52,7 +52,7 @@ def stream_options(files_per_batch: int | None) -> dict[str, str]:
 
 
 def from_broker_records(records: DataFrame) -> DataFrame:
-    """Messages from `partition`, `offset`, `timestamp` and `value`, as the Kafka source has them."""
+    """Messages from the Kafka source's columns `partition`, `offset`, `timestamp` and `value`."""
     seq = F.shiftleft(F.col("offset").cast("long"), PARTITION_BITS) + F.col("partition")
     return records.select(seq.alias("seq"), F.col("timestamp").alias("arrival_ts"), "value")
 

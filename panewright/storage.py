@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,30 +22,36 @@ class SharedPath:
 
     def qualified(self) -> str:
         """The full URI, with scheme and authority."""
-        return self._file_system().makeQualified(self._path()).toUri().toString()
+        return self._file_system.makeQualified(self._path).toUri().toString()
 
     def exists(self) -> bool:
-        return self._file_system().exists(self._path())
+        return self._file_system.exists(self._path)
 
     def is_file(self) -> bool:
-        return self._file_system().isFile(self._path())
+        return self._file_system.isFile(self._path)
 
     def is_posix(self) -> bool:
         """Whether the path lies on a mounted file system, not on HDFS or in an object store."""
-        return self._file_system().getUri().getScheme() == "file"
+        return self._file_system.getUri().getScheme() == "file"
+
+    def size(self) -> int:
+        """The bytes in the file, or in all files under the folder; 0 if there is no such path."""
+        if not self.exists():
+            return 0
+        return self._file_system.getContentSummary(self._path).getLength()
 
     def names(self) -> list[str]:
         """The names of the folder's entries; none if the folder does not exist."""
         if not self.exists():
             return []
-        return [entry.getPath().getName() for entry in self._file_system().listStatus(self._path())]
+        return [entry.getPath().getName() for entry in self._file_system.listStatus(self._path)]
 
     def make_folder(self) -> None:
-        self._file_system().mkdirs(self._path())
+        self._file_system.mkdirs(self._path)
 
     def read_line(self) -> str:
         """The first line of an ASCII file."""
-        stream = self._file_system().open(self._path())
+        stream = self._file_system.open(self._path)
         try:
             return stream.readLine()
         finally:
@@ -52,22 +59,24 @@ class SharedPath:
 
     def write_line(self, line: str) -> None:
         """Create a file that holds one line of ASCII. An existing file is an error."""
-        stream = self._file_system().create(self._path(), False)
+        stream = self._file_system.create(self._path, False)
         try:
             stream.writeBytes(line + "\n")
         finally:
             stream.close()
 
     def rename(self, target: "SharedPath") -> None:
-        if target.exists() or not self._file_system().rename(self._path(), target._path()):
+        if target.exists() or not self._file_system.rename(self._path, target._path):
             raise OSError(f"cannot rename {self.uri} to {target.uri}")
 
+    @cached_property
     def _path(self):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.uri)
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
 
+    @cached_property
     def _file_system(self):
         hadoop_settings = self.spark._jsparkSession.sessionState().newHadoopConf()
-        return self._path().getFileSystem(hadoop_settings)
+        return self._path.getFileSystem(hadoop_settings)
 
 
 class Draft:
@@ -85,7 +94,12 @@ class Draft:
         self.path = target
 
     def discard(self) -> None:
-        self.path._file_system().delete(self.path._path(), True)
+        self.path._file_system.delete(self.path._path, True)
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in the session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_root(spark: SparkSession) -> SharedPath:
@@ -93,7 +107,7 @@ def shared_root(spark: SparkSession) -> SharedPath:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if context.master != "local" and not context.master.startswith("local["):
+        if not is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="panewright-")
     if not context.getCheckpointDir():
@@ -106,10 +120,10 @@ def output_folder(spark: SparkSession, output: str | None = None) -> SharedPath:
     return SharedPath(spark, output) if output else shared_root(spark) / f"run-{uuid.uuid4().hex}"
 
 
-def cut_lineage(frame: DataFrame, eager: bool = True) -> DataFrame:
+def cut_lineage(frame: DataFrame) -> DataFrame:
     """Save `frame` to the shared folder, so that a lost executor does not restart a long loop."""
     shared_root(frame.sparkSession)
-    return frame.checkpoint(eager)
+    return frame.checkpoint()
 
 
 def saved_once(path: SharedPath, build: Callable[[], DataFrame]) -> DataFrame:

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from panewright.functions.clock import ARRIVAL, MICROS
-from panewright.session import default_settings, streaming_defaults
+from panewright.session import REQUIRED_SETTINGS, file_defaults, starting_queries
 from panewright.sources.disorder import file_disorder
 from panewright.sources.tables import Table
-from panewright.storage import cached, output_folder
+from panewright.storage import SharedPath, cached, output_folder
 from panewright.streaming.carry import END, Carry, CarryStore, Step
 from panewright.streaming.options import DEFAULT_OPTIONS, Mode, RunOptions
 from panewright.streaming.sinks import BatchFolder, Publisher
@@ -28,6 +28,9 @@ from panewright.streaming.ticks import END_OF_INPUT_US, IS_TICK, Ticks, without_
 
 logger = logging.getLogger(__name__)
 
+# How often a running query is checked for rows that its watermark has dropped.
+WATCH_SECONDS = 5
+
 
 class StragglerError(RuntimeError):
     """Input came so far out of order that results which should hold it were already published."""
@@ -44,6 +47,7 @@ class Job:
         self._writers: dict[str, DataStreamWriter] = {}
         self._disorder = options.max_disorder
         self._unmeasured: list[Table] = []
+        self._backlog_bytes = 0
         self._reads_all_at_once = options.files_per_batch is None
 
     def load(self, table: Table) -> DataFrame:
@@ -59,6 +63,8 @@ class Job:
             return self.load(table)
         if self.options.files_per_batch:
             self._unmeasured.append(table)
+        elif self.options.mode == Mode.DRAIN:
+            self._backlog_bytes += SharedPath(self.spark, source).size()
         return table.read_stream(self.spark, source, self.options.files_per_batch)
 
     def watermarked(self, rows: DataFrame) -> DataFrame:
@@ -122,7 +128,9 @@ class Job:
         self.run()
         return publisher.results(lambda: finish(self._empty(rows)) if finish else rows)
 
-    def publish_steps(self, rows: DataFrame, step: Step, message: Column | None = None) -> DataFrame:
+    def publish_steps(
+        self, rows: DataFrame, step: Step, message: Column | None = None
+    ) -> DataFrame:
         """Like `publish`, for results that `step` computes from new rows and carried tables."""
         if not rows.isStreaming:
             return self.publish(step(rows, Carry()), message)
@@ -169,30 +177,31 @@ class Job:
             watermark = max(watermark, reached - self._watermark_delay() * MICROS)
         return watermark, n_rows
 
-    def _run_queries(self, settings: Mapping[str, str] | None = None) -> list[StreamingQuery]:
+    def _run_queries(self, required: Mapping[str, str] = REQUIRED_SETTINGS) -> list[StreamingQuery]:
         """Run one query per streaming sink from its checkpoint. If one fails, all are stopped."""
-        if self.options.mode == Mode.LIVE:
-            trigger = {"processingTime": f"{self.options.poll_seconds} seconds"}
-        else:
-            trigger = {"availableNow": True}
         queries = []
-        with default_settings(self.spark, streaming_defaults(self._checkpoints) | (settings or {})):
+        with file_defaults(self._checkpoints):
             try:
-                for name, writer in self._writers.items():
-                    checkpoint = (self._checkpoints / name).uri
-                    queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
+                with starting_queries(self.spark, required, self._backlog_bytes):
+                    queries.extend(map(self._start, self._writers))
                 self._watch(queries)
             finally:
                 for query in queries:
                     query.stop()
         return queries
 
+    def _start(self, name: str) -> StreamingQuery:
+        writer = self._writers[name].option("checkpointLocation", (self._checkpoints / name).uri)
+        if self.options.mode == Mode.LIVE:
+            return writer.trigger(processingTime=f"{self.options.poll_seconds} seconds").start()
+        return writer.trigger(availableNow=True).start()
+
     def _watch(self, queries: list[StreamingQuery]) -> None:
         """Wait until all queries have ended, and see that the watermark drops no row unnoticed."""
         checked = dict.fromkeys(queries, -1)
         while checked:
             for query, last in list(checked.items()):
-                ended = query.awaitTermination(self.options.poll_seconds)
+                ended = query.awaitTermination(WATCH_SECONDS)
                 for batch in query.recentProgress:
                     if batch.numInputRows and batch.batchId > last:
                         dropped = (op.numRowsDroppedByWatermark for op in batch.stateOperators)

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panewright.operators import combiners
@@ -13,50 +13,72 @@ from panewright.streaming.sinks import BatchFolder
 
 DELETED = "_deleted"
 
+_VERSION = "_version"
+_SECTION = "section"
+_SCHEMA_FILE = "_schema"
+
 
 class KeyedTable:
     """One row per non-null key, stored as a snapshot and the changes made since.
 
     A merge writes only the rows that it changes, and every `compact_every` merges they are folded
     into a new snapshot. Each version appears atomically, so a reader never sees half a batch.
+
+    `section` is text with few values, such as a day, by which snapshots are divided. A merge reads
+    only the sections that it touches.
     """
 
-    def __init__(self, path: SharedPath, keys: Sequence[str], compact_every: int = 16):
+    def __init__(
+        self,
+        path: SharedPath,
+        keys: Sequence[str],
+        section: Column | None = None,
+        compact_every: int = 16,
+    ):
         self.keys, self.compact_every = list(keys), compact_every
+        self._section = F.lit("all") if section is None else section
         self._snapshots = BatchFolder(path / "snapshots")
         self._changes = BatchFolder(path / "changes")
 
     def create_if_missing(self, rows: DataFrame) -> None:
         """Write `rows` as the first version, unless an earlier run has."""
         if not self._snapshots.batch_ids():
-            self._snapshots.write(0, rows)
+            self._write_snapshot(0, rows)
 
-    def read(self) -> DataFrame:
+    def read(self, sections: Sequence[str] | None = None) -> DataFrame:
         """The latest version. The frame stays readable until the table is compacted twice more."""
         base = self._snapshots.batch_ids()[-1]
-        snapshot = self._snapshots.path.spark.read.parquet(self._snapshots.batch(base).uri)
-        versions = [version for version in self._changes.batch_ids() if version > base]
-        if not versions:
-            return snapshot
-        schema = f"{snapshot.schema.toDDL()}, {DELETED} boolean, _version bigint"
-        changes = self._changes.read(schema, versions)
-        latest = top_per_group(changes, self.keys, [F.desc("_version")], 1)
-        unchanged = snapshot.join(changes, self.keys, "left_anti")
-        return latest.where(~F.col(DELETED)).select(snapshot.columns).unionByName(unchanged)
-
-    def merge(self, batch_id: int, change: Callable[[DataFrame], DataFrame]) -> None:
+        folder = self._snapshots.batch(base)
+        schema = (folder / _SCHEMA_FILE).read_line()
+        rows = folder.spark.read.schema(f"{schema}, {_SECTION} string").parquet(folder.uri)
+        if versions := [version for version in self._changes.batch_ids() if version > base]:
+            changes = self._changes.read(f"{schema}, {DELETED} boolean, {_VERSION} long", versions)
+            latest = top_per_group(changes, self.keys, [F.desc(_VERSION)], 1)
+            written = latest.where(~F.col(DELETED)).withColumn(_SECTION, self._section)
+            unchanged = rows.join(changes, self.keys, "left_anti")
+            rows = written.select(rows.columns).unionByName(unchanged)
+        if sections is not None:
+            rows = rows.where(F.col(_SECTION).isin(list(sections)))
+        return rows.drop(_SECTION)
+
+    def merge(
+        self,
+        batch_id: int,
+        change: Callable[[DataFrame], DataFrame],
+        sections: Sequence[str] | None = None,
+    ) -> None:
         """Apply a micro-batch, unless it has been applied.
 
-        `change` gets the current rows and returns the rows to write, one per key, with a boolean
-        column `DELETED` that marks those to remove.
+        `change` gets the current rows of `sections` and returns the rows to write, one per key,
+        with a boolean column `DELETED` that marks those to remove.
         """
         version, base = batch_id + 1, self._snapshots.batch_ids()[-1]
         if version <= max([base, *self._changes.batch_ids()]):
             return
-        changes = change(self.read()).withColumn("_version", F.lit(version).cast("long"))
+        changes = change(self.read(sections)).withColumn(_VERSION, F.lit(version).cast("long"))
         self._changes.write(version, changes)
         if version - base >= self.compact_every:
-            self._snapshots.write(version, self.read())
+            self._write_snapshot(version, self.read())
             self._snapshots.forget_before(base)
             self._changes.forget_before(base + 1)
 
@@ -68,5 +90,16 @@ class KeyedTable:
             merged = partials.unionByName(known).groupBy(*self.keys)
             return merged.agg(*combiners.from_partials(measures), F.lit(False).alias(DELETED))
 
+        # Filling the cache first also tells Spark its size, so a small batch is broadcast.
         with cached(partials):
-            self.merge(batch_id, change)
+            self.merge(batch_id, change, distinct_sections(partials, self._section))
+
+    def _write_snapshot(self, version: int, rows: DataFrame) -> None:
+        with self._snapshots.writing(version) as folder:
+            rows.withColumn(_SECTION, self._section).write.partitionBy(_SECTION).parquet(folder.uri)
+            (folder / _SCHEMA_FILE).write_line(rows.schema.toDDL())
+
+
+def distinct_sections(rows: DataFrame, section: Column) -> list[str]:
+    """The names of the sections that `rows` touch."""
+    return [row[0] for row in rows.select(section).distinct().collect()]

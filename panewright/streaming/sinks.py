@@ -1,6 +1,6 @@
 """Where the results of a micro-batch go."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +19,11 @@ def console(messages: DataFrame) -> None:
     messages.show(CONSOLE_ROWS, truncate=CONSOLE_WIDTH)
 
 
+def connector(name: str, options: Mapping[str, str]) -> Sink:
+    """A sink that appends messages through any Spark connector, such as `kafka` or `text`."""
+    return lambda messages: messages.write.format(name).options(**options).mode("append").save()
+
+
 class BatchFolder:
     """A folder with one subfolder per micro-batch, which gives `foreachBatch` exactly-once output.
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from panewright.session import IDLE_BATCHES, REQUIRED_SETTINGS
 from panewright.streaming.job import Job
 from panewright.streaming.options import Mode, RunOptions
 from panewright.streaming.ticks import without_ticks
@@ -112,7 +113,7 @@ def wall_clock_panes(
         now_ms = state.getCurrentProcessingTimeMs()
         panes = trigger.advance(windows, arrivals, now_ms)
         if windows:
-            state.update((json.dumps([list(vars(window).values()) for window in windows.values()]),))
+            state.update((json.dumps([astuple(window) for window in windows.values()]),))
             state.setTimeoutDuration(min(window.wake_ms for window in windows.values()) - now_ms)
         else:
             state.remove()
@@ -153,7 +154,7 @@ class WallClockJob(Job):
     """A job whose drain waits for its timers instead of moving a watermark."""
 
     # With timers pending, Spark would go on running empty micro-batches for ever.
-    _STOP_WITH_INPUT = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    _STOP_WITH_INPUT = {**REQUIRED_SETTINGS, IDLE_BATCHES: "false"}
 
     def __init__(
         self, spark: SparkSession, data_dir: str, options: RunOptions, trigger: WallClockTrigger

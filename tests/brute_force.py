@@ -7,7 +7,7 @@ from panewright.operators.triggers import Trigger
 from tests.builders import SECOND
 
 
-def replay_window(rows: list[tuple], trigger: Trigger, end: float, lateness: int = 0) -> list[tuple]:
+def replay_window(rows: list, trigger: Trigger, end: float, lateness: int = 0) -> list[tuple]:
     """Play (arrival, seq, value) rows against a clock.
 
     Gives (index, reason, time, rows, total, running rows, running total) per pane.

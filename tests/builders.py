@@ -113,8 +113,10 @@ def _with_nulls(rng: random.Random, *fields) -> tuple:
 
 
 def _sale(rng: random.Random, arrival: int) -> tuple:
-    store = rng.choice(["S1"] * 5 + ["Loses"] * 3 + ["s1", "", "O'Hara", "a\"b'c\\", "Éa", "𝒮", "ﬁ"])
-    delay = rng.choices([0, 3, 20, 119, 123, 140, 4000, -45, 10**9], [20, 3, 3, 1, 1, 1, 1, 2, 1])[0]
+    odd_names = ["s1", "", "O'Hara", "a\"b'c\\", "Éa", "𝒮", "ﬁ"]
+    store = rng.choice(["S1"] * 5 + ["Loses"] * 3 + odd_names)
+    delays = {0: 20, 3: 3, 20: 3, 119: 1, 123: 1, 140: 1, 4000: 1, -45: 2, 10**9: 1}
+    (delay,) = rng.choices(list(delays), weights=delays.values())
     return _with_nulls(
         rng,
         store,

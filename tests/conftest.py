@@ -10,6 +10,7 @@ from tests.builders import odd_tables, write_table
 def spark() -> SparkSession:
     """A local session in a zone with daylight saving time, on which no result may depend."""
     settings = {
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "4g",
         "spark.log.level": "OFF",
         "spark.python.sql.dataFrameDebugging.enabled": "false",

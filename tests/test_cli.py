@@ -47,13 +47,15 @@ def test_a_second_start_publishes_nothing_twice(spark, odd_dir, tmp_path):
 
 def test_options_reach_the_job(spark, tmp_path):
     job = Deployment(spark, tmp_path, "store_profit_tumbling")
-    job.feed("store_messages", [(1, at(0), sale_line(city)) for city in ("Pune", "Mumbai")])
+    job.feed("store_messages", [(1, at(0), sale_line("not read", city="Pune"))])
     job.feed("battle_messages", [(1, at(0), sale_line("S9", city="Pune"))])
     table = f"store_messages={job.data}/battle_messages.parquet"
-    options = ["--cities", "Pune", "Agra", "--mode", "batch", "--table", table, "--quiet"]
+    options = ["--cities", "Pune", "Agra", "--mode", "batch", "--table", table]
+    options += ["--forward", "text", "--forward-option", f"path={tmp_path}/forwarded"]
     places = ["--output", str(job.output), "--source", str(job.data)]
     cli.main(["store_profit_tumbling", *options, *places], spark)
     assert job.messages() == ["('S9', 1)"]
+    assert "".join(part.read_text() for part in tmp_path.glob("forwarded/part-*")) == "('S9', 1)\n"
 
 
 def test_a_report_is_written_to_the_output(spark, tmp_path):

@@ -151,7 +151,7 @@ def test_the_win_model_does_not_know_who_won_and_is_reused_after_a_restart(spark
     job.feed("battle_history", [(i, at(0), *won) for i in range(50)] + [(50, at(0))])
     job.feed("battle_messages", [(1, at(0), line_of(won))]).run(Mode.CATCH_UP)
     job.feed("battle_history", [(100 + i, at(0), *lost) for i in range(500)])
-    strangers = line_of(battle("Y", "X", "T8", "T9")).replace(b"Bow", b"Net").replace(b"Axe", b"Awl")
+    strangers = b"G2,Y,Yu,T8,Elks,Net,5,Z1,X,Xi,T9,Foxes,Awl,5,Z1,15"
     live = [(1, at(0), line_of(won)), (2, at(0), line_of(lost)), (3, at(0), strangers)]
     first, swapped, unknown = rows_of(job.feed("battle_messages", live).run())
     assert (first[1:4], swapped[1:4]) == (("A", "B", True), ("A", "B", False))
@@ -161,12 +161,11 @@ def test_the_win_model_does_not_know_who_won_and_is_reused_after_a_restart(spark
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_styles_are_settled_clusters_that_beat_bands_along_one_feature(spark, scale):
-    features = """
+    needed = ("player_id", "winner_rank", "winner_map", "loser_map", "battle_time")
+    features = f"""
         SELECT player_id, count(*), avg(battle_time), avg(winner_rank),
             avg((winner_map <> loser_map)::INT)
-        FROM {} GROUP BY ALL HAVING count(*) >= 5""".format(
-        sql.filled("battle_history", *"player_id winner_rank winner_map loser_map battle_time".split())
-    )
+        FROM {sql.filled("battle_history", *needed)} GROUP BY ALL HAVING count(*) >= 5"""
     players = rows_of(player_styles(spark, str(data_dir(scale))))
     assert_rows([row[:-1] for row in players], rows_of(run_sql(features, data_dir(scale))))
     points, styles = np.array([row[2:5] for row in players]), np.array([row[5] for row in players])

@@ -30,8 +30,9 @@ STARTING_FROM_ARCHIVE = (
 
 
 def run_as_batch(spark, name, folder, output):
-    options = [RunOptions(str(output), Mode.BATCH, second_sink=None)] if default_options(name) else []
-    return JOBS[name](spark, str(folder), *options)
+    if default_options(name) is None:
+        return JOBS[name](spark, str(folder))
+    return JOBS[name](spark, str(folder), RunOptions(str(output), Mode.BATCH, second_sink=None))
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)

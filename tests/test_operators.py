@@ -40,7 +40,8 @@ def test_a_row_lies_in_every_overlapping_window(spark):
 
 
 def test_a_pause_of_exactly_the_gap_starts_a_new_session(spark):
-    assert windows(spark, Session(3), 0, 3, 5.999999) == [(at(0), at(3), 1), (at(3), at(8.999999), 2)]
+    sessions = windows(spark, Session(3), 0, 3, 5.999999)
+    assert sessions == [(at(0), at(3), 1), (at(3), at(8.999999), 2)]
 
 
 @pytest.mark.parametrize("gap", [1, 3, 20])
@@ -129,8 +130,11 @@ def test_callers_can_bring_python_functions_and_their_own_aggregate(spark):
         return pd.DataFrame({"initial": text.str[0], "square": number**2})
 
     rows = frame(spark, [("aba", at(0), 1), ("abc", at(1), 4), ("aa", at(2), 2)], SCHEMA)
-    pairs = filter_map(rows, lambda r: is_palindrome(r.key), lambda r: initial_and_square(r.key, r.v))
-    bits = window_aggregate(pairs, ["key"], Session(3), {"bits": Combiner(F.col("value"), F.bit_or)})
+    pairs = filter_map(
+        rows, lambda r: is_palindrome(r.key), lambda r: initial_and_square(r.key, r.v)
+    )
+    any_bit = Combiner(F.col("value"), F.bit_or)
+    bits = window_aggregate(pairs, ["key"], Session(3), {"bits": any_bit})
     digits = flat_map(bits, lambda r: F.split(F.bin(r.bits), ""), "place", "digit")
     assert rows_of(digits.select("key", "place", "digit")) == [
         ("a", place, digit) for place, digit in enumerate("101")

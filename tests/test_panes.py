@@ -18,7 +18,8 @@ from tests.builders import SECOND, at
 from tests.support import frame, in_order, rows_of
 
 SCHEMA = "key string, arrival_ts timestamp, seq bigint, v bigint, event_ts timestamp"
-OUTCOME = ["pane_index", "fire_reason", "fire_ts", "n_rows", "total", "running_rows", "running_total"]
+SUMS = ["n_rows", "total", "running_rows", "running_total"]
+OUTCOME = ["pane_index", "fire_reason", "fire_ts", *SUMS]
 
 TRIGGERS = [
     Trigger(),
@@ -84,14 +85,15 @@ def test_panes_equal_a_replay(spark, tiny_arrow_batches, trigger, window, time_c
     batch_size=st.integers(1, 9),
 )
 def test_timed_panes_do_not_depend_on_batch_cuts(rows, count, delay, both, late_count, batch_size):
-    trigger, end = Trigger(count, delay, both and bool(count), late_count), 20 * SECOND
+    both = both and count is not None
+    trigger, end = Trigger(count, delay, both, late_count), 20 * SECOND
     rows = [(key, t * SECOND, seq, v) for seq, (key, t, v) in enumerate(sorted(rows))]
     table = pa.Table.from_pylist(
         [{"key": key, "end_us": end, "arrival_us": t, "amount": v} for key, t, _, v in rows]
     )
-    cut = TimedPaneCutter(("key", "end_us"), delay * SECOND, count, trigger.require_both, late_count)
+    cut = TimedPaneCutter(("key", "end_us"), delay * SECOND, count, both, late_count)
     actual = [
-        tuple(pane[name] for name in ("key", "pane_index", *OUTCOME[3:]))
+        tuple(pane[name] for name in ("key", "pane_index", *SUMS))
         for batch in cut(table.to_batches(batch_size))
         for pane in batch.to_pylist()
     ]

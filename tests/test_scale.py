@@ -11,7 +11,7 @@ from panewright.operators.panes import pane_aggregate
 from panewright.operators.triggers import Trigger
 from panewright.operators.windows import Tumbling
 from panewright.plans.catalog import JOBS
-from panewright.session import default_settings
+from panewright.session import overriding
 from panewright.sources import records
 from panewright.sources.tables import STORE_MESSAGES
 from panewright.streaming.options import Mode
@@ -32,7 +32,7 @@ def one_key(spark, n_rows: int, step_us: int):
 
 def share_of_fullest_task(results) -> float:
     settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with default_settings(results.sparkSession, settings):
+    with overriding(results.sparkSession, settings):
         tasks = [row["count"] for row in results.groupBy(F.spark_partition_id()).count().collect()]
     return max(tasks) / sum(tasks)
 
@@ -44,7 +44,7 @@ def test_no_report_pairs_all_rows_or_runs_python_row_by_row(spark, odd_dir, name
 
 
 def test_filters_and_columns_reach_the_scan(spark, odd_dir):
-    with default_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+    with overriding(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = plan_of(JOBS["session_window_attribution"](spark, str(odd_dir)))
     assert "In(store_location, [Bangalore,Mumbai])" in plan
     assert "product_category" not in plan and "event_ts" not in plan

@@ -65,8 +65,8 @@ def test_a_short_battle_is_a_win_but_has_no_score(spark):
 
 def test_broker_records_get_one_seq_per_partition_and_offset(spark):
     rows = [(partition, offset, at(0), b"x") for offset in (5, 6) for partition in (0, 1)]
-    broker = frame(spark, rows, "partition bigint, offset bigint, timestamp timestamp, value binary")
-    messages = from_broker_records(broker)
+    schema = "partition bigint, offset bigint, timestamp timestamp, value binary"
+    messages = from_broker_records(frame(spark, rows, schema))
     assert messages.columns == ["seq", "arrival_ts", "value"]
     numbers = [row.seq for row in messages.collect()]
     assert numbers == sorted(set(numbers))
@@ -81,7 +81,8 @@ def test_files_are_cut_into_lines_byte_for_byte(spark, tmp_path, block_bytes, sk
         *ended, rest = re.split(rb"\r?\n", content)
         expected += [(name, line) for line in (ended + [rest] * bool(rest))[skip_header:]]
     blocks = FileSet("files", block_bytes=block_bytes).read(spark, str(tmp_path))
-    assert rows_of(split_lines(blocks, skip_header).select("file_name", "value")) == sorted(expected)
+    lines = split_lines(blocks, skip_header)
+    assert rows_of(lines.select("file_name", "value")) == sorted(expected)
 
 
 def test_the_blocks_of_a_file_add_up_to_it_at_any_size(tmp_path):

@@ -53,6 +53,25 @@ def test_a_late_sale_joins_two_stored_sessions(spark, tmp_path):
     assert rows_of(job.run()) == [("P1", at(0), at(7), 3, 1, 21), ("P1", at(7), at(10), 1, 0, 10)]
 
 
+def test_sessions_are_joined_across_midnight_and_other_days_are_not_read(spark, tmp_path):
+    job = Deployment(spark, tmp_path, "product_session_merge")
+    times = {"P1": (596, 600), "P2": (599,), "long ago": (-500_000,)}
+    stored = [(0, at(0), "S1", "Mumbai", p, "T", 1, 0, 10, at(t)) for p in times for t in times[p]]
+    job.feed("store_history", stored).feed("store_messages", []).run()
+    # This file is corrupted on purpose while the merge runs, so that reading it would fail.
+    (untouched,) = job.output.glob("table/snapshots/*/section=2025-03-09/part-*")
+    content = untouched.read_bytes()
+    untouched.write_bytes(b"unreadable")
+    live = [(t, at(900), sale_line(product=p, sold_at=t)) for p, t in (("P1", 598), ("P2", 601))]
+    job.feed("store_messages", live).run()
+    untouched.write_bytes(content)
+    assert rows_of(job.run().select("product_id", "window_start", "n_rows")) == [
+        ("P1", at(596), 3),
+        ("P2", at(599), 2),
+        ("long ago", at(-500_000), 1),
+    ]
+
+
 def test_a_second_backfill_replaces_only_its_own_days(spark, tmp_path):
     job = Deployment(spark, tmp_path, "file_profit_backfill")
 

@@ -36,7 +36,8 @@ def test_the_last_pane_of_each_window_holds_its_total_across_runs(spark, tmp_pat
     windows = panes.groupBy(*SCORE_KEY, "window_start", "window_end")
     totals = windows.agg(F.max_by("wins", "pane_index").alias("wins"))
     assert_same(totals, run_sql(FINAL_SCORES, job.data))
-    assert all(started < fired < time.time() * SECOND for (fired,) in rows_of(panes.select("fire_ts")))
+    stamps = rows_of(panes.select("fire_ts"))
+    assert started < stamps[0][0] < stamps[-1][0] < time.time() * SECOND
 
 
 def test_a_pane_fires_while_the_feed_is_idle(spark, tmp_path):
