@@ -27,7 +27,8 @@ from panewright.streaming.incremental import fired_open_ended_panes, fired_panes
 from panewright.streaming.job import Job
 from panewright.streaming.keyed_table import KeyedTable
 from panewright.streaming.options import DEFAULT_OPTIONS, RunOptions
-from panewright.streaming.wall_clock import WallClockJob, WallClockTrigger
+from panewright.streaming.wall_clock import WallClockJob
+from panewright.streaming.wall_clock_panes import WallClockTrigger
 
 # A running score is refreshed after this many wins or seconds, whichever comes first.
 REFRESH_WINS = 60

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panewright.functions.clock import ARRIVAL, add_seconds, floor_time
+from panewright.functions.general import evaluated_once, median_of
 from panewright.operators import combiners
 from panewright.operators.windows import Session, stamped_aggregate, window_aggregate
 from panewright.plans.retail.archive import tumbling_window
@@ -76,19 +77,16 @@ def profit_spike_alerts(
     The range is the median and the median absolute deviation (`spread`) of the `past_windows`
     non-empty windows before, so one mis-scanned quantity does not hide the next.
     """
-
-    def median(values: list[Column]) -> Column:
-        return F.sort_array(F.array(*values))[len(values) // 2]
-
     in_order = Window.partitionBy("store_id").orderBy("window_start")
     past = {f"past_{i}": F.lag("profit", i).over(in_order) for i in range(1, past_windows + 1)}
     typical, spread = F.col("median_profit"), F.col("spread")
+    distances = [F.abs(F.col(name) - typical) for name in past]
     return (
         tumbling_window(spark, data_dir)
         .withColumns(past)
         .where(F.isnotnull(f"past_{past_windows}"))
-        .withColumn("median_profit", median([F.col(name) for name in past]))
-        .withColumn("spread", median([F.abs(F.col(name) - typical) for name in past]))
+        .withColumn("median_profit", evaluated_once(median_of([F.col(name) for name in past])))
+        .withColumn("spread", evaluated_once(median_of(distances)))
         .where(spread > 0)
         .where(F.abs(F.col("profit") - typical) > F.try_multiply(spread, F.lit(factor)))
         .select("store_id", "window_start", "profit", "median_profit", "spread")

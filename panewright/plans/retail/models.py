@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from panewright.functions.general import median_of
 from panewright.operators import combiners
 from panewright.operators.transforms import without_nulls
 from panewright.operators.windows import Tumbling, window_aggregate
@@ -60,7 +61,7 @@ def forecast_profit(windows: DataFrame, levels: DataFrame) -> DataFrame:
 
     in_order = Window.partitionBy("store_id").orderBy("window_start")
     earlier = [F.lag("profit", i).over(in_order) for i in range(1, RECENT_WINDOWS + 1)]
-    recent = F.when(F.isnotnull(earlier[-1]), F.sort_array(F.array(*earlier))[RECENT_WINDOWS // 2])
+    recent = F.when(F.isnotnull(earlier[-1]), median_of(earlier))
     forecast = level + RECENT_SHARE * (F.coalesce(recent, level) - level)
     return windows.join(levels, "store_id", "left").select(
         "store_id", "window_start", "profit", forecast.alias("forecast")

@@ -61,6 +61,11 @@ def parallelism(spark: SparkSession) -> int:
     return cores if is_local(spark) else max(cores, MIN_CLUSTER_TASKS)
 
 
+def partitions_for(spark: SparkSession, input_bytes: int) -> int:
+    """Enough partitions to keep the cluster busy, and to keep each of them small."""
+    return max(parallelism(spark), input_bytes // INPUT_BYTES_PER_PARTITION)
+
+
 @contextmanager
 def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply `settings` within the block, and then leave the session as it was found."""
@@ -97,7 +102,7 @@ def starting_queries(
     `batch_bytes` is the size of the first micro-batch, if that is known to be the only one.
     """
     # Adaptive execution cannot resize state partitions, and each costs a commit per micro-batch.
-    partitions = max(parallelism(spark), batch_bytes // INPUT_BYTES_PER_PARTITION)
+    partitions = partitions_for(spark, batch_bytes)
     defaults = {**STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(partitions)}
     with _STARTING, overriding(spark, {**_left_unset(spark, defaults), **required}):
         yield

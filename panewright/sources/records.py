@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panewright.functions.general import evaluated_once
 from panewright.functions.lines import integer, split_fields
 from panewright.functions.scoring import (
     MAP_BONUS,
@@ -77,10 +78,8 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
 
     A malformed line keeps the fields that could be read.
     """
-    # Passing the split through a one-row generator evaluates it once. In a plain projection the
-    # optimizer would copy it into every later filter, which makes parsing four times slower.
     split = split_fields(F.col("value"), len(layout.fields))
-    lines = lines.withColumn("_fields", F.explode(F.array(split)))
+    lines = lines.withColumn("_fields", evaluated_once(split))
 
     fields = {name: F.get("_fields", index) for index, name in enumerate(layout.fields)}
     fields.update({name: integer(fields[name]) for name in layout.integers})

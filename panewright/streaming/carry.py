@@ -105,11 +105,11 @@ class CarryStore:
 
     def save(self, batch_id: int, carry: Carry) -> None:
         schemas = {name: rows.schema.toDDL() for name, rows in carry.kept.items()}
-        with self._folder.writing(batch_id) as folder:
+        with self._folder.writing(batch_id) as draft:
             for name, rows in carry.kept.items():
-                rows.write.parquet((folder / name).uri)
+                rows.write.parquet((draft.path / name).uri)
             summary = {"watermark": carry.watermark, "tables": schemas}
-            (folder / self._SUMMARY).write_line(json.dumps(summary))
+            (draft.path / self._SUMMARY).write_line(json.dumps(summary))
         # Until Spark has committed this batch it may replay it, which needs the one before.
         self._folder.forget_before(batch_id - 1)
 

@@ -215,7 +215,7 @@ class Job:
             return
         problem = (
             f"{count} rows or partial results came after their windows had closed: the input is "
-            f"more than {self._disorder} seconds out of order, or went on after a drain"
+            f"more than {self._disorder} seconds out of order, follows a drain, or predates 1970"
         )
         if not self.options.tolerate_stragglers:
             raise StragglerError(problem)

@@ -95,9 +95,10 @@ class KeyedTable:
             self.merge(batch_id, change, distinct_sections(partials, self._section))
 
     def _write_snapshot(self, version: int, rows: DataFrame) -> None:
-        with self._snapshots.writing(version) as folder:
-            rows.withColumn(_SECTION, self._section).write.partitionBy(_SECTION).parquet(folder.uri)
-            (folder / _SCHEMA_FILE).write_line(rows.schema.toDDL())
+        writer = rows.withColumn(_SECTION, self._section).write.partitionBy(_SECTION)
+        with self._snapshots.writing(version) as draft:
+            writer.parquet(draft.path.uri)
+            (draft.path / _SCHEMA_FILE).write_line(rows.schema.toDDL())
 
 
 def distinct_sections(rows: DataFrame, section: Column) -> list[str]:

@@ -46,24 +46,26 @@ class BatchFolder:
         return self.path / f"{self._PREFIX}{batch_id:010d}"
 
     @contextmanager
-    def writing(self, batch_id: int) -> Iterator[SharedPath]:
-        """A folder to fill, which becomes the batch unless an earlier attempt got there first."""
+    def writing(self, batch_id: int) -> Iterator[Draft]:
+        """A draft to fill. It becomes the batch unless it is discarded or the batch exists."""
         draft = Draft(self.path)
-        yield draft.path
+        yield draft
         if self.batch(batch_id).exists():
             draft.discard()
-        else:
+        elif draft.path.exists():
             draft.publish(self.batch(batch_id))
             self._written[batch_id] = draft
 
-    def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Store `rows` as a batch and return the stored copy.
+    def write(self, batch_id: int, rows: DataFrame) -> DataFrame | None:
+        """Store `rows` as a batch and return the stored copy. An empty batch leaves no folder.
 
         A replayed batch is computed again all the same, because that is what commits its state.
         """
-        with self.writing(batch_id) as folder:
-            rows.write.parquet(folder.uri)
-        return self.read(rows.schema, [batch_id])
+        with self.writing(batch_id) as draft:
+            rows.write.parquet(draft.path.uri)
+            if self.path.spark.read.schema(rows.schema).parquet(draft.path.uri).isEmpty():
+                draft.discard()
+        return self.read(rows.schema, [batch_id]) if self.batch(batch_id).exists() else None
 
     def read(self, schema: StructType | str, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all."""
@@ -95,9 +97,9 @@ class Publisher:
     def write(self, results: DataFrame, batch_id: int) -> None:
         stored = self._results.write(batch_id, results)
         self._schema = results.schema
-        if self._message is not None and not stored.isEmpty():
+        if stored is not None and self._message is not None:
             messages = self._messages.write(batch_id, stored.select(self._message.alias("value")))
-            if self._second_sink:
+            if messages is not None and self._second_sink:
                 self._second_sink(messages)
 
     def results(self, template: Callable[[], DataFrame]) -> DataFrame:

@@ -1,161 +1,26 @@
-"""Running counts whose timers follow the wall clock, so that panes fire on an idle stream too.
+"""Running a job whose panes fire by the wall clock."""
 
-The order of rows plays no part here, so a key's state is a few numbers per window and lives in
-Spark's state store. Rows are counted within each task first; a hot key shuffles only those counts.
-"""
-
-import json
-import sys
 import time
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import astuple, dataclass
+from collections.abc import Sequence
 
-import pandas as pd
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from panewright.session import IDLE_BATCHES, REQUIRED_SETTINGS
+from panewright.session import IDLE_BATCHES, REQUIRED_SETTINGS, partitions_for
 from panewright.streaming.job import Job
 from panewright.streaming.options import Mode, RunOptions
 from panewright.streaming.ticks import without_ticks
+from panewright.streaming.wall_clock_panes import WallClockTrigger, wall_clock_panes
 
-# Tasks receive this module's code with their function, so executors need not install the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_PANE_FIELDS = {
-    "end_ms": "bigint",
-    "pane_index": "bigint",
-    "fire_reason": "string",
-    "fire_ms": "bigint",
-    "n_rows": "bigint",
-}
-
-
-@dataclass
-class WindowCount:
-    """What is remembered of one key and window. Times are wall-clock milliseconds."""
-
-    end_ms: int
-    seen: int = 0
-    reported: int = 0
-    panes: int = 0
-    deadline_ms: int = 0
-    forget_ms: int = 0
-
-    @property
-    def wake_ms(self) -> int:
-        return self.deadline_ms if self.seen > self.reported else self.forget_ms
-
-    def fire(self, reason: str, reported: int, now_ms: int) -> tuple:
-        self.reported, self.panes = reported, self.panes + 1
-        return self.end_ms, self.panes - 1, reason, now_ms, reported
-
-
-@dataclass(frozen=True)
-class WallClockTrigger:
-    """Fire after `count` rows, `delay` seconds after a pane's first row was read, or at the close.
-
-    Rows are read a moment after they arrive, so a pane waits `grace` seconds beyond its window's
-    end, or beyond its first row if that is read later. The window's count is remembered for
-    `linger` seconds more, so a backlog that is read in several micro-batches still adds up.
-    """
+SHARDS_PER_PARTITION = 32
 
-    count: int
-    delay: int
-    grace: int = 1
-    linger: int = 600
-
-    def advance(
-        self, windows: dict[int, WindowCount], arrivals: Iterable[tuple[int, int]], now_ms: int
-    ) -> list[tuple]:
-        """Add (window end, rows) pairs to `windows` and return the panes that fire now."""
-        panes = []
-        for end_ms, n_rows in arrivals:
-            window = windows.setdefault(end_ms, WindowCount(end_ms))
-            opens_pane = window.seen == window.reported
-            window.seen += n_rows
-            close_ms = max(now_ms, end_ms) + self.grace * 1000
-            window.forget_ms = close_ms + self.linger * 1000
-            while window.seen - window.reported >= self.count:
-                panes.append(window.fire("count", window.reported + self.count, now_ms))
-                opens_pane = True
-            if opens_pane:
-                window.deadline_ms = min(now_ms + self.delay * 1000, close_ms)
-        for window in list(windows.values()):
-            if window.seen > window.reported and window.deadline_ms <= now_ms:
-                reason = "delay" if window.deadline_ms < window.end_ms else "close"
-                panes.append(window.fire(reason, window.seen, now_ms))
-            if window.wake_ms <= now_ms:
-                del windows[window.end_ms]
-        return panes
-
-
-def wall_clock_panes(
-    windowed: DataFrame, keys: Sequence[str], trigger: WallClockTrigger
-) -> DataFrame:
-    """Accumulating panes of a stream whose rows have `keys` and `window_end`.
-
-    The result has `keys`, `window_end`, `pane_index`, `fire_reason`, `fire_ts`, which is the time
-    of the micro-batch that emitted the pane, and `n_rows`, the window's count so far.
-    """
-
-    def fire(key: tuple, counts: Iterator[pd.DataFrame], state: GroupState):
-        stored = json.loads(state.get[0]) if state.exists else []
-        windows = {fields[0]: WindowCount(*fields) for fields in stored}
-        arrivals = (
-            pair
-            for chunk in ([] if state.hasTimedOut else counts)
-            for pair in zip(chunk["end_ms"].tolist(), chunk["n_rows"].tolist())
-        )
-        now_ms = state.getCurrentProcessingTimeMs()
-        panes = trigger.advance(windows, arrivals, now_ms)
-        if windows:
-            state.update((json.dumps([astuple(window) for window in windows.values()]),))
-            state.setTimeoutDuration(min(window.wake_ms for window in windows.values()) - now_ms)
-        else:
-            state.remove()
-        if panes:
-            yield pd.DataFrame([(*key, *pane) for pane in panes], columns=[*keys, *_PANE_FIELDS])
-
-    key_schema = windowed.select(*keys).schema.toDDL()
-    panes = (
-        windowed.select(*keys, F.unix_millis("window_end").alias("end_ms"))
-        .mapInArrow(_count_equal_rows, f"{key_schema}, end_ms bigint, n_rows bigint")
-        .groupBy(*keys)
-        .applyInPandasWithState(
-            fire,
-            outputStructType=", ".join([key_schema, *map(" ".join, _PANE_FIELDS.items())]),
-            stateStructType="windows string",
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.ProcessingTimeTimeout,
-        )
-    )
-    return panes.select(
-        *keys,
-        F.timestamp_millis("end_ms").alias("window_end"),
-        "pane_index",
-        "fire_reason",
-        F.timestamp_millis("fire_ms").alias("fire_ts"),
-        "n_rows",
-    )
-
-
-def _count_equal_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
-        counts = groups.aggregate([([], "count_all")])
-        yield from counts.rename_columns({"count_all": "n_rows"}).to_batches()
+# With timers pending, Spark would go on running empty micro-batches for ever.
+_STOP_WITH_INPUT = {**REQUIRED_SETTINGS, IDLE_BATCHES: "false"}
 
 
 class WallClockJob(Job):
     """A job whose drain waits for its timers instead of moving a watermark."""
 
-    # With timers pending, Spark would go on running empty micro-batches for ever.
-    _STOP_WITH_INPUT = {**REQUIRED_SETTINGS, IDLE_BATCHES: "false"}
-
     def __init__(
         self, spark: SparkSession, data_dir: str, options: RunOptions, trigger: WallClockTrigger
     ):
@@ -167,12 +32,14 @@ class WallClockJob(Job):
     def panes(self, windowed: DataFrame, keys: Sequence[str]) -> DataFrame:
         """`wall_clock_panes` under the job's trigger."""
         observed = windowed.observe("windows", F.max(F.unix_seconds("window_end")).alias("end"))
-        return wall_clock_panes(without_ticks(self._ticks.mix_into(observed)), keys, self.trigger)
+        rows = without_ticks(self._ticks.mix_into(observed))
+        return wall_clock_panes(rows, keys, self.trigger, self._shards())
 
     def run(self) -> None:
         if self.options.mode == Mode.LIVE:
-            return super().run()
-        queries = self._run_queries(self._STOP_WITH_INPUT)
+            self._run_queries()
+            return
+        queries = self._run_queries(_STOP_WITH_INPUT)
         if self.options.mode == Mode.DRAIN:
             notes = (p.observedMetrics.get("windows") for q in queries for p in q.recentProgress)
             last_end = max((note.end or 0 for note in notes if note), default=0)
@@ -180,4 +47,12 @@ class WallClockJob(Job):
             time.sleep(min(until_closed, self.trigger.delay))
             # The mark brings about one more micro-batch, in which the timers fire.
             self._ticks.mark_end_of_input()
-            self._run_queries(self._STOP_WITH_INPUT)
+            self._run_queries(_STOP_WITH_INPUT)
+
+    def _shards(self) -> int:
+        """A number that grows with cluster and backlog. It is fixed at the job's first start."""
+        note = self._checkpoints / "shards"
+        if not note.exists():
+            partitions = partitions_for(self.spark, self._backlog_bytes)
+            note.write_line(str(SHARDS_PER_PARTITION * partitions))
+        return int(note.read_line())

@@ -1,3 +1,5 @@
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -38,3 +40,28 @@ def odd_dir(tmp_path_factory) -> Path:
     for name, rows in odd_tables().items():
         write_table(folder, name, rows)
     return folder
+
+
+@pytest.fixture(scope="session")
+def finished_checks() -> dict[Callable, dict[str, Future]]:
+    return {}
+
+
+@pytest.fixture
+def side_by_side(request, finished_checks, tmp_path_factory):
+    """Runs `check(name, scratch_folder)` for a test that is parametrized by job `name`.
+
+    Small Spark jobs mostly wait. So the test's first case runs the checks of all selected cases in
+    threads, and each case then reports its own outcome.
+    """
+
+    def run(check: Callable[[str, Path], None], name: str) -> None:
+        if request.function not in finished_checks:
+            cases = (item for item in request.session.items if item.function is request.function)
+            names = [case.callspec.params["name"] for case in cases]
+            with ThreadPoolExecutor(5) as pool:
+                runs = {n: pool.submit(check, n, tmp_path_factory.mktemp(n)) for n in names}
+            finished_checks[request.function] = runs
+        finished_checks[request.function][name].result()
+
+    return run

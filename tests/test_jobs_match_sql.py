@@ -29,50 +29,56 @@ STARTING_FROM_ARCHIVE = (
 )
 
 
-def run_as_batch(spark, name, folder, output):
-    if default_options(name) is None:
-        return JOBS[name](spark, str(folder))
-    return JOBS[name](spark, str(folder), RunOptions(str(output), Mode.BATCH, second_sink=None))
+def batch_check(spark, folder):
+    def check(name, scratch):
+        expected = run_sql(reference_sql(name), folder)
+        assert len(expected) > 0
+        batch = {"options": RunOptions(str(scratch), Mode.BATCH, second_sink=None)}
+        results = JOBS[name](spark, str(folder), **(batch if default_options(name) else {}))
+        assert_same(results, expected)
+
+    return check
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_batch_on_the_shared_tables(spark, tmp_path, name):
-    folder = data_dir("sf0.01")
-    expected = run_sql(reference_sql(name), folder)
-    assert len(expected) > 0
-    assert_same(run_as_batch(spark, name, folder, tmp_path), expected)
+def test_batch_on_the_shared_tables(spark, side_by_side, name):
+    side_by_side(batch_check(spark, data_dir("sf0.01")), name)
 
 
-@pytest.mark.parametrize("name", [name for name in EXACT_JOBS if name not in STREAMS])
-def test_batch_on_odd_rows(spark, odd_dir, tmp_path, name):
-    expected = run_sql(reference_sql(name), odd_dir)
-    assert len(expected) > 0
-    assert_same(run_as_batch(spark, name, odd_dir, tmp_path), expected)
+@pytest.mark.parametrize("name", EXACT_JOBS)
+def test_batch_on_odd_rows(spark, odd_dir, side_by_side, name):
+    side_by_side(batch_check(spark, odd_dir), name)
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_stream_of_odd_rows_with_two_restarts(spark, odd_dir, tmp_path, name):
-    job = Deployment(spark, tmp_path, name)
-
-    def feed(start: float, stop: float) -> Deployment:
-        for table, rows in odd_tables().items():
-            if name in STARTING_FROM_ARCHIVE and table.endswith("_history"):
-                job.feed(table, [] if start else rows)
-            else:
-                job.feed(table, rows[int(start * len(rows)) : int(stop * len(rows))])
-        return job
-
-    feed(0, 0.45).run(Mode.CATCH_UP)
-    assert not feed(0.45, 0.8).run(Mode.CATCH_UP).isEmpty(), "nothing came out before the end"
-    assert_same(feed(0.8, 1).run(Mode.DRAIN), run_sql(reference_sql(name), odd_dir))
-
-
-@pytest.mark.parametrize("name", [name for name in JOBS if name not in STREAMS])
-def test_empty_tables_are_no_error(spark, tmp_path, name):
-    for table in odd_tables():
-        write_table(tmp_path, table, [])
-    results = JOBS[name](spark, str(tmp_path))
-    if name in EXACT_JOBS:
-        assert_same(results, run_sql(reference_sql(name), tmp_path))
-    else:
-        assert results.isEmpty()
+def test_stream_of_odd_rows_with_two_restarts(spark, odd_dir, side_by_side, name):
+    def check(name, scratch):
+        job = Deployment(spark, scratch, name)
+
+        def feed(start: float, stop: float) -> Deployment:
+            for table, rows in odd_tables().items():
+                if name in STARTING_FROM_ARCHIVE and table.endswith("_history"):
+                    job.feed(table, [] if start else rows)
+                else:
+                    job.feed(table, rows[int(start * len(rows)) : int(stop * len(rows))])
+            return job
+
+        feed(0, 0.45).run(Mode.CATCH_UP)
+        assert not feed(0.45, 0.8).run(Mode.CATCH_UP).isEmpty(), "nothing came out before the end"
+        assert_same(feed(0.8, 1).run(Mode.DRAIN), run_sql(reference_sql(name), odd_dir))
+
+    side_by_side(check, name)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_empty_tables_are_no_error(spark, side_by_side, name):
+    def check(name, scratch):
+        for table in odd_tables():
+            write_table(scratch, table, [])
+        results = JOBS[name](spark, str(scratch))
+        if name in EXACT_JOBS:
+            assert_same(results, run_sql(reference_sql(name), scratch))
+        else:
+            assert results.isEmpty()
+
+    side_by_side(check, name)

@@ -135,7 +135,7 @@ def test_a_crash_between_two_sinks_loses_and_doubles_nothing(spark, tmp_path, na
 def test_a_half_written_batch_is_never_seen(spark, tmp_path, monkeypatch, name):
     def write_and_crash(folder, batch_id, rows):
         with folder.writing(batch_id) as draft:
-            rows.write.parquet(draft.uri)
+            rows.write.parquet(draft.path.uri)
             raise OSError("the machine is lost")
 
     job, messages = Deployment(spark, tmp_path, name), odd_tables()["store_messages"]
@@ -190,6 +190,7 @@ def test_a_heartbeat_closes_windows_while_the_feed_is_idle(spark, tmp_path, name
     job.feed("store_messages", [(1, int(time.time() - 25) * SECOND, sale_line())])
     with job.live(heartbeat=True, max_disorder=1):
         wait_for(lambda: len(job.messages()) == n_messages)
+    assert len(list(job.output.glob("results/batch-*"))) <= n_messages
 
 
 def test_a_job_leaves_the_session_settings_as_they_were(spark, tmp_path):

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from panewright.plans.game.battles import SCORE_KEY
 from panewright.plans.game.scores_sql import FINAL_SCORES
-from panewright.streaming.wall_clock import WallClockTrigger
+from panewright.streaming.wall_clock_panes import WallClockTrigger
 from tests.builders import SECOND, battle, line_of, odd_tables
 from tests.support import Deployment, assert_same, rows_of, run_sql, wait_for
 
@@ -15,8 +15,8 @@ def test_panes_fire_by_count_by_delay_and_at_the_close():
     trigger, windows = WallClockTrigger(count=3, delay=30, grace=1, linger=60), {}
 
     def at(second: int, n_rows: int = 0) -> list[tuple]:
-        panes = trigger.advance(windows, [(END, n_rows)] if n_rows else [], second * 1000)
-        return [(index, reason, total) for _, index, reason, _, total in panes]
+        panes = trigger.advance(windows, [("k", END, n_rows)] if n_rows else [], second * 1000)
+        return [(pane.pane_index, pane.fire_reason, pane.n_rows) for pane in panes]
 
     assert at(0, n_rows=2) == []
     assert at(10, n_rows=5) == [(0, "count", 3), (1, "count", 6)]
