@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 # A sketch of 2**14 registers has a standard error of 0.8% and takes at most 16 kB.
@@ -80,6 +80,14 @@ def from_partials(measures: Measures) -> list[Column]:
     return [measure.combine(F.col(name)).alias(name) for name, measure in measures.items()]
 
 
+def across(measures: Measures, partition: WindowSpec) -> list[Column]:
+    """`from_partials` as window functions, for measures that are a single aggregate function."""
+    return [
+        measure.finish(measure.combine(F.col(name)).over(partition)).alias(name)
+        for name, measure in measures.items()
+    ]
+
+
 def finished(measures: Measures) -> list[Column]:
     """The answers, from fully merged partial results."""
     return [measure.finish(F.col(name)).alias(name) for name, measure in measures.items()]

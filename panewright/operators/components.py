@@ -1,13 +1,16 @@
 """Connected components, by the alternating star algorithm.
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). The number of steps
-grows with the logarithm of a component's size, not with the length of its chains. Each step is a
-partial aggregate and an equi-join, so a node's neighbours are never gathered in one place.
+grows with the logarithm of a component's size, not with the length of its chains. Each step only
+needs every node's least neighbour, which is found in salted parts, so a hub is never one task's.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panewright.operators import combiners
+from panewright.operators.skew import with_group_totals
+from panewright.operators.transforms import fan_out
 from panewright.storage import cut_lineage
 
 
@@ -22,32 +25,35 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
     while not _forms_stars(edges):
         edges = cut_lineage(_small_star(_large_star(edges)))
 
-    nodes = links.select(F.explode(F.array("high", "low")).alias("node")).distinct()
+    nodes = _from_both_ends(links).select("node").distinct()
     centres = edges.select(F.col("high").alias("node"), "low")
     return nodes.join(centres, "node", "left").select(
         "node", F.coalesce("low", "node").alias("component")
     )
 
 
-def _least_neighbours(edges: DataFrame, name: str) -> DataFrame:
-    return edges.groupBy(F.col("high").alias(name)).agg(F.min("low").alias("least"))
+def _from_both_ends(edges: DataFrame) -> DataFrame:
+    high, low = F.col("high"), F.col("low")
+    return fan_out(edges, [], {"node": high, "neighbour": low}, {"node": low, "neighbour": high})
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link the greater neighbours of each node to the least of it and its neighbours."""
-    moved = edges.join(_least_neighbours(edges, "low"), "low", "left")
-    return moved.select("high", F.coalesce("least", "low").alias("low")).distinct()
+    least = {"least": combiners.least("neighbour")}
+    around = with_group_totals(_from_both_ends(edges), ["node"], least, salt_by="neighbour")
+    moved = [F.col("neighbour").alias("high"), F.least("least", "node").alias("low")]
+    return around.where(F.col("neighbour") > F.col("node")).select(*moved).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node, and its lesser neighbours, to the least of those."""
+    around = with_group_totals(edges, ["high"], {"least": combiners.least("low")}, salt_by="low")
     node = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    moved = edges.join(_least_neighbours(edges, "high"), "high")
-    return moved.select(node.alias("high"), F.col("least").alias("low")).distinct()
+    return around.select(node.alias("high"), F.col("least").alias("low")).distinct()
 
 
 def _forms_stars(edges: DataFrame) -> bool:
     """Whether every node with a lesser neighbour has no other neighbour."""
-    ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    degrees = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("n"))
-    return degrees.where((F.col("is_high") == 1) & (F.col("n") > 1)).isEmpty()
+    unsettled = (F.count("*") > 1) & F.bool_or(F.col("neighbour") < F.col("node"))
+    nodes = _from_both_ends(edges).groupBy("node").agg(unsettled.alias("unsettled"))
+    return nodes.where("unsettled").isEmpty()

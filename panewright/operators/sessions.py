@@ -89,7 +89,7 @@ def assign_sessions(
         "_slot",
         F.col("session_start").alias("first_ts"),
         F.max("last_ts").over(session).alias("last_ts"),
-        *(total.combine(F.col(name)).over(session).alias(name) for name, total in totals.items()),
+        *combiners.across(totals, session),
     )
     return join_on(fragments.drop("first_ts", "last_ts"), sessions, [*keys, "_slot"]).drop("_slot")
 

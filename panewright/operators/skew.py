@@ -1,10 +1,13 @@
-"""Telling whether one group would hold up a stage."""
+"""Finding groups that would hold up a stage, and splitting them."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panewright.operators import combiners
+from panewright.operators.combiners import Measures
+from panewright.operators.joins import join_on
 from panewright.session import parallelism
 
 # One task puts this many rows in order within seconds, so a smaller group is never worth splitting.
@@ -26,3 +29,19 @@ def has_crowded_group(rows: DataFrame, group: Sequence[Column | str]) -> bool:
     if not total:
         return False
     return largest > max(MIN_CROWDED_ROWS, FAIR_SHARES * total / parallelism(rows.sparkSession))
+
+
+def with_group_totals(
+    rows: DataFrame, keys: Sequence[str], totals: Measures, salt_by: str
+) -> DataFrame:
+    """Set the `totals` of its whole group beside every row, without moving a group to one task.
+
+    A group is cut into up to one part per core by the hash of `salt_by`. Each part gets its own
+    copy of the totals, so joining them back is balanced too. A plain join to an aggregate would
+    not be: the two share their partitioning, which adaptive execution then cannot split.
+    """
+    salt = F.pmod(F.xxhash64(salt_by), F.lit(parallelism(rows.sparkSession)))
+    rows, part = rows.withColumn("_salt", salt), [*keys, "_salt"]
+    parts = rows.groupBy(*part).agg(*combiners.from_rows(totals))
+    wholes = parts.select(*part, *combiners.across(totals, Window.partitionBy(*keys)))
+    return join_on(rows, wholes, part).drop("_salt")

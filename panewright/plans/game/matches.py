@@ -8,6 +8,7 @@ from panewright.operators import combiners
 from panewright.operators.components import connected_components
 from panewright.operators.running import overlapping_slices, running_sums
 from panewright.operators.sessions import assign_sessions, session_fragments
+from panewright.operators.skew import with_group_totals
 from panewright.operators.transforms import fan_out, without_nulls
 from panewright.plans.game.battles import are_two
 from panewright.plans.game.scores import live_wins
@@ -145,5 +146,5 @@ def rival_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of players who are linked by any chain of battles: pools that never meet."""
     links = BATTLE_HISTORY.load(spark, data_dir).select("player_id", "loser_id").replace("", None)
     members = connected_components(links, "player_id", "loser_id").toDF("player_id", "group_id")
-    sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return members.join(sizes, "group_id").select("player_id", "group_id", "group_size")
+    size = {"group_size": combiners.count()}
+    return with_group_totals(members, ["group_id"], size, salt_by="player_id")

@@ -10,6 +10,7 @@ from panewright.operators.combiners import Combiner
 from panewright.operators.open_ended_panes import OpenEndedPanes
 from panewright.operators.panes import PANE_COLUMNS
 from panewright.operators.running import top_per_group
+from panewright.operators.skew import with_group_totals
 from panewright.operators.transforms import without_nulls
 from panewright.operators.triggers import Trigger
 from panewright.operators.windows import assign_windows, window_aggregate
@@ -138,11 +139,9 @@ def player_share_of_team(
     scores = window_aggregate(wins, keys, SCORE_WINDOW, {"wins": combiners.count()})
 
     def share(closed: DataFrame) -> DataFrame:
-        teams = closed.groupBy(*team_window).agg(F.sum("wins").alias("team_wins"))
-        win_share = F.col("wins") / F.col("team_wins")
-        return closed.join(teams, team_window).select(
-            *keys, "window_start", "wins", "team_wins", win_share.alias("win_share")
-        )
+        team_wins = {"team_wins": combiners.total("wins")}
+        beside = with_group_totals(closed, team_window, team_wins, salt_by="player_id")
+        return beside.drop("window_end").withColumn("win_share", F.col("wins") / F.col("team_wins"))
 
     return job.publish(scores, finish=share)
 

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from panewright.operators import skew
+from panewright.operators import combiners, skew
 from panewright.operators.open_ended_panes import OpenEndedPanes
 from panewright.operators.panes import pane_aggregate
 from panewright.operators.triggers import Trigger
@@ -31,7 +31,11 @@ def one_key(spark, n_rows: int, step_us: int):
 
 
 def share_of_fullest_task(results) -> float:
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    """With the plan that large input would get: no broadcasts and no merged partitions."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
     with overriding(results.sparkSession, settings):
         tasks = [row["count"] for row in results.groupBy(F.spark_partition_id()).count().collect()]
     return max(tasks) / sum(tasks)
@@ -73,6 +77,13 @@ def test_an_endless_window_is_spread(spark, ending):
     assert share_of_fullest_task(numbered.where("running_rows > 0")) < 0.5
 
 
+def test_the_rows_of_one_giant_group_get_its_total_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 100)
+    rows = one_key(spark, 20_000, 1)
+    sized = skew.with_group_totals(rows, ["key"], {"n": combiners.count()}, salt_by="seq")
+    assert share_of_fullest_task(sized.where("n = 20000")) < 0.5
+
+
 def test_a_group_is_crowded_only_if_it_is_large_and_far_above_its_share(spark, monkeypatch):
     rows = spark.range(30_000)
     third_is_hot = [F.when(F.col("id") % 3 > 0, F.col("id"))]
