@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +14,19 @@ from panewright.streaming.options import Mode, RunOptions
 from panewright.streaming.sinks import connector, console, published_messages
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that `argv` names. Bad arguments end the program before Spark is started."""
     arguments = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("panewright").setLevel(logging.INFO)
+    with build_session(f"panewright {arguments.job}", dict(arguments.conf)) as spark:
+        run(spark, arguments)
+
+
+def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Run a job from parsed arguments. A plain report is written to `results` in the output."""
     job = JOBS[arguments.job]
     parameters = {name: getattr(arguments, name) for name in _tunable(job)}
-    spark = spark or build_session(f"panewright {arguments.job}", dict(arguments.conf))
     if _default_options(job):
         job(spark, arguments.source, _run_options(arguments), **parameters)
     else:
@@ -56,7 +64,8 @@ def weapon_score_cluster_job(
 ) -> DataFrame:
     """Run `weapon_session_score` as a cluster would, from arguments, and return its messages."""
     folder = output_folder(spark, output)
-    main(["weapon_session_score", "--source", data_dir, "--output", folder.uri], spark)
+    argv = ["weapon_session_score", "--source", data_dir, "--output", folder.uri]
+    run(spark, build_parser().parse_args(argv))
     return published_messages(folder).toDF("message")
 
 

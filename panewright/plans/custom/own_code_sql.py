@@ -1,4 +1,4 @@
-"""Reference SQL for the example functions."""
+"""DuckDB SQL for the example functions."""
 
 from panewright.plans import shared_sql as sql
 

@@ -1,4 +1,4 @@
-"""Reference SQL for sessions over the events table."""
+"""DuckDB SQL for sessions over the events table."""
 
 from panewright.plans import shared_sql as sql
 

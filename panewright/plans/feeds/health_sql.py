@@ -1,4 +1,4 @@
-"""Reference SQL for the feed monitor."""
+"""DuckDB SQL for the feed monitor."""
 
 from panewright.plans import shared_sql as sql
 

@@ -1,4 +1,4 @@
-"""Reference SQL for the ingest jobs."""
+"""DuckDB SQL for the ingest jobs."""
 
 from panewright.plans import shared_sql as sql
 

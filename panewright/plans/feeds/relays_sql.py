@@ -1,4 +1,4 @@
-"""Reference SQL for the relays."""
+"""DuckDB SQL for the relays."""
 
 from panewright.plans import shared_sql as sql
 

@@ -1,29 +1,37 @@
 """Jobs on exported files. Name a folder of files in `RunOptions.sources` to read it directly."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panewright.functions.clock import utc_day
-from panewright.operators import combiners
 from panewright.plans.game.battles import BATTLE_KEY
 from panewright.plans.retail.profit import labelled_profit
-from panewright.plans.retail.sales import CITIES
+from panewright.plans.retail.sales import CITIES, count_and_profit
 from panewright.sources import records
-from panewright.sources.text_files import BATTLE_FILES, STORE_FILES, split_lines
+from panewright.sources.text_files import BATTLE_FILES, FILES_BY_FEED, STORE_FILES, split_lines
+from panewright.storage import cached
 from panewright.streaming.job import Job
 from panewright.streaming.options import BATCH_OPTIONS, DEFAULT_OPTIONS, RunOptions
 
 
 def text_scan(
-    spark: SparkSession, data_dir: str, options: RunOptions = DEFAULT_OPTIONS
+    spark: SparkSession,
+    data_dir: str,
+    options: RunOptions = DEFAULT_OPTIONS,
+    feeds: Sequence[str] = tuple(FILES_BY_FEED),
 ) -> DataFrame:
-    """Read sales and battle files as one record per line, without the header of a sales file."""
+    """Read sales and battle files into the table `lines`, without the header of a sales file."""
     job = Job(spark, data_dir, options)
-    store = split_lines(job.read(STORE_FILES), skip_header=True).withColumn("feed", F.lit("store"))
-    battle = split_lines(job.read(BATTLE_FILES)).withColumn("feed", F.lit("battle"))
-    lines = store.unionByName(battle).select("feed", "file_name", F.col("value").alias("line"))
+
+    def scan(feed: str) -> DataFrame:
+        files = FILES_BY_FEED[feed]
+        lines = split_lines(job.read(files), skip_header=files.has_header)
+        return lines.select(F.lit(feed).alias("feed"), "file_name", F.col("value").alias("line"))
+
+    lines = reduce(DataFrame.unionByName, map(scan, feeds))
     job.add_table("lines", lines)
     job.run()
     return job.read_table("lines", like=lines)
@@ -35,24 +43,26 @@ def file_profit_backfill(
     options: RunOptions = BATCH_OPTIONS,
     cities: Sequence[str] = CITIES,
 ) -> DataFrame:
-    """Product and store profit from sales files, by time of sale, as a table divided by UTC day.
+    """Product and store profit from sales files, by time of sale.
 
-    Another run into the same output replaces the days that its files cover and leaves the rest.
+    The table `profit` is divided by UTC day. Another run into the same output replaces the days
+    that its files cover and leaves the rest.
     """
     job = Job(spark, data_dir, options)
     lines = split_lines(job.load(STORE_FILES), skip_header=True)
-    measures = {"n_rows": combiners.count(), "profit": combiners.total("profit")}
-    profit = labelled_profit(records.sales(lines, cities, options.strict), measures, "event_ts")
-    by_day = profit.withColumn("day", utc_day("window_start"))
-    writer = by_day.write.partitionBy("day").option("partitionOverwriteMode", "dynamic")
-    writer.parquet((job.folder / "profit").uri, mode="overwrite")
+    sales = records.sales(lines, cities, options.strict)
+    with cached(sales.select("store_id", "product_id", "event_ts", "profit")) as sales:
+        profit = labelled_profit(sales, count_and_profit(), "event_ts")
+        by_day = profit.withColumn("day", utc_day("window_start"))
+        writer = by_day.write.partitionBy("day").option("partitionOverwriteMode", "dynamic")
+        writer.parquet((job.folder / "profit").uri, mode="overwrite")
     return job.read_table("profit", like=by_day).drop("day")
 
 
 def file_battle_scores(
     spark: SparkSession, data_dir: str, options: RunOptions = BATCH_OPTIONS
 ) -> DataFrame:
-    """Mean points per game, player, team and weapon from battle files.
+    """Mean points per game, player, team and weapon from battle files, as the table `scores`.
 
     The files carry no time, so all of a key's battles form one session.
     """

@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs on exported files."""
+"""DuckDB SQL for the jobs on exported files."""
 
 from panewright.plans import shared_sql as sql
 

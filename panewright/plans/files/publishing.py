@@ -1,11 +1,13 @@
 """Turning exported files into message feeds, so that the live jobs can be run on them."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panewright.functions.clock import ARRIVAL, SEQ
-from panewright.sources.tables import BATTLE_MESSAGES, STORE_MESSAGES, Table
-from panewright.sources.text_files import BATTLE_FILES, STORE_FILES, numbered_lines
+from panewright.sources.text_files import FILES_BY_FEED, numbered_lines
 from panewright.streaming.job import Job
 from panewright.streaming.options import BATCH_OPTIONS, RunOptions
 
@@ -14,27 +16,25 @@ def publish_files(
     spark: SparkSession,
     data_dir: str,
     options: RunOptions = BATCH_OPTIONS,
+    feeds: Sequence[str] = tuple(FILES_BY_FEED),
     start: str = "2025-01-01T00:00:00Z",
     pace_ms: int = 1000,
 ) -> DataFrame:
     """Publish each line of the sales and battle files as a message, without the sales header.
 
     Every file acts as a sender of its own: line n arrives n times `pace_ms` after `start`. The
-    output folder gets both message tables, so it can serve as the data folder of any live job.
+    output folder gets the message tables, so it can serve as the data folder of any live job.
     """
     job = Job(spark, data_dir, options)
     sent_ms = F.unix_millis(F.to_timestamp(F.lit(start))) + F.col("line_number") * pace_ms
 
-    def publish(feed: str, lines: DataFrame, table: Table) -> DataFrame:
-        seq, name = F.monotonically_increasing_id(), f"{table.name}.parquet"
+    def publish(feed: str) -> DataFrame:
+        files, table = FILES_BY_FEED[feed], f"{feed}_messages.parquet"
+        lines = numbered_lines(job.load(files)).where(F.col("line_number") > int(files.has_header))
+        seq = F.monotonically_increasing_id()
         messages = lines.select(seq.alias(SEQ), F.timestamp_millis(sent_ms).alias(ARRIVAL), "value")
-        job.add_table(name, messages)
-        return job.read_table(name, like=messages).withColumn("feed", F.lit(feed))
-
-    sales = numbered_lines(job.load(STORE_FILES)).where(F.col("line_number") > 1)
-    battles = numbered_lines(job.load(BATTLE_FILES))
-    return (
-        publish("store", sales, STORE_MESSAGES)
-        .unionByName(publish("battle", battles, BATTLE_MESSAGES))
-        .select("feed", ARRIVAL, "value")
-    )
+        job.add_table(table, messages)
+        published = job.read_table(table, like=messages)
+        return published.select(F.lit(feed).alias("feed"), ARRIVAL, "value")
+
+    return reduce(DataFrame.unionByName, map(publish, feeds))

@@ -1,4 +1,4 @@
-"""Reference SQL for publishing files."""
+"""DuckDB SQL for publishing files."""
 
 from panewright.plans import shared_sql as sql
 

@@ -1,4 +1,4 @@
-"""Reference SQL for the file gate."""
+"""DuckDB SQL for the file gate."""
 
 from panewright.plans import shared_sql as sql
 

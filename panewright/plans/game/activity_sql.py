@@ -1,4 +1,4 @@
-"""Reference SQL for player activity."""
+"""DuckDB SQL for player activity."""
 
 from panewright.plans import shared_sql as sql
 

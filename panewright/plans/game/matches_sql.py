@@ -1,4 +1,4 @@
-"""Reference SQL for games and rivalries."""
+"""DuckDB SQL for games and rivalries."""
 
 from panewright.plans import shared_sql as sql
 

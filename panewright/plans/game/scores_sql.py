@@ -1,4 +1,4 @@
-"""Reference SQL for the win counts."""
+"""DuckDB SQL for the win counts."""
 
 from panewright.plans import shared_sql as sql
 

@@ -1,4 +1,4 @@
-"""Reference SQL for battle points."""
+"""DuckDB SQL for battle points."""
 
 from panewright.plans import shared_sql as sql
 

@@ -1,4 +1,4 @@
-"""Reference SQL for the store alerts."""
+"""DuckDB SQL for the store alerts."""
 
 from panewright.plans import shared_sql as sql
 

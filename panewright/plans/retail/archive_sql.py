@@ -1,4 +1,4 @@
-"""Reference SQL for windows over the sales archive."""
+"""DuckDB SQL for windows over the sales archive."""
 
 from panewright.plans import shared_sql as sql
 

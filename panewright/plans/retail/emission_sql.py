@@ -1,4 +1,4 @@
-"""Reference SQL for the emission policies."""
+"""DuckDB SQL for the emission policies."""
 
 from panewright.plans import shared_sql as sql
 

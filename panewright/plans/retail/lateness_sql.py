@@ -1,4 +1,4 @@
-"""Reference SQL for the lateness reports."""
+"""DuckDB SQL for the lateness reports."""
 
 from panewright.plans import shared_sql as sql
 

@@ -1,4 +1,4 @@
-"""Reference SQL for the retail models that have one right answer."""
+"""DuckDB SQL for the retail models that have one right answer."""
 
 PRICE_RESPONSE = """
     SELECT product_id, count(*) AS n_rows,

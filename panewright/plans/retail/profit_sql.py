@@ -1,4 +1,4 @@
-"""Reference SQL for profit on the live feed."""
+"""DuckDB SQL for profit on the live feed."""
 
 from panewright.plans import shared_sql as sql
 

@@ -1,4 +1,4 @@
-"""Reference SQL for the profit reports."""
+"""DuckDB SQL for the profit reports."""
 
 from panewright.plans import shared_sql as sql
 

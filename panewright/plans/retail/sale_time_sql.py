@@ -1,4 +1,4 @@
-"""Reference SQL for profit by time of sale."""
+"""DuckDB SQL for profit by time of sale."""
 
 from panewright.plans import shared_sql as sql
 

@@ -1,4 +1,4 @@
-"""Reference SQL for the retail serving tables: one computation over archive and feed together."""
+"""DuckDB SQL for the retail serving tables: one computation over archive and feed together."""
 
 from panewright.plans import shared_sql as sql
 

@@ -1,4 +1,4 @@
-"""Reference SQL for the till reports."""
+"""DuckDB SQL for the till reports."""
 
 from panewright.plans import shared_sql as sql
 

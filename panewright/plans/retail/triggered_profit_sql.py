@@ -1,4 +1,4 @@
-"""Reference SQL for product and store profit under triggers."""
+"""DuckDB SQL for product and store profit under triggers."""
 
 from panewright.plans import shared_sql as sql
 

@@ -1,4 +1,4 @@
-"""Reference SQL for the tuning reports."""
+"""DuckDB SQL for the tuning reports."""
 
 from panewright.plans import shared_sql as sql
 

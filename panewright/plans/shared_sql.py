@@ -1,4 +1,4 @@
-"""Parts of the reference SQL.
+"""Parts of the SQL that the jobs are tested against.
 
 Beside each module of jobs lies a module `*_sql` that states their results in plain DuckDB SQL over
 the input tables, with no regard for scale. The tests hold the jobs to it; no job runs it.

@@ -6,7 +6,7 @@ from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
-from panewright.storage import SharedPath, is_local
+from panewright.storage import SharedPath
 
 _STREAMING_PACKAGE = "org.apache.spark.sql.execution.streaming"
 
@@ -41,24 +41,23 @@ POSIX_CHECKPOINT_DEFAULTS = {
 }
 
 # A cluster that allocates executors on demand may have hardly any cores when a job starts.
-MIN_CLUSTER_TASKS = 200
+MIN_ON_DEMAND_TASKS = 200
 INPUT_BYTES_PER_PARTITION = 64 * 2**20
 
 _STARTING = threading.Lock()
 
 
-def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """The running session, or a new one. Master and resources come from `spark-submit`."""
-    builder = SparkSession.builder
-    if SparkSession.getActiveSession() is None:
-        builder = builder.appName(app_name).config("spark.sql.session.timeZone", "UTC")
-    return builder.config(map=dict(settings or {})).getOrCreate()
+def build_session(app_name: str, settings: Mapping[str, str]) -> SparkSession:
+    """A session for one job. Master and resources come from `spark-submit`."""
+    builder = SparkSession.builder.appName(app_name).config("spark.sql.session.timeZone", "UTC")
+    return builder.config(map=dict(settings)).getOrCreate()
 
 
 def parallelism(spark: SparkSession) -> int:
     """How many tasks it takes to keep the cluster busy."""
     cores = spark.sparkContext.defaultParallelism
-    return cores if is_local(spark) else max(cores, MIN_CLUSTER_TASKS)
+    on_demand = spark.conf.get("spark.dynamicAllocation.enabled", "false") == "true"
+    return max(cores, MIN_ON_DEMAND_TASKS) if on_demand else cores
 
 
 def partitions_for(spark: SparkSession, input_bytes: int) -> int:

@@ -38,11 +38,15 @@ class Table:
     ) -> DataFrame:
         """A stream of the files at `path`, including those that are added later."""
         reader = spark.readStream.schema(self.schema).options(**stream_options(files_per_batch))
-        if SharedPath(spark, path).is_file():
-            # A file stream accepts a folder or a pattern, but not the path of a single file.
-            folder, separator, name = path.rpartition("/")
-            path = f"{folder}{separator}{{{name}}}"
-        return reader.parquet(path, recursiveFileLookup=True)
+        return reader.parquet(stream_path(spark, path), recursiveFileLookup=True)
+
+
+def stream_path(spark: SparkSession, path: str) -> str:
+    """A file stream accepts a folder or a pattern, so a single file is written as a pattern."""
+    if not SharedPath(spark, path).is_file():
+        return path
+    folder, separator, name = path.rpartition("/")
+    return f"{folder}{separator}{{{name}}}"
 
 
 def stream_options(files_per_batch: int | None) -> dict[str, str]:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from panewright.sources.byte_ranges import read_in_blocks
-from panewright.sources.tables import Table, stream_options
+from panewright.sources.tables import Table, stream_options, stream_path
 
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -32,6 +32,7 @@ class FileSet(Table):
     schema: str = "file_name string, content binary"
     block_bytes: int = 32 * 2**20
     list_empty: bool = False
+    has_header: bool = False
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         if _is_archive(path):
@@ -43,7 +44,8 @@ class FileSet(Table):
     ) -> DataFrame:
         if _is_archive(path):
             return _as_blocks(super().read_stream(spark, path, files_per_batch))
-        return self._read_folder(spark.readStream.options(**stream_options(files_per_batch)), path)
+        reader = spark.readStream.options(**stream_options(files_per_batch))
+        return self._read_folder(reader, stream_path(spark, path))
 
     def _read_folder(self, reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
         files = reader.format("binaryFile").schema(_LISTING_SCHEMA).load(folder)
@@ -54,8 +56,9 @@ class FileSet(Table):
         return blocks.unionByName(_as_blocks(_empty_files(files))) if self.list_empty else blocks
 
 
-STORE_FILES = FileSet("store_files")
+STORE_FILES = FileSet("store_files", has_header=True)
 BATTLE_FILES = FileSet("battle_files")
+FILES_BY_FEED = {"store": STORE_FILES, "battle": BATTLE_FILES}
 
 
 def split_lines(blocks: DataFrame, skip_header: bool = False) -> DataFrame:

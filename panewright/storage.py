@@ -97,17 +97,12 @@ class Draft:
         self.path._file_system.delete(self.path._path, True)
 
 
-def is_local(spark: SparkSession) -> bool:
-    """Whether all tasks run in the session's own process."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
-
-
 def shared_root(spark: SparkSession) -> SharedPath:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave that unset."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not is_local(spark):
+        if context.master.partition("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="panewright-")
     if not context.getCheckpointDir():

@@ -7,7 +7,6 @@ batch then share one implementation and cannot drift apart.
 """
 
 import json
-import math
 from collections.abc import Callable
 from contextlib import ExitStack
 
@@ -31,10 +30,10 @@ class Carry(ExitStack):
 
     def __init__(
         self,
+        n_rows: int,
         previous_watermark: int = BEGINNING,
         watermark: int = END,
         tables: dict[str, DataFrame] | None = None,
-        n_rows: float = math.inf,
     ):
         super().__init__()
         self.previous_watermark, self.watermark = previous_watermark, watermark

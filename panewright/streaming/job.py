@@ -90,14 +90,15 @@ class Job:
 
     def add_sink(self, name: str, rows: DataFrame, write: Callable[[DataFrame, int], None]) -> None:
         """Call `write` with each micro-batch and its number. It must tolerate a repeated batch."""
-        checkpoint = self._checkpoints / name
+        # A batch run writes batch 0, which a stream would mistake for its own, and the reverse.
+        batch_run, stream_run = self._checkpoints / f"{name}-batch-run", self._checkpoints / name
+        if batch_run.exists() or (stream_run.exists() and not rows.isStreaming):
+            raise FileExistsError(f"{self.folder.uri} has been used, and only streams can resume")
         if rows.isStreaming:
             self._writers[name] = rows.writeStream.foreachBatch(write)
-        elif checkpoint.exists():
-            raise FileExistsError(f"a batch run cannot resume, and {self.folder.uri} has been used")
         else:
-            checkpoint.make_folder()
             write(rows, 0)
+            batch_run.make_folder()
 
     def run(self) -> None:
         """Run the streaming tables and sinks that were added. A live job returns when stopped."""
@@ -133,7 +134,8 @@ class Job:
     ) -> DataFrame:
         """Like `publish`, for results that `step` computes from new rows and carried tables."""
         if not rows.isStreaming:
-            return self.publish(step(rows, Carry()), message)
+            with cached(rows):
+                return self.publish(step(rows, Carry(rows.count())), message)
         publisher = Publisher(self.folder, message, self.options.second_sink)
         store = CarryStore(BatchFolder(self._checkpoints / "carry"))
 
@@ -143,14 +145,14 @@ class Job:
             with cached(batch):
                 watermark, n_rows = self._inspect(batch, previous)
                 watermark = store.first_watermark(batch_id, watermark)
-                with Carry(previous, watermark, tables, n_rows) as carry:
+                with Carry(n_rows, previous, watermark, tables) as carry:
                     results = step(fresh.drop(IS_TICK), carry)
                     store.save(batch_id, carry)
                     publisher.write(results, batch_id)
 
         self.add_sink("results", self._ticks.mix_into(rows), write)
         self.run()
-        return publisher.results(lambda: step(self._empty(rows), Carry()))
+        return publisher.results(lambda: step(self._empty(rows), Carry(n_rows=0)))
 
     def _source(self, table: Table) -> str | DataFrame:
         sources = self.options.sources
@@ -204,6 +206,7 @@ class Job:
                 ended = query.awaitTermination(WATCH_SECONDS)
                 for batch in query.recentProgress:
                     if batch.numInputRows and batch.batchId > last:
+                        logger.info("batch %d read %d rows", batch.batchId, batch.numInputRows)
                         dropped = (op.numRowsDroppedByWatermark for op in batch.stateOperators)
                         self._report_stragglers(sum(dropped))
                         checked[query] = batch.batchId

@@ -26,7 +26,7 @@ def data_dir(scale: str) -> Path:
     return Path(os.environ["TEST_DATA_DIR"]) / scale
 
 
-def reference_sql(name: str) -> str | None:
+def expected_sql(name: str) -> str | None:
     """The SQL that states the result of a job, if there is any."""
     module = f"{JOBS[name].__module__}_sql"
     return getattr(import_module(module), name.upper(), None) if find_spec(module) else None

@@ -15,6 +15,10 @@ from tests.builders import at, battle, line_of, sale_line
 from tests.support import Deployment, assert_same, rows_of, run_sql
 
 
+def run(spark, argv):
+    cli.run(spark, cli.build_parser().parse_args(argv))
+
+
 @pytest.mark.parametrize(
     "arguments",
     [
@@ -53,7 +57,7 @@ def test_options_reach_the_job(spark, tmp_path):
     options = ["--cities", "Pune", "Agra", "--mode", "batch", "--table", table]
     options += ["--forward", "text", "--forward-option", f"path={tmp_path}/forwarded"]
     places = ["--output", str(job.output), "--source", str(job.data)]
-    cli.main(["store_profit_tumbling", *options, *places], spark)
+    run(spark, ["store_profit_tumbling", *options, *places])
     assert job.messages() == ["('S9', 1)"]
     assert "".join(part.read_text() for part in tmp_path.glob("forwarded/part-*")) == "('S9', 1)\n"
 
@@ -62,7 +66,7 @@ def test_a_report_is_written_to_the_output(spark, tmp_path):
     job = Deployment(spark, tmp_path, "battle_points")
     job.feed("battle_history", [(1, at(0), *battle()[:14], "elsewhere", 15)])
     places = ["--source", str(job.data), "--output", str(job.output)]
-    cli.main(["battle_points", *places, "--map-bonus", "100"], spark)
+    run(spark, ["battle_points", *places, "--map-bonus", "100"])
     assert rows_of(job.table("results")) == [(1, "G1,A,Ann,T1,Moths,Bow", 1, 4, 100, 105)]
 
 
@@ -87,3 +91,13 @@ def test_a_job_runs_under_spark_submit(spark, tmp_path):
     assert run.returncode == 0, run.stdout + run.stderr
     assert job.messages() == ["('G1,A,Ann,T1,Moths,Bow', 5.0)"]
     assert job.messages()[0] in run.stdout
+
+
+def test_a_sales_file_can_be_published_and_streamed(spark, tmp_path):
+    sales = [b"header\r\n", *(sale_line(profit=n) for n in range(1, 21))]
+    (tmp_path / "sales.csv").write_bytes(b"".join(sales))
+    job = Deployment(spark, tmp_path, "store_profit_tumbling")
+    source = ["--source", "unused", "--table", f"store_files={tmp_path}/sales.csv"]
+    run(spark, ["publish_files", *source, "--feeds", "store", "--output", str(job.data)])
+    job.run()
+    assert job.messages() == [f"('S1', {sum(range(19))})", f"('S1', {19 + 20})"]

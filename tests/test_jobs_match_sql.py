@@ -1,4 +1,4 @@
-"""Every job that has reference SQL gives its result: as a batch, and as a stream with restarts."""
+"""Every job that has SQL beside it gives that result: as a batch, and as a stream with restarts."""
 
 import pytest
 
@@ -10,11 +10,11 @@ from tests.support import (
     assert_same,
     data_dir,
     default_options,
-    reference_sql,
+    expected_sql,
     run_sql,
 )
 
-EXACT_JOBS = [name for name in JOBS if reference_sql(name)]
+EXACT_JOBS = [name for name in JOBS if expected_sql(name)]
 ALSO_STREAMABLE = ("custom_map_filter", "custom_combiner", "flat_map_fields")
 STREAMS = [
     name
@@ -31,7 +31,7 @@ STARTING_FROM_ARCHIVE = (
 
 def batch_check(spark, folder):
     def check(name, scratch):
-        expected = run_sql(reference_sql(name), folder)
+        expected = run_sql(expected_sql(name), folder)
         assert len(expected) > 0
         batch = {"options": RunOptions(str(scratch), Mode.BATCH, second_sink=None)}
         results = JOBS[name](spark, str(folder), **(batch if default_options(name) else {}))
@@ -65,7 +65,7 @@ def test_stream_of_odd_rows_with_two_restarts(spark, odd_dir, side_by_side, name
 
         feed(0, 0.45).run(Mode.CATCH_UP)
         assert not feed(0.45, 0.8).run(Mode.CATCH_UP).isEmpty(), "nothing came out before the end"
-        assert_same(feed(0.8, 1).run(Mode.DRAIN), run_sql(reference_sql(name), odd_dir))
+        assert_same(feed(0.8, 1).run(Mode.DRAIN), run_sql(expected_sql(name), odd_dir))
 
     side_by_side(check, name)
 
@@ -77,7 +77,7 @@ def test_empty_tables_are_no_error(spark, side_by_side, name):
             write_table(scratch, table, [])
         results = JOBS[name](spark, str(scratch))
         if name in EXACT_JOBS:
-            assert_same(results, run_sql(reference_sql(name), scratch))
+            assert_same(results, run_sql(expected_sql(name), scratch))
         else:
             assert results.isEmpty()
 

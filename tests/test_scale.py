@@ -16,9 +16,9 @@ from panewright.sources import records
 from panewright.sources.tables import STORE_MESSAGES
 from panewright.streaming.options import Mode
 from tests.builders import START, odd_tables
-from tests.support import Deployment, assert_same, default_options, reference_sql, run_sql
+from tests.support import Deployment, assert_same, default_options, expected_sql, run_sql
 
-REPORTS = [name for name in JOBS if not default_options(name) and reference_sql(name)]
+REPORTS = [name for name in JOBS if not default_options(name) and expected_sql(name)]
 
 
 def plan_of(results) -> str:
@@ -103,4 +103,4 @@ def test_a_stream_can_turn_crowded_between_two_batches(spark, tmp_path, monkeypa
     job.feed(table, rows[:500]).run(Mode.CATCH_UP)
     monkeypatch.setattr(skew, "MIN_CROWDED_ROWS", 0)
     monkeypatch.setattr(skew, "has_crowded_group", lambda rows, group: True)
-    assert_same(job.feed(table, rows[500:]).run(), run_sql(reference_sql(name), job.data))
+    assert_same(job.feed(table, rows[500:]).run(), run_sql(expected_sql(name), job.data))

@@ -5,13 +5,14 @@ import time
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from panewright.plans.feeds.ingest import clean_messages
 from panewright.plans.feeds.relays import relay
 from panewright.sources.tables import STORE_MESSAGES
 from panewright.streaming.job import StragglerError
 from panewright.streaming.options import Mode, RunOptions
 from panewright.streaming.sinks import BatchFolder, console
 from tests.builders import SECOND, at, battle, line_of, odd_tables, sale_line
-from tests.support import Deployment, assert_same, reference_sql, rows_of, run_sql, wait_for
+from tests.support import Deployment, assert_same, expected_sql, rows_of, run_sql, wait_for
 
 WINDOWED, TRIGGERED = "store_profit_tumbling", "profit_composite_trigger"
 
@@ -113,7 +114,7 @@ def test_a_strict_job_stops_at_a_malformed_line_and_can_go_on_without(spark, tmp
     with pytest.raises(StreamingQueryException, match="too_few_fields"):
         job.run(strict=True)
     assert not spark.streams.active
-    assert_same(job.run(), run_sql(reference_sql(name), job.data))
+    assert_same(job.run(), run_sql(expected_sql(name), job.data))
 
 
 @pytest.mark.parametrize("name", [WINDOWED, TRIGGERED])
@@ -126,7 +127,7 @@ def test_a_crash_between_two_sinks_loses_and_doubles_nothing(spark, tmp_path, na
     with pytest.raises(StreamingQueryException, match="second sink is down"):
         job.run(Mode.CATCH_UP, second_sink=crash, max_disorder=300)
     results = job.run(second_sink=lambda batch: seen.extend(row.value for row in batch.collect()))
-    assert_same(results, run_sql(reference_sql(name), job.data))
+    assert_same(results, run_sql(expected_sql(name), job.data))
     assert sorted(seen) == job.messages()
     assert len(seen) == results.count()
 
@@ -145,7 +146,7 @@ def test_a_half_written_batch_is_never_seen(spark, tmp_path, monkeypatch, name):
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(BatchFolder, "write", write_and_crash)
         job.run(Mode.CATCH_UP)
-    assert_same(job.run(), run_sql(reference_sql(name), job.data))
+    assert_same(job.run(), run_sql(expected_sql(name), job.data))
 
 
 @pytest.mark.parametrize("name", ["product_and_store_profit", TRIGGERED])
@@ -153,7 +154,7 @@ def test_files_in_any_order_can_be_read_one_per_batch(spark, tmp_path, name):
     job = Deployment(spark, tmp_path, name)
     for part in range(3):
         job.feed("store_messages", odd_tables()["store_messages"][part::3])
-    assert_same(job.run(files_per_batch=1), run_sql(reference_sql(name), job.data))
+    assert_same(job.run(files_per_batch=1), run_sql(expected_sql(name), job.data))
     assert len(list((job.output / "checkpoints" / "results" / "commits").glob("[0-9]"))) >= 4
     assert len(list(job.output.glob("checkpoints/carry/batch-*"))) <= 2
 
@@ -176,6 +177,14 @@ def test_a_relay_can_feed_the_next_job(spark, tmp_path):
     assert rows_of(relay(spark, "unused", options)) == sales(1, 1, 2)
 
 
+def test_the_messages_of_one_job_can_be_watched_with_another(spark, tmp_path, capsys):
+    first = Deployment(spark, tmp_path, WINDOWED).feed("store_messages", sales(1))
+    first.run()
+    options = RunOptions(sources={"store_messages": str(first.output / "messages")})
+    clean_messages(spark, "unused", options)
+    assert "('S1', 1)" in capsys.readouterr().out
+
+
 def test_any_open_stream_can_be_a_source(spark, tmp_path):
     job = Deployment(spark, tmp_path, WINDOWED)
     job.feed("store_messages", sales(1)).feed("store_messages", sales(2))
@@ -199,11 +208,13 @@ def test_a_job_leaves_the_session_settings_as_they_were(spark, tmp_path):
     assert dict(spark.conf.getAll) == before
 
 
-def test_a_batch_run_refuses_a_folder_that_has_been_used(spark, tmp_path):
-    job = Deployment(spark, tmp_path, WINDOWED).feed("store_messages", sales(1))
-    job.run(Mode.BATCH)
+@pytest.mark.parametrize("modes", [("batch", "batch"), ("batch", "drain"), ("catch-up", "batch")])
+def test_a_batch_run_shares_its_output_with_no_other_run(spark, tmp_path, modes):
+    job = Deployment(spark, tmp_path, "row_profit").feed("store_messages", sales(1))
+    first, second = map(Mode, modes)
+    job.run(first)
     with pytest.raises(FileExistsError):
-        job.run(Mode.BATCH)
+        job.run(second)
 
 
 @pytest.mark.parametrize("options", [{"mode": "fast"}, {"max_disorder": 0}, {"heartbeat": True}])
