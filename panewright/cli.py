@@ -12,6 +12,7 @@ from panewright.session import build_session
 from panewright.storage import output_folder
 from panewright.streaming.options import Mode, RunOptions
 from panewright.streaming.sinks import connector, console, published_messages
+from panewright.streaming.ticks import Ticks
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -27,11 +28,14 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a job from parsed arguments. A plain report is written to `results` in the output."""
     job = JOBS[arguments.job]
     parameters = {name: getattr(arguments, name) for name in _tunable(job)}
-    if _default_options(job):
-        job(spark, arguments.source, _run_options(arguments), **parameters)
+    output = output_folder(spark, arguments.output)
+    if defaults := _default_options(job):
+        if arguments.mode is None and Ticks(output).expects_more_input():
+            raise SystemExit("this job has open windows, and a drain is final: name a --mode")
+        job(spark, arguments.source, _run_options(arguments, defaults), **parameters)
     else:
         report = job(spark, arguments.source, **parameters)
-        report.write.parquet((output_folder(spark, arguments.output) / "results").uri)
+        report.write.parquet((output / "results").uri)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -90,7 +94,7 @@ def _add_pairs(command: argparse.ArgumentParser, flag: str, form: str, meaning:
 def _add_run_options(command: argparse.ArgumentParser, defaults: RunOptions) -> None:
     _add_pairs(command, "--table", "NAME=PATH", "read this table from another file or folder")
     add = command.add_argument
-    add("--mode", type=Mode, choices=list(Mode), default=defaults.mode, help="default: %(default)s")
+    add("--mode", type=Mode, choices=list(Mode), help=f"default: {defaults.mode}")
     add("--strict", action="store_true", help="fail at a malformed line")
     add("--max-disorder", type=int, default=defaults.max_disorder, help="watermark delay, seconds")
     add("--tolerate-stragglers", action="store_true", help="only log rows behind the watermark")
@@ -102,14 +106,14 @@ def _add_run_options(command: argparse.ArgumentParser, defaults: RunOptions) ->
     _add_pairs(command, "--forward-option", "KEY=VALUE", "an option of that connector")
 
 
-def _run_options(arguments: argparse.Namespace) -> RunOptions:
+def _run_options(arguments: argparse.Namespace, defaults: RunOptions) -> RunOptions:
     if arguments.forward:
         second_sink = connector(arguments.forward, dict(arguments.forward_option))
     else:
         second_sink = None if arguments.quiet else console
     return RunOptions(
         output=arguments.output,
-        mode=arguments.mode,
+        mode=arguments.mode or defaults.mode,
         sources=dict(arguments.table),
         strict=arguments.strict,
         max_disorder=arguments.max_disorder,

@@ -46,7 +46,10 @@ def pane_aggregate(
         SEQ,
         amount_of(rows, value).alias("amount"),
     )
-    cut = cut_crowded if crowded else _cut_by_timer if trigger.delay else _cut_by_count
+    if crowded:
+        cut = cut_crowded
+    else:
+        cut = _cut_by_timer if trigger.delay else _cut_by_count
     panes = cut(narrow, [*keys, "end_us"], trigger)
     if trigger.once:
         panes = panes.where(F.col("pane_index") == 0)
@@ -130,7 +133,7 @@ def _cut_by_timer(rows: DataFrame, group: list[str], trigger: Trigger) -> DataFr
     summary = [StructField(name, LongType()) for name in SUMMARY_COLUMNS]
     schema = StructType([*(rows.schema[name] for name in group), *summary])
     ordered = rows.repartition(*group).sortWithinPartitions(*group, "arrival_us", SEQ)
-    return ordered.drop(SEQ).mapInArrow(cutter.__call__, schema)
+    return ordered.drop(SEQ).mapInArrow(cutter.summarise, schema)
 
 
 def _firing(trigger: Trigger, end: Column, lateness: int) -> Column:

@@ -30,7 +30,7 @@ SUMMARY_COLUMNS = (
 
 @dataclass(frozen=True)
 class TimedPaneCutter:
-    """A `mapInArrow` function from sorted rows to one summary per pane.
+    """Turns sorted rows into one summary per pane, as a function for `mapInArrow`.
 
     Rows have the `group` columns, which include `end_us`, and `arrival_us` and `amount`.
     Summaries have the `group` columns and `SUMMARY_COLUMNS`.
@@ -42,7 +42,7 @@ class TimedPaneCutter:
     require_both: bool
     late_count: int | None
 
-    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def summarise(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last_pane = None
         for batch in filter(len, batches):
             panes = self._cut(batch, last_pane)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from panewright.functions.clock import ARRIVAL
 from panewright.operators import combiners
 from panewright.operators.combiners import Combiner
+from panewright.operators.reducers import Reducer
 from panewright.operators.transforms import RowFunction, filter_map, flat_map
 from panewright.operators.windows import window_aggregate
 from panewright.plans.game.battles import SCORE_WINDOW, score_fields, score_key, scoped_wins
@@ -66,15 +67,21 @@ def custom_combiner(
     spark: SparkSession,
     data_dir: str,
     options: RunOptions = BATCH_OPTIONS,
-    aggregate: Callable[[Column], Column] = most_extreme,
+    aggregate: Callable[[Column], Column] | Reducer = most_extreme,
 ) -> DataFrame:
     """A caller's aggregate over all three kinds of window: each store's most extreme sale.
 
-    `aggregate` is also applied to its own results, as `Combiner` describes.
+    `aggregate` is made of Spark's aggregate functions, or is a Python `Reducer`. Either way it is
+    also applied to its own results.
     """
     job = Job(spark, data_dir, options)
-    sales = job.watermarked(archived_sales(job.read(STORE_HISTORY), "store_id"))
-    measures = {"extreme_profit": Combiner(F.col("profit"), aggregate)}
+    sales = archived_sales(job.read(STORE_HISTORY), "store_id")
+    if isinstance(aggregate, Reducer):
+        sales = aggregate.thin_out(sales, ["store_id"], "profit")
+        combiner = aggregate.combiner("profit", sales.schema["profit"].dataType)
+    else:
+        combiner = Combiner(F.col("profit"), aggregate)
+    sales, measures = job.watermarked(sales), {"extreme_profit": combiner}
     per_kind = (
         window_aggregate(sales, ["store_id"], window, measures).select(
             F.lit(kind).alias("window_kind"), "*"

@@ -70,11 +70,12 @@ def game_summaries(
     entry, game = ["team_id", "player_id"], ["game_id", "first_ts", "last_ts"]
 
     def step(wins: DataFrame, carry: Carry) -> DataFrame:
+        open_games = carry.table("open_games")
         fresh = session_fragments(wins, ["game_id", *entry], idle, {"wins": combiners.count()})
-        assigned = assign_sessions(carry.resume("open_games", fresh), ["game_id"], idle)
+        assigned = assign_sessions(open_games.resume(fresh), ["game_id"], idle)
         tallies = carry.reused(assigned.groupBy(*game, *entry).agg(F.sum("wins").alias("wins")))
         closed = carry.has_passed(add_seconds("last_ts", idle))
-        carry.keep("open_games", tallies.where(~closed))
+        open_games.keep(tallies.where(~closed))
 
         teams_and_players = (
             tallies.where(closed)
@@ -131,9 +132,10 @@ def revenge_battles(
     """Match each defeat on the live feed with its revenge, or report that none came in time."""
 
     def step(battles: DataFrame, carry: Carry) -> DataFrame:
-        battles = carry.resume("undecided", battles)
+        undecided = carry.table("undecided")
+        battles = undecided.resume(battles)
         deadline = add_seconds(ARRIVAL, within)
-        carry.keep("undecided", battles.where(~carry.has_passed(deadline)))
+        undecided.keep(battles.where(~carry.has_passed(deadline)))
         return match_revenges(battles.distinct(), within).where(carry.is_due(deadline))
 
     job = Job(spark, data_dir, options)

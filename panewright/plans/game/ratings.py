@@ -1,7 +1,7 @@
 """Ratings that weigh a win by the strength of the opponent.
 
 Both are loops of a lookup and a partial aggregate over battles that were counted per pair first.
-Every step is saved to the shared folder, so a lost executor costs one step at most.
+Progress is saved to the shared folder, so a lost executor costs two steps at most.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,9 +36,11 @@ def player_strength(spark: SparkSession, data_dir: str, updates: int = 20) -> Da
         all_equal = pairs.withColumns(dict.fromkeys(_LEVELS.values(), F.lit(1.0)))
         players = cut_lineage(_standings(all_equal, weight, strength))
         size = measure_bytes(players, "id")
-        for _ in range(updates - 1):
+        for remaining in reversed(range(updates - 1)):
             rated = look_up(pairs, players.select("id", "level"), size, _LEVELS)
-            players = cut_lineage(_standings(rated, weight, strength))
+            players = _standings(rated, weight, strength)
+            if remaining % 2 == 0:
+                players = cut_lineage(players)
     return players.toDF("player_id", "wins", "losses", "strength")
 
 

@@ -9,6 +9,7 @@ batch then share one implementation and cannot drift apart.
 import json
 from collections.abc import Callable
 from contextlib import ExitStack
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,21 @@ BEGINNING = -(2**63)
 END = 2**63 - 1
 
 
+@dataclass
+class CarriedTable:
+    """Rows that the previous micro-batch left, and the rows that this one leaves in their place."""
+
+    earlier: DataFrame | None
+    kept: DataFrame | None = None
+
+    def resume(self, fresh: DataFrame) -> DataFrame:
+        """`fresh` together with the earlier rows."""
+        return fresh if self.earlier is None else fresh.unionByName(self.earlier)
+
+    def keep(self, rows: DataFrame) -> None:
+        self.kept = rows
+
+
 class Carry(ExitStack):
     """What a step knows of the micro-batches before it, and what it leaves for the next one.
 
@@ -33,30 +49,27 @@ class Carry(ExitStack):
         n_rows: int,
         previous_watermark: int = BEGINNING,
         watermark: int = END,
-        tables: dict[str, DataFrame] | None = None,
+        left_over: dict[str, DataFrame] | None = None,
     ):
         super().__init__()
         self.previous_watermark, self.watermark = previous_watermark, watermark
         self.n_rows = n_rows
-        self.kept: dict[str, DataFrame] = {}
-        self._tables = tables or {}
+        self.tables: dict[str, CarriedTable] = {}
+        self._left_over = left_over or {}
 
     @property
     def is_final(self) -> bool:
         return self.watermark == END
 
-    def table(self, name: str) -> DataFrame | None:
-        """What the previous micro-batch kept under `name`, if anything."""
-        return self._tables.get(name)
-
-    def resume(self, name: str, fresh: DataFrame) -> DataFrame:
-        """`fresh` together with what the previous micro-batch kept under `name`."""
-        return fresh.unionByName(self._tables[name]) if name in self._tables else fresh
+    def table(self, name: str) -> CarriedTable:
+        """A table of state. A step must ask for its tables in the same order every time.
 
-    def keep(self, name: str, rows: DataFrame) -> None:
-        """Leave `rows` for the next micro-batch."""
-        if not self.is_final:
-            self.kept[name] = rows
+        Asking for a name again gives another table, so a step can use an operator twice.
+        """
+        if name in self.tables:
+            name = f"{name}_{len(self.tables)}"
+        self.tables[name] = CarriedTable(self._left_over.get(name))
+        return self.tables[name]
 
     def reused(self, rows: DataFrame) -> DataFrame:
         """Compute rows only once that feed both the results and what is kept."""
@@ -103,9 +116,10 @@ class CarryStore:
         return self._summary(batch_id)["watermark"] if attempted else watermark
 
     def save(self, batch_id: int, carry: Carry) -> None:
-        schemas = {name: rows.schema.toDDL() for name, rows in carry.kept.items()}
+        kept = {} if carry.is_final else {name: table.kept for name, table in carry.tables.items()}
+        schemas = {name: rows.schema.toDDL() for name, rows in kept.items()}
         with self._folder.writing(batch_id) as draft:
-            for name, rows in carry.kept.items():
+            for name, rows in kept.items():
                 rows.write.parquet((draft.path / name).uri)
             summary = {"watermark": carry.watermark, "tables": schemas}
             (draft.path / self._SUMMARY).write_line(json.dumps(summary))

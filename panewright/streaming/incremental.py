@@ -34,9 +34,10 @@ def fired_panes(
     lateness: int = 0,
 ) -> DataFrame:
     """`pane_aggregate` on a stream. A row is kept until the last of its windows has expired."""
-    rows = carry.resume("open_windows", rows)
+    open_windows = carry.table("open_windows")
+    rows = open_windows.resume(rows)
     expiry = add_seconds(window.last_end(time_col), lateness)
-    carry.keep("open_windows", rows.where(~carry.has_passed(expiry)))
+    open_windows.keep(rows.where(~carry.has_passed(expiry)))
     settled = rows.where(carry.has_passed(ARRIVAL))
     crowded = _is_crowded(settled, carry, [*keys, window.last_end(time_col)])
     panes = pane_aggregate(settled, keys, window, trigger, value, time_col, lateness, crowded)
@@ -45,27 +46,25 @@ def fired_panes(
 
 def fired_open_ended_panes(rows: DataFrame, carry: Carry, rule: OpenEndedPanes) -> DataFrame:
     """`OpenEndedPanes` on a stream. A key keeps its last pane and the rows not yet reported."""
-    rows = carry.resume("unreported", rows)
-    earlier = carry.table("last_panes")
+    unreported, last_panes = carry.table("unreported"), carry.table("last_panes")
+    rows = unreported.resume(rows)
     settled = rows.where(carry.has_passed(ARRIVAL))
     rule = replace(rule, crowded=_is_crowded(settled, carry, [rule.slot()]))
-    numbered = carry.reused(rule.number(settled, earlier))
+    numbered = carry.reused(rule.number(settled, last_panes.earlier))
     panes = carry.reused(rule.summarise(numbered))
     fired = panes.where(carry.has_passed("fire_ts"))
 
     pane = [*rule.keys, "window_start", "pane_index"]
     still_open = panes.where(~carry.has_passed("fire_ts")).select(pane)
     waiting = join_on(numbered, still_open, pane, "left_semi").select(rows.columns)
-    carry.keep("unreported", waiting.unionByName(rows.where(~carry.has_passed(ARRIVAL))))
+    unreported.keep(waiting.unionByName(rows.where(~carry.has_passed(ARRIVAL))))
 
-    known = fired if earlier is None else fired.unionByName(earlier)
     newest_first = [F.desc("window_start"), F.desc("pane_index")]
-    last_panes = top_per_group(known, rule.keys, newest_first, 1).drop("place")
+    newest = top_per_group(last_panes.resume(fired), rule.keys, newest_first, 1).drop("place")
     if rule.gap:
         # A session that has fired nothing for `count` gaps has ended.
-        ended = carry.has_passed(add_seconds("last_ts", rule.count * rule.gap))
-        last_panes = last_panes.where(~ended)
-    carry.keep("last_panes", last_panes)
+        newest = newest.where(~carry.has_passed(add_seconds("last_ts", rule.count * rule.gap)))
+    last_panes.keep(newest)
     return fired
 
 
@@ -82,24 +81,20 @@ def closed_sessions(
     hold = 0
     if time_col != ARRIVAL:
         rows, hold = rows.where(~is_too_late(window, time_col, lateness)), window.gap + lateness
-    fresh = session_fragments(rows, keys, window.gap, measures, time_col)
-    fragments = carry.resume("open_sessions", fresh)
+    open_sessions = carry.table("open_sessions")
+    fragments = open_sessions.resume(session_fragments(rows, keys, window.gap, measures, time_col))
     sessions = carry.reused(merge_fragments(fragments, keys, window.gap, measures))
     closed = carry.has_passed(add_seconds("last_ts", window.gap + hold))
-    carry.keep("open_sessions", sessions.where(~closed))
+    open_sessions.keep(sessions.where(~closed))
     return session_results(sessions.where(closed), keys, window.gap, measures)
 
 
-def held_until(rows: DataFrame, carry: Carry, instant: Column | str) -> DataFrame:
-    """Let each row through in the micro-batch in which its `instant` has passed."""
-    rows = carry.resume("held", rows)
-    carry.keep("held", rows.where(~carry.has_passed(instant)))
-    return rows.where(carry.has_passed(instant))
-
-
 def first_deliveries(rows: DataFrame, carry: Carry) -> DataFrame:
     """Each row once. Copies share their arrival time, so all are in when that time has passed."""
-    return held_until(rows, carry, ARRIVAL).distinct()
+    unsettled = carry.table("unsettled")
+    rows = unsettled.resume(rows)
+    unsettled.keep(rows.where(~carry.has_passed(ARRIVAL)))
+    return rows.where(carry.has_passed(ARRIVAL)).distinct()
 
 
 def _is_crowded(rows: DataFrame, carry: Carry, group: Sequence[Column | str]) -> bool:

@@ -43,7 +43,7 @@ class Job:
         self.spark, self.data_dir, self.options = spark, data_dir, options
         self.folder = output_folder(spark, options.output)
         self._checkpoints = self.folder / "checkpoints"
-        self._ticks = Ticks(self._checkpoints / "end_of_input", options.heartbeat)
+        self._ticks = Ticks(self.folder, options.heartbeat)
         self._writers: dict[str, DataStreamWriter] = {}
         self._disorder = options.max_disorder
         self._unmeasured: list[Table] = []

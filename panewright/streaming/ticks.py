@@ -21,8 +21,8 @@ END_OF_INPUT_US = 3_093_527_980_800 * MICROS
 class Ticks:
     """The ticks of one job: a mark for the end of its input and, if wanted, one per second."""
 
-    def __init__(self, marks: SharedPath, heartbeat: bool):
-        self._marks, self._heartbeat = marks, heartbeat
+    def __init__(self, output: SharedPath, heartbeat: bool = False):
+        self._marks, self._heartbeat = output / "checkpoints" / "end_of_input", heartbeat
         self.in_use = False
 
     def mix_into(self, rows: DataFrame) -> DataFrame:
@@ -42,6 +42,10 @@ class Ticks:
             ticks.withColumn(IS_TICK, F.lit(True)), allowMissingColumns=True
         )
 
+    def expects_more_input(self) -> bool:
+        """Whether an earlier run has left windows open."""
+        return self._marks.exists() and not self._marks.names()
+
     def mark_end_of_input(self) -> None:
         draft = Draft(self._marks)
         draft.path.write_line("The input has ended.")

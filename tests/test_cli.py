@@ -11,6 +11,7 @@ import panewright
 from panewright import cli
 from panewright.plans.catalog import JOBS
 from panewright.plans.game.weapons_sql import WEAPON_SCORE_CLUSTER_JOB
+from panewright.streaming.options import Mode
 from tests.builders import at, battle, line_of, sale_line
 from tests.support import Deployment, assert_same, rows_of, run_sql
 
@@ -49,6 +50,16 @@ def test_a_second_start_publishes_nothing_twice(spark, odd_dir, tmp_path):
         assert_same(messages, run_sql(WEAPON_SCORE_CLUSTER_JOB, odd_dir))
 
 
+def test_a_job_with_open_windows_is_not_drained_by_default(spark, tmp_path):
+    job = Deployment(spark, tmp_path, "store_profit_tumbling")
+    job.feed("store_messages", [(1, at(0), sale_line())]).run(Mode.CATCH_UP)
+    argv = ["store_profit_tumbling", "--source", str(job.data), "--output", str(job.output)]
+    with pytest.raises(SystemExit, match="open windows"):
+        run(spark, argv)
+    run(spark, [*argv, "--mode", "drain"])
+    assert job.messages() == ["('S1', 1)"]
+
+
 def test_options_reach_the_job(spark, tmp_path):
     job = Deployment(spark, tmp_path, "store_profit_tumbling")
     job.feed("store_messages", [(1, at(0), sale_line("not read", city="Pune"))])

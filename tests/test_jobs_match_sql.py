@@ -2,6 +2,7 @@
 
 import pytest
 
+from panewright.operators.reducers import Reducer
 from panewright.plans.catalog import JOBS
 from panewright.streaming.options import Mode, RunOptions
 from tests.builders import odd_tables, write_table
@@ -70,6 +71,15 @@ def test_stream_of_odd_rows_with_two_restarts(spark, odd_dir, side_by_side, name
     side_by_side(check, name)
 
 
+@pytest.mark.parametrize("mode", [Mode.BATCH, Mode.DRAIN])
+def test_a_python_reducer_gives_what_its_spark_version_gives(spark, odd_dir, tmp_path, mode):
+    most_extreme = Reducer(lambda values: max(values, key=lambda value: (abs(value), value)))
+    job = Deployment(spark, tmp_path, "custom_combiner", aggregate=most_extreme)
+    for part in range(3):
+        job.feed("store_history", odd_tables()["store_history"][part::3])
+    assert_same(job.run(mode), run_sql(expected_sql("custom_combiner"), odd_dir))
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_empty_tables_are_no_error(spark, side_by_side, name):
     def check(name, scratch):

@@ -94,7 +94,7 @@ def test_timed_panes_do_not_depend_on_batch_cuts(rows, count, delay, both, late_
     cut = TimedPaneCutter(("key", "end_us"), delay * SECOND, count, both, late_count)
     actual = [
         tuple(pane[name] for name in ("key", "pane_index", *SUMS))
-        for batch in cut(table.to_batches(batch_size))
+        for batch in cut.summarise(table.to_batches(batch_size))
         for pane in batch.to_pylist()
     ]
     assert actual == [

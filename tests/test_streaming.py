@@ -5,13 +5,16 @@ import time
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from panewright.operators.triggers import Trigger
+from panewright.operators.windows import Tumbling
 from panewright.plans.feeds.ingest import clean_messages
 from panewright.plans.feeds.relays import relay
 from panewright.sources.tables import STORE_MESSAGES
-from panewright.streaming.job import StragglerError
+from panewright.streaming.incremental import fired_panes
+from panewright.streaming.job import Job, StragglerError
 from panewright.streaming.options import Mode, RunOptions
 from panewright.streaming.sinks import BatchFolder, console
-from tests.builders import SECOND, at, battle, line_of, odd_tables, sale_line
+from tests.builders import SECOND, at, battle, line_of, odd_tables, sale_line, write_table
 from tests.support import Deployment, assert_same, expected_sql, rows_of, run_sql, wait_for
 
 WINDOWED, TRIGGERED = "store_profit_tumbling", "profit_composite_trigger"
@@ -91,6 +94,18 @@ def test_an_endless_window_keeps_totals_instead_of_rows(spark, tmp_path):
     assert (kept_rows(job, "last_panes"), kept_rows(job, "unreported")) == (1, 2000 % 60)
 
 
+def test_two_operators_in_one_step_keep_their_state_apart(spark, tmp_path):
+    def step(rows, carry):
+        short, long = (fired_panes(rows, carry, [], Tumbling(n), Trigger()) for n in (10, 100))
+        return short.unionByName(long).select("window_start", "window_end", "n_rows")
+
+    for mode, seconds in ((Mode.CATCH_UP, (1, 45)), (Mode.DRAIN, (46,))):
+        write_table(tmp_path, "store_messages", sales(*seconds))
+        job = Job(spark, str(tmp_path), RunOptions(str(tmp_path / "output"), mode))
+        results = job.publish_steps(job.read(STORE_MESSAGES), step)
+    assert rows_of(results) == [(at(0), at(10), 1), (at(0), at(100), 3), (at(40), at(50), 2)]
+
+
 def test_sales_that_come_too_late_are_set_aside(spark, tmp_path):
     job = Deployment(spark, tmp_path, "drop_late_rows", lateness=5)
     rows = [typed_sale(1, 24.9, 0, 10), typed_sale(2, 25, 0, 200), typed_sale(3, -99, 0, 3000)]
