@@ -185,6 +185,15 @@ def test_a_row_behind_the_watermark_is_never_dropped_silently(spark, tmp_path, c
     assert {row.profit for row in results.collect()} == {1}
 
 
+def test_arrivals_before_1970_fail_a_windowed_stream_but_not_a_batch(spark, tmp_path):
+    stream, batch = (Deployment(spark, tmp_path / name, WINDOWED) for name in ("stream", "batch"))
+    rows = [(1, -30 * SECOND, sale_line())]
+    with pytest.raises(StragglerError, match="predates 1970"):
+        stream.feed("store_messages", rows).run()
+    results = batch.feed("store_messages", rows).run(Mode.BATCH)
+    assert rows_of(results.select("window_start", "profit")) == [(-40 * SECOND, 1)]
+
+
 def test_a_relay_can_feed_the_next_job(spark, tmp_path):
     first = Deployment(spark, tmp_path, "relay").feed("store_messages", sales(1, 1, 2))
     first.run()
