@@ -43,12 +43,12 @@ def odd_dir(tmp_path_factory) -> Path:
 
 
 @pytest.fixture(scope="session")
-def finished_checks() -> dict[Callable, dict[str, Future]]:
+def job_outcomes() -> dict[Callable, dict[str, Future]]:
     return {}
 
 
 @pytest.fixture
-def side_by_side(request, finished_checks, tmp_path_factory):
+def side_by_side(request, job_outcomes, tmp_path_factory):
     """Runs `check(name, scratch_folder)` for a test that is parametrized by job `name`.
 
     Small Spark jobs mostly wait. So the test's first case runs the checks of all selected cases in
@@ -56,12 +56,12 @@ def side_by_side(request, finished_checks, tmp_path_factory):
     """
 
     def run(check: Callable[[str, Path], None], name: str) -> None:
-        if request.function not in finished_checks:
+        if request.function not in job_outcomes:
             cases = (item for item in request.session.items if item.function is request.function)
             names = [case.callspec.params["name"] for case in cases]
             with ThreadPoolExecutor(5) as pool:
                 runs = {n: pool.submit(check, n, tmp_path_factory.mktemp(n)) for n in names}
-            finished_checks[request.function] = runs
-        finished_checks[request.function][name].result()
+            job_outcomes[request.function] = runs
+        job_outcomes[request.function][name].result()
 
     return run
