@@ -1,0 +1,109 @@
+"""SimHash fingerprints of lines, their pigeonhole keys, and edit similarity, in built-in functions.
+
+See Charikar, "Similarity Estimation Techniques from Rounding Algorithms" (STOC 2002), and Manku et
+al., "Detecting Near-Duplicates for Web Crawling" (WWW 2007).
+"""
+
+import math
+from functools import reduce
+from itertools import combinations, pairwise
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+BITS = 64
+MAX_TABLES = 256
+
+# The votes on two bits are summed at once, in the two halves of a long.
+_HALVES = 2**32 + 1
+_MAJORITY_BIT = 30
+
+_SYMBOL_BYTES = 4
+_STRETCH_BYTES = 1024 * _SYMBOL_BYTES
+
+
+def normal_words(line: Column) -> Column:
+    """The words of a line in lower case, without its punctuation and white space."""
+    return F.regexp_extract_all(F.lower(line), F.lit(r"[a-z\p{L}\p{M}\p{N}]+"), 0)
+
+
+def with_simhash(rows: DataFrame, words: str) -> DataFrame:
+    """Replace the array `words` by its `simhash`. The other columns must identify a row.
+
+    Each distinct word votes with its length, so that short common words do not make unrelated
+    lines look alike. Rows without words are left out.
+    """
+    keys = [column for column in rows.columns if column != words]
+    ballots = rows.select(*keys, F.explode(F.array_distinct(words)).alias("word")).select(
+        *keys, F.xxhash64("word").alias("hash"), F.octet_length("word").cast("long").alias("weight")
+    )
+    shifts = range(BITS // 2)
+    votes = (F.shiftright("hash", n).bitwiseAND(_HALVES) * F.col("weight") for n in shifts)
+    # Adding this carries into the majority bit of each half that holds over half of the weight.
+    bias = (2**_MAJORITY_BIT - 1 - F.shiftright(F.sum("weight"), 1)) * _HALVES
+    tallies = ballots.groupBy(*keys).agg(
+        bias.alias("bias"), *(F.sum(vote).alias(f"votes_{n}") for n, vote in enumerate(votes))
+    )
+    majorities = (F.shiftright(F.col(f"votes_{n}") + F.col("bias"), _MAJORITY_BIT) for n in shifts)
+    bits = (F.shiftleft(majority.bitwiseAND(_HALVES), n) for n, majority in enumerate(majorities))
+    return tallies.select(*keys, reduce(Column.bitwiseOR, bits).alias("simhash"))
+
+
+def distance(one: Column | str, other: Column | str) -> Column:
+    """The number of bits in which two fingerprints differ."""
+    one, other = (F.col(c) if isinstance(c, str) else c for c in (one, other))
+    return F.bit_count(one.bitwiseXOR(other))
+
+
+def pigeonhole_masks(max_distance: int, n_fingerprints: int) -> list[int]:
+    """Bit masks such that fingerprints within `max_distance` agree under at least one.
+
+    The bits are cut into blocks, of which the differences can touch `max_distance`; there is a mask
+    for each choice of the others. More fingerprints get more blocks and so wider masks, which keeps
+    chance meetings rare. The guarantee is the same for any number of blocks.
+    """
+    blocks = max_distance + 2
+    while (
+        BITS * (blocks - max_distance) / blocks < math.log2(4 * n_fingerprints + 1)
+        and math.comb(blocks + 1, max_distance) <= MAX_TABLES
+    ):
+        blocks += 1
+    edges = [BITS * n // blocks for n in range(blocks + 1)]
+    masks = [2**end - 2**start for start, end in pairwise(edges)]
+    return [sum(chosen) for chosen in combinations(masks, blocks - max_distance)]
+
+
+def bucket_keys(simhash: Column, masks: list[int]) -> Column:
+    """The bucket of a fingerprint under each mask."""
+    signed = (mask - 2**BITS if mask >> (BITS - 1) else mask for mask in masks)
+    return F.array(*(simhash.bitwiseAND(mask).bitwiseXOR(n) for n, mask in enumerate(signed)))
+
+
+def word_symbols(words: Column) -> Column:
+    """One of a million code points per word, so that `levenshtein` counts edits of words."""
+    points = F.transform(words, lambda word: F.xxhash64(word).bitwiseAND(0xFFFFF) + 0x10000)
+    digits = F.array_join(F.transform(points, lambda point: F.lpad(F.hex(point), 8, "0")), "")
+    return F.decode(F.unhex(digits), "UTF-32").cast("binary")
+
+
+def allowed_edits(one_length: Column, other_length: Column, min_similarity: float) -> Column:
+    """The most edits for which 1 - edits / (length of the longer line) is `min_similarity`."""
+    return F.floor(F.greatest(one_length, other_length) * (1 - min_similarity) + 1e-9).cast("int")
+
+
+def within_edits(one: Column, other: Column, limit: Column) -> Column:
+    """Whether at most `limit` edits turn one string of `word_symbols` into the other.
+
+    Long lines are first compared stretch by stretch. That can only overstate their distance, and
+    spares near copies the quadratic comparison of the whole.
+    """
+    size = F.greatest(F.octet_length(one), F.octet_length(other))
+
+    def add_stretch(edits: Column, start: Column) -> Column:
+        stretches = (F.substring(s, start, _STRETCH_BYTES).cast("string") for s in (one, other))
+        return edits + F.levenshtein(*stretches)
+
+    starts = F.sequence(F.lit(1), size, F.lit(_STRETCH_BYTES))
+    at_most = F.aggregate(starts, F.lit(0), add_stretch)
+    exact = F.call_function("levenshtein", one.cast("string"), other.cast("string"), limit)
+    return F.when((size > 2 * _STRETCH_BYTES) & (at_most <= limit), True).otherwise(exact >= 0)
