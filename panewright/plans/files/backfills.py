@@ -1,7 +1,7 @@
 """Jobs on exported files. Name a folder of files in `RunOptions.sources` to read it directly."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +12,9 @@ from panewright.plans.retail.profit import labelled_profit
 from panewright.plans.retail.sales import CITIES, count_and_profit
 from panewright.sources import records
 from panewright.sources.text_files import BATTLE_FILES, FILES_BY_FEED, STORE_FILES, split_lines
-from panewright.storage import cached
 from panewright.streaming.job import Job
-from panewright.streaming.options import BATCH_OPTIONS, DEFAULT_OPTIONS, RunOptions
+from panewright.streaming.options import BATCH_OPTIONS, DEFAULT_OPTIONS, Mode, RunOptions
+from panewright.streaming.sinks import BatchFolder
 
 
 def text_scan(
@@ -26,15 +26,18 @@ def text_scan(
     """Read sales and battle files into the table `lines`, without the header of a sales file."""
     job = Job(spark, data_dir, options)
 
-    def scan(feed: str) -> DataFrame:
+    def scan(feed: str, batch: DataFrame, batch_id: int) -> None:
         files = FILES_BY_FEED[feed]
-        lines = split_lines(job.read(files), skip_header=files.has_header)
-        return lines.select(F.lit(feed).alias("feed"), "file_name", F.col("value").alias("line"))
+        if options.mode == Mode.LIVE:
+            job.report_unreadable(files)
+        lines = split_lines(files.blocks(batch, job.source(files)), skip_header=files.has_header)
+        lines = lines.select(F.lit(feed).alias("feed"), "file_name", F.col("value").alias("line"))
+        BatchFolder(job.folder / "lines" / feed).write(batch_id, lines)
 
-    lines = reduce(DataFrame.unionByName, map(scan, feeds))
-    job.add_table("lines", lines)
+    for feed in feeds:
+        job.add_sink(feed, job.read(FILES_BY_FEED[feed]), partial(scan, feed))
     job.run()
-    return job.read_table("lines", like=lines)
+    return BatchFolder(job.folder / "lines").read("feed string, file_name string, line binary")
 
 
 def file_profit_backfill(
@@ -51,11 +54,10 @@ def file_profit_backfill(
     job = Job(spark, data_dir, options)
     lines = split_lines(job.load(STORE_FILES), skip_header=True)
     sales = records.sales(lines, cities, options.strict)
-    with cached(sales.select("store_id", "product_id", "event_ts", "profit")) as sales:
-        profit = labelled_profit(sales, count_and_profit(), "event_ts")
-        by_day = profit.withColumn("day", utc_day("window_start"))
-        writer = by_day.write.partitionBy("day").option("partitionOverwriteMode", "dynamic")
-        writer.parquet((job.folder / "profit").uri, mode="overwrite")
+    profit = labelled_profit(sales, count_and_profit(), "event_ts")
+    by_day = profit.withColumn("day", utc_day("window_start"))
+    writer = by_day.write.partitionBy("day").option("partitionOverwriteMode", "dynamic")
+    writer.parquet((job.folder / "profit").uri, mode="overwrite")
     return job.read_table("profit", like=by_day).drop("day")
 
 

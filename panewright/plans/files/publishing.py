@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panewright.functions.clock import ARRIVAL, SEQ
-from panewright.sources.text_files import FILES_BY_FEED, numbered_lines
+from panewright.sources import records
+from panewright.sources.text_files import FILES_BY_FEED, STORE_FILES, numbered_lines
 from panewright.streaming.job import Job
 from panewright.streaming.options import BATCH_OPTIONS, RunOptions
 
@@ -17,24 +18,23 @@ def publish_files(
     data_dir: str,
     options: RunOptions = BATCH_OPTIONS,
     feeds: Sequence[str] = tuple(FILES_BY_FEED),
-    start: str = "2025-01-01T00:00:00Z",
-    pace_ms: int = 1000,
 ) -> DataFrame:
     """Publish each line of the sales and battle files as a message, without the sales header.
 
-    Every file acts as a sender of its own: line n arrives n times `pace_ms` after `start`. The
-    output folder gets the message tables, so it can serve as the data folder of any live job.
+    A sale arrives at its time of sale, and any other line when its file was last modified. `seq` is
+    the line's number added to a 62-bit hash of the file's name, so it keeps a file's order and is
+    the same in every run. The output can serve as the data folder of any live job.
     """
     job = Job(spark, data_dir, options)
-    sent_ms = F.unix_millis(F.to_timestamp(F.lit(start))) + F.col("line_number") * pace_ms
+    seq = F.shiftrightunsigned(F.xxhash64("file_name"), 2) + F.col("line_number")
 
     def publish(feed: str) -> DataFrame:
-        files, table = FILES_BY_FEED[feed], f"{feed}_messages.parquet"
+        files, table, arrival = FILES_BY_FEED[feed], f"{feed}_messages.parquet", F.col("modified")
         lines = numbered_lines(job.load(files)).where(F.col("line_number") > int(files.has_header))
-        seq = F.monotonically_increasing_id()
-        messages = lines.select(seq.alias(SEQ), F.timestamp_millis(sent_ms).alias(ARRIVAL), "value")
+        if files is STORE_FILES:
+            lines, arrival = records.parse_sale_lines(lines), F.coalesce("event_ts", arrival)
+        messages = lines.select(seq.alias(SEQ), arrival.alias(ARRIVAL), "value")
         job.add_table(table, messages)
-        published = job.read_table(table, like=messages)
-        return published.select(F.lit(feed).alias("feed"), ARRIVAL, "value")
+        return job.read_table(table, like=messages).select(F.lit(feed).alias("feed"), "*")
 
     return reduce(DataFrame.unionByName, map(publish, feeds))

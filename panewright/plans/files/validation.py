@@ -63,7 +63,7 @@ def file_validation_gate(
     any file fails before it loads anything.
     """
     job = Job(spark, data_dir, options)
-    files = job.load(replace(STORE_FILES, list_empty=True))
+    files = job.load(replace(STORE_FILES, list_empty=True)).drop("modified")
     verdicts = file_verdicts(files, cities)
     job.add_table("verdicts", verdicts)
     verdicts = job.read_table("verdicts", like=verdicts)

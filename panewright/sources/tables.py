@@ -1,13 +1,17 @@
 """The input tables with their declared schemas, readable as a batch or as a stream."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from panewright.storage import SharedPath
 
 MESSAGE_SCHEMA = "seq bigint, arrival_ts timestamp, value binary"
+BROKER_SCHEMA = "partition int, offset bigint, timestamp timestamp, value binary"
 
 # A broker numbers messages per partition. The partition takes the low bits of `seq`.
 PARTITION_BITS = 16
@@ -16,6 +20,20 @@ PARTITION_BITS = 16
 _NO_AGE_LIMIT = "36500d"
 
 
+@dataclass(frozen=True)
+class Connector:
+    """Any of Spark's data sources, such as `kafka`, `orc` or `json`, with its options."""
+
+    format: str
+    options: Mapping[str, str] = field(default_factory=dict)
+
+    def open(self, reader: DataFrameReader | DataStreamReader, schema: str) -> DataFrame:
+        """The columns of `schema`. Files have to be told those, while a broker brings its own."""
+        reader = reader.format(self.format).options(**self.options)
+        rows = (reader.schema(schema) if "path" in self.options else reader).load()
+        return rows.select(*StructType.fromDDL(schema).names)
+
+
 @dataclass(frozen=True)
 class Table:
     """A Parquet table, kept as the file or folder `<name>.parquet` of a data folder."""
@@ -34,11 +52,33 @@ class Table:
         return spark.read.schema(self.schema).parquet(path, recursiveFileLookup=True)
 
     def read_stream(
-        self, spark: SparkSession, path: str, files_per_batch: int | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        files_per_batch: int | None = None,
+        bytes_per_batch: int | None = None,
     ) -> DataFrame:
         """A stream of the files at `path`, including those that are added later."""
-        reader = spark.readStream.schema(self.schema).options(**stream_options(files_per_batch))
-        return reader.parquet(stream_path(spark, path), recursiveFileLookup=True)
+        reader = spark.readStream.options(**stream_options(files_per_batch, bytes_per_batch))
+        return reader.schema(self.schema).parquet(stream_path(spark, path))
+
+    def unreadable(self, path: SharedPath) -> list[str]:
+        """The entries at `path` that may hold input but are not read."""
+        return []
+
+    def connect(self, reader: DataFrameReader | DataStreamReader, source: Connector) -> DataFrame:
+        """The table's rows from another source than its Parquet files."""
+        return source.open(reader, self.schema)
+
+
+@dataclass(frozen=True)
+class MessageTable(Table):
+    """A feed of raw messages. A connector delivers them as broker records."""
+
+    schema: str = MESSAGE_SCHEMA
+
+    def connect(self, reader: DataFrameReader | DataStreamReader, source: Connector) -> DataFrame:
+        return from_broker_records(source.open(reader, BROKER_SCHEMA))
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
@@ -49,20 +89,28 @@ def stream_path(spark: SparkSession, path: str) -> str:
     return f"{folder}{separator}{{{name}}}"
 
 
-def stream_options(files_per_batch: int | None) -> dict[str, str]:
+def stream_options(files_per_batch: int | None, bytes_per_batch: int | None) -> dict[str, str]:
     """The options of a file stream that misses no file, however late it is moved into place."""
-    limit = {"maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else {}
-    return {"maxFileAge": _NO_AGE_LIMIT, **limit}
+    options = {"maxFileAge": _NO_AGE_LIMIT, "recursiveFileLookup": "true"}
+    if files_per_batch:
+        options["maxFilesPerTrigger"] = str(files_per_batch)
+    elif bytes_per_batch:
+        options["maxBytesPerTrigger"] = str(bytes_per_batch)
+    return options
 
 
-def from_broker_records(records: DataFrame) -> DataFrame:
+def from_broker_records(records: DataFrame, *keep: str) -> DataFrame:
     """Messages from the Kafka source's columns `partition`, `offset`, `timestamp` and `value`."""
     seq = F.shiftleft(F.col("offset").cast("long"), PARTITION_BITS) + F.col("partition")
-    return records.select(seq.alias("seq"), F.col("timestamp").alias("arrival_ts"), "value")
+    return records.select(seq.alias("seq"), F.col("timestamp").alias("arrival_ts"), "value", *keep)
+
 
+STORE_MESSAGES = MessageTable("store_messages")
+BATTLE_MESSAGES = MessageTable("battle_messages")
 
-STORE_MESSAGES = Table("store_messages", MESSAGE_SCHEMA)
-BATTLE_MESSAGES = Table("battle_messages", MESSAGE_SCHEMA)
+# The records of a topic that carries both feeds, and the text that the profit jobs publish.
+SHARED_TOPIC = Table("shared_topic", BROKER_SCHEMA)
+PROFIT_MESSAGES = Table("profit_messages", "value string")
 
 STORE_HISTORY = Table(
     "store_history",

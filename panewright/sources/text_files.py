@@ -1,8 +1,8 @@
-"""Text files as one record per line, byte for byte.
+"""Text files as one record per line, byte for byte, read through Spark's own file sources.
 
-Spark's text source drops a byte order mark, ends lines at a lone CR and cannot tell a file's first
-line. So files are read as *blocks* of whole lines, with `file_name`, `offset` and `content`, and
-the blocks are cut into lines with built-in functions.
+Spark's text source drops a byte order mark, and cannot tell a file's first line or whether its last
+one ended. So files are read as *blocks* of whole lines, with `file_name`, `modified`, `offset` and
+`content`, and the blocks are cut into lines with built-in functions.
 """
 
 from dataclasses import dataclass
@@ -10,50 +10,81 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from panewright.sources.byte_ranges import read_in_blocks
 from panewright.sources.tables import Table, stream_options, stream_path
+from panewright.storage import SharedPath
 
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 # This encoding maps every byte to one character and back, so invalid UTF-8 survives the split.
 _ONE_TO_ONE = "ISO-8859-1"
+_BYTE_ORDER_MARK = b"\xef\xbb\xbf"
+
+# The text source would unpack files with these names, and could not split them anyway.
+_PACKED = r"\.(bz2|deflate|gz|gzip|lz4|lzo|snappy|zst|zstd)$"
+
+_LINES_PER_BLOCK = 2**16
 
 
 @dataclass(frozen=True)
 class FileSet(Table):
     """A folder of text files or, if its path ends in `.parquet`, an archive with one per row.
 
-    A file is one block, but in a folder one of more than `block_bytes` is read by several tasks.
-    Spark skips the empty files of a folder; `list_empty` brings them back in a batch.
+    Subfolders are read too, and a file is named by its path within the folder. It is one block, but
+    one of more than `split_bytes` is read by several tasks. Spark skips the empty files of a
+    folder; `list_empty` brings them back in a batch.
     """
 
     schema: str = "file_name string, content binary"
-    block_bytes: int = 32 * 2**20
+    split_bytes: int = 32 * 2**20
     list_empty: bool = False
     has_header: bool = False
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         if _is_archive(path):
-            return _as_blocks(super().read(spark, path))
-        return self._read_folder(spark.read, path)
+            return _archived_blocks(super().read(spark, path))
+        return self._read_files(SharedPath(spark, path), [path])
 
     def read_stream(
-        self, spark: SparkSession, path: str, files_per_batch: int | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        files_per_batch: int | None = None,
+        bytes_per_batch: int | None = None,
     ) -> DataFrame:
+        """The blocks of an archive, or the `path` of each file of a folder; see `blocks`."""
+        limits = files_per_batch, bytes_per_batch
         if _is_archive(path):
-            return _as_blocks(super().read_stream(spark, path, files_per_batch))
-        reader = spark.readStream.options(**stream_options(files_per_batch))
-        return self._read_folder(reader, stream_path(spark, path))
-
-    def _read_folder(self, reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-        files = reader.format("binaryFile").schema(_LISTING_SCHEMA).load(folder)
-        files = files.withColumn("file_name", F.substring_index("path", "/", -1))
-        is_large = F.col("length") > self.block_bytes
-        large = read_in_blocks(files.where(is_large), self.block_bytes)
-        blocks = _as_blocks(files.where(~is_large)).unionByName(large)
-        return blocks.unionByName(_as_blocks(_empty_files(files))) if self.list_empty else blocks
+            return _archived_blocks(super().read_stream(spark, path, *limits))
+        reader = spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA)
+        return reader.load(stream_path(spark, path), **stream_options(*limits)).select("path")
+
+    def blocks(self, batch: DataFrame, path: str) -> DataFrame:
+        """The blocks of a micro-batch. Only names are collected, which the stream holds already."""
+        if "content" in batch.columns:
+            return batch
+        folder, listed = SharedPath(batch.sparkSession, path), batch.collect()
+        return self._read_files(folder, folder.patterns_within(row.path for row in listed))
+
+    def unreadable(self, path: SharedPath) -> list[str]:
+        """The names that begin with `_` or `.`, which Spark takes for files not yet ready."""
+        return [] if _is_archive(path.uri) else path.hidden_entries()
+
+    def _read_files(self, folder: SharedPath, paths: list[str]) -> DataFrame:
+        def reader() -> DataFrameReader:
+            return folder.spark.read.option("recursiveFileLookup", True)
+
+        file = F.col("_metadata")
+        is_split = (file["file_size"] > self.split_bytes) & ~file["file_name"].rlike(_PACKED)
+        files = reader().format("binaryFile").schema(_LISTING_SCHEMA).load(paths)
+        blocks = files.where(~is_split).select(
+            "path", F.col("modificationTime").alias("modified"), "content", F.lit(0).alias("offset")
+        )
+        if self.list_empty:
+            blocks = blocks.unionByName(_empty_files(files), allowMissingColumns=True)
+        blocks = blocks.union(_split_blocks(reader().text(paths, lineSep="\n").where(is_split)))
+        name = _relative_name(folder).alias("file_name")
+        return blocks.select(name, "modified", "offset", "content")
 
 
 STORE_FILES = FileSet("store_files", has_header=True)
@@ -62,14 +93,15 @@ FILES_BY_FEED = {"store": STORE_FILES, "battle": BATTLE_FILES}
 
 
 def split_lines(blocks: DataFrame, skip_header: bool = False) -> DataFrame:
-    """One row per line: `file_name`, `offset`, `index` within the block, from 0, and `value`.
+    """One row per line: the block's other columns, `index` within it, from 0, and `value`.
 
     A line ends at LF, at CR LF or at the end of the file, and a final ending opens no further line.
     `value` is the line without its ending.
     """
+    block = blocks.drop("content").columns
     pieces = blocks.withColumn("pieces", F.split(F.decode("content", _ONE_TO_ONE), "\n"))
     lines = pieces.withColumn("last", F.size("pieces") - 1).select(
-        "file_name", "offset", "last", F.posexplode("pieces").alias("index", "text")
+        *block, "last", F.posexplode("pieces").alias("index", "text")
     )
     index, text = F.col("index"), F.col("text")
     has_ending = index < F.col("last")
@@ -78,7 +110,7 @@ def split_lines(blocks: DataFrame, skip_header: bool = False) -> DataFrame:
         lines = lines.where(~is_first_line())
     line = F.when(has_ending & text.endswith("\r"), F.left(text, F.length(text) - 1))
     value = F.encode(line.otherwise(text), _ONE_TO_ONE)
-    return lines.select("file_name", "offset", "index", value.alias("value"))
+    return lines.select(*block, "index", value.alias("value"))
 
 
 def numbered_lines(blocks: DataFrame) -> DataFrame:
@@ -88,7 +120,7 @@ def numbered_lines(blocks: DataFrame) -> DataFrame:
     before = (F.sum("count").over(so_far) - F.col("count")).alias("lines_before")
     placed = lines.join(lines.groupBy(*block).count().select(*block, before), block)
     number = F.col("lines_before") + F.col("index") + 1
-    return placed.select("file_name", number.alias("line_number"), "value")
+    return placed.select("file_name", "modified", number.alias("line_number"), "value")
 
 
 def is_first_line() -> Column:
@@ -100,12 +132,61 @@ def _is_archive(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def _as_blocks(files: DataFrame) -> DataFrame:
-    return files.select("file_name", F.lit(0).cast("long").alias("offset"), "content")
+def _archived_blocks(files: DataFrame) -> DataFrame:
+    modified = F.col("_metadata.file_modification_time").alias("modified")
+    return files.select("file_name", modified, F.lit(0).cast("long").alias("offset"), "content")
+
+
+def _relative_name(folder: SharedPath) -> Column:
+    """A file's `path` from `folder` on; just its name if a file or a pattern was given."""
+    if not folder.exists() or folder.is_file():
+        return F.substring_index("path", "/", -1)
+    within_store = F.regexp_replace("path", r"^[^:/]+:(//[^/]*)?", "")
+    return F.substr(within_store, F.lit(len(folder.within_store()) + 2))
+
+
+def _split_blocks(lines: DataFrame) -> DataFrame:
+    """Blocks from the lines that the text source gives, with what it has left out put back.
+
+    If every line is counted with a line feed, a file that is three bytes longer had a byte order
+    mark, and one that is a byte shorter lacked its last line feed.
+    """
+    file = F.col("_metadata")
+    placed = lines.select(
+        F.url_decode(F.replace(file["file_path"], F.lit("+"), F.lit("%2B"))).alias("path"),
+        file["file_modification_time"].alias("modified"),
+        file["file_size"].alias("length"),
+        file["file_block_start"].alias("split"),
+        F.monotonically_increasing_id().alias("order"),
+        F.decode(F.col("value").cast("binary"), _ONE_TO_ONE).alias("text"),
+    ).withColumn("lot", F.floor(F.col("order") / _LINES_PER_BLOCK))
+    place = ["path", "split", "lot"]
+    texts = F.sort_array(F.collect_list(F.struct("order", "text")))["text"]
+    joined = F.encode(F.concat(F.array_join(texts, "\n"), F.lit("\n")), _ONE_TO_ONE)
+    blocks = placed.groupBy(*place, "modified", "length").agg(joined.alias("content"))
+
+    whole, size = Window.partitionBy("path"), F.col("size")
+    sizes = blocks.select(*place, "modified", "length", F.length("content").alias("size")).select(
+        *place,
+        "modified",
+        "length",
+        (F.sum(size).over(whole.orderBy("split", "lot")) - size).alias("before"),
+        F.sum(size).over(whole).alias("counted"),
+    )
+    content, before, surplus = F.col("content"), F.col("before"), F.col("length") - F.col("counted")
+    mark = F.when(surplus > 0, F.lit(_BYTE_ORDER_MARK)).otherwise(F.lit(b""))
+    unended = (before + F.length(content) == F.col("counted")) & (surplus != F.length(mark))
+    content = F.substring(content, 1, F.length(content) - unended.cast("int"))
+    return blocks.join(sizes, [*place, "modified", "length"]).select(
+        "path",
+        "modified",
+        F.when(before == 0, F.concat(mark, content)).otherwise(content).alias("content"),
+        F.when(before == 0, before).otherwise(before + F.length(mark)).alias("offset"),
+    )
 
 
 def _empty_files(files: DataFrame) -> DataFrame:
     """The files that are in Spark's listing of a folder but give no row."""
-    listed = [(unquote(uri.rpartition("/")[2]), b"") for uri in files.inputFiles()]
-    all_files = files.sparkSession.createDataFrame(listed, FileSet.schema)
-    return all_files.join(files, "file_name", "left_anti")
+    listed = [(unquote(uri).replace(":///", ":/", 1), 0, b"") for uri in files.inputFiles()]
+    schema = "path string, offset bigint, content binary"
+    return files.sparkSession.createDataFrame(listed, schema).join(files, "path", "left_anti")

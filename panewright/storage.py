@@ -1,8 +1,9 @@
 """Folders on the cluster's shared file system, reached through Spark's Hadoop settings."""
 
+import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
@@ -24,6 +25,26 @@ class SharedPath:
         """The full URI, with scheme and authority."""
         return self._file_system.makeQualified(self._path).toUri().toString()
 
+    def within_store(self) -> str:
+        """The absolute path, without scheme and authority."""
+        return self._file_system.makeQualified(self._path).toUri().getPath().rstrip("/")
+
+    def patterns_within(self, paths: Iterable[str]) -> list[str]:
+        """Those of `paths` that lie here, escaped so that Spark's readers take them literally."""
+        found = self._file_system.globStatus(self._path) or []
+        roots = tuple(f"{entry.getPath().toUri().getPath().rstrip('/')}/" for entry in found)
+        own = (p for p in paths if re.sub(r"^[^:/]+:(//[^/]*)?", "", f"{p}/").startswith(roots))
+        return [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in own]
+
+    def hidden_entries(self) -> list[str]:
+        """The files and folders at any depth whose names begin with `_` or `.`."""
+        hidden, level = [], self
+        while self._file_system.globStatus((level / "*")._path):
+            entries = self._file_system.globStatus((level / "[_.]*")._path)
+            hidden += [entry.getPath().toString() for entry in entries]
+            level /= "*"
+        return hidden
+
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
@@ -50,10 +71,13 @@ class SharedPath:
         self._file_system.mkdirs(self._path)
 
     def read_line(self) -> str:
-        """The first line of an ASCII file."""
+        """The first line of a text file."""
+        return self.read_lines()[0]
+
+    def read_lines(self) -> list[str]:
         stream = self._file_system.open(self._path)
         try:
-            return stream.readLine()
+            return [line.decode() for line in stream.readAllBytes().splitlines()]
         finally:
             stream.close()
 
@@ -93,8 +117,10 @@ class Draft:
         self.path.rename(target)
         self.path = target
 
-    def discard(self) -> None:
-        self.path._file_system.delete(self.path._path, True)
+    def discard(self, part: str | None = None) -> None:
+        """Remove the folder, or only its subfolder `part`."""
+        doomed = self.path / part if part else self.path
+        doomed._file_system.delete(doomed._path, True)
 
 
 def shared_root(spark: SparkSession) -> SharedPath:

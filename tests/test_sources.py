@@ -6,19 +6,23 @@ import re
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from panewright.session import overriding
 from panewright.sources import records
-from panewright.sources.byte_ranges import read_block
 from panewright.sources.disorder import file_disorder
 from panewright.sources.tables import STORE_MESSAGES, from_broker_records
 from panewright.sources.text_files import FileSet, split_lines
-from tests.builders import at, battle, line_of, sale_line, write_table
-from tests.support import frame, rows_of
+from panewright.streaming.job import UnreadableFilesError
+from panewright.streaming.options import Mode
+from tests.builders import SECOND, at, battle, line_of, sale_line, write_table
+from tests.support import Deployment, frame, rows_of
 
 FILES = {
     "plain.csv": b"head\r\none\r\ntwo\n",
     "empty.csv": b"",
     "blank lines 100%.csv": b"\n\r\n\nlast",
     "odd+bytes.gz": b"\xef\xbb\xbfmark\nlone\rcr\r\r\n\xff\xfe\n" + b"long" * 9 + b"\nends in\r",
+    "day [2]/a+b.csv": b"\xef\xbb\xbfmark\nlone\rcr\r\r\n\xff\n" + b"long" * 9 + b"\nends in\r",
+    "day [2]/plain.csv": b"\xef\xbb\xbf\nended\n",
 }
 
 
@@ -72,26 +76,79 @@ def test_broker_records_get_one_seq_per_partition_and_offset(spark):
     assert numbers == sorted(set(numbers))
 
 
-@pytest.mark.parametrize("block_bytes", [5, 2**20])
-@pytest.mark.parametrize("skip_header", [False, True])
-def test_files_are_cut_into_lines_byte_for_byte(spark, tmp_path, block_bytes, skip_header):
+def write_files(folder) -> None:
+    for name, content in FILES.items():
+        (folder / name).parent.mkdir(exist_ok=True)
+        (folder / name).write_bytes(content)
+
+
+def lines_of_files(skip_header: bool = False) -> list[tuple]:
     expected = []
     for name, content in FILES.items():
-        (tmp_path / name).write_bytes(content)
         *ended, rest = re.split(rb"\r?\n", content)
         expected += [(name, line) for line in (ended + [rest] * bool(rest))[skip_header:]]
-    blocks = FileSet("files", block_bytes=block_bytes).read(spark, str(tmp_path))
-    lines = split_lines(blocks, skip_header)
-    assert rows_of(lines.select("file_name", "value")) == sorted(expected)
+    return sorted(expected)
 
 
-def test_the_blocks_of_a_file_add_up_to_it_at_any_size(tmp_path):
-    path = tmp_path / "file"
-    for content in FILES.values():
-        path.write_bytes(content)
-        for size in range(1, len(content) + 1):
-            offsets = range(0, len(content), size)
-            assert b"".join(read_block(f"file:{path}", start, size) for start in offsets) == content
+@pytest.mark.parametrize("split_bytes", [0, 2**20])
+@pytest.mark.parametrize("skip_header", [False, True])
+def test_files_are_cut_into_lines_byte_for_byte(spark, tmp_path, split_bytes, skip_header):
+    write_files(tmp_path)
+    blocks = FileSet("files", split_bytes=split_bytes).read(spark, str(tmp_path))
+    lines = split_lines(blocks, skip_header)
+    assert rows_of(lines.select("file_name", "value")) == lines_of_files(skip_header)
+
+
+@pytest.mark.parametrize("size", [4, 7, 30])
+def test_the_blocks_of_a_file_add_up_to_it_at_any_size(spark, tmp_path, size):
+    write_files(tmp_path)
+    with overriding(spark, {"spark.sql.files.maxPartitionBytes": str(size)}):
+        blocks = rows_of(FileSet("files", split_bytes=0).read(spark, str(tmp_path)))
+    contents = dict.fromkeys(FILES, b"")
+    for name, _, offset, content in blocks:
+        assert offset == len(contents[name])
+        contents[name] += content
+    assert contents == FILES
+    assert len(blocks) >= len(FILES)
+
+
+def test_large_and_small_files_are_read_from_a_store_that_only_spark_knows(spark, tmp_path):
+    write_files(tmp_path)
+    with overriding(spark, {"fs.viewfs.mounttable.files.link./in": tmp_path.as_uri()}):
+        blocks = FileSet("files", split_bytes=20, list_empty=True).read(spark, "viewfs://files/in")
+        assert rows_of(blocks.select("file_name", "content")) == sorted(FILES.items())
+
+
+@pytest.mark.parametrize("mode", [Mode.BATCH, Mode.DRAIN])
+def test_every_file_under_a_folder_is_read_or_reported(spark, tmp_path, caplog, mode):
+    write_files(tmp_path / "in")
+    hidden = ["_b.txt", "day [2]/.c.txt"]
+    for name in hidden:
+        (tmp_path / "in" / name).write_bytes(b"line")
+    job = Deployment(spark, tmp_path, "text_scan", feeds=["battle"])
+    sources = {"battle_files": str(tmp_path / "in")}
+    with pytest.raises(UnreadableFilesError):
+        job.run(mode, sources=sources, strict=True)
+    assert rows_of(job.run(mode, sources=sources).drop("feed")) == lines_of_files()
+    assert all(name in caplog.text for name in hidden)
+
+
+def test_published_lines_keep_their_numbers_and_take_their_time_from_line_or_file(spark, tmp_path):
+    folder = tmp_path / "in"
+    folder.mkdir()
+
+    def publish(name: str) -> list[tuple]:
+        (folder / name).write_bytes(b"header\n" + sale_line(sold_at=5) + b"undated")
+        os.utime(folder / name, (77, 77))
+        job = Deployment(spark, tmp_path / name, "publish_files", feeds=["store"])
+        return rows_of(job.run(Mode.BATCH, sources={"store_files": str(folder)}).drop("feed"))
+
+    first = publish("z.csv")
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        both = publish("a.csv")
+    assert [row[:2] for row in first] == [(first[0][0], at(5)), (first[0][0] + 1, 77 * SECOND)]
+    assert set(first) < set(both)
+    assert len({seq for seq, _, _ in both}) == 4
 
 
 def test_disorder_is_measured_in_the_order_that_files_are_read(spark, tmp_path):
