@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_QUOTED = r"""('(?:[^'\\]|\\.)*+'|"(?:[^"\\]|\\.)*+")"""
+_LABELLED_RESULT = rf"(?s)\A\({_QUOTED}, (-?[0-9]+), {_QUOTED}\)\z"
+
 
 def joined(*fields: Column | str) -> Column:
     """Fields joined by commas. A null keeps its place as empty text."""
@@ -22,9 +25,24 @@ def quoted(text: Column | str) -> Column:
     ).otherwise(F.concat(single, F.replace(escaped, single, F.lit("\\'")), single))
 
 
-def result_text(key: Column | str, number: str, label: str | None = None) -> Column:
+def result_text(key: Column | str, number: str, label: Column | str | None = None) -> Column:
     """A result like `('SH-1', 35)`, or `('SH-1', 35, 'Store Profit')` with a label column."""
     parts = [quoted(key), F.col(number).cast("string")]
-    if label:
+    if label is not None:
         parts.append(quoted(label))
     return F.concat(F.lit("("), F.concat_ws(", ", *parts), F.lit(")"))
+
+
+def read_result(message: Column | str) -> Column:
+    """Undo `result_text` for a labelled integer: a struct of `result_key`, `amount` and `label`.
+
+    It is null for any other text.
+    """
+    key, number, label = (F.regexp_extract(message, _LABELLED_RESULT, part) for part in (1, 2, 3))
+    amount = number.try_cast("long")
+    fields = {"result_key": _unquoted(key), "amount": amount, "label": _unquoted(label)}
+    return F.when(amount.isNotNull(), F.struct(*(v.alias(name) for name, v in fields.items())))
+
+
+def _unquoted(literal: Column) -> Column:
+    return F.regexp_replace(F.substring(literal, 2, F.length(literal) - 2), r"(?s)\\(.)", "$1")

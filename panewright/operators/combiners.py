@@ -50,8 +50,13 @@ def greatest(column: str) -> Combiner:
 
 def mean(column: str) -> Combiner:
     """The mean of the non-null values, or null if there are none."""
+    return weighted_mean(F.col(column), F.lit(1))
+
+
+def weighted_mean(value: Column, weight: Column) -> Combiner:
+    """Like `mean`, with each value counting `weight` times."""
     return Combiner(
-        F.struct(F.col(column).alias("sum"), F.isnotnull(column).cast("long").alias("n")),
+        F.struct((value * weight).alias("sum"), F.when(F.isnotnull(value), weight).alias("n")),
         lambda part: F.struct(F.sum(part["sum"]).alias("sum"), F.sum(part["n"]).alias("n")),
         lambda whole: F.try_divide(whole["sum"], whole["n"]),
     )

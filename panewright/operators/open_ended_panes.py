@@ -80,8 +80,8 @@ class OpenEndedPanes:
     def summarise(self, numbered: DataFrame) -> DataFrame:
         """The panes of numbered rows, like those of `pane_aggregate`.
 
-        `window_start` is the window's first arrival. In place of `window_end` there is `last_ts`,
-        the pane's last arrival.
+        `window_start` is the window's first arrival. In place of `window_end` there are `last_ts`
+        and `last_seq`, of the pane's last row.
         """
         if self.gap:
             timeout = firing("close", add_seconds("last_ts", self.gap))
@@ -91,6 +91,7 @@ class OpenEndedPanes:
         panes = numbered.groupBy(*self.keys, "window_start", "pane_index").agg(
             F.min(ARRIVAL).alias("first_ts"),
             F.max(ARRIVAL).alias("last_ts"),
+            F.max_by(SEQ, "running_rows").alias("last_seq"),
             F.count("*").alias("n_rows"),
             F.sum("amount").alias("total"),
             F.max("running_rows").alias("running_rows"),

@@ -4,78 +4,179 @@ Work is shuffled by key *and* window, so a hot key is spread over as many tasks
 and no step holds a window's rows in memory. `streaming.incremental` runs this on streams.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, LongType, StructField, StructType
 
 from panewright.functions.clock import ARRIVAL, MICROS, SEQ, add_seconds, floor_div
+from panewright.operators import combiners
+from panewright.operators.combiners import Measures
 from panewright.operators.crowded_panes import cut_crowded
+from panewright.operators.joins import join_on
+from panewright.operators.running import running_partials, running_sums
 from panewright.operators.timed_panes import SUMMARY_COLUMNS, TimedPaneCutter
 from panewright.operators.triggers import Trigger, firing
 from panewright.operators.windows import Sliding, assign_windows
 
 PANE_COLUMNS = ("window_start", "window_end", "pane_index", "fire_reason", "fire_ts")
 
+_RUNNING = "running_"
+
+# A crowded window is numbered in stretches of this length.
+_STRETCH_US = 10_000
+
+# Rows find their panes in lots of this many.
+_LOT_ROWS = 64
+
 
 def pane_aggregate(
     rows: DataFrame,
     keys: Sequence[str],
     window: Sliding,
     trigger: Trigger,
-    value: str | None = None,
+    value: str | Measures | None = None,
     time_col: str = ARRIVAL,
     lateness: int = 0,
     crowded: bool = False,
 ) -> DataFrame:
-    """One row per pane: `keys`, `PANE_COLUMNS` and the count and sum of the integer `value`.
+    """One row per pane: `keys`, `PANE_COLUMNS`, `n_rows` and the `total` of the column `value`.
 
-    `n_rows` and `total` cover the pane's own rows, `running_rows` and `running_total` all of the
-    window so far; `discarding` and `accumulating` pick one pair. Windows are cut on `time_col`,
-    and rows that arrive `lateness` seconds or more after their window's end are dropped.
+    In place of a column, `value` may be any measures, which then stand in place of `total`. Each
+    covers the pane's own rows, and comes a second time for all of the window so far: as
+    `running_rows`, `running_total` and so on. `discarding` and `accumulating` pick one of the two.
 
-    `crowded` spreads even a single window over many tasks, at the price of more shuffles. It does
-    not change the result.
+    Windows are cut on `time_col`, and rows that arrive `lateness` seconds or more after their
+    window's end are dropped. `crowded` spreads even a single window over many tasks, at the price
+    of more shuffles. It does not change the result.
     """
-    windowed = assign_windows(rows, window, time_col, None if time_col == ARRIVAL else lateness)
-    narrow = windowed.select(
-        *keys,
-        F.unix_micros("window_end").alias("end_us"),
-        F.unix_micros(ARRIVAL).alias("arrival_us"),
-        SEQ,
-        amount_of(rows, value).alias("amount"),
-    )
-    if crowded:
-        cut = cut_crowded
-    else:
-        cut = _cut_by_timer if trigger.delay else _cut_by_count
-    panes = cut(narrow, [*keys, "end_us"], trigger)
-    if trigger.once:
-        panes = panes.where(F.col("pane_index") == 0)
-    end = F.timestamp_micros("end_us")
-    return panes.withColumn("_firing", _firing(trigger, end, lateness)).select(
-        *keys,
-        add_seconds(end, -window.size).alias("window_start"),
-        end.alias("window_end"),
-        "pane_index",
-        "_firing.*",
-        "n_rows",
-        "total",
-        "running_rows",
-        "running_total",
-    )
+    rule = FixedPanes(keys, window, trigger, value, time_col, lateness, crowded).for_rows(rows)
+    return rule.finished(rule.continued(rule.cut(rule.assign(rows))))
+
+
+def discarding(panes: DataFrame, total_name: str = "total") -> DataFrame:
+    """Panes as increments: `n_rows` and the measures cover only the rows since the last pane."""
+    running = (name for name in panes.columns if name.startswith(_RUNNING))
+    return panes.drop(*running).withColumnRenamed("total", total_name)
+
+
+def accumulating(panes: DataFrame, total_name: str = "total") -> DataFrame:
+    """Panes as running values: `n_rows` and the measures cover the whole window so far."""
+    running = (name for name in panes.columns if name.startswith(_RUNNING))
+    own = {name: name.removeprefix(_RUNNING) for name in running} | {"running_rows": "n_rows"}
+    return panes.drop(*own.values()).withColumnsRenamed(own).withColumnRenamed("total", total_name)
+
+
+@dataclass(frozen=True)
+class FixedPanes:
+    """The steps of `pane_aggregate`, which a stream takes for each micro-batch.
 
+    Integers are summed while the panes are cut. Other measures take a join and an aggregate more.
+    """
+
+    keys: Sequence[str]
+    window: Sliding
+    trigger: Trigger
+    value: str | Measures | None = None
+    time_col: str = ARRIVAL
+    lateness: int = 0
+    crowded: bool = False
+
+    @property
+    def group(self) -> list[str]:
+        return [*self.keys, "window_end"]
+
+    @property
+    def measures(self) -> Measures:
+        return self.value if isinstance(self.value, Mapping) else {}
+
+    def for_rows(self, rows: DataFrame) -> Self:
+        """This rule, with the total of a column that holds no integers turned into a measure."""
+        is_column = isinstance(self.value, str)
+        if is_column and not isinstance(rows.schema[self.value].dataType, IntegralType):
+            return replace(self, value={"total": combiners.total(self.value)})
+        return self
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Each row once per window that takes it, with that `window_end`."""
+        lateness = None if self.time_col == ARRIVAL else self.lateness
+        return assign_windows(rows, self.window, self.time_col, lateness).drop("window_start")
 
-def discarding(panes: DataFrame, total_name: str) -> DataFrame:
-    """Panes as increments: `n_rows` and `total_name` cover only the rows since the last pane."""
-    return panes.drop("running_rows", "running_total").withColumnRenamed("total", total_name)
+    def number(self, assigned: DataFrame) -> DataFrame:
+        """Add `row_number`, counted from 1 within key and window in the order of arrival."""
+        if not self.crowded:
+            in_order = Window.partitionBy(*self.group).orderBy(ARRIVAL, SEQ)
+            return assigned.withColumn("row_number", F.row_number().over(in_order).cast("long"))
+        stretch = floor_div(F.unix_micros(ARRIVAL), _STRETCH_US)
+        return running_sums(assigned, self.group, [ARRIVAL, SEQ], stretch, {"row_number": F.lit(1)})
 
+    def cut(self, assigned: DataFrame) -> DataFrame:
+        """The panes of these rows alone, with `last_row_number` and with partial measures."""
+        trigger, end = self.trigger, F.timestamp_micros("end_us")
+        narrow = assigned.select(
+            *self.keys,
+            F.unix_micros("window_end").alias("end_us"),
+            F.unix_micros(ARRIVAL).alias("arrival_us"),
+            SEQ,
+            amount_of(assigned, None if self.measures else self.value).alias("amount"),
+        )
+        cut = cut_crowded if self.crowded else _cut_by_timer if trigger.delay else _cut_by_count
+        panes = cut(narrow, [*self.keys, "end_us"], trigger)
+        if trigger.once:
+            panes = panes.where(F.col("pane_index") == 0)
+        panes = panes.withColumn("_firing", _firing(trigger, end, self.lateness)).select(
+            *self.keys,
+            add_seconds(end, -self.window.size).alias("window_start"),
+            end.alias("window_end"),
+            "pane_index",
+            "_firing.*",
+            "n_rows",
+            "total",
+            "running_rows",
+            "running_total",
+            F.col("running_rows").alias("last_row_number"),
+        )
+        return self._measured(panes, assigned) if self.measures else panes
+
+    def continued(self, panes: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+        """Let indexes and running values go on from each window's `earlier` pane, if it has one."""
+        if earlier is not None:
+            sums = ["pane_index", "running_rows", *([] if self.measures else ["running_total"])]
+            following = earlier.withColumn("pane_index", F.col("pane_index") + 1)
+            before = following.select(*self.group, F.struct(*sums).alias("_before"))
+            lifted = {n: F.col(n) + F.coalesce(F.col("_before")[n], F.lit(0)) for n in sums}
+            panes = join_on(panes, before, self.group, "left").withColumns(lifted).drop("_before")
+        if not self.measures:
+            return panes
+        pane, names = [*self.group, "pane_index"], {n: _RUNNING + n for n in self.measures}
+        partials = panes.select(*pane, *names)
+        if earlier is not None:
+            partials = partials.union(earlier.select(*pane, *names.values()))
+        running = running_partials(partials, self.group, "pane_index", self.measures)
+        return join_on(panes, running.withColumnsRenamed(names), pane)
+
+    def finished(self, panes: DataFrame) -> DataFrame:
+        answers = {
+            prefix + name: measure.finish(F.col(prefix + name))
+            for name, measure in self.measures.items()
+            for prefix in ("", _RUNNING)
+        }
+        return panes.withColumns(answers).drop("last_row_number")
 
-def accumulating(panes: DataFrame, total_name: str) -> DataFrame:
-    """Panes as running totals: `n_rows` and `total_name` cover the whole window so far."""
-    names = {"running_rows": "n_rows", "running_total": total_name}
-    return panes.drop("n_rows", "total").withColumnsRenamed(names)
+    def _measured(self, panes: DataFrame, assigned: DataFrame) -> DataFrame:
+        """Aggregate the rows of each pane, which are those between two row numbers."""
+        panes, last = panes.drop("total", "running_total"), F.col("_pane.last_row_number")
+        first = last - F.col("_pane.n_rows") + 1
+        lots = F.explode(F.sequence(floor_div(first, _LOT_ROWS), floor_div(last, _LOT_ROWS)))
+        spans = panes.select(*self.group, F.struct("*").alias("_pane")).withColumn("_lot", lots)
+        rows = self.number(assigned).withColumn("_lot", floor_div(F.col("row_number"), _LOT_ROWS))
+        placed = join_on(rows, spans, [*self.group, "_lot"])
+        placed = placed.where(F.col("row_number").between(first, last))
+        partials = placed.groupBy("_pane").agg(*combiners.from_rows(self.measures))
+        return partials.select("_pane.*", *self.measures)
 
 
 def amount_of(rows: DataFrame, value: str | None) -> Column:

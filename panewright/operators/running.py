@@ -6,6 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panewright.functions.clock import ARRIVAL, add_seconds, floor_time
+from panewright.operators import combiners
+from panewright.operators.combiners import Measures
+from panewright.operators.joins import join_on
+from panewright.operators.skew import with_group_totals
 
 # Wider slices copy fewer rows, here one in five; narrower ones spread a hot key further.
 REACHES_PER_SLICE = 5
@@ -42,6 +46,26 @@ def earlier_maxima(
     return _running(rows, keys, order, stretch, amounts, F.max, F.greatest, -1)
 
 
+def running_partials(
+    rows: DataFrame, keys: Sequence[str], index: str, measures: Measures
+) -> DataFrame:
+    """Per key and `index`, the partial `measures` of that row merged with all of a lower index.
+
+    Not every combiner can be a window function, so this uses aggregates alone, as in a Fenwick
+    tree: rows are merged in aligned blocks of 1, 2, 4 and so on, and each takes one block per set
+    bit of its index. No key's rows are ever put in order.
+    """
+    highest = {"_highest": combiners.greatest(index)}
+    rows = with_group_totals(rows.select(*keys, index, *measures), keys, highest, salt_by=index)
+    levels = rows.withColumn("_level", F.explode(F.sequence(F.lit(0), F.length(F.bin("_highest")))))
+    levels = levels.withColumn("_pair", F.call_function("shiftright", index, F.col("_level") + 1))
+    block, is_second = [*keys, "_level", "_pair"], F.bit_get(index, "_level") == 1
+    blocks = levels.where(~is_second).groupBy(*block).agg(*combiners.from_partials(measures))
+    before = join_on(levels.where(is_second).select(*block, index), blocks, block)
+    parts = (part.select(*keys, index, *measures) for part in (before, rows))
+    return DataFrame.union(*parts).groupBy(*keys, index).agg(*combiners.from_partials(measures))
+
+
 def overlapping_slices(rows: DataFrame, reach: int) -> DataFrame:
     """Cut arrival time into slices that each hold all that their rows need to look at.
 

@@ -4,7 +4,8 @@ Rows of a key that fall into the same gap-wide slot of time always share a sessi
 aggregated into one *fragment* per slot, with `first_ts`, `last_ts` and partial measures. Only the
 fragments are then put in order per key, and a key has at most one per gap, however hot it is.
 
-A stored session is a fragment too, so the same functions extend and join earlier results.
+A stored session is a fragment too, so the same functions extend and join earlier results. The gap
+is a number of seconds, or a column that gives one for each key.
 """
 
 from collections.abc import Sequence
@@ -34,7 +35,7 @@ def label_sessions(fragments: DataFrame, keys: Sequence[str], gap: int) -> DataF
     """Add `session_start`. Fragments may overlap; a pause of exactly `gap` separates two."""
     in_order = Window.partitionBy(*keys).orderBy("first_ts")
     reached = F.max("last_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    continues = micros_between(reached, "first_ts") < gap * MICROS
+    continues = micros_between(reached, "first_ts") < F.lit(gap).cast("long") * MICROS
     return fragments.withColumn(
         "session_start", F.when(continues, None).otherwise(F.col("first_ts"))
     ).withColumn("session_start", F.max("session_start").over(in_order))

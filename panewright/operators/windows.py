@@ -5,9 +5,9 @@ empty window gives no row. On a stream with a watermark on `arrival_ts`, each wi
 once, when no row can change it any more.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,20 @@ from panewright.functions.clock import ARRIVAL, MICROS, add_seconds, floor_time
 from panewright.operators import combiners
 from panewright.operators.combiners import Measures
 from panewright.operators.sessions import merge_fragments, session_fragments, session_results
+from panewright.operators.transforms import fan_out
+
+
+class Closing(NamedTuple):
+    """The arrival times at which the `first` and the `last` result that a row counts in are due."""
+
+    first: Column
+    last: Column
+
+    @classmethod
+    def of_all(cls, *closings: Self) -> Self:
+        """The closing of a job that has several kinds of window."""
+        firsts, lasts = zip(*closings)
+        return cls(F.least(*firsts), F.greatest(*lasts))
 
 
 @dataclass(frozen=True)
@@ -36,6 +50,11 @@ class Sliding:
         """The end of the last window that holds a row."""
         return add_seconds(floor_time(time_col, self.period), self.size)
 
+    def closing(self, time_col: str = ARRIVAL, lateness: int = 0) -> Closing:
+        last_ended = floor_time(add_seconds(time_col, -self.size), self.period)
+        first = add_seconds(last_ended, self.period + self.size + lateness)
+        return Closing(first, add_seconds(self.last_end(time_col), lateness))
+
 
 class Tumbling(Sliding):
     """Windows of `size` seconds that follow one another without overlap."""
@@ -62,6 +81,11 @@ class Session:
         """The end of the session that a row would form alone."""
         return add_seconds(time_col, self.gap)
 
+    def closing(self, time_col: str = ARRIVAL, lateness: int = 0) -> Closing:
+        hold = 0 if time_col == ARRIVAL else self.gap + lateness
+        end = add_seconds(time_col, self.gap + hold)
+        return Closing(_a_moment_before(end), end)
+
 
 def window_aggregate(
     rows: DataFrame,
@@ -91,6 +115,44 @@ def window_aggregate(
     return combined.select(*keys, *bounds, *combiners.finished(measures))
 
 
+def side_by_side(
+    rows: DataFrame,
+    branches: Mapping[str, tuple[str, Tumbling | Session]],
+    measures: Measures,
+    time_col: str = ARRIVAL,
+) -> DataFrame:
+    """A `window_aggregate` per label, key and window of `branches`, in one pass and one shuffle.
+
+    The result has `label`, `result_key`, the bounds and `measures`. A tumbling window is treated as
+    a session whose rows all stand at its start, with its size as the gap.
+    """
+    label, gap = F.col("label"), F.lit(None)
+    for name, (_, window) in branches.items():
+        seconds = window.gap if isinstance(window, Session) else window.size
+        gap = F.when(label == name, seconds).otherwise(gap)
+
+    def branch(name: str, key: str, window: Tumbling | Session) -> dict[str, Column]:
+        time = F.col(time_col) if isinstance(window, Session) else floor_time(time_col, window.size)
+        return {"label": F.lit(name), "result_key": F.col(key), "_time": add_seconds(time, 0)}
+
+    keys = ["label", "result_key"]
+    rows = fan_out(rows, rows.columns, *(branch(name, *how) for name, how in branches.items()))
+    if not rows.isStreaming:
+        fragments = session_fragments(rows, keys, gap, measures, "_time")
+        return session_results(merge_fragments(fragments, keys, gap, measures), keys, gap, measures)
+
+    almost_gap = F.make_interval(secs=(gap.cast("long") * MICROS - 1).cast("decimal(18)") / MICROS)
+    sessions = closing_at(rows, "_held", F.col("_time")).groupBy(
+        *keys, F.session_window("_held", almost_gap)
+    )
+    return sessions.agg(*combiners.from_rows(measures)).select(
+        *keys,
+        F.col("session_window.start").alias("window_start"),
+        F.timestamp_micros(F.unix_micros("session_window.end") + 1).alias("window_end"),
+        *combiners.finished(measures),
+    )
+
+
 def stamped_aggregate(
     rows: DataFrame, keys: Sequence[str], window: Sliding, measures: Measures
 ) -> DataFrame:
@@ -125,7 +187,7 @@ def is_too_late(window: Sliding | Session, time_col: str, lateness: int) -> Colu
 
 
 def closing_at(rows: DataFrame, name: str, instant: Column) -> DataFrame:
-    """Hand the watermark of `arrival_ts` over to a new column `name`, which must not be earlier.
+    """Hand the watermark of `arrival_ts` over to a new column `name`.
 
     A streaming aggregate grouped by `name` emits each group when arrivals have passed `instant`.
     """
@@ -137,6 +199,10 @@ def closing_at(rows: DataFrame, name: str, instant: Column) -> DataFrame:
     )
 
 
+def _a_moment_before(instant: Column) -> Column:
+    return F.timestamp_micros(F.unix_micros(instant) - 1)
+
+
 class _Groups(NamedTuple):
     """Rows, the column that groups them by window, and a group's bounds."""
 

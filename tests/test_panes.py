@@ -7,12 +7,16 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
+from panewright.operators import combiners
+from panewright.operators.combiners import Combiner
 from panewright.operators.open_ended_panes import OpenEndedPanes
 from panewright.operators.panes import accumulating, discarding, pane_aggregate
 from panewright.operators.timed_panes import TimedPaneCutter
 from panewright.operators.triggers import Trigger
 from panewright.operators.windows import Sliding, Tumbling
+from panewright.plans.custom.own_code import most_extreme
 from tests.brute_force import replay_window, split_sessions
 from tests.builders import SECOND, at
 from tests.support import frame, in_order, rows_of
@@ -116,6 +120,32 @@ def test_increments_and_running_totals_of_one_window(spark):
     assert rows_of(accumulating(panes, "sum").select(columns[2:])) == [(5, 15), (6, 75), (8, 8775)]
 
 
+@pytest.mark.parametrize("crowded", [False, True])
+def test_any_combiner_over_doubles_equals_a_replay(spark, crowded):
+    rows = [row for row in random_rows(2) if row[0] == "hot" and row[1] >= at(0)]
+    trigger = Trigger(count=70, delay=2)
+    quarters = frame(spark, rows, SCHEMA).withColumn("v", F.col("v") / 4)
+    measures = {"mean": combiners.mean("v"), "extreme": Combiner(F.col("v"), most_extreme)}
+    panes = pane_aggregate(quarters, [], Tumbling(200), trigger, measures, crowded=crowded)
+
+    def answers(values: list[float]) -> tuple:
+        return sum(values) / len(values), max(values, key=lambda value: (abs(value), value))
+
+    values = [row[3] / 4 for row in sorted(rows)]
+    expected = [
+        (index, *answers(values[seen - own : seen]), *answers(values[:seen]))
+        for index, _, _, own, _, seen, _ in replay_window([r[1:4] for r in rows], trigger, at(200))
+    ]
+    columns = ["pane_index", "mean", "extreme", "running_mean", "running_extreme"]
+    assert rows_of(panes.select(columns)) == expected
+
+
+def test_a_column_of_doubles_is_summed_too(spark):
+    halves = one_window(spark, (1, 1), (2, 2), (3, 4)).withColumn("v", F.col("v") / 2)
+    panes = pane_aggregate(halves, ["key"], Tumbling(20), Trigger(count=2), "v")
+    assert rows_of(accumulating(panes).select("n_rows", "total")) == [(2, 1.5), (3, 3.5)]
+
+
 def test_late_rows_fire_in_pairs_until_the_window_expires(spark):
     sales = one_window(spark, (20, 1), (21, 2), (139, 4), (140, 8))
     panes = pane_aggregate(sales, [], Tumbling(20), Trigger(late_count=2), "v", "event_ts", 120)
