@@ -5,7 +5,7 @@ Each lies in `table` in the output folder. No sale is too late for them.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panewright.functions.clock import ARRIVAL, add_seconds, utc_day
@@ -76,7 +76,7 @@ def product_session_merge(
             sections = distinct_sections(fresh, F.explode(days))
             table.merge(batch_id, lambda stored: session_changes(stored, fresh), sections)
 
-    table = KeyedTable(job.folder / "table", [*keys, "window_start"], _day())
+    table = KeyedTable(job.folder / "table", [*keys, "window_start", "window_end"], _day())
     archive = _archive(job, "product_id", cities)
     table.create_if_missing(
         window_aggregate(archive, keys, PRODUCT_SESSION, _measures(False), "event_ts")
@@ -109,12 +109,11 @@ def session_changes(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     touched = {**measures, "is_fresh": combiners.greatest("is_fresh")}
     sessions = merge_fragments(fragments, keys, gap, touched).where("is_fresh")
     written = session_results(sessions, keys, gap, measures).withColumn(DELETED, F.lit(False))
-    absorbed = (
-        label_sessions(fragments, keys, gap)
-        .where(~F.col("is_fresh") & (F.col("first_ts") != F.col("session_start")))
-        .select(*keys, F.col("first_ts").alias("window_start"), F.lit(True).alias(DELETED))
-    )
-    return written.unionByName(absorbed, allowMissingColumns=True)
+    last = F.max("last_ts").over(Window.partitionBy(*keys, "session_start"))
+    has_grown = (F.col("first_ts") != F.col("session_start")) | (F.col("last_ts") != last)
+    outgrown = label_sessions(fragments, keys, gap).withColumn("has_grown", has_grown)
+    outgrown = session_results(outgrown.where("has_grown AND NOT is_fresh"), keys, gap, measures)
+    return written.unionByName(outgrown.withColumn(DELETED, F.lit(True)))
 
 
 def _day() -> Column:

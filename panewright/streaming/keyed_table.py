@@ -1,6 +1,7 @@
 """A serving table on plain Parquet that micro-batches are merged into."""
 
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,14 +19,48 @@ _SECTION = "section"
 _SCHEMA_FILE = "_schema"
 
 
-class KeyedTable:
-    """One row per non-null key, stored as a snapshot and the changes made since.
+class _Sections(BatchFolder):
+    """Versions that each hold a subfolder for some sections."""
+
+    def __init__(self, path: SharedPath):
+        super().__init__(path, [_SECTION])
+        self._listed: dict[int, set[str]] = {}
+
+    def versions(self) -> dict[str, list[int]]:
+        """For each section, the versions that hold it, oldest first."""
+        self._listed = {v: self._listed.get(v) or self._sections(v) for v in self.batch_ids()}
+        found = defaultdict(list)
+        for version, sections in self._listed.items():
+            for section in sections:
+                found[section].append(version)
+        return found
+
+    def read_parts(self, schema: str, parts: list[tuple[str, int]]) -> DataFrame:
+        """The rows of these (section, version) pairs."""
+        paths = [(self.batch(version) / f"{_SECTION}={name}").uri for name, version in parts]
+        return self.path.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+    def forget_section(self, section: str, before: int) -> None:
+        """Remove the older versions of a section that this run wrote."""
+        for version, draft in list(self._written.items()):
+            sections = self._listed.get(version, set())
+            if version < before and section in sections:
+                sections.remove(section)
+                draft.discard(f"{_SECTION}={section}")
+                if not sections:
+                    self._written.pop(version).discard()
+
+    def _sections(self, version: int) -> set[str]:
+        return {name.partition("=")[2] for name in self.batch(version).names() if "=" in name}
 
-    A merge writes only the rows that it changes, and every `compact_every` merges they are folded
-    into a new snapshot. Each version appears atomically, so a reader never sees half a batch.
 
-    `section` is text with few values, such as a day, by which snapshots are divided. A merge reads
-    only the sections that it touches.
+class KeyedTable:
+    """One row per non-null key, stored per section as a snapshot and the changes made since.
+
+    `section` gives each key a short name of letters, digits and dashes, such as its day or the
+    result of `hashed_section`. A merge reads only the sections that it touches and writes only the
+    rows that it changes. A section that has been changed `compact_every` times gets a new snapshot;
+    the others keep their files. Each version appears atomically, so no reader sees half a batch.
     """
 
     def __init__(
@@ -37,50 +72,52 @@ class KeyedTable:
     ):
         self.keys, self.compact_every = list(keys), compact_every
         self._section = F.lit("all") if section is None else section
-        self._snapshots = BatchFolder(path / "snapshots")
-        self._changes = BatchFolder(path / "changes")
+        self._snapshots, self._changes = _Sections(path / "snapshots"), _Sections(path / "changes")
 
     def create_if_missing(self, rows: DataFrame) -> None:
         """Write `rows` as the first version, unless an earlier run has."""
         if not self._snapshots.batch_ids():
             self._write_snapshot(0, rows)
 
-    def read(self, sections: Sequence[str] | None = None) -> DataFrame:
-        """The latest version. The frame stays readable until the table is compacted twice more."""
-        base = self._snapshots.batch_ids()[-1]
-        folder = self._snapshots.batch(base)
-        schema = (folder / _SCHEMA_FILE).read_line()
-        rows = folder.spark.read.schema(f"{schema}, {_SECTION} string").parquet(folder.uri)
-        if versions := [version for version in self._changes.batch_ids() if version > base]:
-            changes = self._changes.read(f"{schema}, {DELETED} boolean, {_VERSION} long", versions)
-            latest = top_per_group(changes, self.keys, [F.desc(_VERSION)], 1)
-            written = latest.where(~F.col(DELETED)).withColumn(_SECTION, self._section)
-            unchanged = rows.join(changes, self.keys, "left_anti")
-            rows = written.select(rows.columns).unionByName(unchanged)
-        if sections is not None:
-            rows = rows.where(F.col(_SECTION).isin(list(sections)))
-        return rows.drop(_SECTION)
+    def sections(self) -> set[str]:
+        return {*self._snapshots.versions(), *self._changes.versions()}
+
+    def read(self, sections: Collection[str] | None = None) -> DataFrame:
+        """The latest version. It stays readable until a section is compacted twice more."""
+        bases, pending = self._layout()
+        wanted = {*bases, *pending} if sections is None else set(sections)
+        newest = self._snapshots.batch(self._snapshots.batch_ids()[-1])
+        schema = (newest / _SCHEMA_FILE).read_line()
+        rows = self._snapshots.read_parts(schema, [(n, bases[n]) for n in wanted if n in bases])
+        parts = [(name, version) for name in wanted for version in pending.get(name, [])]
+        if not parts:
+            return rows
+        changes = self._changes.read_parts(f"{schema}, {DELETED} boolean, {_VERSION} long", parts)
+        written = top_per_group(changes, self.keys, [F.desc(_VERSION)], 1).where(~F.col(DELETED))
+        return written.select(rows.columns).unionByName(rows.join(changes, self.keys, "left_anti"))
 
     def merge(
         self,
         batch_id: int,
         change: Callable[[DataFrame], DataFrame],
-        sections: Sequence[str] | None = None,
+        sections: Collection[str] | None = None,
     ) -> None:
         """Apply a micro-batch, unless it has been applied.
 
         `change` gets the current rows of `sections` and returns the rows to write, one per key,
         with a boolean column `DELETED` that marks those to remove.
         """
-        version, base = batch_id + 1, self._snapshots.batch_ids()[-1]
-        if version <= max([base, *self._changes.batch_ids()]):
+        version = batch_id + 1
+        if version <= max([*self._snapshots.batch_ids(), *self._changes.batch_ids()]):
             return
         changes = change(self.read(sections)).withColumn(_VERSION, F.lit(version).cast("long"))
-        self._changes.write(version, changes)
-        if version - base >= self.compact_every:
-            self._write_snapshot(version, self.read())
-            self._snapshots.forget_before(base)
-            self._changes.forget_before(base + 1)
+        self._changes.write(version, self._by_section(changes))
+        bases, pending = self._layout()
+        if due := [name for name, since in pending.items() if len(since) >= self.compact_every]:
+            self._write_snapshot(version, self.read(due), due)
+            for name in due:
+                self._snapshots.forget_section(name, before=bases.get(name, 0))
+                self._changes.forget_section(name, before=bases.get(name, 0) + 1)
 
     def accumulate(self, batch_id: int, partials: DataFrame, measures: Measures) -> None:
         """Merge partial results into the rows of known keys, and insert those of new keys."""
@@ -94,11 +131,45 @@ class KeyedTable:
         with cached(partials):
             self.merge(batch_id, change, distinct_sections(partials, self._section))
 
-    def _write_snapshot(self, version: int, rows: DataFrame) -> None:
-        writer = rows.withColumn(_SECTION, self._section).write.partitionBy(_SECTION)
+    def superseded(self) -> list[str]:
+        """The folders that the latest version does not need.
+
+        A run removes only what it wrote itself. What earlier runs left is listed here, for the
+        owner of the table to remove.
+        """
+        bases, pending = self._layout()
+        needed = {self._snapshots: {name: [bases[name]] for name in bases}, self._changes: pending}
+        return [
+            (folder.batch(version) / f"{_SECTION}={name}").uri
+            for folder, current in needed.items()
+            for name, versions in folder.versions().items()
+            for version in versions
+            if version not in current[name]
+        ]
+
+    def _layout(self) -> tuple[dict[str, int], dict[str, list[int]]]:
+        """Per section, the version of its snapshot and the versions that have changed it since."""
+        bases = {name: versions[-1] for name, versions in self._snapshots.versions().items()}
+        pending = {
+            name: [version for version in versions if version > bases.get(name, 0)]
+            for name, versions in self._changes.versions().items()
+        }
+        return bases, pending
+
+    def _by_section(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_SECTION, self._section).hint("rebalance", _SECTION)
+
+    def _write_snapshot(self, version: int, rows: DataFrame, sections: Sequence[str] = ()) -> None:
         with self._snapshots.writing(version) as draft:
-            writer.parquet(draft.path.uri)
+            self._by_section(rows).write.partitionBy(_SECTION).parquet(draft.path.uri)
             (draft.path / _SCHEMA_FILE).write_line(rows.schema.toDDL())
+            for name in sections:
+                (draft.path / f"{_SECTION}={name}").make_folder()
+
+
+def hashed_section(key: str, sections: int) -> Column:
+    """One of `sections` names, by the hash of `key`. The number is fixed for a table's life."""
+    return F.pmod(F.xxhash64(key), F.lit(sections)).cast("string")
 
 
 def distinct_sections(rows: DataFrame, section: Column) -> list[str]:
