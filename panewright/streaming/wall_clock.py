@@ -1,18 +1,19 @@
 """Running a job whose panes fire by the wall clock."""
 
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panewright.session import IDLE_BATCHES, REQUIRED_SETTINGS, partitions_for
+from panewright.functions.clock import MICROS
+from panewright.operators.windows import Sliding
+from panewright.session import IDLE_BATCHES, REQUIRED_SETTINGS
+from panewright.storage import cached
 from panewright.streaming.job import Job
 from panewright.streaming.options import Mode, RunOptions
-from panewright.streaming.ticks import without_ticks
-from panewright.streaming.wall_clock_panes import WallClockTrigger, wall_clock_panes
-
-SHARDS_PER_PARTITION = 32
+from panewright.streaming.sinks import Publisher
+from panewright.streaming.wall_clock_panes import FORGOTTEN, WallClockTrigger, wall_clock_panes
 
 # With timers pending, Spark would go on running empty micro-batches for ever.
 _STOP_WITH_INPUT = {**REQUIRED_SETTINGS, IDLE_BATCHES: "false"}
@@ -29,30 +30,42 @@ class WallClockJob(Job):
         super().__init__(spark, data_dir, options)
         self.trigger = trigger
 
-    def panes(self, windowed: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """`wall_clock_panes` under the job's trigger."""
-        observed = windowed.observe("windows", F.max(F.unix_seconds("window_end")).alias("end"))
-        rows = without_ticks(self._ticks.mix_into(observed))
-        return wall_clock_panes(rows, keys, self.trigger, self._shards())
+    def publish_panes(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        window: Sliding,
+        value: str | None,
+        report: Callable[[DataFrame], DataFrame],
+        message: Column,
+    ) -> DataFrame:
+        """Run the job, publish the `report` of its `wall_clock_panes`, and return all so far.
+
+        Sums that come for a window which has been forgotten are set aside as stragglers.
+        """
+        rows = self.watermarked(rows, window.closing())
+        panes = wall_clock_panes(rows, keys, window, self.trigger, value)
+        publisher = Publisher(self.folder, message, self.options.second_sink)
+        forgotten = F.col("fire_reason") == FORGOTTEN
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            with cached(batch):
+                self._set_aside(batch_id, [batch.where(forgotten)])
+                publisher.write(report(batch.where(~forgotten)), batch_id)
+
+        self.add_sink("results", panes, write)
+        self.run()
+        return publisher.results(lambda: report(panes))
 
     def run(self) -> None:
         if self.options.mode == Mode.LIVE:
             self._run_queries()
             return
-        queries = self._run_queries(_STOP_WITH_INPUT)
-        if self.options.mode == Mode.DRAIN:
-            notes = (p.observedMetrics.get("windows") for q in queries for p in q.recentProgress)
-            last_end = max((note.end or 0 for note in notes if note), default=0)
-            until_closed = max(last_end - time.time(), 0) + self.trigger.grace
+        self._run_queries(_STOP_WITH_INPUT)
+        last_close = self._last_close.value()
+        if self.options.mode == Mode.DRAIN and last_close is not None:
+            until_closed = max(last_close / MICROS - time.time(), 0) + self.trigger.grace
             time.sleep(min(until_closed, self.trigger.delay))
-            # The mark brings about one more micro-batch, in which the timers fire.
-            self._ticks.mark_end_of_input()
+            # The tick brings about one more micro-batch, in which the timers fire.
+            self._ticks.note(self._last_arrival.value())
             self._run_queries(_STOP_WITH_INPUT)
-
-    def _shards(self) -> int:
-        """A number that grows with cluster and backlog. It is fixed at the job's first start."""
-        note = self._checkpoints / "shards"
-        if not note.exists():
-            partitions = partitions_for(self.spark, self._backlog_bytes)
-            note.write_line(str(SHARDS_PER_PARTITION * partitions))
-        return int(note.read_line())

@@ -1,57 +1,73 @@
-"""Running counts whose timers follow the wall clock, so that panes fire on an idle stream too.
+"""Panes whose timers follow the wall clock, so that they fire on an idle stream too.
 
-The order of rows plays no part here, so the state is a few numbers per key and window and lives in
-Spark's state store. Rows are counted within each task first; a hot key shuffles only those counts.
+The order of rows plays no part here. So each task first packs its rows into full panes, and only
+their sums and the few rows left over reach the key's state, however hot the key is. That state is
+a map from window to a few numbers in Spark's state store, and Spark's timers wake it.
 """
 
-import json
 import sys
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from dataclasses import astuple, dataclass, field
+from itertools import batched
 from typing import NamedTuple
 
-import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import (
+    ExpiredTimerInfo,
+    StatefulProcessor,
+    StatefulProcessorHandle,
+    TimerValues,
+)
+
+from panewright.functions.clock import add_seconds
+from panewright.operators.panes import amount_of
+from panewright.operators.windows import Sliding, assign_windows
 
 # Tasks receive this module's code with their function, so executors need not install the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_COUNT_SCHEMA = "key string, end_ms long, n_rows long"
-_PANE_SCHEMA = f"{_COUNT_SCHEMA}, pane_index long, fire_reason string, fire_ms long"
+# The `fire_reason` of rows whose window is no longer remembered.
+FORGOTTEN = "forgotten"
+
+_STATE = "n_panes long, reported long, waiting array<long>, deadline_ms long"
+_FIRED = (
+    "end_ms long, first_index long, rows_before long, n_rows long, totals array<long>, "
+    "fire_reason string, fire_ms long"
+)
+
+# A key with nothing to fire still wakes this often, to forget the windows that arrivals have left.
+_SWEEP_MS = 300_000
+
 
+class Fired(NamedTuple):
+    """Consecutive panes of one window that have `n_rows` each."""
 
-class Pane(NamedTuple):
-    key: str
     end_ms: int
+    first_index: int
+    rows_before: int
     n_rows: int
-    pane_index: int
+    totals: list[int]
     fire_reason: str
     fire_ms: int
 
 
 @dataclass
-class WindowCount:
-    """What is remembered of one key and window. Times are wall-clock milliseconds."""
+class OpenWindow:
+    """What is remembered of one key and window. `waiting` has the amounts of the open pane."""
 
-    key: str
-    end_ms: int
-    seen: int = 0
-    reported: int = 0
     n_panes: int = 0
+    reported: int = 0
+    waiting: list[int] = field(default_factory=list)
     deadline_ms: int = 0
-    forget_ms: int = 0
 
-    @property
-    def wake_ms(self) -> int:
-        return self.deadline_ms if self.seen > self.reported else self.forget_ms
-
-    def fire(self, reason: str, reported: int, now_ms: int) -> Pane:
-        self.reported, self.n_panes = reported, self.n_panes + 1
-        return Pane(self.key, self.end_ms, reported, self.n_panes - 1, reason, now_ms)
+    def fire(self, end_ms: int, size: int, totals: list[int], reason: str, now_ms: int) -> Fired:
+        fired = Fired(end_ms, self.n_panes, self.reported, size, totals, reason, now_ms)
+        self.n_panes, self.reported = self.n_panes + len(totals), self.reported + size * len(totals)
+        return fired
 
 
 @dataclass(frozen=True)
@@ -59,99 +75,150 @@ class WallClockTrigger:
     """Fire after `count` rows, `delay` seconds after a pane's first row was read, or at the close.
 
     Rows are read a moment after they arrive, so a pane waits `grace` seconds beyond its window's
-    end, or beyond its first row if that is read later. The window's count is remembered for
-    `linger` seconds more, so a backlog that is read in several micro-batches still adds up.
+    end, or beyond its first row if that is read later. A window is remembered until the watermark
+    of arrivals is `memory` seconds past its end, however much real time that takes. With None it is
+    forgotten whenever nothing waits, which suffices where panes are only added up.
     """
 
     count: int
     delay: int
     grace: int = 1
-    linger: int = 600
-
-    def advance(
-        self,
-        windows: dict[tuple[str, int], WindowCount],
-        counts: Iterable[tuple[str, int, int]],
-        now_ms: int,
-    ) -> Iterator[Pane]:
-        """Add counts of (key, window end, rows) to `windows`, and give the panes that fire now."""
-        for key, end_ms, n_rows in counts:
-            window = windows.setdefault((key, end_ms), WindowCount(key, end_ms))
-            opens_pane = window.seen == window.reported
-            window.seen += n_rows
+    memory: int | None = 600
+
+    def add(
+        self, window: OpenWindow, end_ms: int, lots: list[int], rest: list[int], now_ms: int
+    ) -> Iterator[Fired]:
+        """Add the sums of full `lots` and the amounts of the `rest`, and fire what is full."""
+        opens_pane = not window.waiting or len(window.waiting) + len(rest) >= self.count
+        completed, window.waiting = _in_lots([*window.waiting, *rest], self.count)
+        if completed or lots:
+            yield window.fire(end_ms, self.count, completed + lots, "count", now_ms)
+        if opens_pane:
             close_ms = max(now_ms, end_ms) + self.grace * 1000
-            window.forget_ms = close_ms + self.linger * 1000
-            while window.seen - window.reported >= self.count:
-                yield window.fire("count", window.reported + self.count, now_ms)
-                opens_pane = True
-            if opens_pane:
-                window.deadline_ms = min(now_ms + self.delay * 1000, close_ms)
-        for window in list(windows.values()):
-            if window.seen > window.reported and window.deadline_ms <= now_ms:
-                reason = "delay" if window.deadline_ms < window.end_ms else "close"
-                yield window.fire(reason, window.seen, now_ms)
-            if window.wake_ms <= now_ms:
-                del windows[window.key, window.end_ms]
-
-    def update_shard(
-        self, _: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        """`advance` as a function for `applyInPandasWithState`."""
-        stored = json.loads(state.get[0]) if state.exists else []
-        windows = {tuple(fields[:2]): WindowCount(*fields) for fields in stored}
-        counts = (
-            count
-            for chunk in ([] if state.hasTimedOut else chunks)
-            for count in zip(chunk["key"], chunk["end_ms"].tolist(), chunk["n_rows"].tolist())
-        )
-        now_ms = state.getCurrentProcessingTimeMs()
-        panes = list(self.advance(windows, counts, now_ms))
-        if windows:
-            state.update((json.dumps([[*vars(window).values()] for window in windows.values()]),))
-            state.setTimeoutDuration(min(window.wake_ms for window in windows.values()) - now_ms)
-        else:
-            state.remove()
-        if panes:
-            yield pd.DataFrame(panes)
+            window.deadline_ms = min(now_ms + self.delay * 1000, close_ms)
+
+    def wake(self, window: OpenWindow, end_ms: int, now_ms: int) -> Iterator[Fired]:
+        """Fire the open pane if its time has come."""
+        if window.waiting and window.deadline_ms <= now_ms:
+            reason = "delay" if window.deadline_ms < end_ms else "close"
+            yield window.fire(end_ms, len(window.waiting), [sum(window.waiting)], reason, now_ms)
+            window.waiting = []
+
+    def has_expired(self, end_ms: int, watermark_ms: int) -> bool:
+        return self.memory is not None and end_ms + self.memory * 1000 <= watermark_ms
+
+
+class _KeyedPanes(StatefulProcessor):
+    """Applies a trigger to the windows of one key."""
+
+    def __init__(self, trigger: WallClockTrigger, columns: list[str]):
+        self._trigger, self._columns = trigger, columns
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._handle, self._windows = handle, handle.getMapState("windows", "end_ms long", _STATE)
+
+    def handleInputRows(
+        self, key: tuple, rows: Iterator[Row], timerValues: TimerValues
+    ) -> Iterator[Row]:
+        trigger, now_ms = self._trigger, timerValues.getCurrentProcessingTimeInMs()
+        lots, rest, wake_ms = defaultdict(list), defaultdict(list), []
+        for row in rows:
+            lots[row.end_ms] += row.lots
+            rest[row.end_ms] += row.rest
+        is_known = self._windows.exists()
+        for end_ms in lots:
+            stored = self._windows.getValue((end_ms,)) if is_known else None
+            window = OpenWindow(*stored or ())
+            if not stored and trigger.has_expired(end_ms, timerValues.getCurrentWatermarkInMs()):
+                size = trigger.count * len(lots[end_ms]) + len(rest[end_ms])
+                total = sum(lots[end_ms] + rest[end_ms])
+                yield self._row(key, window.fire(end_ms, size, [total], FORGOTTEN, now_ms))
+                continue
+            for fired in trigger.add(window, end_ms, lots[end_ms], rest[end_ms], now_ms):
+                yield self._row(key, fired)
+            self._windows.updateValue((end_ms,), astuple(window))
+            wake_ms += [window.deadline_ms] if window.waiting else []
+        if wake_ms or not is_known:
+            self._handle.registerTimer(min(wake_ms, default=_next_sweep(now_ms)))
+
+    def handleExpiredTimer(
+        self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo
+    ) -> Iterator[Row]:
+        trigger, now_ms = self._trigger, timerValues.getCurrentProcessingTimeInMs()
+        watermark_ms, wake_ms = timerValues.getCurrentWatermarkInMs(), []
+        for (end_ms,), stored in list(self._windows.iterator()):
+            window = OpenWindow(*stored)
+            fired = [self._row(key, pane) for pane in trigger.wake(window, end_ms, now_ms)]
+            yield from fired
+            is_needed = trigger.memory is not None and not trigger.has_expired(end_ms, watermark_ms)
+            if not (window.waiting or is_needed):
+                self._windows.removeKey((end_ms,))
+                continue
+            if fired:
+                self._windows.updateValue((end_ms,), astuple(window))
+            wake_ms.append(window.deadline_ms if window.waiting else _next_sweep(now_ms))
+        if wake_ms:
+            self._handle.registerTimer(min(wake_ms))
+
+    def _row(self, key: tuple, fired: Fired) -> Row:
+        return Row(**dict(zip(self._columns, key)), **fired._asdict())
 
 
 def wall_clock_panes(
-    windowed: DataFrame, keys: Sequence[str], trigger: WallClockTrigger, shards: int
+    rows: DataFrame,
+    keys: Sequence[str],
+    window: Sliding,
+    trigger: WallClockTrigger,
+    value: str | None = None,
 ) -> DataFrame:
-    """Accumulating panes of a stream whose rows have `keys` and `window_end`.
-
-    The result has `keys`, `window_end`, `pane_index`, `fire_reason`, `fire_ts`, which is the time
-    of the micro-batch that emitted the pane, and `n_rows`, the window's count so far.
+    """The panes of a stream with a watermark on `arrival_ts`, like those of `pane_aggregate`.
 
-    Each group costs milliseconds to hand to Python, so keys are grouped into `shards` by their
-    hash. That number must not change during the life of a checkpoint.
+    They have `n_rows` and the `total` of `value` for their own rows, and `running_rows`. `fire_ts`
+    is the time of the micro-batch that emitted them.
     """
-    key = F.to_json(F.struct(*keys)).alias("key")
-    panes = (
-        windowed.select(key, F.unix_millis("window_end").alias("end_ms"))
-        .mapInArrow(_count_equal_rows, _COUNT_SCHEMA)
-        .withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(shards)))
-        .groupBy("shard")
-        .applyInPandasWithState(
-            trigger.update_shard,
-            outputStructType=_PANE_SCHEMA,
-            stateStructType="windows string",
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.ProcessingTimeTimeout,
+    group = [*keys, "end_ms"]
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            groups = pa.table(batch).group_by(group, use_threads=False)
+            found = groups.aggregate([("amount", "list")])
+            parts = (_in_lots(own, trigger.count) for own in found["amount_list"].to_pylist())
+            packed = found.select(group)
+            for name, lists in zip(("lots", "rest"), zip(*parts)):
+                packed = packed.append_column(name, pa.array(lists, pa.list_(pa.int64())))
+            yield from packed.to_batches()
+
+    key_schema = ", ".join(f"{key} {rows.schema[key].dataType.simpleString()}" for key in keys)
+    amounts = assign_windows(rows, window).select(
+        *keys, F.unix_millis("window_end").alias("end_ms"), amount_of(rows, value).alias("amount")
+    )
+    fired = (
+        amounts.mapInArrow(pack, f"{key_schema}, end_ms long, lots array<long>, rest array<long>")
+        .groupBy(*keys)
+        .transformWithState(
+            _KeyedPanes(trigger, list(keys)), f"{key_schema}, {_FIRED}", "append", "ProcessingTime"
         )
     )
-    return panes.withColumn("key", F.from_json("key", windowed.select(*keys).schema)).select(
-        "key.*",
-        F.timestamp_millis("end_ms").alias("window_end"),
-        "pane_index",
+    end = F.timestamp_millis("end_ms")
+    return fired.select("*", F.posexplode("totals").alias("n", "total")).select(
+        *keys,
+        add_seconds(end, -window.size).alias("window_start"),
+        end.alias("window_end"),
+        (F.col("first_index") + F.col("n")).alias("pane_index"),
         "fire_reason",
         F.timestamp_millis("fire_ms").alias("fire_ts"),
         "n_rows",
+        "total",
+        (F.col("rows_before") + (F.col("n") + 1) * F.col("n_rows")).alias("running_rows"),
     )
 
 
-def _count_equal_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
-        counts = groups.aggregate([([], "count_all")])
-        yield from counts.rename_columns({"count_all": "n_rows"}).to_batches()
+def _in_lots(amounts: list[int], size: int) -> tuple[list[int], list[int]]:
+    """The sums of as many full lots as `amounts` give, and the amounts left over."""
+    packed = len(amounts) - len(amounts) % size
+    return [*map(sum, batched(amounts[:packed], size))], amounts[packed:]
+
+
+def _next_sweep(now_ms: int) -> int:
+    """Sweeps lie on a grid, so that a key that asks twice still has one timer for them."""
+    return (now_ms // _SWEEP_MS + 1) * _SWEEP_MS

@@ -1,31 +1,65 @@
 import time
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import functions as F
 
+from panewright.plans.game import scores
 from panewright.plans.game.battles import SCORE_KEY
 from panewright.plans.game.scores_sql import FINAL_SCORES
-from panewright.streaming.wall_clock_panes import WallClockTrigger
-from tests.builders import SECOND, battle, line_of, odd_tables
+from panewright.plans.retail.profit_sql import STORE_PROFIT_TUMBLING
+from panewright.streaming.options import Mode
+from panewright.streaming.wall_clock_panes import OpenWindow, WallClockTrigger
+from tests.builders import SECOND, at, battle, line_of, odd_tables
 from tests.support import Deployment, assert_same, rows_of, run_sql, wait_for
 
 END = 100_000
 
 
 def test_panes_fire_by_count_by_delay_and_at_the_close():
-    trigger, windows = WallClockTrigger(count=3, delay=30, grace=1, linger=60), {}
-
-    def at(second: int, n_rows: int = 0) -> list[tuple]:
-        panes = trigger.advance(windows, [("k", END, n_rows)] if n_rows else [], second * 1000)
-        return [(pane.pane_index, pane.fire_reason, pane.n_rows) for pane in panes]
-
-    assert at(0, n_rows=2) == []
-    assert at(10, n_rows=5) == [(0, "count", 3), (1, "count", 6)]
-    assert at(39, n_rows=1) == []
-    assert at(40) == [(2, "delay", 8)]
-    assert at(90, n_rows=1) == at(100) == []
-    assert at(101) == [(3, "close", 9)]
-    assert at(161) == []
-    assert not windows
+    trigger, window = WallClockTrigger(count=3, delay=30, grace=1, memory=60), OpenWindow()
+
+    def by(second: int, lots: Sequence[int] = (), rest: Sequence[int] = ()) -> list[tuple]:
+        now = second * 1000
+        fired = [*trigger.add(window, END, [*lots], [*rest], now), *trigger.wake(window, END, now)]
+        return [(f.first_index, f.fire_reason, f.rows_before, f.n_rows, f.totals) for f in fired]
+
+    assert by(0, rest=[1, 2]) == []
+    assert by(10, lots=[50], rest=[4, 8]) == [(0, "count", 0, 3, [7, 50])]
+    assert by(39, rest=[16]) == []
+    assert by(40) == [(2, "delay", 6, 2, [24])]
+    assert by(90, rest=[5]) == by(100) == []
+    assert by(101) == [(3, "close", 8, 1, [5])]
+    assert by(10**6, rest=[6]) == []
+    assert by(10**6 + 1) == [(4, "close", 9, 1, [6])]
+    assert [trigger.has_expired(END, END + lag) for lag in (59_999, 60_000)] == [False, True]
+
+
+def test_a_window_is_forgotten_by_later_arrivals_and_never_by_a_pause(spark, tmp_path, monkeypatch):
+    def wins(*seconds: int) -> list[tuple]:
+        return [(n, at(second), line_of(battle())) for n, second in enumerate(seconds)]
+
+    # Starting a job takes longer than this memory, so each restart is a long pause.
+    monkeypatch.setattr(scores, "WallClockTrigger", partial(WallClockTrigger, memory=0))
+    job = Deployment(spark, tmp_path, "wall_clock_scores")
+    for seconds in ([1] * 5, [2, 2, 500], [3]):
+        panes = job.feed("battle_messages", wins(*seconds)).run().where("scope = 'Team'")
+    expected = [(at(0), 0, 5), (at(0), 1, 7), (at(500), 0, 1)]
+    assert rows_of(panes.select("window_start", "pane_index", "wins")) == expected
+    assert job.stragglers("window_start") == [at(0)]
+
+
+def test_profit_panes_add_up_to_each_window_across_a_stop(spark, tmp_path):
+    job, rows = Deployment(spark, tmp_path, "wall_clock_profit"), odd_tables()["store_messages"]
+    job.feed("store_messages", rows[:450]).run(Mode.CATCH_UP)
+    job.feed("store_messages", rows[450::2]).feed("store_messages", rows[451::2])
+    windows = job.run(files_per_batch=1)
+    expected = run_sql(STORE_PROFIT_TUMBLING, job.data).drop_columns("message")
+    assert_same(windows.select(expected.column_names), expected)
+    sizes = rows_of(windows.select("n_rows", "n_full_panes", "n_short_panes"))
+    assert all(short <= n_rows - 5 * full <= 4 * short for n_rows, full, short in sizes)
+    assert len(job.messages()) == sum(full + short for _, full, short in sizes)
+    assert all(message.endswith(", 'Store Profit')") for message in job.messages())
 
 
 def test_the_last_pane_of_each_window_holds_its_total_across_runs(spark, tmp_path):
