@@ -9,15 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panewright.plans.catalog import JOBS
 from panewright.session import build_session
+from panewright.sources.tables import Connector
 from panewright.storage import output_folder
+from panewright.streaming.job import has_open_windows
 from panewright.streaming.options import Mode, RunOptions
 from panewright.streaming.sinks import connector, console, published_messages
-from panewright.streaming.ticks import Ticks
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that `argv` names. Bad arguments end the program before Spark is started."""
-    arguments = build_parser().parse_args(argv)
+    parser = build_parser()
+    arguments = parser.parse_args(argv)
+    if not (arguments.source or getattr(arguments, "source_format", None)):
+        parser.error("name the input with --source or --source-format")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("panewright").setLevel(logging.INFO)
     with build_session(f"panewright {arguments.job}", dict(arguments.conf)) as spark:
@@ -30,8 +34,8 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     parameters = {name: getattr(arguments, name) for name in _tunable(job)}
     output = output_folder(spark, arguments.output)
     if defaults := _default_options(job):
-        if arguments.mode is None and Ticks(output).expects_more_input():
-            raise SystemExit("this job has open windows, and a drain is final: name a --mode")
+        if arguments.mode is None and has_open_windows(output):
+            raise SystemExit("this job has open windows, which a drain would close: name a --mode")
         job(spark, arguments.source, _run_options(arguments, defaults), **parameters)
     else:
         report = job(spark, arguments.source, **parameters)
@@ -46,7 +50,7 @@ def build_parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
-        command.add_argument("--source", required=True, help="folder that holds the input tables")
+        command.add_argument("--source", default="", help="folder that holds the input tables")
         command.add_argument("--output", required=True, help="folder for results and checkpoints")
         _add_pairs(command, "--conf", "KEY=VALUE", "a Spark setting")
         if defaults := _default_options(job):
@@ -94,13 +98,14 @@ def _add_pairs(command: argparse.ArgumentParser, flag: str, form: str, meaning:
 def _add_run_options(command: argparse.ArgumentParser, defaults: RunOptions) -> None:
     _add_pairs(command, "--table", "NAME=PATH", "read this table from another file or folder")
     add = command.add_argument
+    add("--source-format", metavar="FORMAT", help="read the feed through a Spark connector")
+    _add_pairs(command, "--source-option", "KEY=VALUE", "an option of that connector")
     add("--mode", type=Mode, choices=list(Mode), help=f"default: {defaults.mode}")
     add("--strict", action="store_true", help="fail at a malformed line")
-    add("--max-disorder", type=int, default=defaults.max_disorder, help="watermark delay, seconds")
-    add("--tolerate-stragglers", action="store_true", help="only log rows behind the watermark")
+    add("--max-disorder", type=int, help="seconds to wait for messages that are out of order")
     add("--files-per-batch", type=int, help="most files per micro-batch")
     add("--poll-seconds", type=int, default=defaults.poll_seconds, help="pace of a live job")
-    add("--heartbeat", action="store_true", help="close windows by the wall clock when idle")
+    add("--heartbeat", action=argparse.BooleanOptionalAction, help="keep time while idle")
     add("--quiet", action="store_true", help="do not show published messages")
     add("--forward", metavar="FORMAT", help="send messages to a Spark connector, not the console")
     _add_pairs(command, "--forward-option", "KEY=VALUE", "an option of that connector")
@@ -111,13 +116,14 @@ def _run_options(arguments: argparse.Namespace, defaults: RunOptions) -> RunOpti
         second_sink = connector(arguments.forward, dict(arguments.forward_option))
     else:
         second_sink = None if arguments.quiet else console
+    source = arguments.source_format
     return RunOptions(
         output=arguments.output,
         mode=arguments.mode or defaults.mode,
         sources=dict(arguments.table),
+        connector=source and Connector(source, dict(arguments.source_option)),
         strict=arguments.strict,
         max_disorder=arguments.max_disorder,
-        tolerate_stragglers=arguments.tolerate_stragglers,
         files_per_batch=arguments.files_per_batch,
         poll_seconds=arguments.poll_seconds,
         heartbeat=arguments.heartbeat,

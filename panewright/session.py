@@ -98,7 +98,7 @@ def starting_queries(
 ) -> Iterator[None]:
     """The settings that a query copies when it starts. Only one thread at a time gets them.
 
-    `batch_bytes` is the size of the first micro-batch, if that is known to be the only one.
+    `batch_bytes` is the size of the first micro-batch, as far as it is known.
     """
     # Adaptive execution cannot resize state partitions, and each costs a commit per micro-batch.
     partitions = partitions_for(spark, batch_bytes)

@@ -7,26 +7,38 @@ batch then share one implementation and cannot drift apart.
 """
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panewright.functions.clock import ARRIVAL
+from panewright.operators.joins import join_on
 from panewright.storage import cached
 from panewright.streaming.sinks import BatchFolder
+from panewright.streaming.ticks import IS_TICK
 
-# The watermark before any input, and after all of it.
+# The time before any input, and after all of it.
 BEGINNING = -(2**63)
 END = 2**63 - 1
 
 
+class Progress(NamedTuple):
+    """In microseconds: up to when results are due, and when the last window seen so far closes."""
+
+    watermark: int = BEGINNING
+    last_close: int = BEGINNING
+
+
 @dataclass
 class CarriedTable:
     """Rows that the previous micro-batch left, and the rows that this one leaves in their place."""
 
     earlier: DataFrame | None
+    lasting: bool
     kept: DataFrame | None = None
 
     def resume(self, fresh: DataFrame) -> DataFrame:
@@ -40,50 +52,77 @@ class CarriedTable:
 class Carry(ExitStack):
     """What a step knows of the micro-batches before it, and what it leaves for the next one.
 
-    Everything that arrived before `watermark`, in microseconds, has been read; `n_rows` of it came
-    with this micro-batch. The defaults make a step treat its rows as the whole input.
+    This micro-batch brought `n_rows`, the earliest at `first_arrival`. The defaults make a step
+    treat its rows as the whole input.
     """
 
     def __init__(
         self,
         n_rows: int,
-        previous_watermark: int = BEGINNING,
-        watermark: int = END,
+        first_arrival: int = END,
+        before: Progress = Progress(),
+        after: Progress = Progress(END),
         left_over: dict[str, DataFrame] | None = None,
     ):
         super().__init__()
-        self.previous_watermark, self.watermark = previous_watermark, watermark
-        self.n_rows = n_rows
+        self.n_rows, self.before, self.after = n_rows, before, after
         self.tables: dict[str, CarriedTable] = {}
+        self.stragglers: list[DataFrame] = []
+        self._has_trailing_rows = first_arrival < before.watermark
         self._left_over = left_over or {}
 
     @property
-    def is_final(self) -> bool:
-        return self.watermark == END
+    def closes_all(self) -> bool:
+        """Whether no window stays open after this micro-batch."""
+        return self.after.watermark > self.after.last_close
 
-    def table(self, name: str) -> CarriedTable:
-        """A table of state. A step must ask for its tables in the same order every time.
+    def table(self, name: str, lasting: bool = False) -> CarriedTable:
+        """A table of state. Unless it is `lasting`, it is dropped when no window stays open.
 
-        Asking for a name again gives another table, so a step can use an operator twice.
+        A step must ask for its tables in the same order every time. Asking for a name again gives
+        another table, so a step can use an operator twice.
         """
         if name in self.tables:
             name = f"{name}_{len(self.tables)}"
-        self.tables[name] = CarriedTable(self._left_over.get(name))
+        self.tables[name] = CarriedTable(self._left_over.get(name), lasting)
         return self.tables[name]
 
+    def admit(
+        self,
+        rows: DataFrame,
+        expired: Column,
+        known: DataFrame | None = None,
+        keys: Sequence[str] = (),
+        conflicts: Column | None = None,
+    ) -> DataFrame:
+        """The `rows` that change no published result. The others are set aside as stragglers.
+
+        `known` has one row for some `keys`, and `conflicts` compares a row with that. Where there
+        is none, or the comparison is null, a row is a straggler if its window has `expired`.
+        """
+        if not self._has_trailing_rows:
+            return rows
+        judged, refused = rows, expired
+        if known is not None:
+            judged = self.enter_context(cached(join_on(rows, known, keys, "left")))
+            refused = F.coalesce(conflicts, expired)
+        self.stragglers.append(judged.where(refused).select(rows.columns))
+        return judged.where(~refused).select(rows.columns)
+
     def reused(self, rows: DataFrame) -> DataFrame:
         """Compute rows only once that feed both the results and what is kept."""
-        return rows if self.is_final else self.enter_context(cached(rows))
+        return self.enter_context(cached(rows)) if self.kept_tables() else rows
+
+    def kept_tables(self) -> dict[str, CarriedTable]:
+        return {name: t for name, t in self.tables.items() if t.lasting or not self.closes_all}
 
     def has_passed(self, instant: Column | str) -> Column:
-        """Whether everything up to `instant` has been read."""
-        return F.lit(True) if self.is_final else F.unix_micros(instant) < self.watermark
+        """Whether the results up to `instant` are due, or were before."""
+        return F.unix_micros(instant) < self.after.watermark
 
-    def is_due(self, instant: Column | str) -> Column:
-        """Whether `instant` has passed in this very micro-batch, which is true exactly once."""
-        if self.previous_watermark == BEGINNING:
-            return self.has_passed(instant)
-        return self.has_passed(instant) & (F.unix_micros(instant) >= self.previous_watermark)
+    def had_passed(self, instant: Column | str) -> Column:
+        """Whether the results up to `instant` were due before this micro-batch."""
+        return F.unix_micros(instant) < self.before.watermark
 
 
 # From the new rows of a micro-batch to the results that are due in it.
@@ -91,40 +130,44 @@ Step = Callable[[DataFrame, Carry], DataFrame]
 
 
 class CarryStore:
-    """The watermark and the kept tables of each micro-batch, saved together or not at all."""
+    """The progress and the kept tables of each micro-batch, saved together or not at all."""
 
     _SUMMARY = "summary.json"
 
     def __init__(self, folder: BatchFolder):
         self._folder = folder
 
-    def load(self, batch_id: int) -> tuple[int, dict[str, DataFrame]]:
-        """What the micro-batch before `batch_id` left."""
-        if batch_id == 0:
-            return BEGINNING, {}
-        folder = self._folder.batch(batch_id - 1)
-        summary = self._summary(batch_id - 1)
-        tables = {
-            name: folder.spark.read.schema(schema).parquet((folder / name).uri)
-            for name, schema in summary["tables"].items()
-        }
-        return summary["watermark"], tables
-
-    def first_watermark(self, batch_id: int, watermark: int) -> int:
-        """`watermark`, unless an earlier attempt at the batch has already used another one."""
+    def open(self, batch: DataFrame, batch_id: int, last_close: Column, delay: int) -> Carry:
+        """The carry for a micro-batch of rows and ticks, whose results trail by `delay`."""
+        before, tables = self._load(batch_id - 1) if batch_id else (Progress(), {})
+        is_row, arrival = ~F.col(IS_TICK), F.unix_micros(ARRIVAL)
+        n_rows, first_arrival, *after = batch.agg(
+            F.count_if(is_row),
+            F.least(F.min(F.when(is_row, arrival)), F.lit(END)),
+            F.greatest(F.max(arrival) - delay, F.lit(before.watermark)),
+            F.greatest(F.max(F.when(is_row, F.unix_micros(last_close))), F.lit(before.last_close)),
+        ).first()
+        # A second attempt at a batch has to agree with the first, whatever its delay.
         attempted = self._folder.batch(batch_id).exists()
-        return self._summary(batch_id)["watermark"] if attempted else watermark
+        after = self._load(batch_id)[0] if attempted else Progress(*after)
+        return Carry(n_rows, first_arrival, before, after, tables)
 
     def save(self, batch_id: int, carry: Carry) -> None:
-        kept = {} if carry.is_final else {name: table.kept for name, table in carry.tables.items()}
+        kept = {name: table.kept for name, table in carry.kept_tables().items()}
         schemas = {name: rows.schema.toDDL() for name, rows in kept.items()}
         with self._folder.writing(batch_id) as draft:
             for name, rows in kept.items():
                 rows.write.parquet((draft.path / name).uri)
-            summary = {"watermark": carry.watermark, "tables": schemas}
+            summary = {"progress": carry.after, "tables": schemas}
             (draft.path / self._SUMMARY).write_line(json.dumps(summary))
         # Until Spark has committed this batch it may replay it, which needs the one before.
         self._folder.forget_before(batch_id - 1)
 
-    def _summary(self, batch_id: int) -> dict:
-        return json.loads((self._folder.batch(batch_id) / self._SUMMARY).read_line())
+    def _load(self, batch_id: int) -> tuple[Progress, dict[str, DataFrame]]:
+        folder = self._folder.batch(batch_id)
+        summary = json.loads((folder / self._SUMMARY).read_line())
+        tables = {
+            name: folder.spark.read.schema(schema).parquet((folder / name).uri)
+            for name, schema in summary["tables"].items()
+        }
+        return Progress(*summary["progress"]), tables

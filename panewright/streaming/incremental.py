@@ -1,7 +1,8 @@
 """Order-dependent operators, advanced by one micro-batch at a time.
 
 Each takes the new rows and the `Carry`, returns the results that have just become due, and keeps
-only what later results need.
+only what later results need. A row that trails the watermark is taken like any other, unless it
+would change a result that has left or its window is no longer remembered.
 """
 
 from collections.abc import Sequence
@@ -10,17 +11,17 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panewright.functions.clock import ARRIVAL, add_seconds
+from panewright.functions.clock import ARRIVAL, SEQ, add_seconds
 from panewright.operators import skew
 from panewright.operators.combiners import Measures
 from panewright.operators.joins import join_on
 from panewright.operators.open_ended_panes import OpenEndedPanes
-from panewright.operators.panes import pane_aggregate
+from panewright.operators.panes import FixedPanes
 from panewright.operators.running import top_per_group
 from panewright.operators.sessions import merge_fragments, session_fragments, session_results
 from panewright.operators.triggers import Trigger
 from panewright.operators.windows import Session, Sliding, is_too_late
-from panewright.streaming.carry import Carry
+from panewright.streaming.carry import BEGINNING, Carry
 
 
 def fired_panes(
@@ -29,25 +30,44 @@ def fired_panes(
     keys: Sequence[str],
     window: Sliding,
     trigger: Trigger,
-    value: str | None = None,
+    value: str | Measures | None = None,
     time_col: str = ARRIVAL,
     lateness: int = 0,
 ) -> DataFrame:
-    """`pane_aggregate` on a stream. A row is kept until the last of its windows has expired."""
-    open_windows = carry.table("open_windows")
-    rows = open_windows.resume(rows)
-    expiry = add_seconds(window.last_end(time_col), lateness)
-    open_windows.keep(rows.where(~carry.has_passed(expiry)))
+    """`pane_aggregate` on a stream. An open window keeps its last pane and its unreported rows."""
+    rule = FixedPanes(keys, window, trigger, value, time_col, lateness).for_rows(rows)
+    unreported, last_panes = carry.table("unreported"), carry.table("last_panes")
+    group, expiry = rule.group, add_seconds("window_end", lateness)
+    rows = _after_panes(rule.assign(rows), carry, last_panes.earlier, group, expiry)
+    if trigger.once and last_panes.earlier is not None:
+        rows = join_on(rows, last_panes.earlier, group, "left_anti")
+    rows = unreported.resume(rows)
     settled = rows.where(carry.has_passed(ARRIVAL))
-    crowded = _is_crowded(settled, carry, [*keys, window.last_end(time_col)])
-    panes = pane_aggregate(settled, keys, window, trigger, value, time_col, lateness, crowded)
-    return panes.where(carry.is_due("fire_ts"))
+    rule = replace(rule, crowded=_is_crowded(settled, carry, group))
+    due = rule.cut(settled).where(carry.has_passed("fire_ts"))
+    fired = carry.reused(rule.continued(due, last_panes.earlier))
+    if carry.closes_all:
+        return rule.finished(fired)
+
+    is_open = ~carry.has_passed(expiry)
+    newest = _newest(fired.where(is_open), group).select(*group, F.struct("*").alias("pane"))
+    placed = carry.reused(join_on(rule.number(rows.where(is_open)), newest, group, "left"))
+    beyond = F.col("row_number") - F.col("pane.last_row_number")
+    waits = beyond.isNull() if trigger.once else beyond.isNull() | (beyond > 0)
+    unreported.keep(placed.where(waits).select(rows.columns))
+    renewed = placed.where(beyond == 0).select("pane.*", F.col(SEQ).alias("last_seq"))
+    last_panes.keep(_newest(last_panes.resume(renewed).where(is_open), group))
+    return rule.finished(fired)
 
 
 def fired_open_ended_panes(rows: DataFrame, carry: Carry, rule: OpenEndedPanes) -> DataFrame:
     """`OpenEndedPanes` on a stream. A key keeps its last pane and the rows not yet reported."""
-    unreported, last_panes = carry.table("unreported"), carry.table("last_panes")
-    rows = unreported.resume(rows)
+    unreported = carry.table("unreported")
+    last_panes = carry.table("last_panes", lasting=not rule.gap)
+    # A session fires at least once in `count` gaps. The one window of all time never expires.
+    memory = rule.gap and rule.count * rule.gap
+    expiry = memory and add_seconds(ARRIVAL, memory)
+    rows = unreported.resume(_after_panes(rows, carry, last_panes.earlier, rule.keys, expiry))
     settled = rows.where(carry.has_passed(ARRIVAL))
     rule = replace(rule, crowded=_is_crowded(settled, carry, [rule.slot()]))
     numbered = carry.reused(rule.number(settled, last_panes.earlier))
@@ -59,15 +79,56 @@ def fired_open_ended_panes(rows: DataFrame, carry: Carry, rule: OpenEndedPanes)
     waiting = join_on(numbered, still_open, pane, "left_semi").select(rows.columns)
     unreported.keep(waiting.unionByName(rows.where(~carry.has_passed(ARRIVAL))))
 
-    newest_first = [F.desc("window_start"), F.desc("pane_index")]
-    newest = top_per_group(last_panes.resume(fired), rule.keys, newest_first, 1).drop("place")
-    if rule.gap:
-        # A session that has fired nothing for `count` gaps has ended.
-        newest = newest.where(~carry.has_passed(add_seconds("last_ts", rule.count * rule.gap)))
+    newest = _newest(last_panes.resume(fired), rule.keys)
+    if memory:
+        newest = newest.where(~carry.has_passed(add_seconds("last_ts", 2 * memory)))
     last_panes.keep(newest)
     return fired
 
 
+class OpenSessions:
+    """The sessions of a step, as fragments with `first_ts` and `last_ts`.
+
+    A session closes `gap` and `hold` seconds after its last row. It is remembered for one gap
+    more, which is as long as a row that is young enough to open a session could fall into it.
+    """
+
+    def __init__(self, carry: Carry, keys: Sequence[str], gap: int, hold: int = 0):
+        self._carry, self._keys, self._gap, self._wait = carry, keys, gap, gap + hold
+        self._table = carry.table("sessions")
+        self._was_closed = carry.had_passed(add_seconds("last_ts", self._wait))
+
+    def admit(self, rows: DataFrame, time_col: str = ARRIVAL) -> DataFrame:
+        """The rows that lie after their key's closed sessions."""
+        time, known = F.col(time_col), self._table.earlier
+        if known is not None:
+            closed_end = F.when(self._was_closed, add_seconds("last_ts", self._gap))
+            known = known.groupBy(*self._keys).agg(
+                F.max(closed_end).alias("_closed_until"), F.min("first_ts").alias("_open_since")
+            )
+        within_open = F.when(time >= F.col("_open_since"), False)
+        conflicts = F.coalesce(time < F.col("_closed_until"), within_open)
+        expired = self._carry.had_passed(add_seconds(time, self._wait))
+        return self._carry.admit(rows, expired, known, self._keys, conflicts)
+
+    def resume(self, fragments: DataFrame) -> DataFrame:
+        """New `fragments` together with those of the open sessions."""
+        earlier = self._table.earlier
+        if earlier is None:
+            return fragments
+        return fragments.unionByName(earlier.where(~self._was_closed))
+
+    def close(self, sessions: DataFrame) -> DataFrame:
+        """Of the merged `sessions`, those that close now."""
+        carry, earlier = self._carry, self._table.earlier
+        known = sessions = carry.reused(sessions)
+        if earlier is not None:
+            known = sessions.unionByName(earlier.where(self._was_closed))
+        forgotten = carry.has_passed(add_seconds("last_ts", self._wait + self._gap))
+        self._table.keep(known.where(~forgotten))
+        return sessions.where(carry.has_passed(add_seconds("last_ts", self._wait)))
+
+
 def closed_sessions(
     rows: DataFrame,
     carry: Carry,
@@ -81,20 +142,49 @@ def closed_sessions(
     hold = 0
     if time_col != ARRIVAL:
         rows, hold = rows.where(~is_too_late(window, time_col, lateness)), window.gap + lateness
-    open_sessions = carry.table("open_sessions")
-    fragments = open_sessions.resume(session_fragments(rows, keys, window.gap, measures, time_col))
-    sessions = carry.reused(merge_fragments(fragments, keys, window.gap, measures))
-    closed = carry.has_passed(add_seconds("last_ts", window.gap + hold))
-    open_sessions.keep(sessions.where(~closed))
-    return session_results(sessions.where(closed), keys, window.gap, measures)
-
-
-def first_deliveries(rows: DataFrame, carry: Carry) -> DataFrame:
-    """Each row once. Copies share their arrival time, so all are in when that time has passed."""
-    unsettled = carry.table("unsettled")
-    rows = unsettled.resume(rows)
-    unsettled.keep(rows.where(~carry.has_passed(ARRIVAL)))
-    return rows.where(carry.has_passed(ARRIVAL)).distinct()
+    sessions = OpenSessions(carry, keys, window.gap, hold)
+    fresh = session_fragments(sessions.admit(rows, time_col), keys, window.gap, measures, time_col)
+    closed = sessions.close(merge_fragments(sessions.resume(fresh), keys, window.gap, measures))
+    return session_results(closed, keys, window.gap, measures)
+
+
+def first_deliveries(rows: DataFrame, carry: Carry, memory: int) -> DataFrame:
+    """Each row once. A `seq` is remembered for `memory` seconds behind the watermark."""
+    seen, forgotten = carry.table("seen"), add_seconds(ARRIVAL, memory)
+    rows = carry.admit(rows, carry.had_passed(forgotten)).distinct()
+    if seen.earlier is not None:
+        rows = rows.join(seen.earlier, SEQ, "left_anti")
+    rows = carry.reused(rows)
+    seen.keep(seen.resume(rows.select(SEQ, ARRIVAL)).where(~carry.has_passed(forgotten)))
+    return rows
+
+
+def place_in_order(arrival: Column, seq: Column | None = None) -> Column:
+    """A row's place in the order of arrival; without a `seq`, the place before all of its time."""
+    first = F.lit(BEGINNING)
+    return F.struct(arrival.alias(ARRIVAL), F.coalesce(F.lit(seq), first).alias(SEQ))
+
+
+def _after_panes(
+    rows: DataFrame,
+    carry: Carry,
+    last_panes: DataFrame | None,
+    group: Sequence[str],
+    expiry: Column | None,
+) -> DataFrame:
+    """The rows that come after the last row of a pane that was full, or after a timer."""
+    if last_panes is not None:
+        filled_by = F.when(F.col("fire_reason").endswith("count"), F.col("last_seq"))
+        reported = place_in_order(F.col("fire_ts"), filled_by).alias("_reported_until")
+        last_panes = last_panes.select(*group, reported)
+    conflicts = place_in_order(F.col(ARRIVAL), F.col(SEQ)) < F.col("_reported_until")
+    expired = F.lit(False) if expiry is None else carry.had_passed(expiry)
+    return carry.admit(rows, expired, last_panes, group, conflicts)
+
+
+def _newest(panes: DataFrame, group: Sequence[str]) -> DataFrame:
+    newest_first = [F.desc("window_start"), F.desc("pane_index")]
+    return top_per_group(panes, group, newest_first, 1).drop("place")
 
 
 def _is_crowded(rows: DataFrame, carry: Carry, group: Sequence[Column | str]) -> bool:

@@ -4,36 +4,55 @@ The output folder of a run holds
 
     results/      the typed result rows
     messages/     one UTF-8 `value` per published message, for jobs that publish text
-    checkpoints/  Spark's checkpoints, the carried tables and the end-of-input mark
+    stragglers/   the rows, if any, that came after a result which should hold them had left
+    checkpoints/  Spark's checkpoints, the carried tables and the ticks
 
-Results and messages are Parquet, and another job can read either as a stream.
+The first three are Parquet, and another job can read each as a stream.
 """
 
 import logging
+import time
+import uuid
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from panewright.functions.clock import ARRIVAL, MICROS
-from panewright.session import REQUIRED_SETTINGS, file_defaults, starting_queries
+from panewright.operators.windows import Closing
+from panewright.session import REQUIRED_SETTINGS, file_defaults, parallelism, starting_queries
 from panewright.sources.disorder import file_disorder
 from panewright.sources.tables import Table
 from panewright.storage import SharedPath, cached, output_folder
-from panewright.streaming.carry import END, Carry, CarryStore, Step
-from panewright.streaming.options import DEFAULT_OPTIONS, Mode, RunOptions
+from panewright.streaming import checkpoint
+from panewright.streaming.carry import Carry, CarryStore, Step
+from panewright.streaming.options import DEFAULT_OPTIONS, USUAL_DISORDER, Mode, RunOptions
 from panewright.streaming.sinks import BatchFolder, Publisher
-from panewright.streaming.ticks import END_OF_INPUT_US, IS_TICK, Ticks, without_ticks
+from panewright.streaming.ticks import IS_TICK, HighWaterMark, with_ticks, without_ticks
 
 logger = logging.getLogger(__name__)
 
-# How often a running query is checked for rows that its watermark has dropped.
-WATCH_SECONDS = 5
+# A backlog is read in micro-batches of this size per core, which bounds what is cached and held.
+BATCH_BYTES_PER_CORE = 2**30
 
+# Spark's watermark counts whole milliseconds.
+_MILLISECOND = 1000
 
-class StragglerError(RuntimeError):
-    """Input came so far out of order that results which should hold it were already published."""
+_PROGRESS = "progress"
+
+
+class UnreadableFilesError(ValueError):
+    """A strict run found entries in its source folder that Spark does not read."""
+
+
+class _FileFeed(NamedTuple):
+    table: Table
+    path: SharedPath
+    size: int
 
 
 class Job:
@@ -43,45 +62,78 @@ class Job:
         self.spark, self.data_dir, self.options = spark, data_dir, options
         self.folder = output_folder(spark, options.output)
         self._checkpoints = self.folder / "checkpoints"
-        self._ticks = Ticks(self.folder, options.heartbeat)
+        self._stragglers = BatchFolder(self.folder / "stragglers")
+        self._ticks = HighWaterMark(self._checkpoints / "ticks")
+        self._last_arrival = HighWaterMark(self._checkpoints / "last_arrival")
+        self._last_close = HighWaterMark(self._checkpoints / "last_close")
         self._writers: dict[str, DataStreamWriter] = {}
-        self._disorder = options.max_disorder
-        self._unmeasured: list[Table] = []
-        self._backlog_bytes = 0
+        self._feeds: list[_FileFeed] = []
+        self._closing: Closing | None = None
+        self._delay: int | None = None
+        self._batch_bytes = BATCH_BYTES_PER_CORE * parallelism(spark)
         self._reads_all_at_once = options.files_per_batch is None
+        self._foresees = self._input_has_ended = False
 
     def load(self, table: Table) -> DataFrame:
         """A table as a batch."""
-        source = self._source(table)
-        return source if isinstance(source, DataFrame) else table.read(self.spark, source)
+        source = self.source(table)
+        if isinstance(source, DataFrame):
+            return source
+        self.report_unreadable(table)
+        return table.read(self.spark, source)
 
     def read(self, table: Table) -> DataFrame:
-        """A table as a stream or, in batch mode, as a batch."""
-        source = self._source(table)
-        if isinstance(source, DataFrame) or self.options.mode == Mode.BATCH:
+        """A feed as a stream or, in batch mode, as a batch."""
+        spark, options, source = self.spark, self.options, self.source(table)
+        is_batch = options.mode == Mode.BATCH
+        if options.connector and table.name not in options.sources:
+            self._reads_all_at_once = False
+            return table.connect(spark.read if is_batch else spark.readStream, options.connector)
+        if is_batch or isinstance(source, DataFrame):
             self._reads_all_at_once = False
             return self.load(table)
-        if self.options.files_per_batch:
-            self._unmeasured.append(table)
-        elif self.options.mode == Mode.DRAIN:
-            self._backlog_bytes += SharedPath(self.spark, source).size()
-        return table.read_stream(self.spark, source, self.options.files_per_batch)
-
-    def watermarked(self, rows: DataFrame) -> DataFrame:
-        """`rows` with a watermark on `arrival_ts`, which the job's ticks move too."""
+        self.report_unreadable(table)
+        path = SharedPath(spark, source)
+        self._feeds.append(feed := _FileFeed(table, path, path.size()))
+        self._reads_all_at_once &= feed.size <= self._batch_bytes
+        return table.read_stream(spark, source, options.files_per_batch, self._batch_bytes)
+
+    def report_unreadable(self, table: Table) -> None:
+        """Warn of input that Spark passes over or, in a strict run, fail."""
+        if entries := table.unreadable(SharedPath(self.spark, self.source(table))):
+            problem = f"Spark does not read names that begin with _ or .: {', '.join(entries)}"
+            if self.options.strict:
+                raise UnreadableFilesError(problem)
+            logger.warning(problem)
+
+    def source(self, table: Table) -> str | DataFrame:
+        """The path or the DataFrame that stands for a table."""
+        sources = self.options.sources
+        return sources[table.name] if table.name in sources else table.path(self.data_dir)
+
+    def watermarked(self, rows: DataFrame, closing: Closing, foresee: bool = True) -> DataFrame:
+        """`rows` with a watermark on `arrival_ts`, which the job's ticks move too.
+
+        `closing` is that of the windows to follow, in terms of the columns of the unparsed feed.
+        A drain looks the last one up there, which saves two micro-batches, unless it must not
+        `foresee` rows that the job leaves out.
+        """
         if not rows.isStreaming:
             return rows
         delay = f"{self._watermark_delay()} seconds"
-        return without_ticks(self._ticks.mix_into(rows).withWatermark(ARRIVAL, delay))
+        return without_ticks(self._with_ticks(rows, closing, foresee).withWatermark(ARRIVAL, delay))
 
-    def add_table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def end_of_input(self) -> int | None:
+        """Once a drain has read everything, the last arrival among the rows, in microseconds."""
+        return self._last_arrival.value() if self._input_has_ended else None
+
+    def add_table(self, name: str, rows: DataFrame) -> None:
         """Append `rows` to the Parquet table `name` in the output folder, exactly once."""
         path = (self.folder / name).uri
         if rows.isStreaming:
-            writer = rows.writeStream.format("parquet").option("path", path)
-            self._writers[name] = writer.partitionBy(*partition_by)
+            self._writers[name] = rows.writeStream.format("parquet").option("path", path)
         else:
-            rows.write.partitionBy(*partition_by).parquet(path)
+            rows.write.parquet(path)
 
     def read_table(self, name: str, like: DataFrame) -> DataFrame:
         """The table `name` in the output folder, which has the columns of `like`."""
@@ -102,11 +154,15 @@ class Job:
 
     def run(self) -> None:
         """Run the streaming tables and sinks that were added. A live job returns when stopped."""
-        if self.options.mode == Mode.DRAIN and self._ticks.in_use:
-            if not self._reads_all_at_once:
-                self._run_queries()
-            self._ticks.mark_end_of_input()
+        drains = self.options.mode == Mode.DRAIN and self._closing is not None
+        if drains and self._foresees and self._reads_all_at_once:
+            closes = (self.load(feed.table).select(self._closing.last) for feed in self._feeds)
+            last = reduce(DataFrame.union, closes).toDF("close").agg(F.unix_micros(F.max("close")))
+            self._ticks.raise_to(self._tick_after(last.first()[0]))
         self._run_queries()
+        if drains and self._ticks.raise_to(self._tick_after(self._last_close.value())):
+            self._input_has_ended = True
+            self._run_queries()
 
     def publish(
         self,
@@ -121,18 +177,30 @@ class Job:
         """
         publisher = Publisher(self.folder, message, self.options.second_sink)
 
-        def finish_and_write(batch: DataFrame, batch_id: int) -> None:
+        def write(batch: DataFrame, batch_id: int) -> None:
+            self._set_aside(batch_id, self._dropped_rows(batch_id))
+            if not finish:
+                publisher.write(batch, batch_id)
+                return
             with cached(batch):
                 publisher.write(finish(batch), batch_id)
 
-        self.add_sink("results", rows, finish_and_write if finish else publisher.write)
+        self.add_sink("results", rows, write)
         self.run()
-        return publisher.results(lambda: finish(self._empty(rows)) if finish else rows)
+        return publisher.results(lambda: finish(self.no_rows(rows)) if finish else rows)
 
     def publish_steps(
-        self, rows: DataFrame, step: Step, message: Column | None = None
+        self,
+        rows: DataFrame,
+        step: Step,
+        closing: Closing,
+        message: Column | None = None,
+        foresee: bool = True,
     ) -> DataFrame:
-        """Like `publish`, for results that `step` computes from new rows and carried tables."""
+        """Like `publish`, for results that `step` computes from new rows and carried tables.
+
+        `closing` and `foresee` are those of `watermarked`.
+        """
         if not rows.isStreaming:
             with cached(rows):
                 return self.publish(step(rows, Carry(rows.count())), message)
@@ -140,57 +208,99 @@ class Job:
         store = CarryStore(BatchFolder(self._checkpoints / "carry"))
 
         def write(batch: DataFrame, batch_id: int) -> None:
-            previous, tables = store.load(batch_id)
-            fresh = batch.where(~F.col(IS_TICK) & (F.unix_micros(ARRIVAL) >= previous))
+            delay = self._watermark_delay() * MICROS
+            with cached(batch), store.open(batch, batch_id, closing.last, delay) as carry:
+                results = step(batch.where(~F.col(IS_TICK)).drop(IS_TICK), carry)
+                store.save(batch_id, carry)
+                self._set_aside(batch_id, carry.stragglers)
+                publisher.write(results, batch_id)
+
+        self.add_sink("results", self._with_ticks(rows, closing, foresee), write)
+        self.run()
+        return publisher.results(lambda: step(self.no_rows(rows), Carry(n_rows=0)))
+
+    def split(
+        self,
+        rows: DataFrame,
+        tables: Callable[[DataFrame], Mapping[str, DataFrame]],
+        partition_by: Sequence[str] = (),
+    ) -> dict[str, DataFrame]:
+        """Run the job, append what `tables` makes of each micro-batch, and return those tables.
+
+        `rows` are computed once for all. A table that has the `partition_by` columns is divided by
+        them.
+        """
+        templates = tables(self.no_rows(rows))
+        folders = {
+            name: BatchFolder(self.folder / name, [c for c in partition_by if c in like.columns])
+            for name, like in templates.items()
+        }
+
+        def write(batch: DataFrame, batch_id: int) -> None:
             with cached(batch):
-                watermark, n_rows = self._inspect(batch, previous)
-                watermark = store.first_watermark(batch_id, watermark)
-                with Carry(n_rows, previous, watermark, tables) as carry:
-                    results = step(fresh.drop(IS_TICK), carry)
-                    store.save(batch_id, carry)
-                    publisher.write(results, batch_id)
-
-        self.add_sink("results", self._ticks.mix_into(rows), write)
+                for name, part in tables(batch).items():
+                    folders[name].write(batch_id, part)
+
+        self.add_sink("tables", rows, write)
         self.run()
-        return publisher.results(lambda: step(self._empty(rows), Carry(n_rows=0)))
+        return {name: folders[name].read(like.schema.toDDL()) for name, like in templates.items()}
 
-    def _source(self, table: Table) -> str | DataFrame:
-        sources = self.options.sources
-        return sources[table.name] if table.name in sources else table.path(self.data_dir)
+    def no_rows(self, like: DataFrame) -> DataFrame:
+        """An empty batch with the columns of `like`."""
+        row = F.lit(None).cast(like.schema).alias("row")
+        return self.spark.range(0).select(row).select("row.*")
+
+    def _with_ticks(self, rows: DataFrame, closing: Closing, foresee: bool) -> DataFrame:
+        """`rows` and the job's ticks. Each micro-batch reports its last arrival and close."""
+        self._closing, self._foresees = closing, foresee
+        arrival, close = (F.unix_micros(F.max(instant)) for instant in (ARRIVAL, closing.last))
+        name = f"{_PROGRESS}-{uuid.uuid4().hex}"
+        observed = rows.observe(name, arrival.alias("arrival"), close.alias("close"))
+        return with_ticks(observed, self._ticks)
 
-    def _empty(self, like: DataFrame) -> DataFrame:
-        return self.spark.createDataFrame([], like.schema)
+    def _tick_after(self, close: int | None) -> int | None:
+        """The tick that takes the watermark just past `close`."""
+        return None if close is None else close + self._watermark_delay() * MICROS + _MILLISECOND
 
     def _watermark_delay(self) -> int:
         """Seconds by which the watermark trails. Files read in several batches may need more."""
-        while self._unmeasured:
-            self._disorder = max(self._disorder, file_disorder(self.load(self._unmeasured.pop())))
-        return self._disorder
-
-    def _inspect(self, batch: DataFrame, watermark: int) -> tuple[int, int]:
-        """The watermark of a step after `batch`, and the number of rows in it."""
-        arrival = F.unix_micros(ARRIVAL)
-        stragglers = F.count_if(~F.col(IS_TICK) & (arrival < watermark))
-        n_rows, reached, n_stragglers = batch.agg(F.count("*"), F.max(arrival), stragglers).first()
-        self._report_stragglers(n_stragglers)
-        if reached == END_OF_INPUT_US:
-            watermark = END
-        elif n_rows:
-            watermark = max(watermark, reached - self._watermark_delay() * MICROS)
-        return watermark, n_rows
-
-    def _run_queries(self, required: Mapping[str, str] = REQUIRED_SETTINGS) -> list[StreamingQuery]:
+        if self._delay is None:
+            paced = [] if self._reads_all_at_once else self._feeds
+            needed = (file_disorder(self.load(feed.table)) for feed in paced)
+            self._delay = max([self.options.max_disorder or USUAL_DISORDER, *needed])
+        return self._delay
+
+    def _dropped_rows(self, batch_id: int) -> list[DataFrame]:
+        """The rows of a micro-batch's files for which Spark has closed a window already."""
+        if not (self._closing and self._feeds):
+            return []
+        log = self._checkpoints / "results"
+        watermark = F.timestamp_micros(F.lit(checkpoint.dropping_watermark(log, batch_id)))
+        # The first test adds nothing to the second, but lets the scan skip whole row groups.
+        dropped = (F.col(ARRIVAL) <= watermark) & (self._closing.first <= watermark)
+        paths = checkpoint.input_files(log, batch_id)
+        return [
+            self.spark.read.schema(feed.table.schema).parquet(*own).where(dropped)
+            for feed in self._feeds
+            if (own := feed.path.patterns_within(paths))
+        ]
+
+    def _set_aside(self, batch_id: int, stragglers: list[DataFrame]) -> None:
+        union = partial(DataFrame.unionByName, allowMissingColumns=True)
+        if stragglers and self._stragglers.write(batch_id, reduce(union, stragglers)) is not None:
+            logger.warning("rows came too late; see %s", self._stragglers.batch(batch_id).uri)
+
+    def _run_queries(self, required: Mapping[str, str] = REQUIRED_SETTINGS) -> None:
         """Run one query per streaming sink from its checkpoint. If one fails, all are stopped."""
-        queries = []
+        queries, first_batch = [], sum(min(feed.size, self._batch_bytes) for feed in self._feeds)
         with file_defaults(self._checkpoints):
             try:
-                with starting_queries(self.spark, required, self._backlog_bytes):
+                with starting_queries(self.spark, required, first_batch):
                     queries.extend(map(self._start, self._writers))
                 self._watch(queries)
             finally:
                 for query in queries:
                     query.stop()
-        return queries
 
     def _start(self, name: str) -> StreamingQuery:
         writer = self._writers[name].option("checkpointLocation", (self._checkpoints / name).uri)
@@ -199,27 +309,46 @@ class Job:
         return writer.trigger(availableNow=True).start()
 
     def _watch(self, queries: list[StreamingQuery]) -> None:
-        """Wait until all queries have ended, and see that the watermark drops no row unnoticed."""
-        checked = dict.fromkeys(queries, -1)
-        while checked:
-            for query, last in list(checked.items()):
-                ended = query.awaitTermination(WATCH_SECONDS)
+        """Wait until all queries have ended. Meanwhile follow their progress and keep the beat."""
+        followed, last_input = dict.fromkeys(queries, -1), time.monotonic()
+        while followed:
+            for query, last in list(followed.items()):
+                ended = query.awaitTermination(max(self.options.poll_seconds, 1))
                 for batch in query.recentProgress:
                     if batch.numInputRows and batch.batchId > last:
-                        logger.info("batch %d read %d rows", batch.batchId, batch.numInputRows)
-                        dropped = (op.numRowsDroppedByWatermark for op in batch.stateOperators)
-                        self._report_stragglers(sum(dropped))
-                        checked[query] = batch.batchId
+                        followed[query] = batch.batchId
+                        last_input = time.monotonic() if self._follow(batch) else last_input
                 if ended:
-                    del checked[query]
-
-    def _report_stragglers(self, count: int) -> None:
-        if not count:
-            return
-        problem = (
-            f"{count} rows or partial results came after their windows had closed: the input is "
-            f"more than {self._disorder} seconds out of order, follows a drain, or predates 1970"
-        )
-        if not self.options.tolerate_stragglers:
-            raise StragglerError(problem)
-        logger.warning(problem)
+                    del followed[query]
+                elif self.options.heartbeat and _is_idle(query):
+                    self._beat(round((time.monotonic() - last_input) * MICROS))
+
+    def _follow(self, batch: StreamingQueryProgress) -> bool:
+        """Note how far a micro-batch has come, and tell whether it brought rows besides ticks."""
+        logger.info("batch %d read %d rows", batch.batchId, batch.numInputRows)
+        if dropped := sum(operator.numRowsDroppedByWatermark for operator in batch.stateOperators):
+            offsets = [(source.startOffset, source.endOffset) for source in batch.sources]
+            logger.warning("%d rows or sums between %s found their window closed", dropped, offsets)
+        reached = [row for name, row in batch.observedMetrics.items() if name.startswith(_PROGRESS)]
+        for arrival, close in reached:
+            self._last_arrival.raise_to(arrival)
+            self._last_close.raise_to(close)
+        return any(arrival is not None for arrival, _ in reached)
+
+    def _beat(self, idle_micros: int) -> None:
+        """Let the clock run on from the last arrival, for as long as a window is open."""
+        arrival, limit = self._last_arrival.value(), self._tick_after(self._last_close.value())
+        if arrival is not None and limit is not None:
+            self._ticks.raise_to(min(arrival + idle_micros, limit))
+
+
+def has_open_windows(output: SharedPath) -> bool:
+    """Whether the last run into this output folder stopped before all its windows had closed."""
+    marks = (HighWaterMark(output / "checkpoints" / name) for name in ("ticks", "last_close"))
+    tick, close = (mark.value() for mark in marks)
+    return close is not None and (tick is None or tick <= close)
+
+
+def _is_idle(query: StreamingQuery) -> bool:
+    status = query.status
+    return status["message"].startswith("Waiting") and not status["isDataAvailable"]

@@ -1,18 +1,24 @@
 """How and where a job runs."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from enum import StrEnum
+from typing import Self
 
 from pyspark.sql import DataFrame
 
+from panewright.sources.tables import Connector
 from panewright.streaming.sinks import Sink, console
 
+# Seconds that results wait for messages out of order: usually, and in jobs whose point is speed.
+USUAL_DISORDER = 20
+PROMPT_DISORDER = 2
+
 
 class Mode(StrEnum):
     """When a job stops."""
 
-    # Stream what there is and then close every window, because no more input will come.
+    # Stream what there is and then close every open window. The next start goes on after those.
     DRAIN = "drain"
     # Stream what there is and stop. Open windows wait in the checkpoint for the next start.
     CATCH_UP = "catch-up"
@@ -31,33 +37,40 @@ class RunOptions:
             one again. By default each run gets a new folder under `spark.checkpoint.dir`.
         mode: See `Mode`.
         sources: Replaces tables of the data folder, by name, with a path or an open DataFrame.
-        strict: Fail at a malformed line instead of dropping it.
+        connector: Supplies the job's feed, unless `sources` names it.
+        strict: Fail at a malformed line or an unreadable file, instead of going on without.
         max_disorder: Seconds by which a message may trail the latest one read so far. Results wait
             that long. It is raised as far as needed for the files that are there at the start.
-        tolerate_stragglers: Log, instead of failing, when input comes later still and is left out.
-        files_per_batch: Most files per micro-batch; by default all that are there.
+        files_per_batch: Most files per micro-batch; by default a gigabyte of them per core.
         poll_seconds: Pause between the micro-batches of a live job.
-        heartbeat: Let the wall clock close the windows of a live job while its input is idle.
+        heartbeat: Let a live job's clock run on in real time while its input is idle.
         second_sink: Also receives each batch of published messages, at least once.
+
+    Where `max_disorder` or `heartbeat` is None, the job decides.
     """
 
     output: str | None = None
     mode: Mode = Mode.DRAIN
     sources: Mapping[str, str | DataFrame] = field(default_factory=dict)
+    connector: Connector | None = None
     strict: bool = False
-    max_disorder: int = 20
-    tolerate_stragglers: bool = False
+    max_disorder: int | None = None
     files_per_batch: int | None = None
     poll_seconds: int = 1
-    heartbeat: bool = False
+    heartbeat: bool | None = None
     second_sink: Sink | None = console
 
     def __post_init__(self):
         Mode(self.mode)
-        if self.max_disorder < 1:
+        if self.max_disorder is not None and self.max_disorder < 1:
             raise ValueError("max_disorder must be at least 1, or tied arrivals could be split")
-        if self.heartbeat and (self.mode != Mode.LIVE or self.files_per_batch):
-            raise ValueError("a heartbeat needs a live job that reads all files as they come")
+        if self.heartbeat and self.mode != Mode.LIVE:
+            raise ValueError("a heartbeat needs a live job")
+
+    def prompt(self) -> Self:
+        """These options, with what they leave open decided so that early panes do leave early."""
+        heartbeat = self.mode == Mode.LIVE if self.heartbeat is None else self.heartbeat
+        return replace(self, max_disorder=self.max_disorder or PROMPT_DISORDER, heartbeat=heartbeat)
 
 
 DEFAULT_OPTIONS = RunOptions()

@@ -1,22 +1,40 @@
 """Where the results of a micro-batch go."""
 
+import fcntl
+import sys
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panewright.storage import Draft, SharedPath
 
-CONSOLE_ROWS = 20
-CONSOLE_WIDTH = 120
-
 Sink = Callable[[DataFrame], None]
 
 
 def console(messages: DataFrame) -> None:
-    """Show a micro-batch the way Spark's console sink does: its first rows."""
-    messages.show(CONSOLE_ROWS, truncate=CONSOLE_WIDTH)
+    """Print every message whole, one per line, from the tasks that hold them.
+
+    Spark passes what tasks print on to the standard error of their executor. That is the terminal
+    for a local session, and the executor's log on a cluster.
+    """
+
+    def show(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lines = "".join(f"{message}\n" for message in batch[0].to_pylist())
+            # An executor's tasks share one pipe, in which long writes would otherwise be mixed.
+            fcntl.lockf(sys.stderr, fcntl.LOCK_EX)
+            try:
+                with open(sys.stderr.fileno(), "wb", closefd=False) as pipe:
+                    pipe.write(lines.encode())
+            finally:
+                fcntl.lockf(sys.stderr, fcntl.LOCK_UN)
+        yield from ()
+
+    messages.mapInArrow(show, messages.schema).write.format("noop").mode("append").save()
 
 
 def connector(name: str, options: Mapping[str, str]) -> Sink:
@@ -30,20 +48,21 @@ class BatchFolder:
     A batch is written under a hidden name and then renamed, so readers never see part of it, and
     a batch that is replayed after a crash changes nothing. Like a streaming checkpoint, this needs
     a file system that renames atomically.
-    """
 
-    _PREFIX = "batch-"
+    With `partition_by`, the batches are named as partitions too, so that Spark finds those below.
+    """
 
-    def __init__(self, path: SharedPath):
-        self.path = path
+    def __init__(self, path: SharedPath, partition_by: Sequence[str] = ()):
+        self.path, self._partition_by = path, list(partition_by)
+        self._prefix = "batch=" if partition_by else "batch-"
         self._written: dict[int, Draft] = {}
 
     def batch_ids(self) -> list[int]:
-        names = (name for name in self.path.names() if name.startswith(self._PREFIX))
-        return sorted(int(name.removeprefix(self._PREFIX)) for name in names)
+        names = (name for name in self.path.names() if name.startswith(self._prefix))
+        return sorted(int(name.removeprefix(self._prefix)) for name in names)
 
     def batch(self, batch_id: int) -> SharedPath:
-        return self.path / f"{self._PREFIX}{batch_id:010d}"
+        return self.path / f"{self._prefix}{batch_id:010d}"
 
     @contextmanager
     def writing(self, batch_id: int) -> Iterator[Draft]:
@@ -61,19 +80,21 @@ class BatchFolder:
 
         A replayed batch is computed again all the same, because that is what commits its state.
         """
+        counted = rows.observe(written := Observation(), F.count(F.lit(1)).alias("n_rows"))
         with self.writing(batch_id) as draft:
-            rows.write.parquet(draft.path.uri)
-            if self.path.spark.read.schema(rows.schema).parquet(draft.path.uri).isEmpty():
+            counted.write.parquet(draft.path.uri, partitionBy=self._partition_by)
+            if not written.get.get("n_rows"):
                 draft.discard()
         return self.read(rows.schema, [batch_id]) if self.batch(batch_id).exists() else None
 
     def read(self, schema: StructType | str, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all."""
-        reader = self.path.spark.read.schema(schema).option("recursiveFileLookup", True)
-        if batch_ids is None:
-            self.path.make_folder()
-            return reader.parquet(self.path.uri)
-        return reader.parquet(*(self.batch(batch_id).uri for batch_id in batch_ids))
+        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        layout = {"basePath": self.path.uri, "recursiveFileLookup": not self._partition_by}
+        self.path.make_folder()
+        folders = [self.path] if batch_ids is None else map(self.batch, batch_ids)
+        reader = self.path.spark.read.schema(schema).options(**layout)
+        return reader.parquet(*(folder.uri for folder in folders)).select(*schema.names)
 
     def forget_before(self, batch_id: int) -> None:
         """Remove the batches before `batch_id` that this run wrote. Those of other runs stay."""

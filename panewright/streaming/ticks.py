@@ -2,58 +2,66 @@
 
 A watermark moves only with rows, so on its own a stream would never close its last windows, nor
 any while it is idle. Ticks are mixed into the stream to move it, and taken out again afterwards.
+They never take it beyond the last window that is open, so later input finds its windows untouched.
 """
 
 import uuid
+from collections import deque
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panewright.functions.clock import ARRIVAL, MICROS
+from panewright.functions.clock import ARRIVAL
 from panewright.storage import Draft, SharedPath
 
 IS_TICK = "_is_tick"
 
-# The tick that marks the end of the input lies in the year 100,000, after every window.
-END_OF_INPUT_US = 3_093_527_980_800 * MICROS
 
+class HighWaterMark:
+    """The greatest of the numbers that this run and earlier ones have noted, each as a file."""
 
-class Ticks:
-    """The ticks of one job: a mark for the end of its input and, if wanted, one per second."""
+    _FILES_KEPT = 3
 
-    def __init__(self, output: SharedPath, heartbeat: bool = False):
-        self._marks, self._heartbeat = output / "checkpoints" / "end_of_input", heartbeat
-        self.in_use = False
+    def __init__(self, folder: SharedPath):
+        self.folder = folder
+        self._own: deque[Draft] = deque()
 
-    def mix_into(self, rows: DataFrame) -> DataFrame:
-        """The stream `rows` and the ticks, told apart by `IS_TICK`."""
-        self.in_use = True
-        self._marks.make_folder()
-        spark = self._marks.spark
-        marks = spark.readStream.text(self._marks.uri, recursiveFileLookup=True)
-        ticks = marks.select(F.timestamp_micros(F.lit(END_OF_INPUT_US)).alias(ARRIVAL))
-        if self._heartbeat:
-            ticks = ticks.union(spark.readStream.format("rate").load().select("timestamp"))
-        # A micro-batch without ticks must have the same schema as one with them, or Spark refuses
-        # the state of one for the other. So columns that cannot be null are made to look nullable.
-        required = (field.name for field in rows.schema if not field.nullable)
-        relaxed = {name: F.when(F.isnotnull(ARRIVAL), F.col(name)) for name in required}
-        return rows.withColumns({**relaxed, IS_TICK: F.lit(False)}).unionByName(
-            ticks.withColumn(IS_TICK, F.lit(True)), allowMissingColumns=True
-        )
+    def value(self) -> int | None:
+        numbers = (name.partition("_")[0] for name in self.folder.names())
+        return max(map(int, filter(None, numbers)), default=None)
 
-    def expects_more_input(self) -> bool:
-        """Whether an earlier run has left windows open."""
-        return self._marks.exists() and not self._marks.names()
+    def note(self, number: int) -> None:
+        self._own.append(draft := Draft(self.folder))
+        draft.path.write_line(str(number))
+        draft.publish(self.folder / f"{number}_{uuid.uuid4().hex}")
+        if len(self._own) > self._FILES_KEPT:
+            self._own.popleft().discard()
 
-    def mark_end_of_input(self) -> None:
-        draft = Draft(self._marks)
-        draft.path.write_line("The input has ended.")
-        draft.publish(self._marks / f"mark-{uuid.uuid4().hex}")
+    def raise_to(self, number: int | None) -> bool:
+        """Note `number` if it is the greatest so far, and tell whether it was."""
+        current = self.value()
+        rises = number is not None and (current is None or number > current)
+        if rises:
+            self.note(number)
+        return rises
+
+
+def with_ticks(rows: DataFrame, ticks: HighWaterMark) -> DataFrame:
+    """The stream `rows` and a tick per time noted in `ticks`, told apart by `IS_TICK`."""
+    ticks.folder.make_folder()
+    noted = rows.sparkSession.readStream.text(ticks.folder.uri, recursiveFileLookup=True)
+    times = noted.select(F.timestamp_micros(F.col("value").cast("long")).alias(ARRIVAL))
+    # A micro-batch without ticks must have the same schema as one with them, or Spark refuses the
+    # state of one for the other. So columns that cannot be null are made to look nullable.
+    required = (field.name for field in rows.schema if not field.nullable)
+    relaxed = {name: F.when(F.isnotnull(ARRIVAL), F.col(name)) for name in required}
+    return rows.withColumns({**relaxed, IS_TICK: F.lit(False)}).unionByName(
+        times.withColumn(IS_TICK, F.lit(True)), allowMissingColumns=True
+    )
 
 
 def without_ticks(rows: DataFrame) -> DataFrame:
-    """Undo `Ticks.mix_into`, but not before a watermark in between has seen the ticks."""
+    """Undo `with_ticks`, but not before a watermark in between has seen the ticks."""
     # The second test is never true. Spark moves no filter through one that depends on the task, so
     # neither this filter nor a later one is pushed below the watermark.
     return rows.where(~F.col(IS_TICK) | (F.spark_partition_id() < 0)).drop(IS_TICK)

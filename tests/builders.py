@@ -20,6 +20,7 @@ _TYPES = {
     "bigint": pa.int64(),
     "binary": pa.binary(),
     "double": pa.float64(),
+    "int": pa.int32(),
     "string": pa.string(),
     "timestamp": pa.timestamp("us", "UTC"),
 }
@@ -89,6 +90,9 @@ def odd_tables() -> dict[str, list[tuple]]:
         "store_files": _files(rng, sale_text),
         "battle_files": _files(rng, battle_text),
         "events": [_event(rng, number) for number in range(200)],
+        "shared_topic": [
+            (n % 3, n // 3, at(n), rng.choice([sale_text, battle_text])(at(n))) for n in range(200)
+        ],
     }
 
 

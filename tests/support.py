@@ -93,7 +93,7 @@ class Deployment:
 
     def __init__(self, spark: SparkSession, root: Path, name: str, **parameters):
         self.spark, self.data, self.output = spark, root / "data", root / "output"
-        self._job, self._parameters = JOBS[name], parameters
+        self.name, self._job, self._parameters = name, JOBS[name], parameters
 
     def feed(self, table: str, rows: list[tuple]) -> "Deployment":
         write_table(self.data, table, rows)
@@ -110,6 +110,12 @@ class Deployment:
         published = published_messages(SharedPath(self.spark, str(self.output)))
         return sorted(row.value for row in published.collect())
 
+    def stragglers(self, column: str = "arrival_ts") -> list:
+        """The distinct values of a column among the rows that were set aside."""
+        if not any(self.output.glob("stragglers/batch-*")):
+            return []
+        return sorted({row[0] for row in rows_of(self.table("stragglers/batch-*").select(column))})
+
     @contextmanager
     def live(self, **options) -> Iterator[None]:
         """Keep the job running in another thread during the block."""

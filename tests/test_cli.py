@@ -11,9 +11,10 @@ import panewright
 from panewright import cli
 from panewright.plans.catalog import JOBS
 from panewright.plans.game.weapons_sql import WEAPON_SCORE_CLUSTER_JOB
+from panewright.sources.tables import BROKER_SCHEMA, STORE_MESSAGES
 from panewright.streaming.options import Mode
 from tests.builders import at, battle, line_of, sale_line
-from tests.support import Deployment, assert_same, rows_of, run_sql
+from tests.support import Deployment, assert_same, frame, in_order, rows_of, run_sql
 
 
 def run(spark, argv):
@@ -73,6 +74,31 @@ def test_options_reach_the_job(spark, tmp_path):
     assert "".join(part.read_text() for part in tmp_path.glob("forwarded/part-*")) == "('S9', 1)\n"
 
 
+def test_a_feed_can_come_through_any_connector(spark, tmp_path):
+    job, topic = Deployment(spark, tmp_path, "store_profit_tumbling"), tmp_path / "topic"
+    source = ["--source-format", "json", "--source-option", f"path={topic}"]
+    for offset in (1, 2):
+        record = (0, offset, at(100 * offset), sale_line(profit=offset))
+        frame(spark, [record], BROKER_SCHEMA).write.json(str(topic), mode="append")
+        run(spark, ["store_profit_tumbling", *source, "--quiet", "--output", str(job.output)])
+    assert job.messages() == ["('S1', 1)", "('S1', 2)"]
+
+
+def test_a_shared_topic_is_routed_to_feeds_that_the_live_jobs_read(spark, tmp_path):
+    # The corrupted record is made up for this test.
+    job, topic = Deployment(spark, tmp_path, "store_profit_deduplicated"), tmp_path / "topic"
+    source = ["--source-format", "orc", "--source-option", f"path={topic}"]
+    values = [sale_line(), line_of(battle()), line_of((1,) * 16), b"\xff\r\n", b"", None]
+    for partition in (0, 1):
+        records = [(partition, offset, at(1), value) for offset, value in enumerate(values)]
+        frame(spark, records, BROKER_SCHEMA).write.orc(str(topic), mode="append")
+        run(spark, ["route_shared_topic", *source, "--output", str(job.data)])
+    assert rows_of(job.run().select("n_messages")) == [(2,)]
+    for folder, expected in (("battle_messages.parquet", values[1:3]), ("quarantine", values[3:])):
+        routed = STORE_MESSAGES.read(spark, str(job.data / folder)).select("value")
+        assert rows_of(routed) == in_order(zip(expected * 2))
+
+
 def test_a_report_is_written_to_the_output(spark, tmp_path):
     job = Deployment(spark, tmp_path, "battle_points")
     job.feed("battle_history", [(1, at(0), *battle()[:14], "elsewhere", 15)])
@@ -81,14 +107,16 @@ def test_a_report_is_written_to_the_output(spark, tmp_path):
     assert rows_of(job.table("results")) == [(1, "G1,A,Ann,T1,Moths,Bow", 1, 4, 100, 105)]
 
 
-def test_a_job_runs_under_spark_submit(spark, tmp_path):
+def test_a_job_runs_under_spark_submit_and_prints_every_message_whole(spark, tmp_path):
     package = Path(panewright.__file__).parent
     with zipfile.ZipFile(tmp_path / "panewright.zip", "w") as archive:
         for module in package.rglob("*.py"):
             archive.write(module, module.relative_to(package.parent))
     job = Deployment(spark, tmp_path, "weapon_session_score")
-    job.feed("battle_messages", [(1, at(0), line_of(battle()))])
+    winners = ["A", "Ä" * 5000, *(f"U{n}" * 20 for n in range(1500))]
+    job.feed("battle_messages", [(n, at(0), line_of(battle(w))) for n, w in enumerate(winners)])
     submit = [Path(pyspark.__file__).parent / "bin" / "spark-submit", "--master", "local[2]"]
+    submit += ["--conf", "spark.log.level=ERROR"]
     application = ["--py-files", "panewright.zip", package / "__main__.py", "weapon_session_score"]
     arguments = ["--output", "output", "--source", "data", "--conf", "spark.ui.enabled=false"]
     run = subprocess.run(
@@ -100,12 +128,12 @@ def test_a_job_runs_under_spark_submit(spark, tmp_path):
         timeout=300,
     )
     assert run.returncode == 0, run.stdout + run.stderr
-    assert job.messages() == ["('G1,A,Ann,T1,Moths,Bow', 5.0)"]
-    assert job.messages()[0] in run.stdout
+    assert job.messages() == sorted(f"('G1,{w},Ann,T1,Moths,Bow', 5.0)" for w in winners)
+    assert sorted(line for line in run.stderr.splitlines() if line[:2] == "('") == job.messages()
 
 
 def test_a_sales_file_can_be_published_and_streamed(spark, tmp_path):
-    sales = [b"header\r\n", *(sale_line(profit=n) for n in range(1, 21))]
+    sales = [b"header\r\n", *(sale_line(profit=n, sold_at=n + 1) for n in range(1, 21))]
     (tmp_path / "sales.csv").write_bytes(b"".join(sales))
     job = Deployment(spark, tmp_path, "store_profit_tumbling")
     source = ["--source", "unused", "--table", f"store_files={tmp_path}/sales.csv"]

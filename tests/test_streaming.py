@@ -1,7 +1,10 @@
 """What a running job promises: when results leave, where they go, and what a crash does."""
 
-import time
+import logging
+import os
+import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -11,9 +14,9 @@ from panewright.plans.feeds.ingest import clean_messages
 from panewright.plans.feeds.relays import relay
 from panewright.sources.tables import STORE_MESSAGES
 from panewright.streaming.incremental import fired_panes
-from panewright.streaming.job import Job, StragglerError
+from panewright.streaming.job import Job
 from panewright.streaming.options import Mode, RunOptions
-from panewright.streaming.sinks import BatchFolder, console
+from panewright.streaming.sinks import BatchFolder
 from tests.builders import SECOND, at, battle, line_of, odd_tables, sale_line, write_table
 from tests.support import Deployment, assert_same, expected_sql, rows_of, run_sql, wait_for
 
@@ -30,15 +33,14 @@ def typed_sale(seq, arrives, sold, profit=1):
 
 def kept_rows(job, table):
     latest = max((job.output / "checkpoints" / "carry").glob("batch-*"))
-    return job.spark.read.parquet(str(latest / table)).count()
+    return pq.read_table(latest / table).num_rows
 
 
-def test_a_window_is_published_once_when_it_has_closed(spark, tmp_path, capsys):
+def test_a_window_is_published_once_when_it_has_closed(spark, tmp_path):
     job = Deployment(spark, tmp_path, WINDOWED)
     assert job.feed("store_messages", sales(1, 39.9)).run(Mode.CATCH_UP).isEmpty()
-    job.feed("store_messages", sales(19.95, 40, profit=-4)).run(Mode.CATCH_UP, second_sink=console)
+    job.feed("store_messages", sales(19.95, 40, profit=-4)).run(Mode.CATCH_UP)
     assert job.messages() == ["('S1', -3)"]
-    assert "('S1', -3)" in capsys.readouterr().out
     job.run()
     job.run()
     assert job.messages() == ["('S1', -3)", "('S1', -4)", "('S1', 1)"]
@@ -46,13 +48,20 @@ def test_a_window_is_published_once_when_it_has_closed(spark, tmp_path, capsys):
 
 def test_a_pane_leaves_before_its_window_closes_and_never_again(spark, tmp_path):
     job = Deployment(spark, tmp_path, "profit_delay_trigger")
-    job.feed("store_messages", sales(1, 2, 13)).run(Mode.CATCH_UP, max_disorder=1)
+    job.feed("store_messages", sales(1, 2, 13.5)).run(Mode.CATCH_UP)
     early = ["('P1', 2, 'Product Profit')", "('S1', 2, 'Store Profit')"]
     assert job.messages() == early
     job.feed("store_messages", sales(14, 15)).run()
     assert job.messages() == sorted([*early, "('P1', 3, 'Product Profit')"])
 
 
+@pytest.mark.parametrize("name", ["profit_early_late_trigger", TRIGGERED])
+def test_early_panes_are_early_with_default_options(spark, tmp_path, name):
+    job = Deployment(spark, tmp_path, name).feed("store_messages", sales(1, 2, 13.5))
+    job.run(Mode.CATCH_UP)
+    assert "('S1', 2, 'Store Profit')" in job.messages()
+
+
 def test_late_sales_follow_in_pairs_when_windows_are_cut_on_time_of_sale(spark, tmp_path):
     job = Deployment(spark, tmp_path, "profit_early_late_trigger", time_col="event_ts", lateness=60)
     job.feed("store_messages", sales(1, 30, 50)).run(Mode.CATCH_UP)
@@ -82,9 +91,25 @@ def test_a_silent_store_is_reported_while_others_go_on(spark, tmp_path):
 def test_an_expired_window_is_forgotten(spark, tmp_path):
     job = Deployment(spark, tmp_path, "emit_late")
     job.feed("store_history", [typed_sale(i, i, 0) for i in range(100)]).run(Mode.CATCH_UP)
-    assert kept_rows(job, "open_windows") == 100
+    assert (kept_rows(job, "last_panes"), kept_rows(job, "unreported")) == (1, 22)
     job.feed("store_history", [typed_sale(200, 161, 161)]).run(Mode.CATCH_UP)
-    assert kept_rows(job, "open_windows") == 1
+    assert (kept_rows(job, "last_panes"), kept_rows(job, "unreported")) == (0, 1)
+
+
+def test_state_stays_flat_over_twenty_batches_of_one_window(spark, tmp_path):
+    job, kept = Deployment(spark, tmp_path, "player_team_scores"), []
+    for batch in range(20):
+        wins = range(120 * batch, 120 * batch + 120)
+        job.feed("battle_messages", [(n, at(n / 25), line_of(battle())) for n in wins])
+        newest = max(job.data.rglob("*.parquet/*"), key=os.path.getmtime)
+        os.utime(newest, (batch, batch))
+
+    def measure(_):
+        kept.append((kept_rows(job, "last_panes"), kept_rows(job, "unreported")))
+
+    job.run(Mode.CATCH_UP, files_per_batch=1, max_disorder=1, second_sink=measure)
+    assert kept == [(2, 2 * 60)] * 20
+    assert_same(job.run(), run_sql(expected_sql("player_team_scores"), job.data))
 
 
 def test_an_endless_window_keeps_totals_instead_of_rows(spark, tmp_path):
@@ -102,7 +127,7 @@ def test_two_operators_in_one_step_keep_their_state_apart(spark, tmp_path):
     for mode, seconds in ((Mode.CATCH_UP, (1, 45)), (Mode.DRAIN, (46,))):
         write_table(tmp_path, "store_messages", sales(*seconds))
         job = Job(spark, str(tmp_path), RunOptions(str(tmp_path / "output"), mode))
-        results = job.publish_steps(job.read(STORE_MESSAGES), step)
+        results = job.publish_steps(job.read(STORE_MESSAGES), step, Tumbling(100).closing())
     assert rows_of(results) == [(at(0), at(10), 1), (at(0), at(100), 3), (at(40), at(50), 2)]
 
 
@@ -117,9 +142,10 @@ def test_ingest_divides_by_utc_day_and_quarantines_the_original_bytes(spark, tmp
     # The corrupted message is made up for this test.
     job = Deployment(spark, tmp_path, "parse_sales")
     job.feed("store_messages", [*sales(599, 600), (7, at(5), b" \xff\r\n")]).run()
-    days = sorted(path.name for path in (job.output / "accepted").glob("arrival_day=*"))
+    days = sorted(path.name for path in (job.output / "accepted").glob("*/arrival_day=*"))
     assert days == ["arrival_day=2025-03-14", "arrival_day=2025-03-15"]
-    assert rows_of(job.table("quarantine")) == [(7, at(5), b" \xff\r\n", "bad_utf8")]
+    assert job.table("accepted").where("arrival_day = '2025-03-15'").count() == 1
+    assert rows_of(job.table("quarantine/batch-*")) == [(7, at(5), b" \xff\r\n", "bad_utf8")]
 
 
 @pytest.mark.parametrize("name", [WINDOWED, TRIGGERED, "parse_sales"])
@@ -156,7 +182,7 @@ def test_a_half_written_batch_is_never_seen(spark, tmp_path, monkeypatch, name):
 
     job, messages = Deployment(spark, tmp_path, name), odd_tables()["store_messages"]
     job.feed("store_history", odd_tables()["store_history"])
-    job.feed("store_messages", messages[:500]).run(Mode.CATCH_UP)
+    job.feed("store_messages", messages[:500]).run(Mode.CATCH_UP, max_disorder=20)
     job.feed("store_messages", messages[500:])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(BatchFolder, "write", write_and_crash)
@@ -174,22 +200,11 @@ def test_files_in_any_order_can_be_read_one_per_batch(spark, tmp_path, name):
     assert len(list(job.output.glob("checkpoints/carry/batch-*"))) <= 2
 
 
-@pytest.mark.parametrize("name", [WINDOWED, TRIGGERED])
-def test_a_row_behind_the_watermark_is_never_dropped_silently(spark, tmp_path, caplog, name):
-    job = Deployment(spark, tmp_path, name)
-    job.feed("store_messages", sales(1, 500)).run(Mode.CATCH_UP)
-    with pytest.raises((StragglerError, StreamingQueryException), match="seconds out of order"):
-        job.feed("store_messages", sales(2)).run(Mode.CATCH_UP)
-    results = job.feed("store_messages", sales(3)).run(tolerate_stragglers=True)
-    assert "seconds out of order" in caplog.text
-    assert {row.profit for row in results.collect()} == {1}
-
-
-def test_arrivals_before_1970_fail_a_windowed_stream_but_not_a_batch(spark, tmp_path):
+def test_arrivals_before_1970_are_set_aside_by_a_windowed_stream_but_not_a_batch(spark, tmp_path):
     stream, batch = (Deployment(spark, tmp_path / name, WINDOWED) for name in ("stream", "batch"))
     rows = [(1, -30 * SECOND, sale_line())]
-    with pytest.raises(StragglerError, match="predates 1970"):
-        stream.feed("store_messages", rows).run()
+    assert stream.feed("store_messages", rows).run().isEmpty()
+    assert stream.stragglers() == [-30 * SECOND]
     results = batch.feed("store_messages", rows).run(Mode.BATCH)
     assert rows_of(results.select("window_start", "profit")) == [(-40 * SECOND, 1)]
 
@@ -201,12 +216,11 @@ def test_a_relay_can_feed_the_next_job(spark, tmp_path):
     assert rows_of(relay(spark, "unused", options)) == sales(1, 1, 2)
 
 
-def test_the_messages_of_one_job_can_be_watched_with_another(spark, tmp_path, capsys):
+def test_the_messages_of_one_job_can_be_watched_with_another(spark, tmp_path):
     first = Deployment(spark, tmp_path, WINDOWED).feed("store_messages", sales(1))
     first.run()
     options = RunOptions(sources={"store_messages": str(first.output / "messages")})
-    clean_messages(spark, "unused", options)
-    assert "('S1', 1)" in capsys.readouterr().out
+    assert rows_of(clean_messages(spark, "unused", options).select("line")) == [("('S1', 1)",)]
 
 
 def test_any_open_stream_can_be_a_source(spark, tmp_path):
@@ -217,13 +231,37 @@ def test_any_open_stream_can_be_a_source(spark, tmp_path):
     assert job.messages() == ["('S1', 2)"]
 
 
-@pytest.mark.parametrize("name, n_messages", [(WINDOWED, 1), (TRIGGERED, 2)])
-def test_a_heartbeat_closes_windows_while_the_feed_is_idle(spark, tmp_path, name, n_messages):
+@pytest.mark.parametrize("name", [WINDOWED, TRIGGERED])
+def test_a_paced_job_closes_windows_while_the_feed_is_idle(spark, tmp_path, name):
     job = Deployment(spark, tmp_path, name)
-    job.feed("store_messages", [(1, int(time.time() - 25) * SECOND, sale_line())])
-    with job.live(heartbeat=True, max_disorder=1):
-        wait_for(lambda: len(job.messages()) == n_messages)
-    assert len(list(job.output.glob("results/batch-*"))) <= n_messages
+    job.feed("store_messages", sales(17)).feed("store_messages", sales(18))
+    options = {} if name == TRIGGERED else {"heartbeat": True, "max_disorder": 1}
+    with job.live(files_per_batch=1, **options):
+        wait_for(lambda: len(job.messages()) == (2 if name == TRIGGERED else 1))
+    results = job.feed("store_messages", sales(60)).run()
+    assert_same(results, run_sql(expected_sql(name), job.data))
+
+
+@pytest.mark.parametrize(
+    "name, table",
+    [
+        ("product_and_store_profit", "store_messages"),
+        ("parse_sales", "store_messages"),
+        ("parse_game", "battle_messages"),
+    ],
+)
+def test_a_feed_is_read_once_for_two_outputs(spark, tmp_path, caplog, name, table):
+    with caplog.at_level(logging.INFO, "panewright"):
+        Deployment(spark, tmp_path, name).feed(table, odd_tables()[table]).run(Mode.CATCH_UP)
+    assert re.findall(r"read (\d+) rows", caplog.text) == [str(len(odd_tables()[table]))]
+
+
+def test_a_large_backlog_is_read_in_several_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("panewright.streaming.job.BATCH_BYTES_PER_CORE", 1)
+    job = Deployment(spark, tmp_path, WINDOWED)
+    job.feed("store_messages", sales(500)).feed("store_messages", sales(1)).run()
+    assert job.messages() == ["('S1', 1)"] * 2
+    assert len(list(job.output.glob("checkpoints/results/sources/0/[0-9]"))) == 2
 
 
 def test_a_job_leaves_the_session_settings_as_they_were(spark, tmp_path):
