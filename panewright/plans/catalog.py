@@ -1,14 +1,25 @@
 """Every job, by the name under which the command line knows it."""
 
 from panewright.plans.custom import own_code, own_table
-from panewright.plans.feeds import health, ingest, relays
+from panewright.plans.feeds import health, ingest, relays, routing
 from panewright.plans.files import backfills, publishing, validation
-from panewright.plans.game import activity, matches, ratings, scores, styles, weapons, win_model
+from panewright.plans.game import (
+    activity,
+    matches,
+    ratings,
+    roster,
+    scores,
+    styles,
+    weapons,
+    win_model,
+)
 from panewright.plans.retail import (
     alerts,
     archive,
+    baskets,
     emission,
     lateness,
+    ledger,
     models,
     profit,
     reports,
@@ -25,6 +36,7 @@ JOBS = {
     for job in (
         relays.relay,
         relays.suppress_resends,
+        routing.route_shared_topic,
         ingest.clean_messages,
         ingest.parse_sales,
         ingest.parse_game,
@@ -43,6 +55,7 @@ JOBS = {
         triggered_profit.profit_delay_trigger,
         triggered_profit.profit_early_late_trigger,
         triggered_profit.profit_composite_trigger,
+        triggered_profit.wall_clock_profit,
         emission.emit_once_after_delay,
         emission.emit_early,
         emission.emit_on_count,
@@ -56,6 +69,7 @@ JOBS = {
         sale_time.event_time_sessions,
         serving.store_profit_upsert,
         serving.product_session_merge,
+        ledger.profit_subscriber_ledger,
         tuning.source_watermark,
         tuning.clock_reconciliation,
         tuning.session_gap_sweep,
@@ -75,6 +89,7 @@ JOBS = {
         reports.location_category_profit,
         reports.store_profit_trend,
         reports.session_window_attribution,
+        baskets.products_sold_together,
         sketches.distinct_products_approx,
         sketches.hot_products_approx,
         models.price_response,
@@ -86,6 +101,7 @@ JOBS = {
         scores.leaderboards,
         scores.player_share_of_team,
         scores.player_totals_upsert,
+        roster.player_roster_history,
         weapons.weapon_session_score,
         weapons.session_early_panes,
         weapons.battle_points,
@@ -96,6 +112,7 @@ JOBS = {
         activity.win_burst_alerts,
         activity.win_streaks,
         activity.active_players_approx,
+        activity.player_retention,
         matches.team_lead_changes,
         matches.game_summaries,
         matches.revenge_battles,
@@ -106,6 +123,7 @@ JOBS = {
         styles.player_styles,
         own_code.custom_map_filter,
         own_code.custom_combiner,
+        own_code.triggered_aggregate,
         own_code.flat_map_fields,
         own_table.user_event_sessions,
     )

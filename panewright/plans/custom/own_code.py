@@ -1,6 +1,6 @@
 """Windowed jobs whose row functions and aggregates are arguments. The defaults are examples."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from panewright.functions.clock import ARRIVAL
 from panewright.operators import combiners
-from panewright.operators.combiners import Combiner
+from panewright.operators.combiners import Combiner, Measures
+from panewright.operators.panes import PANE_COLUMNS
 from panewright.operators.reducers import Reducer
-from panewright.operators.transforms import RowFunction, filter_map, flat_map
-from panewright.operators.windows import window_aggregate
+from panewright.operators.transforms import RowFunction, fan_out, filter_map, flat_map
+from panewright.operators.triggers import Trigger
+from panewright.operators.windows import Closing, Sliding, window_aggregate
 from panewright.plans.game.battles import SCORE_WINDOW, score_fields, score_key, scoped_wins
 from panewright.plans.retail.sales import (
     PRODUCT_SESSION,
@@ -19,9 +21,12 @@ from panewright.plans.retail.sales import (
     STORE_WINDOW,
     archived_sales,
 )
+from panewright.plans.retail.triggered_profit import COUNT_OR_DELAY
 from panewright.sources.tables import BATTLE_HISTORY, STORE_HISTORY
+from panewright.streaming.carry import Carry
+from panewright.streaming.incremental import fired_panes
 from panewright.streaming.job import Job
-from panewright.streaming.options import BATCH_OPTIONS, RunOptions
+from panewright.streaming.options import BATCH_OPTIONS, DEFAULT_OPTIONS, RunOptions
 
 WINDOW_KINDS = {
     "tumbling": STORE_WINDOW,
@@ -44,6 +49,20 @@ def most_extreme(values: Column) -> Column:
     return F.when(F.max(values) >= -F.min(values), F.max(values)).otherwise(F.min(values))
 
 
+def has_markup(sales: DataFrame) -> Column:
+    priced = (sales.pieces_sold > 0) & (sales.buy_rate > 0) & (sales.sell_price > 0)
+    return sales.store_id.isNotNull() & priced
+
+
+def markups() -> Measures:
+    """The mean markup of the pieces sold, and the least."""
+    markup = F.col("sell_price") / F.col("buy_rate")
+    return {
+        "mean_markup": combiners.weighted_mean(markup, F.col("pieces_sold")),
+        "min_markup": Combiner(markup, F.min),
+    }
+
+
 def key_count_and_time(scores: DataFrame) -> Column:
     return score_fields(scores.score_key, scores.wins, scores.stamp)
 
@@ -57,7 +76,8 @@ def custom_map_filter(
 ) -> DataFrame:
     """Count and sum per 20 seconds what a caller's functions make of sales: losses per category."""
     job = Job(spark, data_dir, options)
-    pairs = job.watermarked(filter_map(job.read(STORE_HISTORY), predicate, to_pair))
+    pairs = filter_map(job.read(STORE_HISTORY), predicate, to_pair)
+    pairs = job.watermarked(pairs, STORE_WINDOW.closing())
     measures = {"n_rows": combiners.count(), "loss": combiners.total("value")}
     sums = window_aggregate(pairs, ["key"], STORE_WINDOW, measures)
     return job.publish(sums.withColumnRenamed("key", "category"))
@@ -81,7 +101,8 @@ def custom_combiner(
         combiner = aggregate.combiner("profit", sales.schema["profit"].dataType)
     else:
         combiner = Combiner(F.col("profit"), aggregate)
-    sales, measures = job.watermarked(sales), {"extreme_profit": combiner}
+    closing = Closing.of_all(*(window.closing() for window in WINDOW_KINDS.values()))
+    sales, measures = job.watermarked(sales, closing), {"extreme_profit": combiner}
     per_kind = (
         window_aggregate(sales, ["store_id"], window, measures).select(
             F.lit(kind).alias("window_kind"), "*"
@@ -91,6 +112,36 @@ def custom_combiner(
     return job.publish(reduce(DataFrame.unionByName, per_kind))
 
 
+def triggered_aggregate(
+    spark: SparkSession,
+    data_dir: str,
+    options: RunOptions = DEFAULT_OPTIONS,
+    predicate: RowFunction = has_markup,
+    aggregate: Callable[[], Measures] = markups,
+    window: Sliding = STORE_WINDOW,
+    trigger: Trigger = COUNT_OR_DELAY,
+    pane_modes: Sequence[str] = ("discarding", "accumulating"),
+) -> DataFrame:
+    """A caller's aggregate under a trigger: each store's mean and least markup, pane by pane.
+
+    A pane gives a row per mode: `discarding` covers its own sales, `accumulating` all so far.
+    """
+    measures = aggregate()
+    own = {name: F.col(name) for name in ("n_rows", *measures)}
+    running = dict(zip(own, (F.col(f"running_{name}") for name in ("rows", *measures))))
+    columns = {"discarding": own, "accumulating": running}
+    reports = [{"mode": F.lit(mode), **columns[mode]} for mode in pane_modes]
+
+    def step(sales: DataFrame, carry: Carry) -> DataFrame:
+        panes = fired_panes(sales, carry, ["store_id"], window, trigger, measures)
+        pane = ["store_id", *PANE_COLUMNS]
+        return fan_out(panes, pane, *reports).select("mode", *pane, *own)
+
+    job = Job(spark, data_dir, options.prompt())
+    sales = job.read(STORE_HISTORY)
+    return job.publish_steps(sales.where(predicate(sales)), step, window.closing())
+
+
 def flat_map_fields(
     spark: SparkSession,
     data_dir: str,
@@ -104,7 +155,8 @@ def flat_map_fields(
     job = Job(spark, data_dir, options)
     wins = scoped_wins(job.read(BATTLE_HISTORY)).withColumn("score_key", score_key())
     measures = {"wins": combiners.count(), "stamp": combiners.greatest(ARRIVAL)}
-    scores = window_aggregate(job.watermarked(wins), ["score_key"], SCORE_WINDOW, measures)
+    wins = job.watermarked(wins, SCORE_WINDOW.closing())
+    scores = window_aggregate(wins, ["score_key"], SCORE_WINDOW, measures)
     fields = flat_map(scores, expand, "field_index", "message")
     results = fields.select("score_key", "window_start", "field_index", "message")
     return job.publish(results, message=F.col("message"))

@@ -35,3 +35,24 @@ FLAT_MAP_FIELDS = f"""
         SELECT score_key, ws, count(*) AS wins,
             strftime(make_timestamp(max(t)), '%Y-%m-%d %H:%M:%S.%f') AS stamp
         FROM {sql.windows(_WINS, 100)} GROUP BY ALL)"""
+
+_PRICED = sql.windows(
+    sql.where(
+        sql.filled(sql.ARCHIVED_SALES, "store_id"),
+        "pieces_sold > 0 AND buy_rate > 0 AND sell_price > 0",
+    ),
+    20,
+)
+
+TRIGGERED_AGGREGATE = f"""
+    SELECT mode, store_id, {sql.PANE}, count(*) AS n_rows,
+        sum(pieces_sold * markup) / sum(pieces_sold) AS mean_markup, min(markup) AS min_markup
+    FROM (
+        SELECT *, unnest(['discarding', 'accumulating']) AS mode,
+            unnest([running_n - n, 0]) AS left_out
+        FROM {sql.panes(_PRICED, "store_id", count=5, delay=10)})
+    JOIN (
+        SELECT store_id, ws, pieces_sold, sell_price / buy_rate AS markup,
+            row_number() OVER (PARTITION BY store_id, ws ORDER BY t, seq) AS place
+        FROM {_PRICED}) USING (store_id, ws)
+    WHERE place > left_out AND place <= running_n GROUP BY ALL"""

@@ -12,6 +12,7 @@ from panewright.streaming.job import Job
 from panewright.streaming.options import DEFAULT_OPTIONS, RunOptions
 
 WELL_FORMED = "well_formed"
+HEALTH_WINDOW = Tumbling(MINUTE)
 
 
 def feed_health(
@@ -30,7 +31,7 @@ def feed_health(
     }
     ranges = (
         store.unionByName(battle)
-        .groupBy("feed", Tumbling(MINUTE).bounds(ARRIVAL), seq_range())
+        .groupBy("feed", HEALTH_WINDOW.bounds(ARRIVAL), seq_range())
         .agg(*(count.alias(name) for name, count in counts.items()))
     )
 
@@ -50,4 +51,4 @@ def _deliveries(job: Job, feed: str, table: Table, layout: records.Layout) -> Da
         F.coalesce(F.octet_length("value"), F.lit(0)).alias("length"),
         F.coalesce("reject_reason", F.lit(WELL_FORMED)).alias("outcome"),
     )
-    return job.watermarked(deliveries)
+    return job.watermarked(deliveries, HEALTH_WINDOW.closing())

@@ -1,10 +1,11 @@
 """Jobs that turn the raw feeds into typed tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panewright.functions.clock import ARRIVAL, SEQ, utc_day
 from panewright.functions.lines import clean_line
+from panewright.functions.scoring import sale_profit
 from panewright.sources import records
 from panewright.sources.tables import BATTLE_MESSAGES, STORE_MESSAGES
 from panewright.streaming.job import Job
@@ -31,8 +32,7 @@ def parse_sales(
     Returns both: one row per message, with either its fields or a `reject_reason`.
     """
     job = Job(spark, data_dir, options)
-    messages = job.read(STORE_MESSAGES)
-    return _ingest(job, messages, records.SALE, records.sales(messages, strict=options.strict))
+    return _ingest(job, records.parse_sale_lines(job.read(STORE_MESSAGES)), profit=sale_profit())
 
 
 def parse_game(
@@ -43,23 +43,19 @@ def parse_game(
     Returns both: one row per message, with either its fields or a `reject_reason`.
     """
     job = Job(spark, data_dir, options)
-    messages = job.read(BATTLE_MESSAGES)
-    return _ingest(job, messages, records.BATTLE, records.battles(messages, options.strict))
+    return _ingest(job, records.parse_lines(job.read(BATTLE_MESSAGES), records.BATTLE))
 
 
-def _ingest(job: Job, messages: DataFrame, layout: records.Layout, typed: DataFrame) -> DataFrame:
+def _ingest(job: Job, parsed: DataFrame, **derived: Column) -> DataFrame:
     """Append to `accepted`, divided by UTC day of arrival, and to `quarantine`, as raw bytes."""
-    accepted = typed.withColumn("arrival_day", utc_day(ARRIVAL))
-    rejected = (
-        records.parse_lines(messages, layout)
-        .where(F.isnotnull("reject_reason"))
-        .select(*messages.columns, "reject_reason")
-    )
-    job.add_table("accepted", accepted, partition_by=["arrival_day"])
-    job.add_table("quarantine", rejected)
-    job.run()
-    return (
-        job.read_table("accepted", like=accepted)
-        .unionByName(job.read_table("quarantine", like=rejected), allowMissingColumns=True)
-        .drop("arrival_day", "value")
-    )
+
+    def tables(batch: DataFrame) -> dict[str, DataFrame]:
+        typed = records.well_formed(batch, job.options.strict)
+        rejected = batch.where(F.isnotnull("reject_reason"))
+        return {
+            "accepted": typed.withColumns({**derived, "arrival_day": utc_day(ARRIVAL)}),
+            "quarantine": rejected.select(SEQ, ARRIVAL, "value", "reject_reason"),
+        }
+
+    accepted, rejected = job.split(parsed, tables, partition_by=["arrival_day"]).values()
+    return accepted.unionByName(rejected, allowMissingColumns=True).drop("arrival_day", "value")

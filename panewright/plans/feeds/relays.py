@@ -34,10 +34,11 @@ def suppress_resends(
 
     def step(deliveries: DataFrame, carry: Carry) -> DataFrame:
         measures = {"first": Combiner(F.struct(ARRIVAL, SEQ), F.min), "n": combiners.count()}
-        messages = first_deliveries(deliveries, carry)
+        messages = first_deliveries(deliveries, carry, memory=timeout)
         chains = closed_sessions(messages, carry, ["value"], Session(timeout), measures)
         n_resends = (F.col("n") - 1).alias("n_resends")
         return chains.select(f"first.{SEQ}", f"first.{ARRIVAL}", "value", n_resends)
 
     job = Job(spark, data_dir, options)
-    return job.publish_steps(job.read(BATTLE_MESSAGES).where(F.isnotnull("value")), step)
+    deliveries = job.read(BATTLE_MESSAGES).where(F.isnotnull("value"))
+    return job.publish_steps(deliveries, step, Session(timeout).closing())

@@ -3,7 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panewright.functions.clock import ARRIVAL, MICROS, MINUTE, SEQ, add_seconds, floor_time
+from panewright.functions.clock import (
+    ARRIVAL,
+    MICROS,
+    MINUTE,
+    SEQ,
+    add_seconds,
+    floor_div,
+    floor_time,
+)
 from panewright.operators import combiners
 from panewright.operators.combiners import Combiner
 from panewright.operators.running import overlapping_slices, running_sums
@@ -13,6 +21,7 @@ from panewright.operators.windows import Sliding, window_aggregate
 from panewright.plans.game.battles import PLAY_SESSION, SCORE_WINDOW, are_two, both_players
 from panewright.sources import records
 from panewright.sources.tables import BATTLE_HISTORY, BATTLE_MESSAGES
+from panewright.storage import cut_lineage
 from panewright.streaming.job import Job
 from panewright.streaming.options import DEFAULT_OPTIONS, RunOptions
 
@@ -134,7 +143,31 @@ def active_players_approx(
         "n_battles": Combiner(F.col("won").cast("long"), F.sum),
         "active_players": combiners.distinct_estimate("player_id"),
     }
-    return job.publish(window_aggregate(job.watermarked(sides), [], ACTIVE_WINDOW, measures))
+    sides = job.watermarked(sides, ACTIVE_WINDOW.closing())
+    return job.publish(window_aggregate(sides, [], ACTIVE_WINDOW, measures))
+
+
+def player_retention(spark: SparkSession, data_dir: str, period: int = 5 * MINUTE) -> DataFrame:
+    """For the players who first fought in each period, the share that plays in each later one.
+
+    Battles shrink to one row per player and period before any player's rows are brought together.
+    """
+    number = floor_div(F.unix_micros(ARRIVAL), period * MICROS).alias("period")
+    active = _known_sides(spark, data_dir).select("player_id", number).distinct()
+    cohort = F.min("period").over(Window.partitionBy("player_id"))
+    counts = cut_lineage(active.withColumn("cohort", cohort).groupBy("cohort", "period").count())
+    periods = F.sequence("cohort", counts.select(F.max("period")).scalar())
+    grid = counts.where(F.col("period") == F.col("cohort")).withColumn("periods", periods)
+    grid = grid.select("cohort", F.col("count").alias("size"), F.explode("periods").alias("period"))
+    playing = F.coalesce("count", F.lit(0))
+    return grid.join(counts, ["cohort", "period"], "left").select(
+        F.timestamp_seconds(F.col("cohort") * period).alias("cohort_start"),
+        F.timestamp_seconds(F.col("period") * period).alias("period_start"),
+        (F.col("period") - F.col("cohort")).alias("periods_since"),
+        F.col("size").alias("cohort_players"),
+        playing.alias("active_players"),
+        (playing / F.col("size")).alias("retention"),
+    )
 
 
 def _known_sides(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:

@@ -46,3 +46,16 @@ WIN_STREAKS = f"""
             FROM {sql.ARCHIVED_BATTLES} WHERE {sql.two_ids("player_id", "loser_id")}))
     WHERE won GROUP BY player_id, run
     QUALIFY row_number() OVER (PARTITION BY player_id ORDER BY wins DESC, run) = 1"""
+
+PLAYER_RETENTION = f"""
+    WITH active AS (
+        SELECT *, min(period) OVER (PARTITION BY player_id) AS cohort
+        FROM (SELECT DISTINCT player_id, {sql.floor("t", 300)} AS period FROM {_SIDES})
+    ), grid AS (
+        SELECT *, unnest(range(cohort, last + 1, {300 * sql.SECOND})) AS period FROM (
+            SELECT cohort, count(DISTINCT player_id) AS size, max(max(period)) OVER () AS last
+            FROM active GROUP BY cohort))
+    SELECT make_timestamp(cohort) AS cohort_start, make_timestamp(period) AS period_start,
+        (period - cohort) // {300 * sql.SECOND} AS periods_since, size AS cohort_players,
+        count(player_id) AS active_players, count(player_id) / size AS retention
+    FROM grid LEFT JOIN active USING (cohort, period) GROUP BY cohort, period, size"""

@@ -10,12 +10,14 @@ from panewright.operators.running import overlapping_slices, running_sums
 from panewright.operators.sessions import assign_sessions, session_fragments
 from panewright.operators.skew import with_group_totals
 from panewright.operators.transforms import fan_out, without_nulls
+from panewright.operators.windows import Closing, Session
 from panewright.plans.game.battles import are_two
 from panewright.plans.game.scores import live_wins
 from panewright.sources import records
 from panewright.sources.tables import BATTLE_HISTORY, BATTLE_MESSAGES
 from panewright.storage import cut_lineage
 from panewright.streaming.carry import Carry
+from panewright.streaming.incremental import OpenSessions, place_in_order
 from panewright.streaming.job import Job
 from panewright.streaming.options import DEFAULT_OPTIONS, RunOptions
 
@@ -70,15 +72,11 @@ def game_summaries(
     entry, game = ["team_id", "player_id"], ["game_id", "first_ts", "last_ts"]
 
     def step(wins: DataFrame, carry: Carry) -> DataFrame:
-        open_games = carry.table("open_games")
-        fresh = session_fragments(wins, ["game_id", *entry], idle, {"wins": combiners.count()})
-        assigned = assign_sessions(open_games.resume(fresh), ["game_id"], idle)
-        tallies = carry.reused(assigned.groupBy(*game, *entry).agg(F.sum("wins").alias("wins")))
-        closed = carry.has_passed(add_seconds("last_ts", idle))
-        open_games.keep(tallies.where(~closed))
-
+        games, count = OpenSessions(carry, ["game_id"], idle), {"wins": combiners.count()}
+        fresh = session_fragments(games.admit(wins), ["game_id", *entry], idle, count)
+        assigned = assign_sessions(games.resume(fresh), ["game_id"], idle)
         teams_and_players = (
-            tallies.where(closed)
+            games.close(assigned.groupBy(*game, *entry).agg(F.sum("wins").alias("wins")))
             .groupingSets([(*game, "team_id"), (*game, "player_id")], *game, *entry)
             .agg(F.sum("wins").alias("wins"))
         )
@@ -92,7 +90,8 @@ def game_summaries(
         )
 
     job = Job(spark, data_dir, options)
-    return job.publish_steps(live_wins(job).select(ARRIVAL, "game_id", *entry), step)
+    wins = live_wins(job).select(ARRIVAL, "game_id", *entry)
+    return job.publish_steps(wins, step, Session(idle).closing())
 
 
 def match_revenges(battles: DataFrame, within: int) -> DataFrame:
@@ -129,19 +128,31 @@ def match_revenges(battles: DataFrame, within: int) -> DataFrame:
 def revenge_battles(
     spark: SparkSession, data_dir: str, options: RunOptions = DEFAULT_OPTIONS, within: int = 30
 ) -> DataFrame:
-    """Match each defeat on the live feed with its revenge, or report that none came in time."""
+    """Match each defeat on the live feed with its revenge, or report that none came in time.
+
+    A battle is a straggler if it would have been the revenge for a defeat that has been reported.
+    """
+    pairing, deadline = ["game_id", "player_id", "loser_id"], add_seconds(ARRIVAL, within)
+    answer = place_in_order(F.coalesce("revenge_ts", deadline), F.col("revenge_seq"))
+    comes_first = place_in_order(F.col(ARRIVAL), F.col(SEQ)) < F.col("answered")
 
     def step(battles: DataFrame, carry: Carry) -> DataFrame:
-        undecided = carry.table("undecided")
+        undecided, reported = carry.table("undecided"), carry.table("reported")
+        if (answered := reported.earlier) is not None:
+            answered = answered.groupBy("game_id", "loser_id", "player_id").agg(F.max(answer))
+            answered = answered.toDF(*pairing, "answered")
+        battles = carry.admit(battles, carry.had_passed(deadline), answered, pairing, comes_first)
         battles = undecided.resume(battles)
-        deadline = add_seconds(ARRIVAL, within)
         undecided.keep(battles.where(~carry.has_passed(deadline)))
-        return match_revenges(battles.distinct(), within).where(carry.is_due(deadline))
+        due = match_revenges(battles.distinct(), within).where(carry.has_passed(deadline))
+        due = carry.reused(due)
+        reported.keep(reported.resume(due).where(~carry.has_passed(add_seconds(deadline, within))))
+        return due
 
     job = Job(spark, data_dir, options)
     battles = records.battles(job.read(BATTLE_MESSAGES), options.strict)
-    battles = battles.where(are_two("player_id", "loser_id"))
-    return job.publish_steps(battles.select(SEQ, ARRIVAL, "game_id", "player_id", "loser_id"), step)
+    battles = battles.where(are_two("player_id", "loser_id")).select(SEQ, ARRIVAL, *pairing)
+    return job.publish_steps(battles, step, Closing(deadline, deadline))
 
 
 def rival_groups(spark: SparkSession, data_dir: str) -> DataFrame:

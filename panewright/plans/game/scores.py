@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panewright.functions.clock import ARRIVAL, SEQ, add_seconds
+from panewright.functions.clock import ARRIVAL, SEQ
 from panewright.functions.messages import result_text
 from panewright.operators import combiners
 from panewright.operators.combiners import Combiner
@@ -13,7 +13,7 @@ from panewright.operators.running import top_per_group
 from panewright.operators.skew import with_group_totals
 from panewright.operators.transforms import without_nulls
 from panewright.operators.triggers import Trigger
-from panewright.operators.windows import assign_windows, window_aggregate
+from panewright.operators.windows import Session, window_aggregate
 from panewright.plans.game.battles import (
     SCORE_KEY,
     SCORE_WINDOW,
@@ -26,7 +26,7 @@ from panewright.sources.tables import BATTLE_HISTORY, BATTLE_MESSAGES
 from panewright.streaming.carry import Carry
 from panewright.streaming.incremental import fired_open_ended_panes, fired_panes
 from panewright.streaming.job import Job
-from panewright.streaming.keyed_table import KeyedTable
+from panewright.streaming.keyed_table import KeyedTable, hashed_section
 from panewright.streaming.options import DEFAULT_OPTIONS, RunOptions
 from panewright.streaming.wall_clock import WallClockJob
 from panewright.streaming.wall_clock_panes import WallClockTrigger
@@ -54,12 +54,12 @@ def player_team_scores(
     """
 
     def step(battles: DataFrame, carry: Carry) -> DataFrame:
-        trigger = Trigger(count, delay)
-        panes = fired_panes(scoped_wins(battles), carry, SCORE_KEY, SCORE_WINDOW, trigger)
-        return panes.select(*SCORE_KEY, *PANE_COLUMNS, F.col("running_rows").alias("wins"))
+        wins, trigger = scoped_wins(battles), Trigger(count, delay)
+        return _running_scores(fired_panes(wins, carry, SCORE_KEY, SCORE_WINDOW, trigger))
 
     job = Job(spark, data_dir, options)
-    return job.publish_steps(live_wins(job).drop("game_id"), step, _score_messages())
+    wins = live_wins(job).drop("game_id")
+    return job.publish_steps(wins, step, SCORE_WINDOW.closing(), _score_messages())
 
 
 def wall_clock_scores(
@@ -75,11 +75,8 @@ def wall_clock_scores(
     read, but a window's last pane always holds its total.
     """
     job = WallClockJob(spark, data_dir, options, WallClockTrigger(count, delay))
-    wins = assign_windows(scoped_wins(live_wins(job)), SCORE_WINDOW)
-    panes = job.panes(wins, SCORE_KEY)
-    panes = panes.withColumn("window_start", add_seconds("window_end", -SCORE_WINDOW.size))
-    results = panes.select(*SCORE_KEY, *PANE_COLUMNS, F.col("n_rows").alias("wins"))
-    return job.publish(results, _score_messages())
+    wins, message = scoped_wins(live_wins(job)), _score_messages()
+    return job.publish_panes(wins, SCORE_KEY, SCORE_WINDOW, None, _running_scores, message)
 
 
 def all_time_team_wins(
@@ -103,7 +100,8 @@ def all_time_team_wins(
         )
 
     job = Job(spark, data_dir, options)
-    return job.publish_steps(live_wins(job).select(SEQ, ARRIVAL, "team_id"), step)
+    wins = live_wins(job).select(SEQ, ARRIVAL, "team_id")
+    return job.publish_steps(wins, step, Session(delay).closing())
 
 
 def final_scores(
@@ -134,7 +132,7 @@ def player_share_of_team(
 ) -> DataFrame:
     """Each player's share of their team's wins in every 100 seconds of the live feed."""
     job = Job(spark, data_dir, options)
-    wins = job.watermarked(live_wins(job))
+    wins = job.watermarked(live_wins(job), SCORE_WINDOW.closing())
     keys, team_window = ["team_id", "player_id"], ["team_id", "window_start"]
     scores = window_aggregate(wins, keys, SCORE_WINDOW, {"wins": combiners.count()})
 
@@ -147,12 +145,13 @@ def player_share_of_team(
 
 
 def player_totals_upsert(
-    spark: SparkSession, data_dir: str, options: RunOptions = DEFAULT_OPTIONS
+    spark: SparkSession, data_dir: str, options: RunOptions = DEFAULT_OPTIONS, sections: int = 16
 ) -> DataFrame:
     """Keep an all-time table of each player's wins, latest name and latest team.
 
     It is loaded from the archive and then follows the live feed. The table remembers when the
     latest win arrived, so an older one that is read afterwards does not overwrite name or team.
+    Players are hashed into `sections`, a number to choose by the table's size at its first start.
     """
     job = Job(spark, data_dir, options)
     profile = ["player_name", "team_id", "team_name"]
@@ -169,7 +168,7 @@ def player_totals_upsert(
     def merge(wins: DataFrame, batch_id: int) -> None:
         table.accumulate(batch_id, totals(wins, live=True), measures)
 
-    table = KeyedTable(job.folder / "table", ["player_id"])
+    table = KeyedTable(job.folder / "table", ["player_id"], hashed_section("player_id", sections))
     archive = without_nulls(job.load(BATTLE_HISTORY), "player_id")
     table.create_if_missing(totals(archive, live=False))
     job.add_sink("merge", live_wins(job), merge)
@@ -185,9 +184,13 @@ def player_totals_upsert(
 
 
 def _closed_scores(job: Job) -> DataFrame:
-    wins = job.watermarked(scoped_wins(live_wins(job)))
+    wins = job.watermarked(scoped_wins(live_wins(job)), SCORE_WINDOW.closing())
     return window_aggregate(wins, SCORE_KEY, SCORE_WINDOW, {"wins": combiners.count()})
 
 
+def _running_scores(panes: DataFrame) -> DataFrame:
+    return panes.select(*SCORE_KEY, *PANE_COLUMNS, F.col("running_rows").alias("wins"))
+
+
 def _score_messages() -> Column:
     return F.explode(score_fields(score_key(), F.col("wins"), F.col("fire_ts")))

@@ -32,7 +32,8 @@ def weapon_session_score(
     job = Job(spark, data_dir, options)
     battles = records.scored_battles(job.read(BATTLE_MESSAGES), options.strict, map_bonus)
     measures = {"mean_points": combiners.mean("points")}
-    scores = window_aggregate(job.watermarked(battles), BATTLE_KEY, PLAY_SESSION, measures)
+    battles = job.watermarked(battles, PLAY_SESSION.closing())
+    scores = window_aggregate(battles, BATTLE_KEY, PLAY_SESSION, measures)
     return job.publish(scores, message=result_text(joined(*BATTLE_KEY), "mean_points"))
 
 
@@ -59,7 +60,8 @@ def session_early_panes(
 
     job = Job(spark, data_dir, options)
     battles = records.scored_battles(job.read(BATTLE_MESSAGES), options.strict)
-    return job.publish_steps(battles.select(SEQ, ARRIVAL, *keys, "points"), step)
+    points = battles.select(SEQ, ARRIVAL, *keys, "points")
+    return job.publish_steps(points, step, PLAY_SESSION.closing())
 
 
 def battle_points(

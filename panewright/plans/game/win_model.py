@@ -11,15 +11,14 @@ from operator import add
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panewright.functions.clock import ARRIVAL, SEQ
+from panewright.functions.clock import ARRIVAL, MINUTE, SEQ, add_seconds
 from panewright.operators.joins import look_up, measure_bytes
 from panewright.operators.transforms import fan_out
+from panewright.operators.windows import Closing, closing_at
 from panewright.plans.game.battles import are_two
 from panewright.sources import records
 from panewright.sources.tables import BATTLE_HISTORY, BATTLE_MESSAGES
 from panewright.storage import SharedPath, saved_once
-from panewright.streaming.carry import Carry
-from panewright.streaming.incremental import first_deliveries
 from panewright.streaming.job import Job
 from panewright.streaming.options import DEFAULT_OPTIONS, RunOptions
 
@@ -40,6 +39,9 @@ STEP_SIZE = 0.8
 # Keeps every probability strictly between 0 and 1.
 MAX_LOG_ODDS = 10.0
 
+# For this long after the watermark has passed a battle, another delivery of it is recognised.
+DELIVERY_MEMORY = 2 * MINUTE
+
 
 class WinModel:
     """The effect tables fitted so far, each with its measured size."""
@@ -96,9 +98,9 @@ def battle_win_model(
     contested = are_two("player_id", "loser_id")
     model = WinModel.load_or_fit(job.folder / "model", job.load(BATTLE_HISTORY).where(contested))
 
-    def step(battles: DataFrame, carry: Carry) -> DataFrame:
+    def score(battles: DataFrame) -> DataFrame:
         a_won, log_odds = F.col("player_id") < F.col("loser_id"), F.col("log_odds")
-        return model.with_log_odds(first_deliveries(battles, carry)).select(
+        return model.with_log_odds(battles).select(
             SEQ,
             F.least("player_id", "loser_id").alias("player_a"),
             F.greatest("player_id", "loser_id").alias("player_b"),
@@ -108,7 +110,11 @@ def battle_win_model(
 
     battles = records.battles(job.read(BATTLE_MESSAGES), options.strict).where(contested)
     inputs = [column for sides in FACTORS.values() for column in sides]
-    return job.publish_steps(battles.select(SEQ, ARRIVAL, *inputs), step)
+    # Nothing waits for the watermark here, so a drain need not move it beyond the last arrival.
+    closing = Closing(add_seconds(ARRIVAL, DELIVERY_MEMORY), last=F.col(ARRIVAL))
+    deliveries = job.watermarked(battles.select(SEQ, ARRIVAL, *inputs), closing)
+    firsts = closing_at(deliveries, "forgotten", closing.first).dropDuplicates([SEQ, "forgotten"])
+    return job.publish(firsts, finish=score)
 
 
 def _probability(log_odds: Column) -> Column:

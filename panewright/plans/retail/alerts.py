@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 from panewright.functions.clock import ARRIVAL, add_seconds, floor_time
 from panewright.functions.general import evaluated_once, median_of
 from panewright.operators import combiners
-from panewright.operators.windows import Session, stamped_aggregate, window_aggregate
+from panewright.operators.windows import Closing, Session, stamped_aggregate, window_aggregate
 from panewright.plans.retail.archive import tumbling_window
 from panewright.plans.retail.sales import CITIES, STORE_WINDOW, live_sales
-from panewright.streaming.carry import Carry
-from panewright.streaming.incremental import closed_sessions
 from panewright.streaming.job import Job
 from panewright.streaming.options import DEFAULT_OPTIONS, RunOptions
 
@@ -29,11 +27,12 @@ def loss_streak_alerts(
     A streak is a session of losing windows, with a gap that just bridges two neighbours.
     """
     job = Job(spark, data_dir, options)
-    sales = job.watermarked(live_sales(job, cities))
+    streak, end = Session(STORE_WINDOW.size + 1), STORE_WINDOW.last_end(ARRIVAL)
+    sales = job.watermarked(live_sales(job, cities), Closing(end, add_seconds(end, streak.gap)))
     profit = {"profit": combiners.total("profit")}
     losses = stamped_aggregate(sales, ["store_id"], STORE_WINDOW, profit).where(F.col("profit") < 0)
     measures = {"n_windows": combiners.count(), **profit}
-    streaks = window_aggregate(losses, ["store_id"], Session(STORE_WINDOW.size + 1), measures)
+    streaks = window_aggregate(losses, ["store_id"], streak, measures)
     start = floor_time("window_start", STORE_WINDOW.size)
     return job.publish(
         streaks.where(F.col("n_windows") >= min_windows).select(
@@ -53,20 +52,23 @@ def store_silence_alerts(
     Time moves on with the sales of other stores, or with a heartbeat. The end of the input is no
     silence: alerts that would only fall due after the feed's last sale are not raised.
     """
+    job, spell = Job(spark, data_dir, options), Session(silence)
+    closing = Closing(spell.closing().first, last=F.col(ARRIVAL))
+    sales = job.watermarked(live_sales(job), closing, foresee=False)
+    alerts = window_aggregate(sales, ["store_id"], spell, {"n_rows": combiners.count()}).select(
+        "store_id",
+        add_seconds("window_end", -silence).alias("last_seen_ts"),
+        F.col("window_end").alias("alert_ts"),
+    )
 
-    def step(sales: DataFrame, carry: Carry) -> DataFrame:
-        spells = closed_sessions(sales, carry, ["store_id"], Session(silence), measures={})
-        alerts = spells.select(
-            "store_id",
-            add_seconds("window_end", -silence).alias("last_seen_ts"),
-            F.col("window_end").alias("alert_ts"),
-        )
-        if not carry.is_final:
-            return alerts
-        return alerts.where(F.col("alert_ts") <= alerts.select(F.max("last_seen_ts")).scalar())
+    def due(closed: DataFrame) -> DataFrame:
+        if not sales.isStreaming:
+            return closed.where(F.col("alert_ts") <= closed.select(F.max("last_seen_ts")).scalar())
+        # A drain's watermark stops at the millisecond after the last sale, not at the sale itself.
+        end = job.end_of_input()
+        return closed if end is None else closed.where(F.unix_micros("alert_ts") <= end)
 
-    job = Job(spark, data_dir, options)
-    return job.publish_steps(live_sales(job).select(ARRIVAL, "store_id"), step)
+    return job.publish(alerts, finish=due)
 
 
 def profit_spike_alerts(

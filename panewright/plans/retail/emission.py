@@ -115,4 +115,5 @@ def _store_panes(
         return report(panes, "profit")
 
     sales = archived_sales(job.read(STORE_HISTORY), "store_id", time_col)
-    return job.publish_steps(pane_input(sales, "store_id", time_col), step)
+    closing = window.closing(time_col, lateness or 0)
+    return job.publish_steps(pane_input(sales, "store_id", time_col), step, closing)

@@ -69,11 +69,11 @@ def arrival_delay_quantiles(
     spark: SparkSession, data_dir: str, options: RunOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
     """Approximate median and tail delay between sale and arrival, per city and five minutes."""
-    job = Job(spark, data_dir, options)
-    sales = job.watermarked(without_nulls(live_sales(job), "event_ts"))
+    job, window = Job(spark, data_dir, options), Tumbling(5 * MINUTE)
+    sales = job.watermarked(without_nulls(live_sales(job), "event_ts"), window.closing())
     delay = micros_between("event_ts", ARRIVAL)
     fractions = [percent / 100 for percent in DELAY_PERCENTILES]
-    windows = sales.groupBy("store_location", Tumbling(5 * MINUTE).bounds(ARRIVAL)).agg(
+    windows = sales.groupBy("store_location", window.bounds(ARRIVAL)).agg(
         F.count("*").alias("n_rows"),
         F.percentile_approx(delay, fractions, PERCENTILE_ACCURACY).alias("delays"),
         F.max(delay).alias("max_delay_us"),

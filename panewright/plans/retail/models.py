@@ -10,7 +10,7 @@ from panewright.operators.windows import Tumbling, window_aggregate
 from panewright.plans.retail.sales import archived_sales
 from panewright.sources import records
 from panewright.sources.tables import STORE_HISTORY, STORE_MESSAGES
-from panewright.storage import saved_once
+from panewright.storage import SharedPath, saved_once
 from panewright.streaming.job import Job
 from panewright.streaming.options import BATCH_OPTIONS, RunOptions
 
@@ -69,11 +69,12 @@ def forecast_profit(windows: DataFrame, levels: DataFrame) -> DataFrame:
 
 
 def store_profit_forecast(
-    spark: SparkSession, data_dir: str, options: RunOptions = BATCH_OPTIONS
+    spark: SparkSession, data_dir: str, options: RunOptions = BATCH_OPTIONS, model_path: str = ""
 ) -> DataFrame:
     """What each store earned in every 100 seconds of the live feed, beside what it should have.
 
-    The model is saved as `model` in the output folder, and a later run there reuses it.
+    The model is read from `model_path`, or fitted and saved there if it is missing, so several runs
+    can share one. By default that is `model` in the output folder.
     """
     job = Job(spark, data_dir, options)
 
@@ -82,6 +83,7 @@ def store_profit_forecast(
         return window_aggregate(sales, ["store_id"], FORECAST_WINDOW, profit)
 
     archived = archived_sales(job.load(STORE_HISTORY), "store_id")
-    levels = saved_once(job.folder / "model", lambda: fit_profit_levels(windows(archived)))
+    model = SharedPath(spark, model_path) if model_path else job.folder / "model"
+    levels = saved_once(model, lambda: fit_profit_levels(windows(archived)))
     live = records.sales(job.load(STORE_MESSAGES), strict=options.strict)
     return job.publish(forecast_profit(windows(live), levels))

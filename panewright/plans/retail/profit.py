@@ -10,7 +10,14 @@ from panewright.functions.deliveries import seq_range
 from panewright.functions.messages import result_text
 from panewright.operators import combiners
 from panewright.operators.combiners import Measures
-from panewright.operators.windows import closing_at, stamped_aggregate, window_aggregate
+from panewright.operators.windows import (
+    Closing,
+    Tumbling,
+    closing_at,
+    side_by_side,
+    stamped_aggregate,
+    window_aggregate,
+)
 from panewright.plans.retail.sales import (
     CITIES,
     PRODUCT_LABEL,
@@ -47,7 +54,7 @@ def store_profit_tumbling(
 ) -> DataFrame:
     """Publish each store's profit per 20 seconds, as messages like `('SH-1', -35)`."""
     job = Job(spark, data_dir, options)
-    sales = job.watermarked(live_sales(job, cities))
+    sales = job.watermarked(live_sales(job, cities), STORE_WINDOW.closing())
     profit = window_aggregate(sales, ["store_id"], STORE_WINDOW, _profit())
     results = profit.withColumn("message", result_text("store_id", "profit"))
     return job.publish(results, message=F.col("message"))
@@ -61,7 +68,7 @@ def store_profit_sliding(
 ) -> DataFrame:
     """Publish each store's profit over the last 30 seconds, every 10 seconds."""
     job = Job(spark, data_dir, options)
-    sales = job.watermarked(live_sales(job, cities))
+    sales = job.watermarked(live_sales(job, cities), STORE_SLIDING_WINDOW.closing())
     profit = window_aggregate(sales, ["store_id"], STORE_SLIDING_WINDOW, _profit())
     return job.publish(profit, message=result_text("store_id", "profit"))
 
@@ -74,7 +81,8 @@ def product_and_store_profit(
 ) -> DataFrame:
     """Publish labelled profit per product session and per store window, from one sales feed."""
     job = Job(spark, data_dir, options)
-    results = labelled_profit(job.watermarked(live_sales(job, cities)), _profit())
+    sales = job.watermarked(live_sales(job, cities), labelled_closing())
+    results = labelled_profit(sales, _profit())
     return job.publish(results, message=result_text("result_key", "profit", "label"))
 
 
@@ -89,7 +97,7 @@ def store_profit_deduplicated(
     A message is remembered, across micro-batches and restarts, until its window closes.
     """
     job = Job(spark, data_dir, options)
-    sales = job.watermarked(live_sales(job, cities))
+    sales = job.watermarked(live_sales(job, cities), STORE_WINDOW.closing())
     seen = sales.groupBy(STORE_WINDOW.bounds(ARRIVAL), seq_range()).agg(
         F.collect_set(F.struct(SEQ, ARRIVAL, "store_id", "profit")).alias("messages")
     )
@@ -113,7 +121,8 @@ def profit_rollup(
     `mean_profit` is per sale, and `peak_profit` is that of the best 20-second window inside.
     """
     job = Job(spark, data_dir, options)
-    sales = job.watermarked(live_sales(job, cities))
+    closing = Closing.of_all(*(Tumbling(size).closing() for size in ROLLUP_SECONDS))
+    sales = job.watermarked(live_sales(job, cities), closing)
     finest = stamped_aggregate(sales, ["store_id"], STORE_WINDOW, count_and_profit())
     sized = finest.withColumn("size_seconds", F.explode(F.lit(list(ROLLUP_SECONDS))))
     size = F.col("size_seconds")
@@ -142,9 +151,16 @@ def profit_rollup(
 
 def labelled_profit(sales: DataFrame, measures: Measures, time_col: str = ARRIVAL) -> DataFrame:
     """`measures` per product session and per store window, as one labelled result."""
-    products = window_aggregate(sales, ["product_id"], PRODUCT_SESSION, measures, time_col)
-    stores = window_aggregate(sales, ["store_id"], STORE_WINDOW, measures, time_col)
-    return union_labelled(products, stores)
+    branches = {
+        PRODUCT_LABEL: ("product_id", PRODUCT_SESSION),
+        STORE_LABEL: ("store_id", STORE_WINDOW),
+    }
+    return side_by_side(sales, branches, measures, time_col)
+
+
+def labelled_closing(time_col: str = ARRIVAL, lateness: int = 0) -> Closing:
+    """When a sale's product session and store window close."""
+    return Closing.of_all(*(w.closing(time_col, lateness) for w in (PRODUCT_SESSION, STORE_WINDOW)))
 
 
 def union_labelled(products: DataFrame, stores: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from panewright.functions.clock import ARRIVAL, HOUR, MINUTE, floor_time, utc_day
 from panewright.operators import combiners
 from panewright.operators.running import top_per_group
-from panewright.operators.sessions import as_fragments, assign_sessions
+from panewright.operators.sessions import assign_sessions, session_fragments
 from panewright.operators.windows import Tumbling, window_aggregate
 from panewright.plans.retail.archive import tumbling_window
 from panewright.plans.retail.sales import (
@@ -20,6 +20,7 @@ from panewright.plans.retail.sales import (
     live_sales,
 )
 from panewright.sources.tables import STORE_HISTORY
+from panewright.storage import cut_lineage
 from panewright.streaming.job import Job
 from panewright.streaming.options import DEFAULT_OPTIONS, RunOptions
 
@@ -33,9 +34,9 @@ def top_products_per_window(
 ) -> DataFrame:
     """The most profitable products of each city, for every five minutes of the live feed."""
     job = Job(spark, data_dir, options)
-    sales = job.watermarked(live_sales(job, cities))
-    keys = ["store_location", "product_id"]
-    products = window_aggregate(sales, keys, Tumbling(5 * MINUTE), count_and_profit())
+    keys, window = ["store_location", "product_id"], Tumbling(5 * MINUTE)
+    sales = job.watermarked(live_sales(job, cities), window.closing())
+    products = window_aggregate(sales, keys, window, count_and_profit())
     board = ["store_location", "window_start", "window_end"]
 
     def rank(closed: DataFrame) -> DataFrame:
@@ -97,10 +98,12 @@ def session_window_attribution(
     sales = sales.withColumn("window_start", floor_time(ARRIVAL, STORE_WINDOW.size))
     store_window, gap = ["store_id", "window_start"], PRODUCT_SESSION.gap
     totals = {"session_profit": combiners.total("profit")}
-    placed = assign_sessions(as_fragments(sales), ["product_id"], gap, totals)
+    finest = ["product_id", *store_window]
+    parts = cut_lineage(session_fragments(sales, finest, gap, {"profit": totals["session_profit"]}))
+    placed = assign_sessions(parts, ["product_id"], gap, totals)
     session = ["product_id", F.col("first_ts").alias("session_start")]
     shares = placed.groupBy(*session, *store_window).agg(
         F.sum("profit").alias("shared_profit"), F.max("session_profit").alias("session_profit")
     )
-    windows = sales.groupBy(*store_window).agg(F.sum("profit").alias("window_profit"))
+    windows = parts.groupBy(*store_window).agg(F.sum("profit").alias("window_profit"))
     return shares.join(windows, store_window).select(*shares.columns, "window_profit")

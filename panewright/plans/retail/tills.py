@@ -56,5 +56,6 @@ def store_backlog_flushes(
         "first_sale_ts": combiners.least("event_ts"),
         "last_sale_ts": combiners.greatest("event_ts"),
     }
-    flushes = window_aggregate(job.watermarked(old), ["store_id"], Session(gap), measures)
+    run = Session(gap)
+    flushes = window_aggregate(job.watermarked(old, run.closing()), ["store_id"], run, measures)
     return job.publish(flushes.where(F.col("n_rows") >= min_rows))

@@ -1,7 +1,10 @@
 """Product and store profit on the live feed, with store windows that report before they close.
 
-The three jobs differ only in the trigger of the store windows. Product sessions always report
+The first three jobs differ only in the trigger of the store windows. Product sessions always report
 once, when they close. Store panes are increments, so a consumer adds them up.
+
+So that panes do leave early, these jobs wait only two seconds for messages out of order, and when
+they are live their clock runs on while the feed is idle. `RunOptions` can change both.
 """
 
 from collections.abc import Sequence
@@ -13,10 +16,11 @@ from panewright.functions.clock import ARRIVAL
 from panewright.functions.messages import result_text
 from panewright.operators.panes import discarding
 from panewright.operators.triggers import Trigger
-from panewright.plans.retail.profit import union_labelled
+from panewright.plans.retail.profit import labelled_closing, union_labelled
 from panewright.plans.retail.sales import (
     CITIES,
     PRODUCT_SESSION,
+    STORE_LABEL,
     STORE_WINDOW,
     count_and_profit,
     live_sales,
@@ -26,6 +30,8 @@ from panewright.streaming.carry import Carry
 from panewright.streaming.incremental import closed_sessions, fired_panes
 from panewright.streaming.job import Job
 from panewright.streaming.options import DEFAULT_OPTIONS, RunOptions
+from panewright.streaming.wall_clock import WallClockJob
+from panewright.streaming.wall_clock_panes import WallClockTrigger
 
 ONCE_AFTER_DELAY = Trigger(delay=10, once=True)
 EARLY_AND_LATE = Trigger(delay=10, late_count=2)
@@ -39,7 +45,8 @@ def profit_delay_trigger(
     cities: Sequence[str] = CITIES,
 ) -> DataFrame:
     """Each store window reports once, ten seconds after its first sale; later ones are lost."""
-    return publish_triggered_profit(Job(spark, data_dir, options), ONCE_AFTER_DELAY, cities)
+    job = Job(spark, data_dir, options.prompt())
+    return publish_triggered_profit(job, ONCE_AFTER_DELAY, cities)
 
 
 def profit_early_late_trigger(
@@ -54,7 +61,7 @@ def profit_early_late_trigger(
 
     With `time_col="event_ts"` and a `lateness`, sales that miss their window follow in pairs.
     """
-    job = Job(spark, data_dir, options)
+    job = Job(spark, data_dir, options.prompt())
     return publish_triggered_profit(job, EARLY_AND_LATE, cities, time_col, lateness)
 
 
@@ -65,7 +72,36 @@ def profit_composite_trigger(
     cities: Sequence[str] = CITIES,
 ) -> DataFrame:
     """Store windows report after five sales or ten seconds, whichever comes first."""
-    return publish_triggered_profit(Job(spark, data_dir, options), COUNT_OR_DELAY, cities)
+    return publish_triggered_profit(Job(spark, data_dir, options.prompt()), COUNT_OR_DELAY, cities)
+
+
+def wall_clock_profit(
+    spark: SparkSession,
+    data_dir: str,
+    options: RunOptions = DEFAULT_OPTIONS,
+    cities: Sequence[str] = CITIES,
+    count: int = COUNT_OR_DELAY.count,
+    delay: int = COUNT_OR_DELAY.delay,
+) -> DataFrame:
+    """Publish store profit increments after `count` sales or `delay` seconds of real time.
+
+    Which sales share a pane depends on when they are read. `results` records every pane; returned
+    are each window's totals, and how many of its panes were full and how many short.
+    """
+
+    def increments(panes: DataFrame) -> DataFrame:
+        return discarding(panes, "profit").drop("pane_index")
+
+    job = WallClockJob(spark, data_dir, options, WallClockTrigger(count, delay, memory=None))
+    message = result_text("store_id", "profit", F.lit(STORE_LABEL))
+    sales = live_sales(job, cities)
+    panes = job.publish_panes(sales, ["store_id"], STORE_WINDOW, "profit", increments, message)
+    return panes.groupBy("store_id", "window_start", "window_end").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.sum("profit").alias("profit"),
+        F.count_if(F.col("n_rows") == count).alias("n_full_panes"),
+        F.count_if(F.col("n_rows") < count).alias("n_short_panes"),
+    )
 
 
 def publish_triggered_profit(
@@ -88,7 +124,9 @@ def publish_triggered_profit(
         return union_labelled(_as_only_pane(sessions), discarding(panes, "profit"))
 
     sales = pane_input(live_sales(job, cities), "store_id", "product_id", time_col)
-    return job.publish_steps(sales, step, message=result_text("result_key", "profit", "label"))
+    message = result_text("result_key", "profit", "label")
+    closing = labelled_closing(time_col, lateness)
+    return job.publish_steps(sales, step, closing, message, foresee=time_col == ARRIVAL)
 
 
 def _as_only_pane(sessions: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from panewright.operators.transforms import fan_out, without_nulls
 from panewright.plans.retail.sales import STORE_WINDOW, archived_sales
 from panewright.plans.retail.triggered_profit import COUNT_OR_DELAY, EARLY_AND_LATE
 from panewright.sources.tables import STORE_HISTORY
+from panewright.storage import cut_lineage
 
 
 def source_watermark(
@@ -34,10 +35,12 @@ def source_watermark(
     clock that runs ahead does not move the mark.
     """
     sales = without_nulls(STORE_HISTORY.load(spark, data_dir), "event_ts")
-    sales = sales.withColumn("step_start", floor_time(ARRIVAL, step))
-    steps = sales.groupBy("step_start").agg(F.max(F.least("event_ts", ARRIVAL)).alias("progress"))
+    instants = sales.groupBy(floor_time(ARRIVAL, step).alias("step_start"), "event_ts").agg(
+        F.count("*").alias("count"), F.max(F.least("event_ts", ARRIVAL)).alias("progress")
+    )
+    instants = cut_lineage(instants)
     marks = earlier_maxima(
-        steps,
+        instants.groupBy("step_start").agg(F.max("progress").alias("progress")),
         keys=[],
         order=["step_start"],
         stretch=floor_time("step_start", DAY),
@@ -49,9 +52,7 @@ def source_watermark(
 
     mark = F.col("watermark_ts")
     return (
-        sales.groupBy("step_start", "event_ts")
-        .count()
-        .join(marks, "step_start")
+        instants.join(marks, "step_start")
         .groupBy("step_start", "watermark_ts")
         .agg(
             F.sum("count").alias("n_rows"),

@@ -4,7 +4,7 @@ import pytest
 
 from panewright.operators.reducers import Reducer
 from panewright.plans.catalog import JOBS
-from panewright.streaming.options import Mode, RunOptions
+from panewright.streaming.options import USUAL_DISORDER, Mode, RunOptions
 from tests.builders import odd_tables, write_table
 from tests.support import (
     Deployment,
@@ -24,6 +24,7 @@ STREAMS = [
 ]
 STARTING_FROM_ARCHIVE = (
     "adaptive_lateness",
+    "player_roster_history",
     "player_totals_upsert",
     "product_session_merge",
     "store_profit_upsert",
@@ -64,9 +65,11 @@ def test_stream_of_odd_rows_with_two_restarts(spark, odd_dir, side_by_side, name
                     job.feed(table, rows[int(start * len(rows)) : int(stop * len(rows))])
             return job
 
-        feed(0, 0.45).run(Mode.CATCH_UP)
-        assert not feed(0.45, 0.8).run(Mode.CATCH_UP).isEmpty(), "nothing came out before the end"
+        feed(0, 0.45).run(Mode.CATCH_UP, max_disorder=USUAL_DISORDER)
+        early = feed(0.45, 0.8).run(Mode.CATCH_UP, max_disorder=USUAL_DISORDER)
+        assert not early.isEmpty(), "nothing came out before the end"
         assert_same(feed(0.8, 1).run(Mode.DRAIN), run_sql(expected_sql(name), odd_dir))
+        assert job.stragglers() == []
 
     side_by_side(check, name)
 

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from panewright.operators import combiners
 from panewright.plans.files.validation import RefusedFilesError, file_verdicts
 from panewright.plans.files.validation_sql import FILE_VALIDATION_GATE
+from panewright.session import overriding
 from panewright.sources.text_files import FileSet
 from panewright.storage import SharedPath
 from panewright.streaming.keyed_table import DELETED, KeyedTable
 from panewright.streaming.options import Mode
-from tests.builders import at, odd_tables, sale_line
+from tests.builders import at, battle, line_of, odd_tables, sale_line
 from tests.support import Deployment, assert_same, frame, rows_of, run_sql
 
 HEADER = b"any,header\r\n"
@@ -43,7 +44,65 @@ def test_a_reader_keeps_its_version_and_old_versions_are_folded_away(spark, coun
     for batch_id in (2, 3, 4):
         add(spark, counters, batch_id, "b")
     assert rows_of(counters.read()) == [("a", 11), ("b", 30)]
-    assert len(list(tmp_path.glob("snapshots/batch-*"))) == 2
+    assert len(list(tmp_path.glob("snapshots/batch=*"))) == 2
+
+
+def test_compaction_leaves_other_sections_alone_and_lists_what_earlier_runs_left(spark, tmp_path):
+    def start() -> KeyedTable:
+        return KeyedTable(SharedPath(spark, str(tmp_path)), ["key"], F.col("key"), compact_every=2)
+
+    first, second = start(), start()
+    first.create_if_missing(frame(spark, [("a", 1), ("b", 1)], "key string, n bigint"))
+    add(spark, first, 0, "a", "b")
+    untouched = set(tmp_path.glob("*/*/section=b/*"))
+    for batch_id in range(1, 6):
+        add(spark, second, batch_id, "a")
+    assert set(tmp_path.glob("*/*/section=b/*")) == untouched
+    assert len(list(tmp_path.glob("snapshots/*/section=a"))) == 3
+    assert rows_of(first.read()) == rows_of(second.read()) == [("a", 61), ("b", 11)]
+    needed = set(map(str, tmp_path.glob("*/*/section=*"))) - set(second.superseded())
+    assert sorted(path[-11:] for path in needed) == ["0/section=b", "1/section=b", "6/section=a"]
+
+
+def test_an_older_battle_splits_a_version_and_a_copy_changes_nothing(spark, tmp_path):
+    def fought(second: int, team: str) -> tuple:
+        return second, at(second), battle(team=team, loser="")
+
+    job = Deployment(spark, tmp_path, "player_roster_history")
+    job.feed("battle_history", [(*row[:2], *row[2]) for row in (fought(0, "T1"), fought(70, "T1"))])
+    for live in ([fought(990, "T1"), fought(999, "T2")], [fought(70, "T2"), fought(990, "T1")]):
+        history = job.feed("battle_messages", [(*row[:2], line_of(row[2])) for row in live]).run()
+    assert rows_of(history.drop("player_id", "player_name")) == [
+        (0, "T1", at(0), at(70), 2),
+        (1, "T2", at(70), at(990), 1),
+        (2, "T1", at(990), at(999), 1),
+        (3, "T2", at(999), None, 1),
+    ]
+
+
+def test_a_ledger_decodes_any_id_and_sets_other_text_aside(spark, tmp_path):
+    # The garbled messages are made up for this test.
+    sound = ["""("O'Hara", -3, 'A')""", r"""('\\\'", 1)', 4, 'A')""", *["('', 5, 'B')"] * 2]
+    garbled = [None, "('S1', 5)", f"('S1', {2**63}, 'A')", "('S1', 5, 'A')\n"]
+    job = Deployment(spark, tmp_path, "profit_subscriber_ledger")
+    job.feed("profit_messages", list(zip(sound + garbled)))
+    ledger = job.run(sources={"profit_messages": str(job.data / "profit_messages.parquet")})
+    assert rows_of(ledger) == [
+        ("A", "O'Hara", 1, -3, -3, -3),
+        ("A", "\\'\", 1)", 1, 4, 4, 4),
+        ("B", "", 2, 10, 5, 5),
+    ]
+    assert {row.value for row in job.table("undecoded/batch-*").collect()} == set(garbled)
+
+
+def test_a_forecast_model_serves_later_runs(spark, tmp_path):
+    def forecast(run: str, archived_profit: int) -> list[tuple]:
+        job = Deployment(spark, tmp_path / run, "store_profit_forecast", model_path=f"{tmp_path}/m")
+        job.feed("store_history", [(1, at(0), "S1", "Pune", "P", "T", 1, 0, archived_profit, None)])
+        job.feed("store_messages", [(2, at(200), sale_line())])
+        return rows_of(job.run(Mode.BATCH).select("forecast"))
+
+    assert forecast("first", 7) == forecast("second", 1000) == [(7.0,)]
 
 
 def test_a_late_sale_joins_two_stored_sessions(spark, tmp_path):
@@ -126,5 +185,6 @@ def test_the_gate_loads_no_line_of_a_refused_file(spark, tmp_path, strict):
 def test_verdicts_do_not_depend_on_how_files_are_split(spark, odd_dir, tmp_path):
     for name, content in odd_tables()["store_files"]:
         (tmp_path / name).write_bytes(content)
-    blocks = FileSet("files", block_bytes=30, list_empty=True).read(spark, str(tmp_path))
-    assert_same(file_verdicts(blocks), run_sql(FILE_VALIDATION_GATE, odd_dir))
+    blocks = FileSet("files", split_bytes=30, list_empty=True).read(spark, str(tmp_path))
+    with overriding(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
+        assert_same(file_verdicts(blocks), run_sql(FILE_VALIDATION_GATE, odd_dir))
