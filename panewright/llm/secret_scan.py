@@ -49,7 +49,7 @@ class RandomnessModel(NamedTuple):
 def fit_randomness(
     samples: DataFrame, *, token_col: str = "token", label_col: str = "is_random"
 ) -> RandomnessModel:
-    """Train both models on all distinct labelled tokens, with add-one smoothing.
+    """Train both models on all distinct labelled tokens. Rare states fall back on plain frequency.
 
     Only the counts of transitions are collected. Null tokens and labels teach nothing. Without
     random samples that model is uniform; without ordinary ones there is no evidence against any
@@ -58,17 +58,21 @@ def fit_randomness(
     label, token = F.col(label_col).cast("boolean").alias("label"), F.col(token_col).alias("token")
     tokens = samples.select(label, token).dropna().distinct()
     steps = tokens.select("label", F.explode(_transitions(F.col("token"))).alias("step"))
-    counts, totals = Counter(), Counter()
+    counts, leaving, entering = Counter(), Counter(), {True: Counter(), False: Counter()}
     for is_random, step, count in steps.groupBy("label", "step").count().collect():
         counts[is_random, step] = count
-        totals[is_random, step // _STATES] += count
+        leaving[is_random, step // _STATES] += count
+        entering[is_random][step % _STATES] += count
 
     def chance(is_random: bool, step: int) -> float:
-        return (counts[is_random, step] + 1) / (totals[is_random, step // _STATES] + _STATES)
+        previous, state = divmod(step, _STATES)
+        frequency = (entering[is_random][state] + 1) / (entering[is_random].total() + _STATES)
+        smoothed = counts[is_random, step] + _STATES * frequency
+        return smoothed / (leaving[is_random, previous] + _STATES)
 
     def log_ratio(step: int) -> float:
         random = (1 - _UNIFORM_SHARE) * chance(True, step) + _UNIFORM_SHARE / _STATES
-        return round(math.log(random / chance(False, step)), 3) if totals[False, 0] else 0.0
+        return round(math.log(random / chance(False, step)), 3) if entering[False] else 0.0
 
     return RandomnessModel(tuple(map(log_ratio, range(_STATES**2))))
 
