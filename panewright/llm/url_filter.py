@@ -5,7 +5,6 @@ predict a block confidently, and hold no smaller such combination, become rules.
 under its rarest token, so a URL is checked only against the rules that one of its tokens leads to.
 """
 
-import json
 import math
 import string
 from collections.abc import Iterable, Sequence
@@ -148,7 +147,7 @@ def _part(url: Column, number: int) -> Column:
 def _site_rule(url: Column, rules: Sequence[SiteRule]) -> Column:
     """The `name` and `verdict` of the longest rule that fits; null if none does."""
     longest_first = sorted(rules, key=lambda rule: (len(rule.host + rule.path), rule), reverse=True)
-    table = [{**rule._asdict(), "name": rule.host + rule.path} for rule in longest_first]
+    table = F.array(*(F.struct(*map(F.lit, (*r, r.host + r.path))) for r in longest_first))
     schema = "array<struct<verdict: string, host: string, path: string, name: string>>"
 
     def longest(place: Column) -> Column:
@@ -156,7 +155,7 @@ def _site_rule(url: Column, rules: Sequence[SiteRule]) -> Column:
             in_domain = place[0].endswith(F.concat(F.lit("."), rule["host"]))
             return in_domain & place[1].startswith(rule["path"])
 
-        return F.get(F.filter(F.from_json(F.lit(json.dumps(table)), schema), fits), 0)
+        return F.get(F.filter(table.cast(schema), fits), 0)
 
     return bind(F.array(F.concat(F.lit("."), host_of(url)), path_of(url)), longest)
 
