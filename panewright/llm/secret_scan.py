@@ -5,7 +5,6 @@ words and identifiers. A token is a secret if the first makes it far likelier th
 models differ by one small table of log-likelihood ratios, so scanning shuffles nothing.
 """
 
-import json
 import math
 import string
 from collections import Counter
@@ -17,13 +16,15 @@ from pyspark.sql import functions as F
 from panewright.llm import spans
 from panewright.llm.frames import bind, bounded_sample, document_key, saved, spread
 
-# The rules: a value assigned to a telling name, an access key id, and a long hex string.
+# The rules: a value assigned to a telling name, an access key id, and a long hex string. The secret
+# itself is group 1, and a match counts only if that is not too short.
+_NAME = r"(?i:password|passwd|secret|token|api_?key)"
 _RULES = {
-    "assign": r"""(?i:password|passwd|secret|token|api_?key)["']? *+[:=] *+["']?"""
-    r"([A-Za-z0-9+/_.=-]{6,}+)",
+    "assign": rf"""{_NAME}["']? *+[:=] *+["']?([A-Za-z0-9+/_.=-]++)""",
     "access": r"(AKIA[A-Z0-9]{16,}+)",
     "hex": r"([0-9a-f]{24,}+)",
 }
+_SHORTEST_SECRET = 6
 RULE_KINDS = tuple(_RULES)
 RANDOM = "random"
 
@@ -42,8 +43,9 @@ class RandomnessModel(NamedTuple):
 
     def evidence(self, token: Column) -> Column:
         """The log-likelihood ratio of a whole token; above 0 speaks for a random string."""
-        table = F.from_json(F.lit(json.dumps(self.log_ratios)), "array<double>")
-        return F.aggregate(_transitions(token), F.lit(0.0), lambda sum_, step: sum_ + table[step])
+        table = F.split(F.lit(" ".join(map(str, self.log_ratios))), " ").cast("array<double>")
+        terms = bind(table, lambda ratios: F.transform(_transitions(token), lambda at: ratios[at]))
+        return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
 
 
 def fit_randomness(
@@ -87,7 +89,8 @@ def labelled_tokens(
     texts = docs.select(document_key(id_col, text_col).alias("doc"), F.col(text_col).alias("text"))
     keys = bounded_sample(saved(texts.select("doc").distinct()), "doc", max_documents)
     sample = spread(texts.join(F.broadcast(keys), "doc", "semi"), "doc")
-    secrets = F.concat(*(F.regexp_extract_all("text", F.lit(rule), 1) for rule in _RULES.values()))
+    values = F.concat(*(F.regexp_extract_all("text", F.lit(rule), 1) for rule in _RULES.values()))
+    secrets = F.filter(values, lambda value: F.length(value) >= _SHORTEST_SECRET)
     rest = F.regexp_replace("text", "|".join(_RULES.values()), " ")
     others = F.array_distinct(F.regexp_extract_all(rest, F.lit(_token_pattern(1)), 0))
     by_label = F.create_map(F.lit(True), secrets, F.lit(False), others)
@@ -113,7 +116,7 @@ def find_secrets(
     have no spans.
     """
     text, kinds = F.col(text_col), F.lit([*RULE_KINDS, RANDOM])
-    by_rule = F.concat(*(spans.find(text, kind, rule) for kind, rule in _RULES.items()))
+    by_rule = F.concat(*(_rule_spans(text, kind) for kind in RULE_KINDS))
     by_model = F.filter(
         spans.find(text, RANDOM, _token_pattern(min_length)),
         lambda span: model.evidence(span["value"]) >= min_evidence * F.length(span["value"]),
@@ -125,6 +128,13 @@ def find_secrets(
     return docs.withColumn("spans", in_order)
 
 
+def _rule_spans(text: Column, kind: str) -> Column:
+    def counts(span: Column) -> Column:
+        return F.length(F.regexp_extract(span["value"], _RULES[kind], 1)) >= _SHORTEST_SECRET
+
+    return F.filter(spans.find(text, kind, _RULES[kind]), counts)
+
+
 def _token_pattern(min_length: int) -> str:
     return f"[A-Za-z0-9+/_-]{{{min_length},}}+"
 
