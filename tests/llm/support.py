@@ -2,12 +2,10 @@
 
 import random
 import re
-from collections.abc import Hashable, Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Hashable, Iterable
 
 import pyarrow as pa
-import pytest
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -64,17 +62,3 @@ def plan_of(rows: DataFrame) -> str:
 
 def assert_built_in(rows: DataFrame) -> None:
     assert not re.search("Python|Pandas|Arrow|Join Cross", plan_of(rows))
-
-
-@contextmanager
-def only_built_ins() -> Iterator[None]:
-    """Fails if a table that is saved within the block takes Python or a cross join."""
-    write = DataFrameWriter.parquet
-
-    def checked(writer: DataFrameWriter, path: str) -> None:
-        assert_built_in(writer._df)
-        write(writer, path)
-
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(DataFrameWriter, "parquet", checked)
-        yield

@@ -16,6 +16,8 @@ from panewright.llm.vocabulary import Vocabulary
 from tests.llm import support
 from tests.llm.support import table
 
+pytestmark = pytest.mark.concurrent
+
 WORDS, BYTES = "word_bpe_49k.json", "byte_bpe_50k.json"
 
 ODD_TEXTS = [

@@ -11,6 +11,8 @@ from panewright.llm.line_dedup import dedup_lines
 from tests.llm import support
 from tests.llm.support import altered, components, table, words
 
+pytestmark = [pytest.mark.concurrent, pytest.mark.usefixtures("only_built_ins")]
+
 
 def fingerprint(line: tuple[str, ...]) -> int:
     ballots = [(xxhash.xxh64_intdigest(word, 42), len(word)) for word in map(str.encode, set(line))]
@@ -68,8 +70,7 @@ def test_the_result_is_that_of_comparing_all_pairs(
     monkeypatch.setattr(line_dedup, "TILE", tile)
     monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", broadcast_bytes)
     texts = fuzzy_corpus()
-    with support.only_built_ins():
-        cleaned = dedup_lines(table(spark, enumerate(texts)), max_distance=max_distance)
+    cleaned = dedup_lines(table(spark, enumerate(texts)), max_distance=max_distance)
     support.assert_built_in(cleaned)
     expected = by_all_pairs(texts, max_distance)
     assert [row.text for row in sorted(cleaned.collect())] == expected

@@ -9,6 +9,8 @@ from panewright.llm.mixing import Targets, mix_sources, schedule_sources, temper
 from tests.llm import support
 from tests.llm.support import table
 
+pytestmark = [pytest.mark.concurrent, pytest.mark.usefixtures("only_built_ins")]
+
 SCHEMA = "doc_id long, source string"
 
 
@@ -36,8 +38,7 @@ def test_the_mix_is_that_of_filling_one_slot_after_another(spark, block_size):
     # Sorting by deadline alone would let the heavy source run several blocks ahead here.
     weights = {"heavy": 31, "b": 7, None: 3, **dict.fromkeys("cdefgh", 1)}
     sizes = {"heavy": 900, "b": 150, None: 90, **dict.fromkeys("cdefgh", 25)}
-    with support.only_built_ins():
-        placed = schedule_sources(corpus(spark, sizes), Targets(weights), block_size=block_size)
+    placed = schedule_sources(corpus(spark, sizes), Targets(weights), block_size=block_size)
     support.assert_built_in(placed)
     rows = placed.orderBy("position").collect()
     mix = [row for row in rows if row.selected]

@@ -11,6 +11,8 @@ from panewright.llm.near_dedup import drop_near_duplicates, near_duplicates
 from tests.llm import support
 from tests.llm.support import altered, components, table, words
 
+pytestmark = pytest.mark.concurrent
+
 
 def shingle_set(text: str | None, width: int) -> set[tuple]:
     lowered = re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")

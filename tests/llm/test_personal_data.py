@@ -3,10 +3,14 @@
 import random
 import re
 
+import pytest
+
 from panewright.llm.personal_data import find_personal_data
 from tests.llm import support
 from tests.llm.support import table
 
+pytestmark = [pytest.mark.concurrent, pytest.mark.usefixtures("only_built_ins")]
+
 
 def digits(value: str) -> list[int]:
     return [int(digit) for digit in re.findall("[0-9]", value)]
@@ -48,8 +52,7 @@ def test_rule_spans_are_those_of_the_plain_expressions(spark):
     pieces = [*"@@..--  +_()01a😀é\n", "255", "256", "0007", "9" * 12, "1.2.3", "a@b.c", "+1 (555) "]
     pieces += ["4111 1111 1111 1111", "4222222222222", "010-0199"]
     texts = ["".join(rng.choices(pieces, k=rng.randrange(60))) for _ in range(600)]
-    with support.only_built_ins():
-        found = find_personal_data(table(spark, enumerate([*texts, "a@b.c_d@e.f"])))
+    found = find_personal_data(table(spark, enumerate([*texts, "a@b.c_d@e.f"])))
     support.assert_built_in(found)
     rows = found.collect()
     assert {span.kind for row in rows for span in row.spans} >= set(RULES)

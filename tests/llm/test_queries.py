@@ -14,11 +14,12 @@ from tests.llm import support, test_bpe, test_personal_data, test_secret_scan
 from tests.llm.support import table
 from tests.support import assert_same, data_dir, run_sql
 
+pytestmark = pytest.mark.concurrent
+
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 
-@pytest.fixture(scope="module")
-def folder() -> str:
+def shared_tables() -> str:
     return str(data_dir("sf0.01"))
 
 
@@ -32,7 +33,8 @@ def sha256(content: bytes) -> str:
 
 
 @pytest.mark.parametrize("name", ["block_max_top_k", "minhash_near_dedup"])
-def test_a_query_matches_its_sql(spark, folder, name):
+def test_a_query_matches_its_sql(spark, name):
+    folder = shared_tables()
     expected = run_sql(getattr(queries_sql, name.upper()), folder)
     assert_same(getattr(queries, name)(spark, folder), expected)
 
@@ -48,7 +50,8 @@ def test_the_neighbours_have_a_recall_of_nine_in_ten(spark):
     assert len(expected & set(found)) >= 0.9 * len(expected)
 
 
-def test_the_token_checksums_are_those_of_the_library(spark, folder):
+def test_the_token_checksums_are_those_of_the_library(spark):
+    folder = shared_tables()
     texts = column(folder, "documents", "text")
     encoded = test_bpe.by_library(test_bpe.WORDS, list(texts.values()))
     expected = [
@@ -62,7 +65,8 @@ def test_the_token_checksums_are_those_of_the_library(spark, folder):
     "query, plain",
     [(queries.personal_data_spans, test_personal_data), (queries.secret_spans, test_secret_scan)],
 )
-def test_a_span_report_holds_the_rules_spans_and_little_else(spark, folder, query, plain):
+def test_a_span_report_holds_the_rules_spans_and_little_else(spark, query, plain):
+    folder = shared_tables()
     texts, rows = column(folder, "documents", "text"), query(spark, folder).collect()
     added = 0
     for row in rows:
@@ -77,7 +81,8 @@ def test_a_span_report_holds_the_rules_spans_and_little_else(spark, folder, quer
     assert added <= len(rows) / 500
 
 
-def test_quality_is_predicted_on_the_held_out_fifth(spark, folder):
+def test_quality_is_predicted_on_the_held_out_fifth(spark):
+    folder = shared_tables()
     labels = column(folder, "labels", "quality")
     rows = queries.neighbour_quality(spark, folder).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
@@ -85,7 +90,8 @@ def test_quality_is_predicted_on_the_held_out_fifth(spark, folder):
     assert np.mean([row.predicted == labels[row.doc_id] for row in unseen]) >= 0.97
 
 
-def test_every_page_and_document_gets_its_verdict_and_place(spark, folder):
+def test_every_page_and_document_gets_its_verdict_and_place(spark):
+    folder = shared_tables()
     verdicts = queries.url_verdicts(spark, folder).collect()
     assert sorted(row.page_id for row in verdicts) == sorted(column(folder, "pages", "url"))
     assert {row.verdict for row in verdicts if row.rule is None} == {"allow", "block"}
@@ -93,7 +99,8 @@ def test_every_page_and_document_gets_its_verdict_and_place(spark, folder):
     assert sorted(row.doc_id for row in places) == sorted(column(folder, "documents", "source"))
 
 
-def test_the_pipeline_drops_junk_and_copies_and_keeps_most_of_the_rest(spark, folder):
+def test_the_pipeline_drops_junk_and_copies_and_keeps_most_of_the_rest(spark):
+    folder = shared_tables()
     texts, labels = column(folder, "documents", "text"), column(folder, "labels", "quality")
     rows = corpus_pipeline.run(spark, folder).collect()
     assert len({texts[row.doc_id] for row in rows}) == len(rows) > 0.6 * len(texts)
@@ -102,7 +109,8 @@ def test_the_pipeline_drops_junk_and_copies_and_keeps_most_of_the_rest(spark, fo
 
 
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
-def test_a_stage_takes_odd_rows_and_empty_tables(spark, folder, side_by_side, name):
+def test_a_stage_takes_odd_rows_and_empty_tables(spark, name):
+    folder = shared_tables()
     rows = [(-1, None, None, None, None), (-2, "", "en", "a", 0), (None, "no id", "en", "a", 5)]
     rows += [(-4, "first\nsecond", "en", "a", 12)] * 2 + [(-3, "first\nthird", None, None, 11)]
     rows += [(-6, "long " * 10**5, "en", None, 1), (-5, "long " * 10**5, "en", None, 1)]
@@ -112,17 +120,14 @@ def test_a_stage_takes_odd_rows_and_empty_tables(spark, folder, side_by_side, na
         "near_dedup": everything - Counter([-5, -4, None]),
     }
 
-    def check(name, _):
-        stage = dict(corpus_pipeline.STAGES)[name]
-        docs = support.with_clashes(table(spark, rows, DOCUMENTS), "score", "n_lines", "position")
-        kept = stage(spark, docs, folder)
-        found = kept.collect()
-        assert Counter(row.doc_id for row in found) == expected.get(name, everything)
-        if name != "tokenize":
-            assert kept.dtypes == docs.dtypes
-            assert support.keeps_clashes(found)
-        if name == "line_dedup":
-            assert [(row.text, row.n_chars) for row in found if row.doc_id == -3] == [("third", 5)]
-        assert stage(spark, docs.limit(0), folder).collect() == []
-
-    side_by_side(check, name)
+    stage = dict(corpus_pipeline.STAGES)[name]
+    docs = support.with_clashes(table(spark, rows, DOCUMENTS), "score", "n_lines", "position")
+    kept = stage(spark, docs, folder)
+    found = kept.collect()
+    assert Counter(row.doc_id for row in found) == expected.get(name, everything)
+    if name != "tokenize":
+        assert kept.dtypes == docs.dtypes
+        assert support.keeps_clashes(found)
+    if name == "line_dedup":
+        assert [(row.text, row.n_chars) for row in found if row.doc_id == -3] == [("third", 5)]
+    assert stage(spark, docs.limit(0), folder).collect() == []

@@ -10,6 +10,8 @@ from panewright.llm.secret_scan import find_secrets, fit_randomness, labelled_to
 from tests.llm import support
 from tests.llm.support import table
 
+pytestmark = [pytest.mark.concurrent, pytest.mark.usefixtures("only_built_ins")]
+
 SAMPLES = "token string, is_random boolean"
 PARTS = "get set user account name file reader writer table column index value stream event".split()
 
@@ -73,8 +75,7 @@ def test_held_out_keys_are_told_from_identifiers(spark, model):
 
 def test_the_rules_label_the_samples(spark):
     docs = support.with_clashes(table(spark, [(1, "use token = 'q8Zr41x' now"), (2, None)] * 2))
-    with support.only_built_ins():
-        labelled = set(labelled_tokens(docs).collect())
+    labelled = set(labelled_tokens(docs).collect())
     assert labelled == {("q8Zr41x", True), ("use", False), ("now", False)}
 
 

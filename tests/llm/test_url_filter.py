@@ -12,6 +12,8 @@ from panewright.llm.url_filter import SiteRule, judge_urls, mine_rules, weak_lab
 from tests.llm import support
 from tests.llm.support import table
 
+pytestmark = [pytest.mark.concurrent, pytest.mark.usefixtures("only_built_ins")]
+
 LABELLED = "url string, blocked boolean"
 PAGES = "page_id long, url string"
 
@@ -35,8 +37,7 @@ def tokens(url: str) -> list[str]:
 @pytest.fixture(scope="module")
 def mined(spark):
     rows = [*labelled_urls(1, 600) * 2, (None, True), ("https://casino.test/", None)]
-    with support.only_built_ins():
-        return mine_rules(support.with_clashes(table(spark, rows, LABELLED)), min_support=0.02)
+    return mine_rules(support.with_clashes(table(spark, rows, LABELLED)), min_support=0.02)
 
 
 def test_the_rules_are_the_minimal_confident_combinations(mined):

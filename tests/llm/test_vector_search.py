@@ -9,6 +9,8 @@ from panewright.llm.block_search import BlockIndex, exact_top_k
 from panewright.llm.multi_index import Codebooks, build_index, nearest_neighbours
 from tests.llm.support import table, with_clashes
 
+pytestmark = pytest.mark.concurrent
+
 SCHEMA = "vec_id long, embedding array<float>"
 
 ODD_ROWS = [
