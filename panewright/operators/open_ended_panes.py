@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panewright.functions.clock import ARRIVAL, MICROS, SEQ, add_seconds, floor_div
+from panewright.functions.clock import ARRIVAL, MICROS, SEQ, add_seconds, floor_div, floor_time
 from panewright.operators.panes import amount_of
 from panewright.operators.sessions import label_sessions
 from panewright.operators.triggers import firing
@@ -116,7 +116,7 @@ class OpenEndedPanes:
 
         A slot is no wider than the delay, so only a pane that crosses its edge can time out, and
         the slot's first and last `count` arrivals tell whether it does. That depends on the pane
-        before, so a key's summaries are walked in order.
+        before, so a key's summaries are walked in order: one per delay, however hot the key is.
         """
         keys, count, delay_us = self.keys, self.count, self.delay * MICROS
 
@@ -142,8 +142,29 @@ class OpenEndedPanes:
         edge = F.when(F.isnull(before) | F.isnull(after), F.unix_micros(ARRIVAL))
         edges = F.sort_array(F.collect_list("_edge"))
         slots = self._slots(rows.withColumn("_edge", edge), edges=edges)
-        ordered = slots.repartition(*keys).sortWithinPartitions(*keys, "first_ts")
-        return ordered.mapInArrow(walk, f"{slots.drop('edges').schema.toDDL()}, unfilled bigint")
+        wide = self._widened(slots) if self.crowded else slots
+        ordered = wide.repartition(*keys).sortWithinPartitions(*keys, "first_ts")
+        walked = ordered.mapInArrow(walk, f"{wide.drop('edges').schema.toDDL()}, unfilled bigint")
+        if not self.crowded:
+            return walked
+        gaps = walked.select(*keys, "first_ts", "unfilled")
+        return slots.drop("edges").unionByName(gaps, allowMissingColumns=True)
+
+    def _widened(self, slots: DataFrame) -> DataFrame:
+        """Narrow slots with `edges`, merged into slots as wide as the delay."""
+        wide = [*self.keys, floor_time("first_ts", self.delay)]
+
+        def is_at_edge(order: Column) -> Column:
+            so_far = F.sum("n_rows").over(Window.partitionBy(*wide).orderBy(order))
+            return so_far - F.col("n_rows") < self.count
+
+        outer = is_at_edge(F.asc("first_ts")) | is_at_edge(F.desc("first_ts"))
+        merged = slots.withColumn("edges", F.when(outer, F.col("edges"))).groupBy(*wide)
+        return merged.agg(
+            F.min("first_ts").alias("first_ts"),
+            F.sum("n_rows").alias("n_rows"),
+            F.sort_array(F.flatten(F.collect_list("edges"))).alias("edges"),
+        ).select(*self.keys, "first_ts", "n_rows", "edges")
 
     def _as_slots(self, panes: DataFrame) -> DataFrame:
         """Each pane as a slot without rows of its own, which stands for its window so far."""
