@@ -1,3 +1,4 @@
+import inspect
 from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
@@ -7,12 +8,15 @@ from pyspark.sql import SparkSession
 
 from tests.builders import odd_tables, write_table
 
+# The tests run thousands of short jobs, whose generated code is never worth optimising.
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:TieredStopAtLevel=1"
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     """A local session in a zone with daylight saving time, on which no result may depend."""
     settings = {
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
         "spark.driver.memory": "4g",
         "spark.log.level": "OFF",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -65,3 +69,38 @@ def side_by_side(request, job_outcomes, tmp_path_factory):
         job_outcomes[request.function][name].result()
 
     return run
+
+
+_OUTCOME = pytest.StashKey[Future]()
+
+
+def _arguments(test: pytest.Function) -> dict | None:
+    """A test's parameters, with None for `spark` and `tmp_path`, if it may run beside others."""
+    given = test.callspec.params if hasattr(test, "callspec") else {}
+    fixtures = inspect.signature(test.function).parameters.keys() - given.keys()
+    is_marked = test.get_closest_marker("concurrent") and not test.get_closest_marker("alone")
+    is_simple = "spark" in fixtures and fixtures <= {"spark", "tmp_path"}
+    return {**dict.fromkeys(fixtures), **given} if is_marked and is_simple else None
+
+
+@pytest.fixture(autouse=True)
+def concurrent_tests(request, tmp_path_factory) -> None:
+    """Like `side_by_side`, the first `concurrent` test of a module runs all of them in threads."""
+    if _OUTCOME in request.node.stash or _arguments(request.node) is None:
+        return
+    spark = request.getfixturevalue("spark")
+    with ThreadPoolExecutor(5) as pool:
+        for test in request.session.items:
+            if test.module is request.module and (arguments := _arguments(test)):
+                fixtures = {"spark": spark, "tmp_path": tmp_path_factory.mktemp("test")}
+                arguments |= {name: fixtures[name] for name in fixtures.keys() & arguments.keys()}
+                test.stash[_OUTCOME] = pool.submit(test.function, **arguments)
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    """A test that has run in a thread only reports its outcome."""
+    if _OUTCOME not in pyfuncitem.stash:
+        return None
+    pyfuncitem.stash[_OUTCOME].result()
+    return True

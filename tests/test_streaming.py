@@ -20,6 +20,8 @@ from panewright.streaming.sinks import BatchFolder
 from tests.builders import SECOND, at, battle, line_of, odd_tables, sale_line, write_table
 from tests.support import Deployment, assert_same, expected_sql, rows_of, run_sql, wait_for
 
+pytestmark = pytest.mark.concurrent
+
 WINDOWED, TRIGGERED = "store_profit_tumbling", "profit_composite_trigger"
 
 
@@ -149,6 +151,7 @@ def test_ingest_divides_by_utc_day_and_quarantines_the_original_bytes(spark, tmp
 
 
 @pytest.mark.parametrize("name", [WINDOWED, TRIGGERED, "parse_sales"])
+@pytest.mark.alone
 def test_a_strict_job_stops_at_a_malformed_line_and_can_go_on_without(spark, tmp_path, name):
     job = Deployment(spark, tmp_path, name)
     job.feed("store_messages", [*sales(1), (2, at(2), b"S1,Mumbai,P1")])
@@ -232,6 +235,7 @@ def test_any_open_stream_can_be_a_source(spark, tmp_path):
 
 
 @pytest.mark.parametrize("name", [WINDOWED, TRIGGERED])
+@pytest.mark.alone
 def test_a_paced_job_closes_windows_while_the_feed_is_idle(spark, tmp_path, name):
     job = Deployment(spark, tmp_path, name)
     job.feed("store_messages", sales(17)).feed("store_messages", sales(18))
@@ -264,6 +268,7 @@ def test_a_large_backlog_is_read_in_several_batches(spark, tmp_path, monkeypatch
     assert len(list(job.output.glob("checkpoints/results/sources/0/[0-9]"))) == 2
 
 
+@pytest.mark.alone
 def test_a_job_leaves_the_session_settings_as_they_were(spark, tmp_path):
     before = dict(spark.conf.getAll)
     Deployment(spark, tmp_path, WINDOWED).feed("store_messages", sales(1)).run()

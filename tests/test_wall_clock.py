@@ -2,6 +2,7 @@ import time
 from collections.abc import Sequence
 from functools import partial
 
+import pytest
 from pyspark.sql import functions as F
 
 from panewright.plans.game import scores
@@ -13,6 +14,8 @@ from panewright.streaming.wall_clock_panes import OpenWindow, WallClockTrigger
 from tests.builders import SECOND, at, battle, line_of, odd_tables
 from tests.support import Deployment, assert_same, rows_of, run_sql, wait_for
 
+pytestmark = pytest.mark.concurrent
+
 END = 100_000
 
 
@@ -74,6 +77,7 @@ def test_the_last_pane_of_each_window_holds_its_total_across_runs(spark, tmp_pat
     assert started < stamps[0][0] < stamps[-1][0] < time.time() * SECOND
 
 
+@pytest.mark.alone
 def test_a_pane_fires_while_the_feed_is_idle(spark, tmp_path):
     job = Deployment(spark, tmp_path, "wall_clock_scores", delay=2)
     started = int(time.time()) * SECOND
