@@ -56,8 +56,12 @@ def lookup_side(table: DataFrame, row_bytes: Column | int = 64) -> DataFrame:
     It is broadcast if its measured size allows. Beyond that both sides are shuffled, and adaptive
     execution splits the partitions of hot keys.
     """
-    size = table.agg(F.sum(F.lit(row_bytes).cast("long"))).first()[0] or 0
-    return table.hint("broadcast" if size <= MAX_BROADCAST_BYTES else "shuffle_hash")
+    return sized_side(table, table.agg(F.sum(F.lit(row_bytes).cast("long"))).first()[0] or 0)
+
+
+def sized_side(table: DataFrame, at_most_bytes: int) -> DataFrame:
+    """`lookup_side` for a table whose size has a known bound."""
+    return table.hint("broadcast" if at_most_bytes <= MAX_BROADCAST_BYTES else "shuffle_hash")
 
 
 def document_key(id_col: str, text_col: str) -> Column:

@@ -9,34 +9,46 @@ stars, which are gone after a step or two; chains take logarithmically many.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panewright.llm.frames import Workspace, lookup_side
+from panewright.llm.frames import Workspace, sized_side
 from panewright.operators.transforms import fan_out
 
+# The tables of a step are written by one task for this many links, so that they shrink with them.
+LINKS_PER_TASK = 50_000
+
+# What the names of a link's two ends take in a hash table.
+_BYTES_PER_LINK = 128
+
 
 def merge_groups(members: DataFrame, links: DataFrame, work: Workspace) -> DataFrame:
     """`members`, with each `group` renamed to the least that a chain of `links` joins it to.
 
     A link names two groups as `one` and `other`.
     """
-    steps = []
-    links = _between_groups(links, work)
-    while not links.isEmpty():
-        steps.append(work.save(_first_neighbours(links, len(steps))))
-        links = _between_groups(_renamed(links, steps[-1], "one", "other"), work)
+
+    def save(rows: DataFrame, n_links: int) -> DataFrame:
+        return work.save(rows.coalesce(n_links // LINKS_PER_TASK + 1))
+
+    def save_names(rows: DataFrame, n_links: int) -> DataFrame:
+        return sized_side(save(rows, n_links), n_links * _BYTES_PER_LINK)
+
+    steps, links = [], work.save(links)
+    while count := links.count():
+        steps.append((names := save_names(_first_neighbours(links, len(steps)), count), count))
+        links = save(_between_groups(_renamed(links, names, "one", "other")), count)
     if not steps:
         return members
 
-    names = steps.pop()
-    for earlier in reversed(steps):
-        names = work.save(_renamed(earlier, names, "name"))
-    least = work.save(names.groupBy("name").agg(F.min("node").alias("least")))
-    names = work.save(_renamed(names, least, "name"))
+    names, count = steps.pop()
+    for earlier, count in reversed(steps):
+        names = save_names(_renamed(earlier, names, "name"), count)
+    least = save_names(names.groupBy("name").agg(F.min("node").alias("least")), count)
+    names = save_names(_renamed(names, least, "name"), count)
     return work.save(_renamed(members, names, "group"))
 
 
-def _between_groups(links: DataFrame, work: Workspace) -> DataFrame:
+def _between_groups(links: DataFrame) -> DataFrame:
     ends = F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other")
-    return work.save(links.where(F.col("one") != F.col("other")).select(*ends).distinct())
+    return links.where(F.col("one") != F.col("other")).select(*ends).distinct()
 
 
 def _first_neighbours(links: DataFrame, step: int) -> DataFrame:
@@ -51,7 +63,6 @@ def _first_neighbours(links: DataFrame, step: int) -> DataFrame:
 
 def _renamed(rows: DataFrame, names: DataFrame, *columns: str) -> DataFrame:
     """Replace the values of `columns` that the first column of `names` holds by its second."""
-    names = lookup_side(names)
     for column in columns:
         joined = rows.join(names.toDF(column, "renamed"), column, "left")
         rows = joined.withColumn(column, F.coalesce("renamed", column)).select(rows.columns)

@@ -50,9 +50,10 @@ def dedup_lines(
     texts = docs.select(key.alias("doc"), text.alias("text"))
     with Workspace(docs.sparkSession) as work:
         occurrences = work.save(line_fingerprints(texts))
-        counted = occurrences.groupBy("simhash", "line").agg(F.count("*").alias("copies"))
-        lines = work.save(counted)
-        postings = work.save(_shared_buckets(lines, max_distance, work))
+        distinct, length = occurrences.groupBy("simhash", "line", "n_words"), F.col("n_words")
+        lines = work.save(distinct.agg(F.count("*").alias("copies")))
+        may_differ = simhash.allowed_edits(length, length + 1, min_similarity) > 0
+        postings = work.save(_shared_buckets(lines.where(may_differ), max_distance, work))
         suspects = work.save(_suspects(texts, occurrences, postings, work))
 
         groups = suspects.select("simhash", "line", "n_words", F.col("line").alias("group"))
@@ -65,7 +66,7 @@ def dedup_lines(
     def cleaned(found: Column) -> dict[str, Column]:
         removed = found["line_nos"]
         return {
-            "n_lines": F.coalesce(F.regexp_count(text, F.lit("\n")) + 1, F.lit(0)).cast("long"),
+            "n_lines": F.coalesce(F.array_size(F.split(text, "\n")), F.lit(0)).cast("long"),
             "n_lines_removed": F.coalesce(F.array_size(removed), F.lit(0)).cast("long"),
             text_col: F.when(removed.isNull(), text).otherwise(_without_lines(text, removed)),
         }
@@ -105,8 +106,9 @@ def _suspects(
     texts: DataFrame, occurrences: DataFrame, postings: DataFrame, work: Workspace
 ) -> DataFrame:
     """The distinct lines behind `postings`, with their `copies` and their words as `symbols`."""
-    found = occurrences.join(postings.select("simhash").hint("shuffle_hash"), "simhash", "semi")
-    lines = found.groupBy("simhash", "line", "n_words").agg(
+    found = occurrences.join(lookup_side(postings.select("simhash"), 32), "simhash", "semi")
+    lines = work.save(found).groupBy("simhash", "line", "n_words")
+    lines = lines.agg(
         F.count("*").alias("copies"), F.min(F.struct("doc", "line_no")).alias("first")
     )
     wanted = F.collect_list(F.struct("simhash", "line", "n_words", "copies", "first.line_no"))

@@ -5,7 +5,6 @@ al., "Detecting Near-Duplicates for Web Crawling" (WWW 2007).
 """
 
 import math
-from functools import reduce
 from itertools import combinations, pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +13,9 @@ from pyspark.sql import functions as F
 BITS = 64
 MAX_TABLES = 256
 
-# The votes on two bits are summed at once, in the two halves of a long.
+# Updating an aggregate costs far more than a vote. So one update adds the votes of several words,
+# and those on two bits at once, in the two halves of a long.
+_VOTERS_PER_ROW = 8
 _HALVES = 2**32 + 1
 _MAJORITY_BIT = 30
 
@@ -24,7 +25,7 @@ _STRETCH_BYTES = 1024 * _SYMBOL_BYTES
 
 def normal_words(line: Column) -> Column:
     """The words of a line in lower case, without its punctuation and white space."""
-    return F.regexp_extract_all(F.lower(line), F.lit(r"[a-z\p{L}\p{M}\p{N}]+"), 0)
+    return F.regexp_extract_all(F.lower(line), F.lit(r"(?U)\w+"), 0)
 
 
 def with_simhash(rows: DataFrame, words: str) -> DataFrame:
@@ -33,26 +34,36 @@ def with_simhash(rows: DataFrame, words: str) -> DataFrame:
     Each distinct word votes with its length, so that short common words do not make unrelated
     lines look alike. Rows without words are left out.
     """
-    keys = [column for column in rows.columns if column != words]
-    ballots = rows.select(*keys, F.explode(F.array_distinct(words)).alias("word")).select(
-        *keys, F.xxhash64("word").alias("hash"), F.octet_length("word").cast("long").alias("weight")
-    )
+    keys, voters = [column for column in rows.columns if column != words], range(_VOTERS_PER_ROW)
+    distinct = rows.where(F.size(words) > 0).withColumn("all", F.array_distinct(words))
+    firsts = F.sequence(F.lit(0), F.size("all") - 1, F.lit(_VOTERS_PER_ROW))
+    ballots = {}
+    for voter in voters:
+        word = F.get("all", F.col("first") + voter)
+        ballots[f"hash_{voter}"] = F.xxhash64(word)
+        ballots[f"weight_{voter}"] = F.coalesce(F.octet_length(word), F.lit(0)).cast("long")
+
+    def total(term: str) -> str:
+        return f"sum({' + '.join(term.format(voter) for voter in voters)})"
+
     shifts = range(BITS // 2)
-    votes = (F.shiftright("hash", n).bitwiseAND(_HALVES) * F.col("weight") for n in shifts)
+    votes = (total(f"(shiftright(hash_{{0}}, {n}) & {_HALVES}) * weight_{{0}}") for n in shifts)
     # Adding this carries into the majority bit of each half that holds over half of the weight.
-    bias = (2**_MAJORITY_BIT - 1 - F.shiftright(F.sum("weight"), 1)) * _HALVES
-    tallies = ballots.groupBy(*keys).agg(
-        bias.alias("bias"), *(F.sum(vote).alias(f"votes_{n}") for n, vote in enumerate(votes))
+    bias = f"({2**_MAJORITY_BIT - 1} - shiftright({total('weight_{0}')}, 1)) * {_HALVES}"
+    tallies = (
+        distinct.withColumn("first", F.explode(firsts))
+        .withColumns(ballots)
+        .groupBy(*keys)
+        .agg(F.expr(f"{bias} AS bias"), *(F.expr(f"{v} AS votes_{n}") for n, v in enumerate(votes)))
     )
-    majorities = (F.shiftright(F.col(f"votes_{n}") + F.col("bias"), _MAJORITY_BIT) for n in shifts)
-    bits = (F.shiftleft(majority.bitwiseAND(_HALVES), n) for n, majority in enumerate(majorities))
-    return tallies.select(*keys, reduce(Column.bitwiseOR, bits).alias("simhash"))
+    majorities = (f"shiftright(votes_{n} + bias, {_MAJORITY_BIT}) & {_HALVES}" for n in shifts)
+    bits = (f"shiftleft({majority}, {n})" for n, majority in enumerate(majorities))
+    return tallies.select(*keys, F.expr(" | ".join(bits)).alias("simhash"))
 
 
-def distance(one: Column | str, other: Column | str) -> Column:
+def distance(one: str, other: str) -> Column:
     """The number of bits in which two fingerprints differ."""
-    one, other = (F.col(c) if isinstance(c, str) else c for c in (one, other))
-    return F.bit_count(one.bitwiseXOR(other))
+    return F.bit_count(F.col(one).bitwiseXOR(F.col(other)))
 
 
 def pigeonhole_masks(max_distance: int, n_fingerprints: int) -> list[int]:
