@@ -11,7 +11,7 @@ from panewright.operators import combiners
 from panewright.operators.windows import Closing, Session, stamped_aggregate, window_aggregate
 from panewright.plans.retail.archive import tumbling_window
 from panewright.plans.retail.sales import CITIES, STORE_WINDOW, live_sales
-from panewright.streaming.job import Job
+from panewright.streaming.job import DrainTo, Job
 from panewright.streaming.options import DEFAULT_OPTIONS, RunOptions
 
 
@@ -53,8 +53,7 @@ def store_silence_alerts(
     silence: alerts that would only fall due after the feed's last sale are not raised.
     """
     job, spell = Job(spark, data_dir, options), Session(silence)
-    closing = Closing(spell.closing().first, last=F.col(ARRIVAL))
-    sales = job.watermarked(live_sales(job), closing, foresee=False)
+    sales = job.watermarked(live_sales(job), spell.closing(), DrainTo.LAST_ARRIVAL)
     alerts = window_aggregate(sales, ["store_id"], spell, {"n_rows": combiners.count()}).select(
         "store_id",
         add_seconds("window_end", -silence).alias("last_seen_ts"),

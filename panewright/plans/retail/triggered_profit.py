@@ -28,7 +28,7 @@ from panewright.plans.retail.sales import (
 )
 from panewright.streaming.carry import Carry
 from panewright.streaming.incremental import closed_sessions, fired_panes
-from panewright.streaming.job import Job
+from panewright.streaming.job import DrainTo, Job
 from panewright.streaming.options import DEFAULT_OPTIONS, RunOptions
 from panewright.streaming.wall_clock import WallClockJob
 from panewright.streaming.wall_clock_panes import WallClockTrigger
@@ -125,8 +125,8 @@ def publish_triggered_profit(
 
     sales = pane_input(live_sales(job, cities), "store_id", "product_id", time_col)
     message = result_text("result_key", "profit", "label")
-    closing = labelled_closing(time_col, lateness)
-    return job.publish_steps(sales, step, closing, message, foresee=time_col == ARRIVAL)
+    drain_to = DrainTo.FEED if time_col == ARRIVAL else DrainTo.ROWS
+    return job.publish_steps(sales, step, labelled_closing(time_col, lateness), message, drain_to)
 
 
 def _as_only_pane(sessions: DataFrame) -> DataFrame:

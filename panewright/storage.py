@@ -37,11 +37,11 @@ class SharedPath:
         return [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in own]
 
     def hidden_entries(self) -> list[str]:
-        """The files and folders at any depth whose names begin with `_` or `.`."""
+        """The folders and non-empty files at any depth whose names begin with `_` or `.`."""
         hidden, level = [], self
         while self._file_system.globStatus((level / "*")._path):
             entries = self._file_system.globStatus((level / "[_.]*")._path)
-            hidden += [entry.getPath().toString() for entry in entries]
+            hidden += [e.getPath().toString() for e in entries if e.isDirectory() or e.getLen()]
             level /= "*"
         return hidden
 

@@ -14,6 +14,7 @@ import logging
 import time
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from enum import Enum, auto
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -29,7 +30,7 @@ from panewright.sources.disorder import file_disorder
 from panewright.sources.tables import Table
 from panewright.storage import SharedPath, cached, output_folder
 from panewright.streaming import checkpoint
-from panewright.streaming.carry import Carry, CarryStore, Step
+from panewright.streaming.carry import BEGINNING, Carry, CarryStore, Step
 from panewright.streaming.options import DEFAULT_OPTIONS, USUAL_DISORDER, Mode, RunOptions
 from panewright.streaming.sinks import BatchFolder, Publisher
 from panewright.streaming.ticks import IS_TICK, HighWaterMark, with_ticks, without_ticks
@@ -49,6 +50,17 @@ class UnreadableFilesError(ValueError):
     """A strict run found entries in its source folder that Spark does not read."""
 
 
+class DrainTo(Enum):
+    """How far a drain moves the watermark."""
+
+    # Past the last close of the unparsed feed. That is known beforehand, which saves two batches.
+    FEED = auto()
+    # Past the last close of the job's rows, where it takes a parsed field to tell.
+    ROWS = auto()
+    # Only to the last of the job's rows, so that what closes later stays open.
+    LAST_ARRIVAL = auto()
+
+
 class _FileFeed(NamedTuple):
     table: Table
     path: SharedPath
@@ -72,7 +84,7 @@ class Job:
         self._delay: int | None = None
         self._batch_bytes = BATCH_BYTES_PER_CORE * parallelism(spark)
         self._reads_all_at_once = options.files_per_batch is None
-        self._foresees = self._input_has_ended = False
+        self._drain_to, self._input_has_ended = DrainTo.FEED, False
 
     def load(self, table: Table) -> DataFrame:
         """A table as a batch."""
@@ -111,17 +123,17 @@ class Job:
         sources = self.options.sources
         return sources[table.name] if table.name in sources else table.path(self.data_dir)
 
-    def watermarked(self, rows: DataFrame, closing: Closing, foresee: bool = True) -> DataFrame:
+    def watermarked(
+        self, rows: DataFrame, closing: Closing, drain_to: DrainTo = DrainTo.FEED
+    ) -> DataFrame:
         """`rows` with a watermark on `arrival_ts`, which the job's ticks move too.
 
         `closing` is that of the windows to follow, in terms of the columns of the unparsed feed.
-        A drain looks the last one up there, which saves two micro-batches, unless it must not
-        `foresee` rows that the job leaves out.
         """
         if not rows.isStreaming:
             return rows
-        delay = f"{self._watermark_delay()} seconds"
-        return without_ticks(self._with_ticks(rows, closing, foresee).withWatermark(ARRIVAL, delay))
+        rows = self._with_ticks(rows, closing, drain_to)
+        return without_ticks(rows.withWatermark(ARRIVAL, f"{self._watermark_delay()} seconds"))
 
     def end_of_input(self) -> int | None:
         """Once a drain has read everything, the last arrival among the rows, in microseconds."""
@@ -154,13 +166,16 @@ class Job:
 
     def run(self) -> None:
         """Run the streaming tables and sinks that were added. A live job returns when stopped."""
-        drains = self.options.mode == Mode.DRAIN and self._closing is not None
-        if drains and self._foresees and self._reads_all_at_once:
-            closes = (self.load(feed.table).select(self._closing.last) for feed in self._feeds)
-            last = reduce(DataFrame.union, closes).toDF("close").agg(F.unix_micros(F.max("close")))
-            self._ticks.raise_to(self._tick_after(last.first()[0]))
+        drains, foreseen = self.options.mode == Mode.DRAIN and self._closing, BEGINNING
+        if drains and self._drain_to == DrainTo.FEED and self._reads_all_at_once:
+            close = F.unix_micros(self._closing.last).alias("close")
+            closes = (self.load(feed.table).select(close).dropna() for feed in self._feeds)
+            if last := reduce(DataFrame.union, closes).orderBy(F.desc("close")).first():
+                self._tick_past(foreseen := last.close)
         self._run_queries()
-        if drains and self._ticks.raise_to(self._tick_after(self._last_close.value())):
+        mark = self._last_arrival if self._drain_to == DrainTo.LAST_ARRIVAL else self._last_close
+        if drains and (goal := mark.value()) is not None and goal > foreseen:
+            self._tick_past(goal)
             self._input_has_ended = True
             self._run_queries()
 
@@ -195,15 +210,12 @@ class Job:
         step: Step,
         closing: Closing,
         message: Column | None = None,
-        foresee: bool = True,
+        drain_to: DrainTo = DrainTo.FEED,
     ) -> DataFrame:
-        """Like `publish`, for results that `step` computes from new rows and carried tables.
-
-        `closing` and `foresee` are those of `watermarked`.
-        """
+        """Like `publish`, for results that `step` computes from new rows and carried tables."""
         if not rows.isStreaming:
-            with cached(rows):
-                return self.publish(step(rows, Carry(rows.count())), message)
+            with cached(rows), Carry(rows.count()) as carry:
+                return self.publish(step(rows, carry), message)
         publisher = Publisher(self.folder, message, self.options.second_sink)
         store = CarryStore(BatchFolder(self._checkpoints / "carry"))
 
@@ -215,7 +227,7 @@ class Job:
                 self._set_aside(batch_id, carry.stragglers)
                 publisher.write(results, batch_id)
 
-        self.add_sink("results", self._with_ticks(rows, closing, foresee), write)
+        self.add_sink("results", self._with_ticks(rows, closing, drain_to), write)
         self.run()
         return publisher.results(lambda: step(self.no_rows(rows), Carry(n_rows=0)))
 
@@ -250,17 +262,17 @@ class Job:
         row = F.lit(None).cast(like.schema).alias("row")
         return self.spark.range(0).select(row).select("row.*")
 
-    def _with_ticks(self, rows: DataFrame, closing: Closing, foresee: bool) -> DataFrame:
+    def _with_ticks(self, rows: DataFrame, closing: Closing, drain_to: DrainTo) -> DataFrame:
         """`rows` and the job's ticks. Each micro-batch reports its last arrival and close."""
-        self._closing, self._foresees = closing, foresee
+        self._closing, self._drain_to = closing, drain_to
         arrival, close = (F.unix_micros(F.max(instant)) for instant in (ARRIVAL, closing.last))
         name = f"{_PROGRESS}-{uuid.uuid4().hex}"
         observed = rows.observe(name, arrival.alias("arrival"), close.alias("close"))
         return with_ticks(observed, self._ticks)
 
-    def _tick_after(self, close: int | None) -> int | None:
-        """The tick that takes the watermark just past `close`."""
-        return None if close is None else close + self._watermark_delay() * MICROS + _MILLISECOND
+    def _tick_past(self, instant: int) -> None:
+        watermark = instant + _MILLISECOND
+        self._ticks.note(watermark, tick=watermark + self._watermark_delay() * MICROS)
 
     def _watermark_delay(self) -> int:
         """Seconds by which the watermark trails. Files read in several batches may need more."""
@@ -337,9 +349,11 @@ class Job:
 
     def _beat(self, idle_micros: int) -> None:
         """Let the clock run on from the last arrival, for as long as a window is open."""
-        arrival, limit = self._last_arrival.value(), self._tick_after(self._last_close.value())
-        if arrival is not None and limit is not None:
-            self._ticks.raise_to(min(arrival + idle_micros, limit))
+        arrival, close = self._last_arrival.value(), self._last_close.value()
+        if arrival is not None and close is not None:
+            delay = self._watermark_delay() * MICROS
+            watermark = min(arrival + idle_micros - delay, close + _MILLISECOND)
+            self._ticks.raise_to(watermark, tick=watermark + delay)
 
 
 def has_open_windows(output: SharedPath) -> bool:

@@ -30,20 +30,19 @@ class HighWaterMark:
         numbers = (name.partition("_")[0] for name in self.folder.names())
         return max(map(int, filter(None, numbers)), default=None)
 
-    def note(self, number: int) -> None:
+    def note(self, number: int, tick: int | None = None) -> None:
+        """Note `number`. If the folder serves as ticks, `tick` is the time that the stream gets."""
         self._own.append(draft := Draft(self.folder))
-        draft.path.write_line(str(number))
+        draft.path.write_line(str(number if tick is None else tick))
         draft.publish(self.folder / f"{number}_{uuid.uuid4().hex}")
         if len(self._own) > self._FILES_KEPT:
             self._own.popleft().discard()
 
-    def raise_to(self, number: int | None) -> bool:
-        """Note `number` if it is the greatest so far, and tell whether it was."""
+    def raise_to(self, number: int | None, tick: int | None = None) -> None:
+        """Note `number` if it is the greatest so far."""
         current = self.value()
-        rises = number is not None and (current is None or number > current)
-        if rises:
-            self.note(number)
-        return rises
+        if number is not None and (current is None or number > current):
+            self.note(number, tick)
 
 
 def with_ticks(rows: DataFrame, ticks: HighWaterMark) -> DataFrame:

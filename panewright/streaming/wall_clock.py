@@ -67,5 +67,5 @@ class WallClockJob(Job):
             until_closed = max(last_close / MICROS - time.time(), 0) + self.trigger.grace
             time.sleep(min(until_closed, self.trigger.delay))
             # The tick brings about one more micro-batch, in which the timers fire.
-            self._ticks.note(self._last_arrival.value())
+            self._ticks.note(last_close + 1, tick=self._last_arrival.value())
             self._run_queries(_STOP_WITH_INPUT)

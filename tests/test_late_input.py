@@ -5,7 +5,7 @@ import pytest
 from panewright import cli
 from panewright.streaming.options import Mode
 from tests.builders import at, battle, line_of, sale_line
-from tests.support import Deployment, assert_same, expected_sql, rows_of, run_sql
+from tests.support import Deployment, assert_same, expected_sql, rows_of, run_sql, wait_for
 
 # Per job: the arrivals of a first run, and then one that trails its watermark but changes nothing
 # that the first run has published.
@@ -101,6 +101,21 @@ def test_a_drained_job_goes_on_with_the_very_next_window(spark, side_by_side, na
     side_by_side(check, name)
 
 
+def test_a_drain_closes_its_windows_although_an_earlier_one_waited_longer(spark, tmp_path):
+    job = Deployment(spark, tmp_path, "store_profit_tumbling")
+    feed(job, [1]).run(max_disorder=1000)
+    feed(job, [21]).run()
+    assert job.messages() == ["('S1', 10)", "('S1', 210)"]
+
+
+def test_a_store_that_was_silent_at_a_drain_is_reported_once_time_moves_on(spark, tmp_path):
+    job = Deployment(spark, tmp_path, "store_silence_alerts", silence=2)
+    assert feed(job, [1]).run().isEmpty()
+    with job.live(heartbeat=True, max_disorder=1):
+        wait_for(lambda: any(job.output.glob("results/batch-*")))
+    assert rows_of(job.run()) == [("S1", at(1), at(3))]
+
+
 def test_a_second_start_publishes_new_sessions_once_and_keeps_its_stragglers(spark, tmp_path):
     job = Deployment(spark, tmp_path, "weapon_session_score")
     for seconds, sessions in (([1], 1), ([0, 5000], 2), ([], 2)):

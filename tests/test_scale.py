@@ -47,7 +47,8 @@ def test_no_report_pairs_all_rows_or_runs_python_row_by_row(spark, odd_dir, name
     assert not re.search("CartesianProduct|NestedLoop|BatchEvalPython|FlatMapGroups|collect_", plan)
 
 
-def test_filters_and_columns_reach_the_scan(spark, odd_dir):
+def test_filters_and_columns_reach_the_scan(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("panewright.plans.retail.reports.cut_lineage", lambda rows: rows)
     with overriding(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = plan_of(JOBS["session_window_attribution"](spark, str(odd_dir)))
     assert "In(store_location, [Bangalore,Mumbai])" in plan
