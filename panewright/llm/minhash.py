@@ -16,7 +16,7 @@ import xxhash
 from panewright.llm.batches import offsets_of, portions, ranges, split_words, text_portions
 
 SIGNED = "n_shingles long, digest binary, signature array<int>, sketch binary"
-VISITS = "doc_id long, group long, cell long, collisions long"
+VISITS = "doc_id long, cell long, collisions long"
 LINKS = "one long, other long"
 
 _SHINGLES_AT_ONCE = 1024
@@ -73,7 +73,7 @@ class MinHash:
     def merge_lists(
         self, batches: Iterator[pa.RecordBatch], best_only: bool
     ) -> Iterator[pa.RecordBatch]:
-        """For each entry of the posting lists, the cells of other groups in which it has a match.
+        """For each entry of the posting lists, the cells in which it matches another group.
 
         Entries come sorted by `term` and `tile`, the hosts first and by size. Only the hosts of one
         tile are held from one batch to the next.
@@ -89,7 +89,7 @@ class MinHash:
             yield from self._probe(entries, _values(entries, "probes"), best_only)
 
     def confirm(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Link each visitor's group to that of the cell, if a host is similar on the full sets.
+        """Link each visitor's group to those of the cell's hosts that are similar on the full sets.
 
         Rows come sorted by cell, the hosts first.
         """
@@ -150,10 +150,9 @@ class MinHash:
             matches = np.flatnonzero(self.coordinates - misses >= threshold)
             matches = matches[np.argsort(misses[matches], kind="stable")]
             visitor, host = visitor[matches], host[matches]
-            found = [ids[visitor], groups[host], cells[host], self.coordinates - misses[matches]]
-            firsts = _first_of_each(found[:1] if best_only else found[:3])
-            columns = [column[firsts] for column in found]
-            yield pa.record_batch(columns, ["doc_id", "group", "cell", "collisions"])
+            found = [ids[visitor], cells[host], self.coordinates - misses[matches]]
+            firsts = _first_of_each(found[:1] if best_only else found[:2])
+            yield pa.record_batch([own[firsts] for own in found], ["doc_id", "cell", "collisions"])
 
     def _confirmed(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int]]:
         threshold = self.min_collisions
@@ -163,19 +162,21 @@ class MinHash:
             shared = len(one & other)
             return denominator * shared >= numerator * (len(one) + len(other) - shared)
 
-        for (group, _), rows in groupby(_cell_rows(batches), itemgetter(0, 1)):
-            texts, signatures, host_set = [], [], cache(self.shingles)
-            for _, _, own_group, text, signature in rows:
-                if own_group == group:
-                    texts.append(text)
+        for _, rows in groupby(_cell_rows(batches), itemgetter(0)):
+            hosts, signatures, host_set = [], [], cache(self.shingles)
+            for _, is_host, group, text, signature in rows:
+                if is_host:
+                    hosts.append((group, text))
                     signatures.append(signature)
                     continue
                 signatures = np.asarray(signatures)
                 collisions = (signatures == signature).sum(1)
                 likeliest = np.argsort(-collisions)[: np.count_nonzero(collisions >= threshold)]
-                own = self.shingles(text)
-                if any(similar(own, host_set(texts[host])) for host in likeliest):
-                    yield own_group, group
+                own, reached = self.shingles(text), {group}
+                for host_group, host_text in map(hosts.__getitem__, likeliest):
+                    if host_group not in reached and similar(own, host_set(host_text)):
+                        reached.add(host_group)
+                        yield group, host_group
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:
@@ -218,5 +219,5 @@ def _cell_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         signatures = batch["signature"].flatten().to_numpy().reshape(len(batch), -1)
         texts = (text.as_py() for text in batch["text"].cast(pa.binary()))
-        keys = (batch[name].to_pylist() for name in ("group", "cell", "own_group"))
+        keys = (batch[name].to_pylist() for name in ("cell", "hosts", "group"))
         yield from zip(*keys, texts, signatures)

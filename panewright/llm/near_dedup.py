@@ -28,7 +28,7 @@ from panewright.operators.skew import with_group_totals
 # A posting list is merged in tiles of about this many entries.
 TILE = 256
 
-# A group is checked in cells whose sets hold about this many shingles together.
+# Texts are compared in cells, whose sets hold about this many shingles together.
 CELL_SHINGLES = 2**17
 
 
@@ -111,20 +111,22 @@ class _Search:
 
     def groups(self) -> DataFrame:
         """The `group` of every `doc_id` that may have a match."""
-        members = self._prefixes.select("doc_id", "n_shingles").withColumns(
-            {"group": F.col("doc_id"), "weight": F.lit(1), "cell": F.lit(0).cast("long")}
-        )
+        own = F.col("doc_id")
+        members = self._prefixes.select("doc_id", "n_shingles", own.alias("group"))
+        members = members.withColumn("weight", F.lit(1))
         affordable = self._prefixes.agg(F.sum(F.size("prefix"))).first()[0] or 0
         previous = None
         while True:
-            links = self._confirm(self._best_matches(members), members)
-            members = self._in_cells(merge_groups(members, links, self._work))
+            alone = members.withColumn("cell", own)
+            links = self._confirm(self._best_matches(alone), alone)
+            members = self._weighed(merge_groups(members, links, self._work))
             long_lists = self._work.save(self._long_lists(members))
             visits = long_lists.agg(F.sum("visits")).first()[0] or 0
             # Best matches are tried again as long as that halves a costly exhaustive pass.
             if visits <= affordable or (previous and visits > previous / 2):
                 break
             previous = visits
+        members = self._in_cells(members, long_lists)
         links = self._confirm(self._all_matches(members, long_lists), members)
         return merge_groups(members, links, self._work)
 
@@ -162,11 +164,11 @@ class _Search:
     def _best_matches(self, members: DataFrame) -> DataFrame:
         """For each document, the cell of its best match within one tile of each of its lists."""
         matches = self._merge(_in_own_tile(self._entries(members)), best_only=True)
-        best = F.max(F.struct("collisions", "group", "cell")).alias("best")
-        return matches.groupBy("doc_id").agg(best).select("doc_id", "best.group", "best.cell")
+        best = F.max(F.struct("collisions", "cell"))["cell"]
+        return matches.groupBy("doc_id").agg(best.alias("cell"))
 
     def _long_lists(self, members: DataFrame) -> DataFrame:
-        """For lists beyond one tile: their `largest` group, `tiles`, and the others' `visits`."""
+        """For long lists: their `largest` group, its `size`, `tiles`, and the others' `visits`."""
         entries = self._entries(members).where(F.col("length") > TILE)
         tiles = F.ceil(F.sum("count") / TILE)
         return (
@@ -175,6 +177,7 @@ class _Search:
             .groupBy("term")
             .agg(
                 F.max(F.struct("count", "group"))["group"].alias("largest"),
+                F.max("count").alias("size"),
                 tiles.alias("tiles"),
                 ((F.sum("count") - F.max("count")) * tiles.cast("double")).alias("visits"),
             )
@@ -182,7 +185,7 @@ class _Search:
         )
 
     def _all_matches(self, members: DataFrame, long_lists: DataFrame) -> DataFrame:
-        """For each document, all cells of other groups in which it has a match.
+        """For each document, all cells in which it matches another group.
 
         The largest group of a long list only hosts. The other entries visit each of its tiles.
         """
@@ -203,27 +206,40 @@ class _Search:
 
     def _confirm(self, visits: DataFrame, members: DataFrame) -> DataFrame:
         """The links that `visits` lead to. A text travels once per cell, not once per pair."""
-        cell = ["group", "cell"]
-        visits = self._work.save(visits)
-        members = members.select("doc_id", F.col("group").alias("own_group"), *cell)
-        hosts = members.join(visits.select(cell), cell, "semi")
-        rows = self._work.save(hosts.unionByName(visits.join(members.drop(*cell), "doc_id")))
-
-        wanted = lookup_side(rows.select("doc_id"))
-        sets = self._sets.join(wanted, "doc_id", "semi").select("doc", "doc_id", "signature")
-        texts = self._texts.join(wanted, F.col("doc.id") == F.col("doc_id"), "semi")
+        visits = self._work.save(visits).withColumn("hosts", F.lit(False))
+        hosts = members.join(visits.select("cell").distinct(), "cell", "semi")
+        rows = self._work.save(visits.union(hosts.select("doc_id", "cell", F.lit(True))))
+
+        wanted = members.select("doc_id", "group").join(rows, "doc_id", "semi")
+        wanted = lookup_side(self._work.save(wanted))
+        sets = self._sets.join(wanted, "doc_id", "semi").select("doc", "signature")
+        texts = self._texts.join(wanted, F.col("doc.id") == F.col("doc_id"))
         contents = texts.join(sets, "doc").drop("doc").dropDuplicates(["doc_id"])
-        cells = spread(rows.join(contents, "doc_id"), *cell)
-        cells = cells.sortWithinPartitions(*cell, F.col("own_group") != F.col("group"))
+        cells = spread(rows.join(contents, "doc_id"), "cell")
+        cells = cells.sortWithinPartitions("cell", F.desc("hosts"))
         return cells.mapInArrow(self._method.confirm, LINKS)
 
-    def _in_cells(self, members: DataFrame) -> DataFrame:
-        """`members` with the `weight` of their group, and their `cell` within it."""
-        members = members.select("doc_id", "n_shingles", "group")
-        weight = combiners.Combiner(F.col("n_shingles") + self._method.coordinates, F.sum)
-        members = with_group_totals(members, ["group"], {"weight": weight}, salt_by="doc_id")
-        cell = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("weight") / CELL_SHINGLES))
-        return self._work.save(members.withColumn("cell", cell))
+    def _weighed(self, members: DataFrame) -> DataFrame:
+        """`members` with the size of their group as `weight`."""
+        size = {"weight": combiners.count()}
+        return self._work.save(with_group_totals(members.drop("weight"), ["group"], size, "doc_id"))
+
+    def _in_cells(self, members: DataFrame, long_lists: DataFrame) -> DataFrame:
+        """`members` with their `cell`.
+
+        A group has cells of its own, but all who meet in long lists share those of the largest
+        group there. So a crowd that matches without being similar enough is not paired off either.
+        """
+        met = self._prefixes.select("doc_id", F.inline("prefix")).where(F.col("length") > TILE)
+        met = met.join(lookup_side(long_lists), "term").groupBy("doc_id")
+        crowds = met.agg(F.max(F.struct("size", "largest"))["largest"].alias("crowd"))
+        members = members.join(crowds, "doc_id", "left")
+        members = members.withColumn("crowd", F.coalesce("crowd", "group"))
+        load = combiners.Combiner(F.col("n_shingles") + self._method.coordinates, F.sum)
+        members = with_group_totals(members, ["crowd"], {"load": load}, salt_by="doc_id")
+        part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("load") / CELL_SHINGLES))
+        members = members.withColumn("cell", F.xxhash64("crowd", part))
+        return self._work.save(members.drop("crowd", "load"))
 
 
 def _own_tile(tiles: Column) -> Column:
