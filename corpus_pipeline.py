@@ -48,6 +48,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Interleave the sources, weighted by the square root of their size, until one runs out.
 
+    Rows come in the order of the mix, so each file that is written of them has the target weights.
     Null is a source like any other, and every row counts as a document whatever its id or text.
     """
     return mixing.mix_sources(docs, mixing.temperature_targets(docs))

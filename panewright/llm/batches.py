@@ -8,8 +8,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-TEXT_BYTES_AT_ONCE = 4 * 2**20
-
 
 class Words(NamedTuple):
     """The words of many texts. Text i has those numbered `codes[offsets[i]:offsets[i + 1]]`."""
@@ -44,12 +42,14 @@ def portions(costs: np.ndarray, limit: int) -> Iterator[slice]:
         start = end
 
 
-def text_portions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """The same whole texts, a few megabytes at a time and with null as the empty text."""
+def text_portions(batches: Iterator[pa.Array], megabytes: int = 1) -> Iterator[pa.Array]:
+    """The same whole texts, about so many `megabytes` at a time and with null as the empty text."""
     for texts in batches:
         sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-        for portion in portions(sizes, TEXT_BYTES_AT_ONCE):
+        for portion in portions(sizes, megabytes * 2**20):
             yield texts[portion].fill_null("")
+        # A worker outlives its task, and would hold on to this memory through later stages.
+        pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

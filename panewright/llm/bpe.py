@@ -19,6 +19,9 @@ from panewright.llm.vocabulary import Vocabulary
 _ID_BYTES = 4
 _IDS_AT_ONCE = 2**20
 
+# The more text is encoded at once, the more of its words are repeats that need no merging.
+_MEGABYTES_AT_ONCE = 4
+
 
 def encode(docs: DataFrame, tokenizer_file: str, *, text_col: str = "text") -> DataFrame:
     """`docs` with the array `token_ids`."""
@@ -26,7 +29,7 @@ def encode(docs: DataFrame, tokenizer_file: str, *, text_col: str = "text") -> D
 
     @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(vocabulary.encode, text_portions(batches))
+        return map(vocabulary.encode, text_portions(batches, _MEGABYTES_AT_ONCE))
 
     return docs.withColumn("token_ids", token_ids(F.make_valid_utf8(text_col)))
 
@@ -56,7 +59,7 @@ def round_trip(docs: DataFrame, tokenizer_file: str, *, text_col: str = "text")
 
     @F.arrow_udf("packed_ids binary, decoded string")
     def both_ways(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for ids in map(vocabulary.encode, text_portions(batches)):
+        for ids in map(vocabulary.encode, text_portions(batches, _MEGABYTES_AT_ONCE)):
             fields = [_packed(ids), vocabulary.decode(ids)]
             yield pa.StructArray.from_arrays(fields, ["packed_ids", "decoded"])
 

@@ -14,22 +14,24 @@ from panewright.storage import Draft, SharedPath, output_folder, shared_root
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 
-_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_CHANGING_SETTING = threading.Lock()
+# These hold while a table is saved, unless the session has its own.
+_SAVING_DEFAULTS = {
+    # Nothing needs the shuffle files behind a table once it is written.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is held several times over outside the heap, on both sides of a Python task.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 * 2**20),
+}
+_CHANGING_SETTINGS = threading.Lock()
 
 
 def saved(frame: DataFrame, path: SharedPath | None = None) -> DataFrame:
-    """`frame`, written to the shared folder and read again, so that it outlives any executor.
-
-    Nothing needs the shuffle files behind it after that, so they are freed at once unless the
-    session has its own setting for this.
-    """
+    """`frame`, written to the shared folder and read again, so that it outlives any executor."""
     spark = frame.sparkSession
     uri = (path or output_folder(spark)).uri
     with ExitStack() as settings:
-        with _CHANGING_SETTING:
-            if spark.conf.get(_FREE_SHUFFLE_FILES, None) is None:
-                settings.enter_context(overriding(spark, {_FREE_SHUFFLE_FILES: "true"}))
+        with _CHANGING_SETTINGS:
+            unset = {k: v for k, v in _SAVING_DEFAULTS.items() if spark.conf.get(k, None) is None}
+            settings.enter_context(overriding(spark, unset))
         frame.write.parquet(uri)
     return spark.read.schema(frame.schema).parquet(uri)
 

@@ -103,10 +103,10 @@ def fit_quality(
         chosen = texts.join(F.broadcast(bounded_sample(present, "id", max_examples)), "id")
         examples = chosen.groupBy("id", "label").agg(F.min("text").alias("text"))
         sample = examples.select("id", "label", packed_terms("text").alias("terms")).toArrow()
-    sample = sample.sort_by("id")
-    terms = flat_bytes(sample["terms"].combine_chunks())[0].view(np.float32).reshape(-1, N_TERMS)
-    has_words = terms.any(1)
-    return _factorise(terms[has_words], sample["label"].to_numpy()[has_words], dimensions)
+    terms = [np.frombuffer(packed.as_buffer(), np.float32) for packed in sample["terms"]]
+    usable = [row for row in np.argsort(sample["id"].to_numpy()) if terms[row].any()]
+    matrix = np.array([terms[row] for row in usable]).reshape(-1, N_TERMS)
+    return _factorise(matrix, sample["label"].to_numpy()[usable], dimensions)
 
 
 def score_quality(
