@@ -170,7 +170,7 @@ class _Search:
     def _long_lists(self, members: DataFrame) -> DataFrame:
         """For long lists: their `largest` group, its `size`, `tiles`, and the others' `visits`."""
         entries = self._entries(members).where(F.col("length") > TILE)
-        tiles = F.ceil(F.sum("count") / TILE)
+        tiles = _number_of_parts(F.sum("count") / TILE)
         return (
             entries.groupBy("term", "group")
             .count()
@@ -192,7 +192,7 @@ class _Search:
         entries = self._entries(members)
         short = _in_own_tile(entries.where(F.col("length") <= TILE))
         long = entries.where(F.col("length") > TILE).join(lookup_side(long_lists), "term")
-        own, probes = _own_tile(F.col("tiles")), F.col("group") != F.col("largest")
+        own, probes = _own_part(F.col("tiles")), F.col("group") != F.col("largest")
         tiles = F.when(probes, F.sequence(F.lit(0), F.col("tiles") - 1)).otherwise(F.array(own))
         long = long.withColumn("tile", F.explode(tiles))
         long = long.withColumns({"hosts": F.col("tile") == own, "probes": probes})
@@ -237,16 +237,21 @@ class _Search:
         members = members.withColumn("crowd", F.coalesce("crowd", "group"))
         load = combiners.Combiner(F.col("n_shingles") + self._method.coordinates, F.sum)
         members = with_group_totals(members, ["crowd"], {"load": load}, salt_by="doc_id")
-        part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("load") / CELL_SHINGLES))
+        part = _own_part(_number_of_parts(F.col("load") / CELL_SHINGLES))
         members = members.withColumn("cell", F.xxhash64("crowd", part))
         return self._work.save(members.drop("crowd", "load"))
 
 
-def _own_tile(tiles: Column) -> Column:
-    return F.pmod(F.xxhash64("doc_id", "term"), tiles)
+def _number_of_parts(wanted: Column) -> Column:
+    """A power of two, so that tiles and cells nest and a visit to a tile leads to few cells."""
+    return F.pow(2, F.floor(F.log2(F.greatest(wanted, F.lit(1))))).cast("long")
+
+
+def _own_part(parts: Column) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), parts)
 
 
 def _in_own_tile(entries: DataFrame) -> DataFrame:
     """Put each entry in one tile of its list, where it both hosts and probes."""
-    tile = _own_tile(F.ceil(F.col("length") / TILE))
+    tile = F.pmod(F.xxhash64("doc_id", "term"), F.ceil(F.col("length") / TILE))
     return entries.withColumns({"tile": tile, "hosts": F.lit(True), "probes": F.lit(True)})
