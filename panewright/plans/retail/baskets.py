@@ -31,12 +31,10 @@ def products_sold_together(
     n_baskets = F.lit(items.select("basket").distinct().count()).cast("long")
     often = (F.col("count") >= min_baskets) & (F.col("count") * one_basket_in >= n_baskets)
     frequent = cut_lineage(items.groupBy("product_id").count().where(often))
-    contents = items.join(frequent, "product_id", "semi").groupBy("basket")
-    contents = contents.agg(F.sort_array(F.collect_list("product_id")).alias("products"))
+    contents = items.join(frequent, "product_id", "semi").select("basket", "product_id")
     # Pairs are counted in the stage that forms them, so only their counts are shuffled.
-    later = F.slice("products", F.col("place") + 2, F.size("products"))
-    pairs = contents.select("products", F.posexplode("products").alias("place", "product_a"))
-    pairs = pairs.select("product_a", F.explode(later).alias("product_b"))
+    one, other = (contents.toDF("basket", name) for name in ("product_a", "product_b"))
+    pairs = one.join(other, "basket").where(F.col("product_a") < F.col("product_b")).drop("basket")
     together = pairs.groupBy(*pairs.columns).count().where(often)
     return (
         together.join(frequent.toDF("product_a", "n_a"), "product_a")
