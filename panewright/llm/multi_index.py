@@ -139,7 +139,7 @@ def nearest_neighbours(
 
     queries = _non_zero(queries, id_col, vector_col)
     route = partial(_route, codebooks, index.cell_sizes, shard_cells, index.probes, k)
-    probes = spread(queries, "id").mapInArrow(
+    probes = spread(queries, F.hash("id")).mapInArrow(
         route, "id long, vector array<double>, shard long, cells binary"
     )
     rerank = partial(_rerank, codebooks.width, shard_cells, k)
