@@ -20,7 +20,7 @@ _ID_BYTES = 4
 _IDS_AT_ONCE = 2**20
 
 # The more text is encoded at once, the more of its words are repeats that need no merging.
-_MEGABYTES_AT_ONCE = 4
+_MEGABYTES_AT_ONCE = 2
 
 
 def encode(docs: DataFrame, tokenizer_file: str, *, text_col: str = "text") -> DataFrame:
