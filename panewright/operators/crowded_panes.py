@@ -3,12 +3,18 @@
 Where panes begin and end depends only on how many rows arrive at each instant. So rows are counted
 per instant, one pass over a window's counts finds the panes that each instant feeds, and the rows
 themselves are then dealt out to those panes by as many tasks as there are instants.
+
+Until a timer falls due, panes just fill one after another. So the pass takes a whole stretch of
+instants at a time, and its steps grow with the window's length in delays, not with its rows.
 """
 
 import sys
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
@@ -21,12 +27,12 @@ from panewright.operators.triggers import Trigger
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _NO_LIMIT = 2**61
-_DEALING = ("first_pane", "first_takes", "others_take")
+_DEALING = ("first_pane", "first_ends", "others_take")
 
 
 @dataclass
 class PaneDealer:
-    """Follows the newest pane of one key and window from instant to instant."""
+    """Follows the newest pane of one key and window from stretch to stretch."""
 
     end_us: int
     count: int
@@ -36,34 +42,53 @@ class PaneDealer:
     index: int = -1
     opened_us: int = 0
     held: int = 0
-
-    def deal(self, now_us: int, n_rows: int) -> tuple[int, int, int]:
-        """The pane of the instant's first row, how many rows it takes, and each pane after it."""
-        late = now_us >= self.end_us
-        size = self.late_count if late else self.count
-        full, due = self.held >= size, now_us >= self.opened_us + self.delay_us
-        if late:
-            fired = full or self.opened_us < self.end_us
-        else:
-            fired = (full and due) if self.require_both else (full or due)
-        if fired or not self.held:
-            self.index, self.opened_us, self.held, due = self.index + 1, now_us, 0, False
-
-        first_pane, first_takes = self.index, min(n_rows, size - self.held)
-        if self.require_both and not late:
-            first_takes, size = first_takes if due else n_rows, _NO_LIMIT
-        self.held += first_takes
-        if n_rows > first_takes:
-            filled, rest = divmod(n_rows - first_takes - 1, size)
-            self.index, self.opened_us, self.held = self.index + filled + 1, now_us, rest + 1
-        return first_pane, first_takes, size
+    dealt: int = 0
+
+    def deal(
+        self, arrivals: Sequence[int], rows_so_far: Sequence[int]
+    ) -> Iterator[tuple[int, int, int, int]]:
+        """Deal out the next instants, given with the number of each one's last row in the window.
+
+        For each stretch: its number of instants, the pane of its first row, the number of the last
+        row that this pane takes of it, and how many rows each later pane takes.
+        """
+        start = 0
+        while start < len(arrivals):
+            now_us = arrivals[start]
+            if not self.held or self._has_fired(now_us):
+                self.index, self.opened_us, self.held = self.index + 1, now_us, 0
+            late, deadline = now_us >= self.end_us, self.opened_us + self.delay_us
+            size, stop = self.late_count, len(arrivals)
+            if not late:
+                size = self.count
+                stop = bisect_left(arrivals, min(deadline, self.end_us), start + 1)
+
+            last_row = rows_so_far[stop - 1]
+            first_ends = min(last_row, self.dealt + size - self.held)
+            if self.require_both and not late:
+                first_ends, size = first_ends if now_us >= deadline else last_row, _NO_LIMIT
+            yield stop - start, self.index, first_ends, size
+
+            self.held += first_ends - self.dealt
+            if last_row > first_ends:
+                filled, rest = divmod(last_row - first_ends - 1, size)
+                self.index, self.held = self.index + filled + 1, rest + 1
+                self.opened_us = arrivals[bisect_right(rows_so_far, last_row - self.held)]
+            start, self.dealt = stop, last_row
+
+    def _has_fired(self, now_us: int) -> bool:
+        if now_us >= self.end_us:
+            return self.held >= self.late_count or self.opened_us < self.end_us
+        full, due = self.held >= self.count, now_us >= self.opened_us + self.delay_us
+        return (full and due) if self.require_both else (full or due)
 
 
 def cut_crowded(rows: DataFrame, group: list[str], trigger: Trigger) -> DataFrame:
     """One summary per pane, from rows with `group`, `arrival_us`, `seq` and `amount`."""
     rows = rows.select(F.struct(*group, "arrival_us").alias("instant"), "seq", "amount")
     so_far = Window.partitionBy("instant").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-    beyond_first = F.col("rank") - F.col("first_takes") - 1
+    number = F.col("rows_before") + F.col("rank")
+    beyond_first = number - F.col("first_ends") - 1
     later_pane = F.when(beyond_first >= 0, floor_div(beyond_first, F.col("others_take")) + 1)
     return (
         rows.join(_deal_instants(rows, group, trigger), "instant")
@@ -75,10 +100,8 @@ def cut_crowded(rows: DataFrame, group: list[str], trigger: Trigger) -> DataFram
             F.max("arrival_us").alias("last_us"),
             F.count("*").alias("n_rows"),
             F.sum("amount").alias("total"),
-            F.max(F.col("rows_before") + F.col("rank")).alias("running_rows"),
-            F.max_by(
-                F.col("total_before") + F.col("sum"), F.col("rows_before") + F.col("rank")
-            ).alias("running_total"),
+            F.max(number).alias("running_rows"),
+            F.max_by(F.col("total_before") + F.col("sum"), number).alias("running_total"),
         )
     )
 
@@ -95,14 +118,18 @@ def _deal_instants(rows: DataFrame, group: list[str], trigger: Trigger) -> DataF
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         dealer = None
         for batch in filter(len, batches):
-            deals = []
-            needed = batch.select(["end_us", "arrival_us", "n_rows", "rows_before"]).to_pydict()
-            for end_us, now_us, n_rows, rows_before in zip(*needed.values()):
-                if rows_before == 0:
-                    dealer = PaneDealer(end_us, *rule)
-                deals.append(dealer.deal(now_us, n_rows))
-            for name, values in zip(_DEALING, zip(*deals)):
-                batch = batch.append_column(name, pa.array(values))
+            ends, arrivals, n_rows, before = (
+                batch[name].to_numpy() for name in ("end_us", "arrival_us", "n_rows", "rows_before")
+            )
+            arrivals, so_far, deals = memoryview(arrivals), memoryview(before + n_rows), []
+            edges = np.union1d(np.flatnonzero(before == 0), [0, len(batch)])
+            for start, stop in pairwise(edges.tolist()):
+                if before[start] == 0:
+                    dealer = PaneDealer(int(ends[start]), *rule)
+                deals += dealer.deal(arrivals[start:stop], so_far[start:stop])
+            lengths, *columns = np.array(deals, np.int64).T
+            for name, values in zip(_DEALING, columns):
+                batch = batch.append_column(name, pa.array(np.repeat(values, lengths)))
             yield batch
 
     in_order = Window.partitionBy(*group).orderBy("arrival_us")

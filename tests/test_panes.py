@@ -1,6 +1,7 @@
 import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
+from itertools import accumulate, batched, pairwise
 
 import pyarrow as pa
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from panewright.operators import combiners
 from panewright.operators.combiners import Combiner
+from panewright.operators.crowded_panes import PaneDealer
 from panewright.operators.open_ended_panes import OpenEndedPanes
 from panewright.operators.panes import accumulating, discarding, pane_aggregate
 from panewright.operators.timed_panes import TimedPaneCutter
@@ -110,6 +112,49 @@ def test_timed_panes_do_not_depend_on_batch_cuts(rows, count, delay, both, late_
     ]
 
 
+@settings(max_examples=1000, deadline=None, database=None, derandomize=True)
+@given(
+    seconds=st.lists(st.integers(-5, 25), min_size=12),
+    count=st.none() | st.integers(1, 6),
+    delay=st.integers(1, 12),
+    both=st.booleans(),
+    late_count=st.none() | st.integers(1, 3),
+    batch_size=st.integers(1, 30),
+)
+def test_stretches_of_instants_give_the_panes_of_a_replay(
+    seconds, count, delay, both, late_count, batch_size
+):
+    both, end, never = both and count is not None, 20 * SECOND, 10**9
+    rows = [(t * SECOND, seq, 0) for seq, t in enumerate(sorted(seconds))]
+    instants = Counter(arrival for arrival, _, _ in rows)
+    so_far = list(accumulate(instants.values()))
+    dealer = PaneDealer(end, count or never, delay * SECOND, both, late_count or never)
+    deals = [
+        deal
+        for batch in batched(zip(instants, so_far), batch_size)
+        for length, *deal in dealer.deal(*zip(*batch))
+        for _ in range(length)
+    ]
+    sizes = Counter(
+        first_pane + max(math.ceil((number - first_ends) / others_take), 0)
+        for (before, last), (first_pane, first_ends, others_take) in zip(
+            pairwise([0, *so_far]), deals, strict=True
+        )
+        for number in range(before + 1, last + 1)
+    )
+    panes = replay_window(rows, Trigger(count, delay, both, late_count), end, 10)
+    assert sizes == {pane[0]: pane[3] for pane in panes}
+
+
+@pytest.mark.parametrize("both", [False, True])
+def test_a_window_with_a_row_every_microsecond_is_dealt_in_a_few_steps(both):
+    end = 20 * SECOND
+    dealer = PaneDealer(end, 5, 10 * SECOND, both, 1)
+    lengths = [length for length, *_ in dealer.deal(range(end), range(1, end + 1))]
+    assert sum(lengths) == end
+    assert len(lengths) <= 3
+
+
 def test_increments_and_running_totals_of_one_window(spark):
     sales = one_window(spark, *zip([1, 2, 3, 5, 6, 8, 18, 19], [1, 2, 3, 4, 5, 60, 700, 8000]))
     panes = pane_aggregate(sales, ["key"], Tumbling(20), Trigger(count=5, delay=10), "v")
