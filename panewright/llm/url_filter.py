@@ -77,9 +77,12 @@ def mine_rules(
     """Blocking rules from all distinct labelled URLs: `anchor`, `tokens`, `confidence`, `support`.
 
     A rule's tokens occur together, with the label blocked, in a share `min_support` of the URLs and
-    in `min_count` at least. Each URL teaches with its `max_tokens` most telling frequent tokens,
-    which bounds the combinations by 2 ** (`max_tokens` + 1) / `min_support`. Rows with a null URL
-    or label teach nothing, and without blocked URLs there are no rules.
+    in `min_count` at least. Confidence and support are counted on all tokens of all URLs, and every
+    token that is confident alone becomes a rule. Of its other frequent tokens, a URL proposes the
+    combinations of the `max_tokens` most telling, since their number doubles with each token. So a
+    rule of several tokens can be missed where it rests on URLs that have more of those.
+
+    Rows with a null URL or label teach nothing, and without blocked URLs there are no rules.
     """
     spark, url = labelled.sparkSession, F.col(url_col)
     examples = labelled.select(url.alias("url"), F.col(label_col).cast("boolean").alias("blocked"))
@@ -87,21 +90,20 @@ def mine_rules(
         examples = work.save(examples.dropna().distinct())
         total = examples.count()
         needed = max(min_count, math.ceil(min_support * total))
-        baskets = work.save(_baskets(examples, needed, max_tokens, work))
+        baskets = work.save(_baskets(examples, needed, min_confidence, max_tokens, work))
         size = baskets.count()
         if size < needed:
             return spark.range(0).select(F.inline(F.array().cast(_RULES)))
 
         growth = FPGrowth(minSupport=(needed - 0.5) / size, minConfidence=min_confidence)
         found = growth.fit(baskets).associationRules.where(F.col("consequent")[0] == BLOCK)
-        support = F.round(F.col("support") * size) / total
-        rules = found.select(
-            F.sort_array("antecedent").alias("tokens"), "confidence", support.alias("support")
-        )
+        proposed = found.select(F.sort_array("antecedent").alias("tokens"))
         counts = baskets.select(F.explode("items").alias("anchor")).groupBy("anchor").count()
-        postings = rules.withColumn("anchor", F.explode("tokens")).join(counts, "anchor")
+        postings = proposed.withColumn("anchor", F.explode("tokens")).join(counts, "anchor")
         rarest = F.min(F.struct("count", "anchor"))["anchor"].alias("anchor")
-        rules = work.save(postings.groupBy(*rules.columns).agg(rarest))
+        proposed = work.save(postings.groupBy("tokens").agg(rarest))
+        measured = _measured(proposed, examples, total)
+        rules = work.save(measured.where(F.col("confidence") >= min_confidence))
 
         contained = _matches(rules.select(F.col("tokens").alias("present")), rules)
         redundant = contained.where(F.size("tokens") < F.size("present")).select("present")
@@ -160,19 +162,34 @@ def _site_rule(url: Column, rules: Sequence[SiteRule]) -> Column:
     return bind(F.array(F.concat(F.lit("."), host_of(url)), path_of(url)), longest)
 
 
-def _baskets(examples: DataFrame, needed: int, max_tokens: int, work: Workspace) -> DataFrame:
-    """Per example, as `items`: its tokens that enough blocked URLs have, and a block as such."""
+def _baskets(
+    examples: DataFrame, needed: int, min_confidence: float, max_tokens: int, work: Workspace
+) -> DataFrame:
+    """Per example, as `items`: its tokens that enough blocked URLs have, and a block as such.
+
+    A token that is confident alone is part of no larger rule, so it gets a basket of its own.
+    """
     tokens = examples.withColumn("token", F.explode(tokens_of(F.col("url"))))
     blocks = F.count_if("blocked")
     counted = tokens.groupBy("token").agg(blocks.alias("blocks"), F.count("*").alias("uses"))
     frequent = work.save(counted.where(F.col("blocks") >= needed))
     tokens = tokens.join(lookup_side(frequent, 64 + F.length("token")), "token")
-    ranked = F.sort_array(F.collect_list(F.struct(-F.col("blocks") / F.col("uses"), "token")))
+    confidence = F.col("blocks") / F.col("uses")
+    tokens = tokens.withColumn("alone", F.when(confidence >= min_confidence, F.col("token")))
+    ranked = F.sort_array(F.collect_list(F.struct(-confidence, "token")))
     items = F.array_append(F.slice(ranked["token"], 1, max_tokens), F.when(F.col("blocked"), BLOCK))
-    baskets = tokens.groupBy("url", "blocked").agg(F.array_compact(items).alias("items"))
+    baskets = tokens.groupBy("url", "blocked", "alone").agg(F.array_compact(items).alias("items"))
     return baskets.select("items")
 
 
+def _measured(rules: DataFrame, examples: DataFrame, total: int) -> DataFrame:
+    """`rules` with their `confidence` and `support` among the whole URLs of `total` examples."""
+    whole = examples.select("blocked", tokens_of(F.col("url")).alias("present"))
+    by_rule, blocks = _matches(whole, rules).groupBy("anchor", "tokens"), F.count_if("blocked")
+    confidence = (blocks / F.count("*")).alias("confidence")
+    return by_rule.agg(confidence, (blocks / total).alias("support"))
+
+
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Each row with every rule whose tokens are all `present` in it."""
     index = lookup_side(rules, 128 + 2 * F.length(F.array_join("tokens", " ")))

@@ -89,9 +89,24 @@ def test_weak_labels_follow_site_rules_and_then_host_words(spark):
 
 
 def test_a_crowd_of_long_urls_does_not_blow_up_the_combinations(spark):
-    path = "/".join(support.words(random.Random(1), 60))
-    rules = mine_rules(table(spark, [(f"x://a/{path}/{n}", True) for n in range(9)], LABELLED))
-    assert rules.count() == 8
+    path = support.words(random.Random(1), 60)
+    rows = [(f"x://a/{'/'.join(path)}/{n}", True) for n in range(9)]
+    found = [rule.tokens for rule in mine_rules(table(spark, rows, LABELLED)).collect()]
+    assert sorted(found) == sorted([["host:a"], *([f"path:{word}"] for word in set(path))])
+
+
+def test_long_urls_count_for_and_against_a_rule_with_all_their_tokens(spark):
+    counts = {
+        ("free/prize", True): 6,
+        ("gift/card", True): 6,
+        ("red/hot", True): 60,
+        ("red/hot/free/prize", False): 10,
+        ("red/hot/gift/card", True): 4,
+        **{(word, False): 30 for word in ("free", "prize", "gift", "card")},
+    }
+    rows = [(f"x:///{path}/{n}", no) for (path, no), count in counts.items() for n in range(count)]
+    rules = mine_rules(table(spark, rows, LABELLED), max_tokens=2).drop("anchor")
+    assert rules.collect() == [(["path:card", "path:gift"], 1.0, 10 / len(rows))]
 
 
 def test_empty_tables_give_no_rules_and_no_rows(spark):
