@@ -14,7 +14,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panewright.llm.frames import Workspace, bind, lookup_side, saved, with_lookup
+from panewright.functions.general import evaluated_once
+from panewright.llm.frames import Workspace, bind, lookup_side, saved, spread, with_lookup
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -87,7 +88,7 @@ def mine_rules(
     spark, url = labelled.sparkSession, F.col(url_col)
     examples = labelled.select(url.alias("url"), F.col(label_col).cast("boolean").alias("blocked"))
     with Workspace(spark) as work:
-        examples = work.save(examples.dropna().distinct())
+        examples = work.save(spread(examples.dropna().distinct(), "url"))
         total = examples.count()
         needed = max(min_count, math.ceil(min_support * total))
         baskets = work.save(_baskets(examples, needed, min_confidence, max_tokens, work))
@@ -184,7 +185,7 @@ def _baskets(
 
 def _measured(rules: DataFrame, examples: DataFrame, total: int) -> DataFrame:
     """`rules` with their `confidence` and `support` among the whole URLs of `total` examples."""
-    whole = examples.select("blocked", tokens_of(F.col("url")).alias("present"))
+    whole = examples.select("blocked", evaluated_once(tokens_of(F.col("url"))).alias("present"))
     by_rule, blocks = _matches(whole, rules).groupBy("anchor", "tokens"), F.count_if("blocked")
     confidence = (blocks / F.count("*")).alias("confidence")
     return by_rule.agg(confidence, (blocks / total).alias("support"))
