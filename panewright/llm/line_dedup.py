@@ -1,24 +1,41 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus. Built-in functions only.
 
-Only fingerprints are shuffled for most lines. Those that share a pigeonhole bucket are suspects,
-and only their words are fetched. A suspect is first compared with the hub of each of its buckets,
-which unites a crowd of near copies in linear time. Then the pairs that still lie in different
-groups are compared, so the groups are exactly those that comparing all pairs would give.
+Similar lines always share a run of words, at about the same place. Only a hash is shuffled for most
+runs, and those that occur more than once become buckets. A line is first compared with the hub of
+each crowded bucket, which unites a crowd of near copies in linear time. Then the pairs that still
+lie in different groups are compared, so the groups are those that comparing all pairs would give.
 """
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panewright.functions.general import evaluated_once
-from panewright.llm import simhash
-from panewright.llm.frames import Workspace, bind, document_key, lookup_side, saved, with_lookup
+from panewright.llm import word_edits
+from panewright.llm.frames import (
+    Workspace,
+    bind,
+    document_key,
+    lookup_side,
+    saved,
+    spread,
+    with_lookup,
+)
 from panewright.llm.groups import merge_groups
 from panewright.operators import combiners
 from panewright.operators.skew import with_group_totals
 
-# A bucket is searched in tiles of about this many fingerprints.
+# A bucket is searched in tiles of about this many lines.
 TILE = 256
 
+# Buckets are searched in this many parts, one after another, so that less is on disk at once.
+_PARTS = 3
+
+# A bucket of fewer lines needs no hub, since it has few pairs.
+_CROWD = 16
+
 # Hubs are chosen among lines whose lengths differ by at most the square of this factor.
 _LENGTH_STEP = 1.1
 
@@ -26,42 +43,40 @@ _LENGTH_STEP = 1.1
 def dedup_lines(
     docs: DataFrame,
     *,
-    max_distance: int = 3,
     min_similarity: float = 0.8,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
     """Every row of `docs` without its repeated lines, with `n_lines` and `n_lines_removed`.
 
-    Lines end at line feeds and are compared by their lower-case words. Two are linked if their
-    64-bit SimHashes differ in at most `max_distance` bits and 1 - (words inserted, deleted or
-    replaced) / (words of the longer) is at least `min_similarity`. Of each connected group the
-    occurrence with the least id stays, and within that document the first. A larger `max_distance`
-    finds more variants of short lines, and costs more buckets per line.
+    Lines end at line feeds and are compared by their lower-case words. Two are linked if
+    1 - (words inserted, deleted or replaced) / (words of the longer) is at least `min_similarity`.
+    Of each connected group the occurrence with the least id stays, and within that document the
+    first.
 
     Lines without words always stay. A null text stays null and has no lines; a text that loses all
     its lines becomes empty. Texts and lines of any length are compared whole. Rows equal in id and
     text are one document and get the same result. Null ids come after all others, and different
     texts under one id are put in the order of their hashes.
     """
-    if not 0 <= max_distance <= 20 or not 0 < min_similarity <= 1:
-        raise ValueError("max_distance must be from 0 to 20, and min_similarity above 0, up to 1")
+    if not 0 < min_similarity <= 1:
+        raise ValueError("min_similarity must be above 0, up to 1")
     key, text = document_key(id_col, text_col), F.col(text_col)
     texts = docs.select(key.alias("doc"), text.alias("text"))
     with Workspace(docs.sparkSession) as work:
-        occurrences = work.save(line_fingerprints(texts))
-        distinct, length = occurrences.groupBy("simhash", "line", "n_words"), F.col("n_words")
-        lines = work.save(distinct.agg(F.count("*").alias("copies")))
-        may_differ = simhash.allowed_edits(length, length + 1, min_similarity) > 0
-        postings = work.save(_shared_buckets(lines.where(may_differ), max_distance, work))
-        suspects = work.save(_suspects(texts, occurrences, postings, work))
-
-        groups = suspects.select("simhash", "line", "n_words", F.col("line").alias("group"))
-        pairs = _pairs_with_hubs(postings, suspects, max_distance)
-        groups = merge_groups(groups, _similar(pairs, suspects, min_similarity), work)
-        pairs = _pairs_across_groups(postings, groups, max_distance, work)
-        groups = merge_groups(groups, _similar(pairs, suspects, min_similarity), work)
-        removals = saved(_later_occurrences(occurrences, lines, groups, work))
+        occurrences = work.save(_occurrences(texts))
+        copies = occurrences.groupBy("line").agg(F.count("*").alias("copies"))
+        copied = work.save(copies.where(F.col("copies") > 1))
+        lines = _distinct_lines(occurrences, copied, work)
+        members = _shared_buckets(lines, min_similarity, work)
+
+        pairs = work.save(_aligned(_pairs_with_hubs(members, work), min_similarity))
+        members = merge_groups(members, _similar(pairs, lines), work)
+        pairs = _in_parts(
+            members, lambda part: _aligned(_pairs_across_groups(part, work), min_similarity), work
+        )
+        members = merge_groups(members, _similar(pairs.distinct(), lines), work)
+        removals = saved(_later_occurrences(occurrences, copied, members, work))
 
     def cleaned(found: Column) -> dict[str, Column]:
         removed = found["line_nos"]
@@ -74,151 +89,132 @@ def dedup_lines(
     return with_lookup(docs, key, removals, cleaned, 96 + 4 * F.size("line_nos"))
 
 
-def line_fingerprints(texts: DataFrame) -> DataFrame:
-    """For each line with words: `doc`, `line_no`, `n_words`, `simhash` and its hash, `line`."""
-    # With the task among the keys, the votes of repeated rows cannot add up beyond their field.
-    place = [F.col("doc.id"), F.col("doc.text_hash"), F.spark_partition_id().alias("task")]
-    lines = texts.select(*place, "text").select(
-        "id", "text_hash", "task", F.posexplode(F.split("text", "\n")).alias("line_no", "raw")
-    )
-    words = lines.withColumn("words", evaluated_once(simhash.normal_words(F.col("raw"))))
-    words = words.withColumns({"line": F.xxhash64("words"), "n_words": F.size("words")})
-    return simhash.with_simhash(words.drop("raw"), "words").select(
-        F.struct("id", "text_hash").alias("doc"), "line_no", "line", "n_words", "simhash"
+def _occurrences(texts: DataFrame) -> DataFrame:
+    """Each line with words: `doc`, `line_no`, its hash `line`, `n_words` and `symbols`."""
+    lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "raw"))
+    lines = lines.withColumn("words", evaluated_once(word_edits.normal_words(F.col("raw"))))
+    return lines.where(F.size("words") > 0).select(
+        "doc",
+        "line_no",
+        F.xxhash64("words").alias("line"),
+        F.size("words").alias("n_words"),
+        word_edits.word_symbols(F.col("words")).alias("symbols"),
     )
 
 
-def _shared_buckets(lines: DataFrame, max_distance: int, work: Workspace) -> DataFrame:
-    """Each `simhash` under every `bucket` in which it may meet a different, close line."""
-    keys = simhash.bucket_keys(
-        F.col("simhash"), simhash.pigeonhole_masks(max_distance, lines.count())
-    )
-    postings = lines.select("simhash", F.explode(keys).alias("bucket"))
-    size, differences = F.count("*"), F.bit_count(F.bit_xor("simhash"))
-    # Most chance meetings are between two lines, whose distance the aggregate already tells.
-    matters = (size > 2) | ((size == 2) & (differences <= max_distance))
-    buckets = postings.groupBy("bucket").agg(matters.alias("matters")).where("matters")
-    shared = lookup_side(work.save(buckets.select("bucket")), 32)
-    return postings.join(shared, "bucket", "semi").distinct()
+def _distinct_lines(occurrences: DataFrame, copied: DataFrame, work: Workspace) -> DataFrame:
+    """Each line once, with its number of `copies`. Only the `copied` ones are stored again."""
+    lines, copied = occurrences.drop("doc", "line_no"), lookup_side(copied)
+    single = lines.join(copied, "line", "anti").withColumn("copies", F.lit(1))
+    return single.unionByName(work.save(lines.join(copied, "line").dropDuplicates(["line"])))
 
 
-def _suspects(
-    texts: DataFrame, occurrences: DataFrame, postings: DataFrame, work: Workspace
-) -> DataFrame:
-    """The distinct lines behind `postings`, with their `copies` and their words as `symbols`."""
-    found = occurrences.join(lookup_side(postings.select("simhash"), 32), "simhash", "semi")
-    lines = work.save(found).groupBy("simhash", "line", "n_words")
-    lines = lines.agg(
-        F.count("*").alias("copies"), F.min(F.struct("doc", "line_no")).alias("first")
-    )
-    wanted = F.collect_list(F.struct("simhash", "line", "n_words", "copies", "first.line_no"))
-    by_doc = work.save(lines.groupBy("first.doc").agg(wanted.alias("wanted")))
-    holders = texts.join(lookup_side(by_doc, 96 + 56 * F.size("wanted")), "doc")
+def _shared_buckets(lines: DataFrame, min_similarity: float, work: Workspace) -> DataFrame:
+    """Each line, as a `group` of its own, under every `bucket` where it may meet a similar one."""
+    length = F.col("n_words")
+    may_differ = word_edits.allowed_edits(length, length + 1, min_similarity) > 0
+    places = work.save(word_edits.run_places(lines.where(may_differ), min_similarity))
+    runs = word_edits.word_runs(lines, lookup_side(places), min_similarity)
 
-    def pick(raw: Column) -> Column:
-        return F.transform("wanted", lambda line: line.withField("raw", raw[line["line_no"]]))
+    def shared(own: DataFrame) -> DataFrame:
+        # Nearly all runs are unique, so counting them before the shuffle would only spill.
+        keys = spread(own.select("bucket", F.col("segment").isNotNull().alias("sought")), "bucket")
+        matters = (F.count("*") > 1) & F.bool_or("sought")
+        buckets = keys.groupBy("bucket").agg(matters.alias("matters")).where("matters")
+        found = own.join(lookup_side(work.save(buckets.select("bucket")), 32), "bucket", "semi")
+        postings = found.groupBy("bucket", "line", "n_words", "copies")
+        return postings.agg(word_edits.reach(min_similarity).alias("reach"))
 
-    picked = holders.select(F.inline(bind(F.split("text", "\n"), pick)))
-    symbols = simhash.word_symbols(simhash.normal_words(F.col("raw")))
-    return picked.withColumn("symbols", symbols).drop("raw", "line_no").dropDuplicates(["line"])
+    return _in_parts(runs, shared, work).withColumn("group", F.col("line"))
 
 
-def _pairs_with_hubs(postings: DataFrame, suspects: DataFrame, max_distance: int) -> DataFrame:
-    """Each line with the most copied one of about its length, per bucket and per fingerprint."""
-    lines = suspects.drop("symbols")
-    members = postings.join(lines, "simhash").unionByName(
-        lines.withColumn("bucket", F.col("simhash"))
-    )
+def _in_parts(
+    rows: DataFrame, step: Callable[[DataFrame], DataFrame], work: Workspace
+) -> DataFrame:
+    """What `step` makes of each part of the buckets, saved before the next part begins."""
+    parts = (rows.where(F.pmod("bucket", F.lit(_PARTS)) == n) for n in range(_PARTS))
+    return reduce(lambda some, more: some.union(more), (work.save(step(part)) for part in parts))
+
+
+def _pairs_with_hubs(members: DataFrame, work: Workspace) -> DataFrame:
+    """Each line with the most copied one of about its length, per crowded bucket."""
+    crowded = members.groupBy("bucket").count().where(F.col("count") >= _CROWD).select("bucket")
+    members = members.join(lookup_side(work.save(crowded), 32), "bucket", "semi")
     step = F.floor(F.log(_LENGTH_STEP, "n_words"))
+    rarity = (-F.col("copies")).alias("rarity")
     members = members.select(
         "bucket",
         "line",
         F.explode(F.array(step, step + 1)).alias("band"),
-        F.struct(
-            (-F.col("copies")).alias("rarity"),
-            "line",
-            "simhash",
-            "n_words",
-            F.col("line").alias("group"),
-        ).alias("one"),
+        F.struct(rarity, "line", "n_words", "group", "reach").alias("one"),
     )
     hub = {"other": combiners.least("one")}
     pairs = with_group_totals(members, ["bucket", "band"], hub, salt_by="line")
-    close = simhash.distance("one.simhash", "other.simhash") <= max_distance
-    return pairs.where(close & (F.col("one.line") != F.col("other.line")))
+    return pairs.where(F.col("one.line") != F.col("other.line"))
 
 
-def _pairs_across_groups(
-    postings: DataFrame, groups: DataFrame, max_distance: int, work: Workspace
-) -> DataFrame:
-    """All pairs of lines with close fingerprints that are not yet in one group.
+def _pairs_across_groups(members: DataFrame, work: Workspace) -> DataFrame:
+    """All pairs of lines that share a bucket and are not yet in one group.
 
     The largest group of a bucket is dealt out over tiles, and only the others visit every tile.
     """
-    members = postings.join(groups.select("simhash", "group").distinct(), "simhash")
     buckets = members.groupBy("bucket", "group").count().groupBy("bucket")
     buckets = buckets.agg(
         F.count("*").alias("n_groups"),
-        F.max(F.struct("count", "group"))["group"].alias("largest"),
+        F.max_by("group", "count").alias("largest"),
         F.ceil(F.sum("count") / TILE).alias("tiles"),
     )
-    mixed = lookup_side(work.save(buckets.where(F.col("n_groups") > 1)))
-    members = work.save(members.join(mixed, "bucket"))
+    members = members.join(lookup_side(work.save(buckets.where(F.col("n_groups") > 1))), "bucket")
 
-    part, tiles = F.struct("simhash", "group"), F.col("tiles")
-    own_tile = F.pmod(F.xxhash64(part), tiles)
-    hosts = members.select("bucket", own_tile.alias("tile"), part.alias("host"))
+    line, tiles = F.struct("line", "n_words", "group", "reach"), F.col("tiles")
+    hosts = members.select("bucket", F.pmod("line", tiles).alias("tile"), line.alias("other"))
     visitors = members.where(F.col("group") != F.col("largest")).select(
         "bucket",
         "largest",
         F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"),
-        part.alias("visitor"),
-    )
-    host = F.col("host.group")
-    met_once = (host == F.col("largest")) | (host < F.col("visitor.group"))
-    close = simhash.distance("host.simhash", "visitor.simhash") <= max_distance
-    met = visitors.join(hosts, ["bucket", "tile"]).where(met_once & close)
-
-    line = F.struct("line", "n_words", "group")
-    return (
-        met.select("visitor", "host")
-        .distinct()
-        .join(groups.select(part.alias("visitor"), line.alias("one")), "visitor")
-        .join(groups.select(part.alias("host"), line.alias("other")), "host")
+        line.alias("one"),
     )
+    host = F.col("other.group")
+    met_once = (host == F.col("largest")) | (host < F.col("one.group"))
+    return visitors.join(hosts.hint("merge"), ["bucket", "tile"]).where(met_once)
 
 
-def _similar(pairs: DataFrame, suspects: DataFrame, min_similarity: float) -> DataFrame:
-    """The groups, `one` and `other`, of those pairs of lines that are few enough edits apart."""
-    lengths = F.col("one.n_words"), F.col("other.n_words")
-    limit = simhash.allowed_edits(*lengths, min_similarity)
-    pairs = pairs.where(F.abs(lengths[0] - lengths[1]) <= limit).select(
+def _aligned(pairs: DataFrame, min_similarity: float) -> DataFrame:
+    """The distinct pairs of lines whose lengths and shared run fit their `limit` of edits."""
+    limit = word_edits.allowed_edits(F.col("one.n_words"), F.col("other.n_words"), min_similarity)
+    pairs = pairs.where(word_edits.may_align(F.col("one"), F.col("other"), min_similarity)).select(
         F.col("one.group").alias("one"),
         F.col("other.group").alias("other"),
         F.col("one.line").alias("one_line"),
         F.col("other.line").alias("other_line"),
         limit.alias("limit"),
     )
-    symbols = suspects.select("line", "symbols")
-    pairs = (
-        pairs.distinct()
-        .join(symbols.toDF("one_line", "one_symbols"), "one_line")
-        .join(symbols.toDF("other_line", "other_symbols"), "other_line")
-    )
-    similar = simhash.within_edits(F.col("one_symbols"), F.col("other_symbols"), F.col("limit"))
+    return pairs.distinct()
+
+
+def _similar(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """The groups, `one` and `other`, of those pairs of lines that are few enough edits apart."""
+    wanted = pairs.select(F.explode(F.array("one_line", "other_line")).alias("line")).distinct()
+    symbols = lines.join(lookup_side(wanted, 32), "line", "semi").select("line", "symbols")
+    for side in ("one", "other"):
+        named = symbols.toDF(f"{side}_line", f"{side}_symbols")
+        pairs = pairs.join(named.hint("merge"), f"{side}_line")
+    similar = word_edits.within_edits(F.col("one_symbols"), F.col("other_symbols"), F.col("limit"))
     return pairs.where(similar).select("one", "other")
 
 
 def _later_occurrences(
-    occurrences: DataFrame, lines: DataFrame, groups: DataFrame, work: Workspace
+    occurrences: DataFrame, copied: DataFrame, groups: DataFrame, work: Workspace
 ) -> DataFrame:
     """Per `doc`, the `line_nos` of the lines whose group has an earlier occurrence."""
-    labelled = lines.join(lookup_side(groups.select("line", "group")), "line", "left")
-    repeated = labelled.where((F.col("copies") > 1) | F.col("group").isNotNull()).select(
-        "simhash", "line", F.coalesce("group", "line").alias("group")
+    linked = groups.where(F.col("line") != F.col("group")).select(
+        F.explode(F.array("line", "group")).alias("line"), "group"
     )
+    # A group is named after its least line.
+    repeated = linked.union(copied.select("line", "line")).groupBy("line")
+    repeated = repeated.agg(F.min("group").alias("group"))
     place = F.struct(F.col("doc.id").isNull().alias("unnamed"), "doc", "line_no")
-    members = occurrences.join(lookup_side(work.save(repeated)), ["simhash", "line"])
+    members = occurrences.join(lookup_side(work.save(repeated)), "line")
     members = work.save(members.select("group", place.alias("place")))
     first = {"first": combiners.least("place")}
     ranked = with_group_totals(members, ["group"], first, salt_by="place")

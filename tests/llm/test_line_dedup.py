@@ -3,10 +3,9 @@ import re
 from itertools import combinations
 
 import pytest
-import xxhash
 from pyspark.sql import functions as F
 
-from panewright.llm import frames, line_dedup, simhash
+from panewright.llm import frames, line_dedup, word_edits
 from panewright.llm.line_dedup import dedup_lines
 from tests.llm import support
 from tests.llm.support import altered, components, table, words
@@ -14,12 +13,6 @@ from tests.llm.support import altered, components, table, words
 pytestmark = [pytest.mark.concurrent, pytest.mark.usefixtures("only_built_ins")]
 
 
-def fingerprint(line: tuple[str, ...]) -> int:
-    ballots = [(xxhash.xxh64_intdigest(word, 42), len(word)) for word in map(str.encode, set(line))]
-    lead = (sum(n if hash_ >> bit & 1 else -n for hash_, n in ballots) for bit in range(64))
-    return sum(1 << bit for bit, votes in enumerate(lead) if votes > 0)
-
-
 def edits(one: tuple, other: tuple) -> int:
     row = list(range(len(other) + 1))
     for n, word in enumerate(one, 1):
@@ -29,15 +22,14 @@ def edits(one: tuple, other: tuple) -> int:
     return row[-1]
 
 
-def by_all_pairs(texts: list[str], max_distance: int) -> list[str]:
+def by_all_pairs(texts: list[str], percent: int) -> list[str]:
     def normal(line: str) -> tuple[str, ...]:
         return tuple(re.findall(r"\w+", line.lower()))
 
     lines = {normal(line) for text in texts for line in text.split("\n")} - {()}
-    prints = {line: fingerprint(line) for line in lines}
-    distances = {(a, b): (prints[a] ^ prints[b]).bit_count() for a, b in combinations(lines, 2)}
-    close = (pair for pair, distance in distances.items() if distance <= max_distance)
-    group = components(lines, (pair for pair in close if 5 * edits(*pair) <= max(map(len, pair))))
+    limits = {pair: (100 - percent) * max(map(len, pair)) // 100 for pair in combinations(lines, 2)}
+    close = ((a, b) for (a, b), limit in limits.items() if len(set(a) - set(b)) <= limit)
+    group = components(lines, (pair for pair in close if edits(*pair) <= limits[pair]))
     seen = set()
 
     def stays(line: str) -> bool:
@@ -63,18 +55,20 @@ def fuzzy_corpus() -> list[str]:
     return ["\n".join(map(" ".join, lines[start : start + 5])) for start in range(0, len(lines), 5)]
 
 
-@pytest.mark.parametrize("max_distance, tile, broadcast_bytes", [(3, 256, 2**25), (6, 3, -1)])
+@pytest.mark.parametrize(
+    "percent, tile, broadcast_bytes", [(80, 256, 2**25), (80, 3, -1), (50, 256, 2**25)]
+)
 def test_the_result_is_that_of_comparing_all_pairs(
-    spark, monkeypatch, max_distance, tile, broadcast_bytes
+    spark, monkeypatch, percent, tile, broadcast_bytes
 ):
     monkeypatch.setattr(line_dedup, "TILE", tile)
     monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", broadcast_bytes)
     texts = fuzzy_corpus()
-    cleaned = dedup_lines(table(spark, enumerate(texts)), max_distance=max_distance)
+    cleaned = dedup_lines(table(spark, enumerate(texts)), min_similarity=percent / 100)
     support.assert_built_in(cleaned)
-    expected = by_all_pairs(texts, max_distance)
+    expected = by_all_pairs(texts, percent)
     assert [row.text for row in sorted(cleaned.collect())] == expected
-    assert expected != by_all_pairs(texts, 0)
+    assert expected != by_all_pairs(texts, 100)
 
 
 def test_odd_rows_have_defined_results(spark):
@@ -111,17 +105,23 @@ def test_an_empty_table_gives_no_rows(spark):
     assert dedup_lines(table(spark, [])).collect() == []
 
 
-@pytest.mark.parametrize("n_fingerprints", [0, 10**6, 10**9, 10**12])
-def test_any_three_flipped_bits_spare_a_mask_at_every_size(n_fingerprints):
-    masks = simhash.pigeonhole_masks(3, n_fingerprints)
-    assert 2 ** min(mask.bit_count() for mask in masks) > n_fingerprints
-    for bits in combinations(range(0, 64, 3), 3):
-        assert any(mask & sum(1 << bit for bit in bits) == 0 for mask in masks)
+def test_every_pair_at_the_threshold_is_found_and_none_beyond_it(spark):
+    rng, texts = random.Random(5), []
+    for length in [*range(3, 42), 93] * 12:
+        original = words(rng, length)
+        copy = list(original)
+        for _ in range(length // 5 + rng.randint(0, 1)):
+            at, (removed, added) = rng.randrange(len(copy)), rng.choice([(1, 1), (1, 0), (0, 1)])
+            copy[at : at + removed] = words(rng, added)
+        texts.append(f"{' '.join(original)}\n{' '.join(copy)}")
+    cleaned = sorted(dedup_lines(table(spark, enumerate(texts))).collect())
+    assert [row.text for row in cleaned] == [by_all_pairs([text], 80)[0] for text in texts]
+    assert {row.n_lines_removed for row in cleaned} == {0, 1}
 
 
 def test_a_similarity_exactly_at_the_threshold_counts(spark):
     rows = [("a b c d e", "a b x d e"), ("a b c d e", "a x c y e")]
     pairs = table(spark, rows, "a string, b string")
-    one, other = (simhash.word_symbols(simhash.normal_words(F.col(name))) for name in "ab")
-    limit = simhash.allowed_edits(F.lit(5), F.lit(5), 0.8)
-    assert pairs.select(simhash.within_edits(one, other, limit)).collect() == [(True,), (False,)]
+    one, other = (word_edits.word_symbols(word_edits.normal_words(F.col(c))) for c in "ab")
+    limit = word_edits.allowed_edits(F.lit(5), F.lit(5), 0.8)
+    assert pairs.select(word_edits.within_edits(one, other, limit)).collect() == [(True,), (False,)]
