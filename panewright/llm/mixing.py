@@ -7,6 +7,10 @@ slots a source has then had more than w * t - 1 blocks, and fewer than w * t + 1
 
 With whole-number weights the order repeats after as many slots as they add up to. So one period is
 scheduled, and a document finds its slot from its rank within its source, in parallel.
+
+Sources of equal weight can share a lane, which is scheduled with the sum of their weights and in
+which they take turns. Each block still lies between its own source's release and deadline, and the
+lanes are few: no more than the square root of twice the period.
 """
 
 import math
@@ -16,10 +20,17 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panewright.llm.frames import bind, lookup_side, saved, unused_name
+from panewright.llm.frames import bind, lookup_side, saved, spread, unused_name
 
+# This holds for `Targets`, where each source has its own lane. A table of weights has no limit.
 MAX_PERIOD = 10_000
 
+# Weights are made so fine that the least is this large, or that a unit is a single document.
+_FINE_WEIGHT = 50
+
+# The slots of a period are listed in stretches of this many.
+_STRETCH = 1024
+
 # A source is ranked in slices of about this many rows, and in no fewer slices than this.
 SLICE_ROWS = 2**14
 MIN_SLICES = 256
@@ -34,6 +45,13 @@ class Targets(NamedTuple):
     others: int = 0
 
 
+class _Lanes(NamedTuple):
+    """Slots per period and number of sources, by lane. Stream n is in lane n % (their number)."""
+
+    quotas: list[int]
+    members: list[int]
+
+
 def temperature_targets(
     docs: DataFrame,
     *,
@@ -41,27 +59,26 @@ def temperature_targets(
     max_boost: float = 2.0,
     resolution: int = 2000,
     source_col: str = "source",
-) -> Targets:
-    """Weights in proportion to (number of documents) ** (1 / `temperature`), in 1 / `resolution`.
+) -> DataFrame:
+    """Each `source` with a `weight` in proportion to (number of documents) ** (1 / `temperature`).
 
     No source gets over `max_boost` times its share of the corpus, since a mix ends when a source
-    runs out. Sources with less than 1 / `resolution` of the corpus are pooled, so that no more than
-    `resolution` counts are collected. Weights are rounded down, which may leave the pool none.
+    runs out. Weights are whole numbers, rounded down but never to 0. Their unit is 1 / `resolution`
+    of the mix, or as much finer as the smallest source needs.
     """
-    total = docs.count()
-    sizes = docs.groupBy(F.col(source_col).cast("string").alias("source")).count()
-    named = dict(sizes.where(F.col("count") * resolution >= total).orderBy("source").collect())
-    counts = [*named.values(), total - sum(named.values())]
-    tempered = [count ** (1 / temperature) for count in counts]
-    whole = sum(tempered)
-    shares = (n and min(own / whole, max_boost * n / total) for n, own in zip(counts, tempered))
-    *weights, others = (math.floor(resolution * share + 1e-9) for share in shares)
-    return Targets(dict(zip(named, weights)), others)
+    sizes = saved(docs.groupBy(F.col(source_col).cast("string").alias("source")).count())
+    tempered = F.col("count") ** (1 / temperature)
+    total, whole = (sum_ or 1 for sum_ in sizes.agg(F.sum("count"), F.sum(tempered)).first())
+    share = F.least(tempered / whole, max_boost * F.col("count") / total)
+    least = sizes.agg(F.min(share)).first()[0] or 1
+    units = max(resolution, min(total, math.ceil(_FINE_WEIGHT / least)))
+    weight = F.greatest(F.floor(units * share + 1e-9), F.lit(1))
+    return sizes.select("source", weight.alias("weight"))
 
 
 def schedule_sources(
     docs: DataFrame,
-    targets: Targets,
+    targets: Targets | DataFrame,
     *,
     block_size: int = 1,
     seed: int = 0,
@@ -75,38 +92,33 @@ def schedule_sources(
     own `position`. Rows are `selected` up to the first position that its source cannot fill: that
     is the longest mix that keeps the weights and repeats no document.
 
-    Equal deadlines go to the source named first. Null is a source like any other. Sources without
-    documents are left out of the weights; rows of a source without weight have a null place and are
-    not selected. Rows with null or repeated ids each get a position. Texts play no part.
+    `targets` may be a table with one `weight` for each `source`. Equal deadlines then go to the
+    heavier lane, and else to the source named first. Null is a source like any other. Sources
+    without documents are left out of the weights; rows of a source without weight have a null place
+    and are not selected. Rows with null or repeated ids each get a position. Texts play no part.
     """
     if block_size < 1:
         raise ValueError("block_size must be positive")
-    weights = [*targets.weights.values(), targets.others]
-    if any(weight < 0 or weight != int(weight) for weight in weights):
-        raise ValueError("weights must be whole numbers and not negative")
     rows = docs.select(
         F.struct("*").alias("row"),
-        _stream(F.col(source_col).cast("string"), list(targets.weights)).alias("stream"),
+        F.col(source_col).cast("string").alias("source"),
         F.xxhash64(F.lit(seed), id_col).alias("draw"),
     )
-    sizes = dict(rows.groupBy("stream").count().collect())
-    quotas = [int(weight) if stream in sizes else 0 for stream, weight in enumerate(weights)]
-    quotas = [quota // (math.gcd(*quotas) or 1) for quota in quotas]
-    if sum(quotas) > MAX_PERIOD:
-        raise ValueError(f"in lowest terms, the weights must add up to at most {MAX_PERIOD}")
+    assign = _lanes_by_name if isinstance(targets, Targets) else _lanes_by_weight
+    rows, lanes, largest = assign(rows, targets)
 
-    period = F.broadcast(saved(_one_period(docs.sparkSession, quotas)))
-    ranked, ends = _ranked(rows, max(sizes.values(), default=0))
-    end = _placed(ends, period, quotas, block_size).agg(F.min("position")).first()[0]
+    period = lookup_side(saved(_one_period(docs.sparkSession, lanes.quotas)))
+    ranked, ends = _ranked(rows, largest)
+    end = _placed(ends, period, lanes, block_size).agg(F.min("position")).first()[0]
     selected = F.coalesce(F.col("position") < F.lit(end), F.lit(False))
-    placed = _placed(ranked, period, quotas, block_size).withColumn("selected", selected)
+    placed = _placed(ranked, period, lanes, block_size).withColumn("selected", selected)
     others = (F.col("row")[c].alias(c) for c in docs.columns if c.lower() not in MIX_COLUMNS)
     return placed.select(*others, *MIX_COLUMNS)
 
 
 def mix_sources(
     docs: DataFrame,
-    targets: Targets,
+    targets: Targets | DataFrame,
     *,
     id_col: str = "doc_id",
     source_col: str = "source",
@@ -119,6 +131,47 @@ def mix_sources(
     return placed.where("selected").orderBy("position").select(f"{name}.*")
 
 
+def _lanes_by_name(rows: DataFrame, targets: Targets) -> tuple[DataFrame, _Lanes, int]:
+    """`rows` with their `stream`, a lane for each stream, and the size of the largest stream."""
+    weights = [*targets.weights.values(), targets.others]
+    _require_whole(weights)
+    rows = rows.withColumn("stream", _stream(F.col("source"), list(targets.weights)))
+    sizes = dict(rows.groupBy("stream").count().collect())
+    quotas = _lowest_terms([int(w) if stream in sizes else 0 for stream, w in enumerate(weights)])
+    if sum(quotas) > MAX_PERIOD:
+        raise ValueError(f"in lowest terms, the weights must add up to at most {MAX_PERIOD}")
+    return rows, _Lanes(quotas, [1] * len(quotas)), max(sizes.values(), default=0)
+
+
+def _lanes_by_weight(rows: DataFrame, targets: DataFrame) -> tuple[DataFrame, _Lanes, int]:
+    """Like `_lanes_by_name`, with a stream for each source and a lane for each distinct weight."""
+    is_named = F.col("source").eqNullSafe(F.col("name"))
+    given = targets.select(F.col("source").cast("string").alias("name"), "weight")
+    sources = rows.groupBy("source").count().join(given, is_named, "left")
+    sources = saved(sources.fillna(0, "weight"))
+    kinds = sources.groupBy("weight").agg(F.count("*"), F.max("count")).collect() or [(0, 1, 0)]
+    kinds.sort(key=lambda kind: (kind[0] * kind[1], kind[0]), reverse=True)
+    weights, members, sizes = map(list, zip(*kinds))
+    _require_whole(weights)
+
+    lane = F.array_position(F.lit(weights), F.col("weight")) - 1
+    member = F.row_number().over(Window.partitionBy("weight").orderBy("source")).cast("long") - 1
+    streams = saved(sources.select("source", member * len(weights) + lane).toDF("name", "stream"))
+    streams = lookup_side(streams, 64 + F.coalesce(F.octet_length("name"), F.lit(0)))
+    quotas = _lowest_terms([int(weight) * count for weight, count in zip(weights, members)])
+    return rows.join(streams, is_named), _Lanes(quotas, members), max(sizes)
+
+
+def _require_whole(weights: list[int]) -> None:
+    if any(weight < 0 or weight != int(weight) for weight in weights):
+        raise ValueError("weights must be whole numbers and not negative")
+
+
+def _lowest_terms(quotas: list[int]) -> list[int]:
+    divisor = math.gcd(*quotas) or 1
+    return [quota // divisor for quota in quotas]
+
+
 def _stream(source: Column, names: list[str | None]) -> Column:
     """The number of a source among `names`; all other sources share the next number."""
     known = F.array(*(F.lit(name) for name in names)).cast("array<string>")
@@ -128,29 +181,55 @@ def _stream(source: Column, names: list[str | None]) -> Column:
 
 
 def _one_period(spark: SparkSession, quotas: list[int]) -> DataFrame:
-    """Earliest deadline first: for each `stream` and `turn` of one period, its slot's `offset`."""
+    """Earliest deadline first: for each `lane` and `turn` of one period, its slot's `offset`.
+
+    One task finds how many blocks each lane has had before each stretch. From there the stretches
+    are listed in parallel.
+    """
     period, quota_of = sum(quotas), F.lit(quotas)
 
-    def fill(state: Column, slot: Column) -> Column:
-        def claim(block: Column, stream: Column) -> Column:
-            quota = F.nullif(quota_of[stream], F.lit(0))
+    def winner(served: Column, slot: Column) -> Column:
+        def claim(block: Column, lane: Column) -> Column:
+            quota = F.nullif(quota_of[lane], F.lit(0))
             return F.when(
                 _release(block, quota, period) <= slot,
-                F.array(_deadline(block, quota, period), stream, block),
+                F.array(_deadline(block, quota, period), lane, block),
             )
 
-        def grant(winner: Column) -> Column:
-            served = F.transform(state["served"], lambda n, at: n + (at == winner[1]).cast("long"))
-            return _progress(served, F.array_append(state["grants"], winner))
+        return F.array_min(F.transform(served, claim))
+
+    def serve(served: Column, won: Column) -> Column:
+        return F.transform(served, lambda n, lane: n + (lane == won[1]).cast("long"))
+
+    def slots(stretch: Column) -> Column:
+        return F.sequence(stretch * _STRETCH, F.least((stretch + 1) * _STRETCH, F.lit(period)) - 1)
 
-        return bind(F.array_min(F.transform(state["served"], claim)), grant)
+    def count(served: Column, slot: Column) -> Column:
+        return bind(winner(served, slot), lambda won: serve(served, won))
 
-    start = _progress(F.array_repeat(F.lit(0), len(quotas)), F.array())
-    slots = F.slice(F.sequence(F.lit(0), F.lit(period)), 1, period)
-    grants = F.aggregate(slots, start, fill, lambda state: state["grants"])
-    granted = spark.range(1, numPartitions=1).select(F.posexplode(grants).alias("offset", "grant"))
-    grant = F.col("grant")
-    return granted.select(grant[1].cast("int").alias("stream"), grant[2].alias("turn"), "offset")
+    def skip(starts: Column, stretch: Column) -> Column:
+        return F.array_append(starts, F.aggregate(slots(stretch), F.element_at(starts, -1), count))
+
+    def fill(state: Column, slot: Column) -> Column:
+        def grant(won: Column) -> Column:
+            return _progress(serve(state["served"], won), F.array_append(state["grants"], won))
+
+        return bind(winner(state["served"], slot), grant)
+
+    last = max(period - 1, 0) // _STRETCH
+    nothing = F.array(F.array_repeat(F.lit(0), len(quotas))).cast("array<array<long>>")
+    earlier = F.slice(F.sequence(F.lit(0), F.lit(last).cast("long")), 1, last)
+    starts = spark.range(min(period, 1), numPartitions=1).select(
+        F.posexplode(F.aggregate(earlier, nothing, skip)).alias("stretch", "served")
+    )
+    stretch, start = F.col("stretch").cast("long"), _progress(F.col("served"), F.array())
+    grants = F.aggregate(slots(stretch), start, fill, lambda state: state["grants"])
+    granted = spread(starts, "stretch").select("stretch", F.posexplode(grants).alias("at", "won"))
+    return granted.select(
+        F.col("won")[1].cast("int").alias("lane"),
+        F.col("won")[2].alias("turn"),
+        (stretch * _STRETCH + F.col("at")).alias("offset"),
+    )
 
 
 def _progress(served: Column, grants: Column) -> Column:
@@ -174,17 +253,19 @@ def _ranked(rows: DataFrame, largest: int) -> tuple[DataFrame, DataFrame]:
     return ranked.withColumn("rank", F.col("before") + within - 1), ends
 
 
-def _placed(ranked: DataFrame, period: DataFrame, quotas: list[int], block_size: int) -> DataFrame:
-    length, quota = sum(quotas), F.nullif(F.lit(quotas)[F.col("stream")], F.lit(0))
+def _placed(ranked: DataFrame, period: DataFrame, lanes: _Lanes, block_size: int) -> DataFrame:
+    length, lane = sum(lanes.quotas), (F.col("stream") % len(lanes.quotas)).cast("int")
+    quota, members = F.nullif(F.lit(lanes.quotas)[lane], F.lit(0)), F.lit(lanes.members)[lane]
     block = F.when(quota.isNotNull(), _divide(F.col("rank"), F.lit(block_size)))
-    slot = _divide(block, quota) * length + F.col("offset")
-    turns = ranked.withColumn("turn", block % quota).join(period, ["stream", "turn"], "left")
-    return turns.withColumns(
+    in_lane = block * members + _divide(F.col("stream"), F.lit(len(lanes.quotas)))
+    slot = _divide(in_lane, quota) * length + F.col("offset")
+    turns = ranked.withColumns({"lane": lane, "turn": in_lane % quota})
+    return turns.join(period, ["lane", "turn"], "left").withColumns(
         {
-            "target_share": F.coalesce(quota / max(length, 1), F.lit(0.0)),
+            "target_share": F.coalesce(quota / members / max(length, 1), F.lit(0.0)),
             "block": block,
-            "release": _release(block, quota, length),
-            "deadline": _deadline(block, quota, length),
+            "release": _release(block * members, quota, length),
+            "deadline": _deadline((block + 1) * members - 1, quota, length),
             "slot": slot,
             "position": slot * block_size + F.col("rank") % block_size,
         }

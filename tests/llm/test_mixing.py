@@ -60,10 +60,36 @@ def test_neither_slices_nor_partitions_change_a_place(spark, monkeypatch):
     assert sorted(schedule_sources(docs, targets, seed=1).collect()) != before
 
 
-def test_temperature_flattens_shares_up_to_the_boost_and_pools_tiny_sources(spark):
+def test_temperature_flattens_shares_up_to_the_boost_and_weighs_every_source(spark):
     docs = corpus(spark, {"large": 784, "small": 196, None: 16, **dict.fromkeys("wxyz", 1)})
     targets = temperature_targets(docs, resolution=500)
-    assert targets == Targets({None: 16, "large": 291, "small": 145}, others=4)
+    expected = {None: 32, "large": 560, "small": 280, **dict.fromkeys("wxyz", 2)}
+    assert dict(targets.collect()) == expected
+
+
+@pytest.mark.parametrize("block_size", [1, 2])
+def test_thousands_of_small_sources_each_keep_their_share_and_deadlines(spark, block_size):
+    sizes = {"hot": 10_000, **{f"site {n}": (1, 4, 9)[n % 3] for n in range(4500)}}
+    docs, whole = corpus(spark, sizes), sum(map(math.sqrt, sizes.values()))
+    targets = temperature_targets(docs, max_boost=10)
+    rows = schedule_sources(docs, targets, block_size=block_size).collect()
+    assert len({row.position for row in rows}) == len(rows) == sum(sizes.values())
+    expected = {source: math.sqrt(size) / whole for source, size in sizes.items()}
+    assert {row.source: row.target_share for row in rows} == pytest.approx(expected, rel=0.1)
+    weights = dict(targets.collect())
+    period = sum(weights.values())
+    for row in rows:
+        gap = Fraction(period, weights[row.source])
+        assert math.floor(row.block * gap) == row.release <= row.slot
+        assert math.ceil((row.block + 1) * gap) == row.deadline > row.slot
+    mix = sorted(row.position for row in rows if row.selected)
+    assert mix == list(range(len(mix)))
+
+
+def test_a_tiny_source_is_part_of_the_mix(spark):
+    docs = corpus(spark, {"a": 10_000, "b": 10_000, "tiny": 3})
+    mix = mix_sources(docs, temperature_targets(docs))
+    assert mix.where("source = 'tiny'").count() == 3
 
 
 def test_odd_rows_have_defined_results(spark):
