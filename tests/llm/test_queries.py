@@ -1,6 +1,7 @@
 """The corpus queries on the shared tables, and the pipeline."""
 
 import hashlib
+import random
 import zlib
 from collections import Counter
 
@@ -108,6 +109,18 @@ def test_the_pipeline_drops_junk_and_copies_and_keeps_most_of_the_rest(spark):
     assert all(len(row.packed_ids) == 4 * row.n_tokens > 0 for row in rows)
 
 
+def test_a_copy_with_a_few_changed_words_per_line_is_gone_after_both_dedup_stages(spark):
+    # The text and its altered copy are made up for the test.
+    rng = random.Random(4)
+    original = [support.words(rng, length) for length in (10, 18, 25, 40, 93)]
+    copy = [support.altered(rng, line, 2) for line in original]
+    texts = ["\n".join(map(" ".join, lines)) for lines in (original, copy)]
+    docs = table(spark, enumerate(texts))
+    for name in ("line_dedup", "near_dedup"):
+        docs = dict(corpus_pipeline.STAGES)[name](spark, docs, shared_tables())
+    assert docs.collect() == [(0, texts[0])]
+
+
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_a_stage_takes_odd_rows_and_empty_tables(spark, name):
     folder = shared_tables()
