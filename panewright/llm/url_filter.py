@@ -3,6 +3,9 @@
 FP-growth finds the combinations of URL tokens that are frequent among blocked URLs. Those that
 predict a block confidently, and hold no smaller such combination, become rules. Each rule is posted
 under its rarest token, so a URL is checked only against the rules that one of its tokens leads to.
+
+FP-growth lists every frequent combination, and their number doubles with each token of a URL. So
+where URLs are long, the same rules are found by growing only the combinations that may become one.
 """
 
 import math
@@ -78,10 +81,9 @@ def mine_rules(
     """Blocking rules from all distinct labelled URLs: `anchor`, `tokens`, `confidence`, `support`.
 
     A rule's tokens occur together, with the label blocked, in a share `min_support` of the URLs and
-    in `min_count` at least. Confidence and support are counted on all tokens of all URLs, and every
-    token that is confident alone becomes a rule. Of its other frequent tokens, a URL proposes the
-    combinations of the `max_tokens` most telling, since their number doubles with each token. So a
-    rule of several tokens can be missed where it rests on URLs that have more of those.
+    in `min_count` at least. All tokens of all URLs count, and every confident combination that
+    holds no smaller one becomes a rule. `max_tokens` changes no result: if a URL has more
+    frequent tokens than that, the rules are grown token by token instead of by FP-growth.
 
     Rows with a null URL or label teach nothing, and without blocked URLs there are no rules.
     """
@@ -91,14 +93,17 @@ def mine_rules(
         examples = work.save(spread(examples.dropna().distinct(), "url"))
         total = examples.count()
         needed = max(min_count, math.ceil(min_support * total))
-        baskets = work.save(_baskets(examples, needed, min_confidence, max_tokens, work))
+        baskets = work.save(_baskets(examples, needed, min_confidence, work))
         size = baskets.count()
         if size < needed:
             return spark.range(0).select(F.inline(F.array().cast(_RULES)))
 
-        growth = FPGrowth(minSupport=(needed - 0.5) / size, minConfidence=min_confidence)
-        found = growth.fit(baskets).associationRules.where(F.col("consequent")[0] == BLOCK)
-        proposed = found.select(F.sort_array("antecedent").alias("tokens"))
+        if baskets.where(F.size(F.array_remove("items", BLOCK)) > max_tokens).isEmpty():
+            growth = FPGrowth(minSupport=(needed - 0.5) / size, minConfidence=min_confidence)
+            found = growth.fit(baskets).associationRules.where(F.col("consequent")[0] == BLOCK)
+            proposed = found.select(F.sort_array("antecedent").alias("tokens"))
+        else:
+            proposed = _grown_rules(baskets, needed, min_confidence, work)
         counts = baskets.select(F.explode("items").alias("anchor")).groupBy("anchor").count()
         postings = proposed.withColumn("anchor", F.explode("tokens")).join(counts, "anchor")
         rarest = F.min(F.struct("count", "anchor"))["anchor"].alias("anchor")
@@ -163,9 +168,7 @@ def _site_rule(url: Column, rules: Sequence[SiteRule]) -> Column:
     return bind(F.array(F.concat(F.lit("."), host_of(url)), path_of(url)), longest)
 
 
-def _baskets(
-    examples: DataFrame, needed: int, min_confidence: float, max_tokens: int, work: Workspace
-) -> DataFrame:
+def _baskets(examples: DataFrame, needed: int, min_confidence: float, work: Workspace) -> DataFrame:
     """Per example, as `items`: its tokens that enough blocked URLs have, and a block as such.
 
     A token that is confident alone is part of no larger rule, so it gets a basket of its own.
@@ -177,12 +180,54 @@ def _baskets(
     tokens = tokens.join(lookup_side(frequent, 64 + F.length("token")), "token")
     confidence = F.col("blocks") / F.col("uses")
     tokens = tokens.withColumn("alone", F.when(confidence >= min_confidence, F.col("token")))
-    ranked = F.sort_array(F.collect_list(F.struct(-confidence, "token")))
-    items = F.array_append(F.slice(ranked["token"], 1, max_tokens), F.when(F.col("blocked"), BLOCK))
+    items = F.array_append(F.collect_list("token"), F.when(F.col("blocked"), BLOCK))
     baskets = tokens.groupBy("url", "blocked", "alone").agg(F.array_compact(items).alias("items"))
     return baskets.select("items")
 
 
+def _grown_rules(
+    baskets: DataFrame, needed: int, min_confidence: float, work: Workspace
+) -> DataFrame:
+    """The sorted `tokens` of every frequent, confident combination that holds no smaller one.
+
+    A combination grows while it is frequent but not confident, and each of its tokens rules out an
+    allowed URL. A token that rules out none can be left out of any larger combination at no loss of
+    confidence, so tokens that always occur together are never combined.
+    """
+    tokens, rest, blocked = F.col("tokens"), F.col("rest"), F.array_contains("items", BLOCK)
+    alike = baskets.groupBy(F.sort_array(F.array_remove("items", BLOCK)).alias("rest"))
+    holders = alike.agg(F.count_if(blocked).alias("blocks"), F.count_if(~blocked).alias("allows"))
+    holders = holders.withColumn("tokens", F.array().cast("array<string>"))
+    confident = F.col("blocks") / (F.col("blocks") + F.col("allows")) >= min_confidence
+    rules = growing = None
+    while True:
+        holders = spread(work.save(holders), "tokens", "rest")
+        grown = holders.select("*", F.posexplode(rest).alias("at", "token")).select(
+            F.array_append(tokens, F.col("token")).alias("tokens"),
+            F.slice(rest, F.col("at") + 2, F.size(rest)).alias("rest"),
+            "blocks",
+            "allows",
+        )
+        counted = grown.groupBy("tokens").agg(*(F.sum(c).alias(c) for c in ("blocks", "allows")))
+        frequent = counted.where(F.col("blocks") >= needed)
+        frequent = work.save(frequent if growing is None else _narrower(frequent, growing))
+        found = frequent.where(confident).select("tokens")
+        rules, growing = found if rules is None else rules.union(found), frequent.where(~confident)
+        if growing.isEmpty():
+            return rules
+        index = lookup_side(growing.select("tokens"), 128 + 2 * F.length(F.array_join(tokens, " ")))
+        holders = grown.where(F.size(rest) > 0).join(index, "tokens", "semi")
+
+
+def _narrower(combinations: DataFrame, growing: DataFrame) -> DataFrame:
+    """The `combinations` that, less any one token, are `growing` and fit more allowed URLs."""
+    parts = F.transform("tokens", lambda token: F.filter("tokens", lambda other: other != token))
+    wider = growing.select(F.col("tokens").alias("part"), F.col("allows").alias("part_allows"))
+    joined = combinations.withColumn("part", F.explode(parts)).join(wider, "part")
+    narrowed = joined.where(F.col("allows") < F.col("part_allows")).groupBy(combinations.columns)
+    return narrowed.count().where(F.col("count") == F.size("tokens")).drop("count")
+
+
 def _measured(rules: DataFrame, examples: DataFrame, total: int) -> DataFrame:
     """`rules` with their `confidence` and `support` among the whole URLs of `total` examples."""
     whole = examples.select("blocked", evaluated_once(tokens_of(F.col("url"))).alias("present"))

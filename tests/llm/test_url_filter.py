@@ -106,7 +106,40 @@ def test_long_urls_count_for_and_against_a_rule_with_all_their_tokens(spark):
     }
     rows = [(f"x:///{path}/{n}", no) for (path, no), count in counts.items() for n in range(count)]
     rules = mine_rules(table(spark, rows, LABELLED), max_tokens=2).drop("anchor")
-    assert rules.collect() == [(["path:card", "path:gift"], 1.0, 10 / len(rows))]
+    mixed = [[f"path:{a}", f"path:{b}"] for a in ("card", "gift") for b in ("hot", "red")]
+    assert sorted(rules.collect()) == [
+        (["path:card", "path:gift"], 1.0, 10 / len(rows)),
+        *((pair, 1.0, 4 / len(rows)) for pair in mixed),
+    ]
+
+
+def test_weak_tokens_that_decide_together_are_found_in_long_urls(spark):
+    site = "x:///" + "/".join(support.words(random.Random(2), 40))
+    counts = {
+        (f"{site}/free/prize", True): 20,
+        **{(f"{site}/{word}", False): 5 for word in ("free", "prize")},
+        **{(f"x:///{word}", False): 50 for word in ("free", "prize")},
+    }
+    rows = [(f"{url}/{n}", no) for (url, no), count in counts.items() for n in range(count)]
+    rules = mine_rules(table(spark, rows, LABELLED)).drop("anchor")
+    assert rules.collect() == [(["path:free", "path:prize"], 1.0, 20 / len(rows))]
+
+
+@pytest.mark.parametrize("max_tokens", [2, 8])
+def test_both_searches_give_the_rules_of_counting_every_combination(spark, max_tokens):
+    rng, rows, uses, blocks = random.Random(3), [], Counter(), Counter()
+    for n in range(200):
+        path = sorted(rng.sample("abcdefghij", rng.randint(1, 6)))
+        blocked = {"a", "b", "c"} <= set(path) or "j" in path or rng.random() < 0.3
+        rows.append((f"x:///{'/'.join(path)}/{n}", blocked))
+        for combination in (c for size in range(1, 7) for c in combinations(path, size)):
+            uses[combination] += 1
+            blocks[combination] += blocked
+    sure = [c for c, count in blocks.items() if count >= 3 and count / uses[c] >= 0.95]
+    minimal = [c for c in sure if not any(set(other) < set(c) for other in sure)]
+    rules = mine_rules(table(spark, rows, LABELLED), max_tokens=max_tokens).collect()
+    expected = [[f"path:{word}" for word in combination] for combination in sorted(minimal)]
+    assert sorted(rule.tokens for rule in rules) == expected
 
 
 def test_empty_tables_give_no_rules_and_no_rows(spark):
