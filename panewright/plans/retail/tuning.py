@@ -18,6 +18,7 @@ from panewright.operators import combiners
 from panewright.operators.panes import pane_aggregate
 from panewright.operators.running import earlier_maxima
 from panewright.operators.sessions import session_fragments
+from panewright.operators.skew import dealt, estimated_rows
 from panewright.operators.transforms import fan_out, without_nulls
 from panewright.plans.retail.sales import STORE_WINDOW, archived_sales
 from panewright.plans.retail.triggered_profit import COUNT_OR_DELAY, EARLY_AND_LATE
@@ -93,24 +94,39 @@ def session_gap_sweep(
     """Number, size and length of product sessions under each of several gaps.
 
     Fragments at the smallest gap serve all others too, so there is one shuffle and sort for all.
+    A session is measured at its last fragment, so no task holds a table of sessions.
     """
     sales = without_nulls(STORE_HISTORY.load(spark, data_dir), "product_id")
     fragments = session_fragments(sales, ["product_id"], min(gaps), {"n_rows": combiners.count()})
     in_order = Window.partitionBy("product_id").orderBy("first_ts")
-    pause = micros_between(F.lag("last_ts").over(in_order), "first_ts")
-    numbers = {
-        f"at_{gap}": F.count_if(F.col("pause") >= gap * MICROS).over(in_order) for gap in gaps
-    }
-    per_gap = fan_out(
-        fragments.withColumn("pause", pause).withColumns(numbers),
-        fragments.columns,
-        *({"gap_seconds": F.lit(gap), "session": F.col(f"at_{gap}")} for gap in sorted(set(gaps))),
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    fragments = dealt(fragments, ["product_id"], estimated_rows(sales)).withColumns(
+        {
+            "pause_before": micros_between(F.lag("last_ts").over(in_order), "first_ts"),
+            "pause_after": micros_between("last_ts", F.lead("first_ts").over(in_order)),
+            "running_rows": F.sum("n_rows").over(so_far),
+        }
     )
-    span = micros_between(F.min("first_ts"), F.max("last_ts"))
-    sessions = per_gap.groupBy("product_id", "gap_seconds", "session").agg(
-        F.sum("n_rows").alias("n_rows"),
-        ((span + F.col("gap_seconds").cast("long") * MICROS) / MICROS).alias("seconds"),
+
+    def ended_session(gap: int) -> Column:
+        def separates(pause: str) -> Column:
+            return F.isnull(pause) | (F.col(pause) >= gap * MICROS)
+
+        def at_start(rising: Column) -> Column:
+            return F.max(F.when(separates("pause_before"), rising)).over(so_far)
+
+        n_rows = F.col("running_rows") - at_start(F.col("running_rows") - F.col("n_rows"))
+        seconds = (micros_between(at_start(F.col("first_ts")), "last_ts") + gap * MICROS) / MICROS
+        session = F.struct(n_rows.alias("n_rows"), seconds.alias("seconds"))
+        return F.when(separates("pause_after"), session).alias(f"at_{gap}")
+
+    gaps = sorted(set(gaps))
+    per_gap = fan_out(
+        fragments.select(*map(ended_session, gaps)),
+        [],
+        *({"gap_seconds": F.lit(gap), "session": F.col(f"at_{gap}")} for gap in gaps),
     )
+    sessions = without_nulls(per_gap, "session").select("gap_seconds", "session.*")
     return sessions.groupBy("gap_seconds").agg(
         F.count("*").alias("n_sessions"),
         F.count_if(F.col("n_rows") == 1).alias("n_single"),

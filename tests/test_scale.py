@@ -41,6 +41,18 @@ def share_of_fullest_task(results) -> float:
     return max(tasks) / sum(tasks)
 
 
+@pytest.fixture
+def small_tasks(spark, monkeypatch):
+    """Makes a few hundred rows a large input for a cluster of two cores."""
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 50, raising=False)
+
+
+def most_tasks(results, key: str) -> int:
+    """The number of partitions in the widest shuffle by `key`."""
+    return max(map(int, re.findall(rf"hashpartitioning\({key}#[^)]*?(\d+)\)", plan_of(results))))
+
+
 @pytest.mark.parametrize("name", REPORTS)
 def test_no_report_pairs_all_rows_or_runs_python_row_by_row(spark, odd_dir, name):
     plan = plan_of(JOBS[name](spark, str(odd_dir)))
@@ -105,3 +117,10 @@ def test_a_stream_can_turn_crowded_between_two_batches(spark, tmp_path, monkeypa
     monkeypatch.setattr(skew, "MIN_CROWDED_ROWS", 0)
     monkeypatch.setattr(skew, "has_crowded_group", lambda rows, group: True)
     assert_same(job.feed(table, rows[500:]).run(), run_sql(expected_sql(name), job.data))
+
+
+def test_the_gap_sweep_sizes_its_tasks_and_holds_no_table_of_sessions(spark, odd_dir, small_tasks):
+    sweep = JOBS["session_gap_sweep"](spark, str(odd_dir))
+    assert most_tasks(sweep, "product_id") > 10
+    assert not re.search(r"keys=\[product_id#\d+, gap_seconds", plan_of(sweep))
+    assert_same(sweep, run_sql(expected_sql("session_gap_sweep"), odd_dir))
