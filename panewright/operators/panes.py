@@ -4,6 +4,7 @@ Work is shuffled by key *and* window, so a hot key is spread over as many tasks
 and no step holds a window's rows in memory. `streaming.incremental` runs this on streams.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
@@ -18,6 +19,7 @@ from panewright.operators.combiners import Measures
 from panewright.operators.crowded_panes import cut_crowded
 from panewright.operators.joins import join_on
 from panewright.operators.running import running_partials, running_sums
+from panewright.operators.skew import dealt, estimated_rows
 from panewright.operators.timed_panes import SUMMARY_COLUMNS, TimedPaneCutter
 from panewright.operators.triggers import Trigger, firing
 from panewright.operators.windows import Sliding, assign_windows
@@ -54,6 +56,7 @@ def pane_aggregate(
     of more shuffles. It does not change the result.
     """
     rule = FixedPanes(keys, window, trigger, value, time_col, lateness, crowded).for_rows(rows)
+    rule = replace(rule, n_rows=estimated_rows(rows))
     return rule.finished(rule.continued(rule.cut(rule.assign(rows))))
 
 
@@ -75,6 +78,7 @@ class FixedPanes:
     """The steps of `pane_aggregate`, which a stream takes for each micro-batch.
 
     Integers are summed while the panes are cut. Other measures take a join and an aggregate more.
+    `n_rows` is about how many rows there are, which decides the number of tasks.
     """
 
     keys: Sequence[str]
@@ -84,6 +88,7 @@ class FixedPanes:
     time_col: str = ARRIVAL
     lateness: int = 0
     crowded: bool = False
+    n_rows: int = 0
 
     @property
     def group(self) -> list[str]:
@@ -108,6 +113,7 @@ class FixedPanes:
     def number(self, assigned: DataFrame) -> DataFrame:
         """Add `row_number`, counted from 1 within key and window in the order of arrival."""
         if not self.crowded:
+            assigned = self._dealt(assigned, self.group)
             in_order = Window.partitionBy(*self.group).orderBy(ARRIVAL, SEQ)
             return assigned.withColumn("row_number", F.row_number().over(in_order).cast("long"))
         stretch = floor_div(F.unix_micros(ARRIVAL), _STRETCH_US)
@@ -124,7 +130,8 @@ class FixedPanes:
             amount_of(assigned, None if self.measures else self.value).alias("amount"),
         )
         cut = cut_crowded if self.crowded else _cut_by_timer if trigger.delay else _cut_by_count
-        panes = cut(narrow, [*self.keys, "end_us"], trigger)
+        group = [*self.keys, "end_us"]
+        panes = cut(narrow if self.crowded else self._dealt(narrow, group), group, trigger)
         if trigger.once:
             panes = panes.where(F.col("pane_index") == 0)
         panes = panes.withColumn("_firing", _firing(trigger, end, self.lateness)).select(
@@ -166,6 +173,9 @@ class FixedPanes:
         }
         return panes.withColumns(answers).drop("last_row_number")
 
+    def _dealt(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return dealt(rows, keys, self.n_rows * math.ceil(self.window.size / self.window.period))
+
     def _measured(self, panes: DataFrame, assigned: DataFrame) -> DataFrame:
         """Aggregate the rows of each pane, which are those between two row numbers."""
         panes, last = panes.drop("total", "running_total"), F.col("_pane.last_row_number")
@@ -224,6 +234,7 @@ def _cut_by_count(rows: DataFrame, group: list[str], trigger: Trigger) -> DataFr
 
 
 def _cut_by_timer(rows: DataFrame, group: list[str], trigger: Trigger) -> DataFrame:
+    """Each group's `rows` must lie in one partition."""
     cutter = TimedPaneCutter(
         group=tuple(group),
         delay_us=trigger.delay * MICROS,
@@ -233,7 +244,7 @@ def _cut_by_timer(rows: DataFrame, group: list[str], trigger: Trigger) -> DataFr
     )
     summary = [StructField(name, LongType()) for name in SUMMARY_COLUMNS]
     schema = StructType([*(rows.schema[name] for name in group), *summary])
-    ordered = rows.repartition(*group).sortWithinPartitions(*group, "arrival_us", SEQ)
+    ordered = rows.sortWithinPartitions(*group, "arrival_us", SEQ)
     return ordered.drop(SEQ).mapInArrow(cutter.summarise, schema)
 
 

@@ -43,7 +43,9 @@ def fired_panes(
         rows = join_on(rows, last_panes.earlier, group, "left_anti")
     rows = unreported.resume(rows)
     settled = rows.where(carry.has_passed(ARRIVAL))
-    rule = replace(rule, crowded=_is_crowded(settled, carry, group))
+    n_carried = 0 if unreported.earlier is None else skew.estimated_rows(unreported.earlier)
+    crowded = _is_crowded(settled, carry, group)
+    rule = replace(rule, crowded=crowded, n_rows=carry.n_rows + n_carried)
     due = rule.cut(settled).where(carry.has_passed("fire_ts"))
     fired = carry.reused(rule.continued(due, last_panes.earlier))
     if carry.closes_all:

@@ -9,11 +9,13 @@ from panewright.operators import combiners, skew
 from panewright.operators.open_ended_panes import OpenEndedPanes
 from panewright.operators.panes import pane_aggregate
 from panewright.operators.triggers import Trigger
-from panewright.operators.windows import Tumbling
+from panewright.operators.windows import Sliding, Tumbling
 from panewright.plans.catalog import JOBS
 from panewright.session import overriding
 from panewright.sources import records
 from panewright.sources.tables import STORE_MESSAGES
+from panewright.streaming.carry import Carry
+from panewright.streaming.incremental import fired_panes
 from panewright.streaming.options import Mode
 from tests.builders import START, odd_tables
 from tests.support import Deployment, assert_same, default_options, expected_sql, run_sql
@@ -124,3 +126,11 @@ def test_the_gap_sweep_sizes_its_tasks_and_holds_no_table_of_sessions(spark, odd
     assert most_tasks(sweep, "product_id") > 10
     assert not re.search(r"keys=\[product_id#\d+, gap_seconds", plan_of(sweep))
     assert_same(sweep, run_sql(expected_sql("session_gap_sweep"), odd_dir))
+
+
+def test_panes_are_cut_in_more_tasks_for_more_rows_and_windows(spark, small_tasks):
+    rows, window = one_key(spark, 300, 1_000_000), Sliding(30, 10)
+    with Carry(n_rows=300) as carry:
+        panes = fired_panes(rows, carry, ["key"], window, Trigger(5, 10))
+        assert most_tasks(panes, "key") == 18
+        assert_same(panes, pane_aggregate(rows, ["key"], window, Trigger(5, 10)))
