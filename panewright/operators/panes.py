@@ -159,6 +159,15 @@ class FixedPanes:
         if not self.measures:
             return panes
         pane, names = [*self.group, "pane_index"], {n: _RUNNING + n for n in self.measures}
+        so_far = Window.partitionBy(*self.group).orderBy("pane_index")
+        so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        merged = {names[n]: combiners.over(m, F.col(n), so_far) for n, m in self.measures.items()}
+        if not self.crowded and all(column is not None for column in merged.values()):
+            if earlier is not None:
+                start = earlier.select(*pane, *(F.col(names[n]).alias(n) for n in names))
+                panes = self._dealt(panes.unionByName(start, allowMissingColumns=True), self.group)
+            return panes.withColumns(merged).where(F.isnotnull("n_rows"))
+
         partials = panes.select(*pane, *names)
         if earlier is not None:
             partials = partials.union(earlier.select(*pane, *names.values()))
@@ -183,10 +192,15 @@ class FixedPanes:
         lots = F.explode(F.sequence(floor_div(first, _LOT_ROWS), floor_div(last, _LOT_ROWS)))
         spans = panes.select(*self.group, F.struct("*").alias("_pane")).withColumn("_lot", lots)
         rows = self.number(assigned).withColumn("_lot", floor_div(F.col("row_number"), _LOT_ROWS))
-        placed = join_on(rows, spans, [*self.group, "_lot"])
+        # As one struct, lots join even where a key is null, and the aggregate reuses that shuffle.
+        lot = F.struct(*self.group, "_lot")
+        spans = self._dealt(spans.select(lot.alias("_lot"), "_pane"), ["_lot"])
+        placed = self._dealt(rows.withColumn("_lot", lot), ["_lot"]).join(spans, "_lot")
         placed = placed.where(F.col("row_number").between(first, last))
-        partials = placed.groupBy("_pane").agg(*combiners.from_rows(self.measures))
-        return partials.select("_pane.*", *self.measures)
+        parts = placed.groupBy("_lot", "_pane").agg(*combiners.from_rows(self.measures))
+        together = [*self.group, "pane_index"] if self.crowded else self.group
+        parts = self._dealt(parts.select("_pane.*", *self.measures), together)
+        return parts.groupBy(*panes.columns).agg(*combiners.from_partials(self.measures))
 
 
 def amount_of(rows: DataFrame, value: str | None) -> Column:

@@ -134,3 +134,13 @@ def test_panes_are_cut_in_more_tasks_for_more_rows_and_windows(spark, small_task
         panes = fired_panes(rows, carry, ["key"], window, Trigger(5, 10))
         assert most_tasks(panes, "key") == 18
         assert_same(panes, pane_aggregate(rows, ["key"], window, Trigger(5, 10)))
+
+
+def test_running_measures_cut_and_shuffle_their_panes_only_once(spark):
+    measures = {"mean": combiners.mean("seq"), "low": combiners.least("seq")}
+    rows = one_key(spark, 500, 1_000)
+    panes = pane_aggregate(rows, ["key"], Tumbling(20), Trigger(5, 10), measures)
+    assert plan_of(panes).count("MapInArrow") == 1
+    assert plan_of(panes).count("Exchange") <= 5
+    found = sorted(panes.select("pane_index", "mean", "running_mean", "running_low").collect())
+    assert found == [(n, 5 * n + 2, (5 * n + 4) / 2, 0) for n in range(100)]
