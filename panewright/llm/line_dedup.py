@@ -1,9 +1,11 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus. Built-in functions only.
 
-Similar lines always share a run of words, at about the same place. Only a hash is shuffled for most
-runs, and those that occur more than once become buckets. A line is first compared with the hub of
-each crowded bucket, which unites a crowd of near copies in linear time. Then the pairs that still
-lie in different groups are compared, so the groups are those that comparing all pairs would give.
+A line holds a segment of each longer one that is similar, at about the same place, so a join of
+runs of words to segments finds the pairs. A segment that many lines have would pair them all. Lines
+with such a passage meet only in buckets of that passage and one of their rarest words. There a line
+is first compared with the hub of each crowded bucket, which unites a crowd of near copies in linear
+time. Then the pairs that still lie in different groups are compared, so the groups are those that
+comparing all pairs would give.
 """
 
 from collections.abc import Callable
@@ -13,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panewright.functions.general import evaluated_once
-from panewright.llm import word_edits
+from panewright.llm import rare_words, word_edits
 from panewright.llm.frames import (
     Workspace,
     bind,
@@ -31,7 +33,13 @@ from panewright.operators.skew import with_group_totals
 TILE = 256
 
 # Buckets are searched in this many parts, one after another, so that less is on disk at once.
-_PARTS = 3
+_PARTS = 4
+
+# A task looks up about this many runs, in a hash table of their share of the segments.
+_RUNS_PER_TASK = 2_000_000
+
+# A segment that occurs this often is a common passage.
+_COMMON = 32
 
 # A bucket of fewer lines needs no hub, since it has few pairs.
 _CROWD = 16
@@ -68,15 +76,10 @@ def dedup_lines(
         copies = occurrences.groupBy("line").agg(F.count("*").alias("copies"))
         copied = work.save(copies.where(F.col("copies") > 1))
         lines = _distinct_lines(occurrences, copied, work)
-        members = _shared_buckets(lines, min_similarity, work)
-
-        pairs = work.save(_aligned(_pairs_with_hubs(members, work), min_similarity))
-        members = merge_groups(members, _similar(pairs, lines), work)
-        pairs = _in_parts(
-            members, lambda part: _aligned(_pairs_across_groups(part, work), min_similarity), work
-        )
-        members = merge_groups(members, _similar(pairs.distinct(), lines), work)
-        removals = saved(_later_occurrences(occurrences, copied, members, work))
+        links = _links(lines, min_similarity, work)
+        linked = links.select(F.explode(F.array("one", "other")).alias("line")).distinct()
+        groups = merge_groups(linked.withColumn("group", F.col("line")), links, work)
+        removals = saved(_later_occurrences(occurrences, copied, groups, work))
 
     def cleaned(found: Column) -> dict[str, Column]:
         removed = found["line_nos"]
@@ -90,12 +93,14 @@ def dedup_lines(
 
 
 def _occurrences(texts: DataFrame) -> DataFrame:
-    """Each line with words: `doc`, `line_no`, its hash `line`, `n_words` and `symbols`."""
+    """Each line with words: `doc`, `line_no`, a `serial`, hash `line`, `n_words`, `symbols`."""
     lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "raw"))
     lines = lines.withColumn("words", evaluated_once(word_edits.normal_words(F.col("raw"))))
     return lines.where(F.size("words") > 0).select(
         "doc",
         "line_no",
+        # Unlike hashes, rising numbers take next to no room in a compressed shuffle.
+        F.monotonically_increasing_id().alias("serial"),
         F.xxhash64("words").alias("line"),
         F.size("words").alias("n_words"),
         word_edits.word_symbols(F.col("words")).alias("symbols"),
@@ -109,48 +114,107 @@ def _distinct_lines(occurrences: DataFrame, copied: DataFrame, work: Workspace)
     return single.unionByName(work.save(lines.join(copied, "line").dropDuplicates(["line"])))
 
 
-def _shared_buckets(lines: DataFrame, min_similarity: float, work: Workspace) -> DataFrame:
-    """Each line, as a `group` of its own, under every `bucket` where it may meet a similar one."""
-    length = F.col("n_words")
-    may_differ = word_edits.allowed_edits(length, length + 1, min_similarity) > 0
-    places = work.save(word_edits.run_places(lines.where(may_differ), min_similarity))
-    runs = word_edits.word_runs(lines, lookup_side(places), min_similarity)
+def _links(lines: DataFrame, min_similarity: float, work: Workspace) -> DataFrame:
+    """Enough pairs of similar lines, `one` and `other`, to connect every group."""
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        return work.save(_similar(work.save(pairs), lines, min_similarity, work))
 
-    def shared(own: DataFrame) -> DataFrame:
-        # Nearly all runs are unique, so counting them before the shuffle would only spill.
-        keys = spread(own.select("bucket", F.col("segment").isNotNull().alias("sought")), "bucket")
-        matters = (F.count("*") > 1) & F.bool_or("sought")
-        buckets = keys.groupBy("bucket").agg(matters.alias("matters")).where("matters")
-        found = own.join(lookup_side(work.save(buckets.select("bucket")), 32), "bucket", "semi")
-        postings = found.groupBy("bucket", "line", "n_words", "copies")
-        return postings.agg(word_edits.reach(min_similarity).alias("reach"))
+    found, is_common = _segment_matches(lines, min_similarity, work), F.col("other").isNull()
+    held = found.where(is_common).select(F.col("one").alias("serial"), "run")
+    members = _passage_buckets(held, lines, min_similarity, work)
+    with_hubs = similar(rare_words.candidates(_pairs_with_hubs(members, work)))
+    members = members.withColumn("group", F.col("serial"))
+    members = merge_groups(members, with_hubs.select("one", "other"), work)
+    across = rare_words.candidates(_pairs_across_groups(members, work))
+    direct = found.where(~is_common).select("one", "other")
+    links = with_hubs.union(similar(direct.union(across).distinct()))
+    return links.select("one_line", "other_line").toDF("one", "other")
 
-    return _in_parts(runs, shared, work).withColumn("group", F.col("line"))
 
+def _segment_matches(lines: DataFrame, min_similarity: float, work: Workspace) -> DataFrame:
+    """The serial numbers, `one` and `other`, of lines that share a segment at a fitting place.
 
-def _in_parts(
-    rows: DataFrame, step: Callable[[DataFrame], DataFrame], work: Workspace
+    A common segment gives no pairs. Each line that holds it comes with that `run` and no `other`.
+    """
+    length, serial, at = F.col("n_words"), F.col("serial"), F.col("at")
+    lengths = work.save(lines.groupBy(length).agg(F.sum(length).alias("total")))
+    tasks = (lengths.agg(F.sum("total")).first()[0] or 0) // (_PARTS * _RUNS_PER_TASK)
+    may_differ = word_edits.allowed_edits(length, length + 1, min_similarity) > 0
+    places = work.save(word_edits.run_places(lengths.where(may_differ), min_similarity))
+    runs = word_edits.word_runs(lines, lookup_side(places))
+    segments = word_edits.word_segments(lines, min_similarity).select(
+        "bucket", serial.alias("host"), length.alias("longer"), "segment"
+    )
+    # Nearly all segments are unique, so counting them before the shuffle would only spill.
+    counts = spread(segments.select("bucket"), "bucket", at_least=tasks).groupBy("bucket").count()
+    common = lookup_side(work.save(counts.where(F.col("count") >= _COMMON)))
+
+    host, longer, is_rare = F.col("host"), F.col("longer"), F.col("count").isNull()
+    met_once = (length < longer) | (serial < host)
+    aligned = word_edits.may_align(length, at, longer, F.col("segment"), min_similarity)
+
+    def matches(is_own: Column) -> DataFrame:
+        hosts = segments.where(is_own).join(common, "bucket", "anti")
+        hosts = spread(hosts, "bucket", at_least=tasks).hint("shuffle_hash")
+        # A common run is salted, so that it goes to any task. Without its place it matches nothing.
+        key = F.col("bucket").bitwiseXOR(F.when(is_rare, 0).otherwise(serial)).alias("key")
+        visitors = runs.where(is_own).join(common, "bucket", "left")
+        visitors = visitors.select(key, serial, length, F.when(is_rare, at).alias("at"))
+        meets = (F.col("key") == F.col("bucket")) & met_once & aligned
+        found = spread(visitors, "key", at_least=tasks).join(hosts, meets, "left")
+        other = F.when(host.isNotNull(), F.greatest(serial, host))
+        ends = F.least(serial, host).alias("one"), other.alias("other")
+        run = F.when(at.isNull(), F.col("key").bitwiseXOR(serial)).alias("run")
+        return found.where(host.isNotNull() | at.isNull()).select(*ends, run).distinct()
+
+    return _in_parts(matches, work)
+
+
+def _passage_buckets(
+    held: DataFrame, lines: DataFrame, min_similarity: float, work: Workspace
 ) -> DataFrame:
+    """The lines that have `held` runs, under each passage and rare word that they share.
+
+    A run counts under the name of one line that holds it. Most runs of a long passage get the same
+    name that way, so they do not multiply the buckets.
+    """
+    names = work.save(held.groupBy("run").agg(F.min(F.xxhash64("serial")).alias("passage")))
+    passages = work.save(held.join(lookup_side(names), "run").drop("run").distinct())
+    postings = rare_words.postings(work.save(_among(lines, passages, work)), min_similarity, work)
+    members = postings.join(passages.hint("shuffle_hash"), "serial")
+    bucket = F.xxhash64("passage", "bucket")
+    members = work.save(members.withColumn("bucket", bucket).drop("passage"))
+    shared = members.groupBy("bucket").count().where(F.col("count") > 1).select("bucket")
+    return work.save(members.join(lookup_side(work.save(shared)), "bucket", "semi"))
+
+
+def _in_parts(step: Callable[[Column], DataFrame], work: Workspace) -> DataFrame:
     """What `step` makes of each part of the buckets, saved before the next part begins."""
-    parts = (rows.where(F.pmod("bucket", F.lit(_PARTS)) == n) for n in range(_PARTS))
+    parts = (F.pmod("bucket", F.lit(_PARTS)) == n for n in range(_PARTS))
     return reduce(lambda some, more: some.union(more), (work.save(step(part)) for part in parts))
 
 
+def _among(lines: DataFrame, wanted: DataFrame, work: Workspace) -> DataFrame:
+    serials = work.save(wanted.select("serial").distinct())
+    return lines.join(lookup_side(serials, 32), "serial", "semi")
+
+
 def _pairs_with_hubs(members: DataFrame, work: Workspace) -> DataFrame:
     """Each line with the most copied one of about its length, per crowded bucket."""
     crowded = members.groupBy("bucket").count().where(F.col("count") >= _CROWD).select("bucket")
     members = members.join(lookup_side(work.save(crowded), 32), "bucket", "semi")
-    step = F.floor(F.log(_LENGTH_STEP, "n_words"))
+    step = F.floor(F.log(_LENGTH_STEP, "entry.n_words"))
     rarity = (-F.col("copies")).alias("rarity")
     members = members.select(
         "bucket",
-        "line",
+        "serial",
         F.explode(F.array(step, step + 1)).alias("band"),
-        F.struct(rarity, "line", "n_words", "group", "reach").alias("one"),
+        F.struct(rarity, "serial", "entry").alias("one"),
     )
     hub = {"other": combiners.least("one")}
-    pairs = with_group_totals(members, ["bucket", "band"], hub, salt_by="line")
-    return pairs.where(F.col("one.line") != F.col("other.line"))
+    pairs = with_group_totals(members, ["bucket", "band"], hub, salt_by="serial")
+    return _matches(pairs.where(F.col("one.serial") != F.col("other.serial")))
 
 
 def _pairs_across_groups(members: DataFrame, work: Workspace) -> DataFrame:
@@ -166,41 +230,39 @@ def _pairs_across_groups(members: DataFrame, work: Workspace) -> DataFrame:
     )
     members = members.join(lookup_side(work.save(buckets.where(F.col("n_groups") > 1))), "bucket")
 
-    line, tiles = F.struct("line", "n_words", "group", "reach"), F.col("tiles")
-    hosts = members.select("bucket", F.pmod("line", tiles).alias("tile"), line.alias("other"))
-    visitors = members.where(F.col("group") != F.col("largest")).select(
-        "bucket",
-        "largest",
-        F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"),
-        line.alias("one"),
-    )
-    host = F.col("other.group")
+    line, tiles, host = F.struct("group", "entry"), F.col("tiles"), F.col("other.group")
     met_once = (host == F.col("largest")) | (host < F.col("one.group"))
-    return visitors.join(hosts.hint("merge"), ["bucket", "tile"]).where(met_once)
-
-
-def _aligned(pairs: DataFrame, min_similarity: float) -> DataFrame:
-    """The distinct pairs of lines whose lengths and shared run fit their `limit` of edits."""
-    limit = word_edits.allowed_edits(F.col("one.n_words"), F.col("other.n_words"), min_similarity)
-    pairs = pairs.where(word_edits.may_align(F.col("one"), F.col("other"), min_similarity)).select(
-        F.col("one.group").alias("one"),
-        F.col("other.group").alias("other"),
-        F.col("one.line").alias("one_line"),
-        F.col("other.line").alias("other_line"),
-        limit.alias("limit"),
-    )
-    return pairs.distinct()
+
+    def matches(is_own: Column) -> DataFrame:
+        own, tile = members.where(is_own), F.pmod(F.xxhash64("serial"), tiles)
+        hosts = own.select("bucket", tile.alias("tile"), line.alias("other"))
+        visitors = own.where(F.col("group") != F.col("largest")).select(
+            "bucket",
+            "largest",
+            F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"),
+            line.alias("one"),
+        )
+        return _matches(visitors.join(hosts.hint("merge"), ["bucket", "tile"]).where(met_once))
+
+    return _in_parts(matches, work)
 
 
-def _similar(pairs: DataFrame, lines: DataFrame) -> DataFrame:
-    """The groups, `one` and `other`, of those pairs of lines that are few enough edits apart."""
-    wanted = pairs.select(F.explode(F.array("one_line", "other_line")).alias("line")).distinct()
-    symbols = lines.join(lookup_side(wanted, 32), "line", "semi").select("line", "symbols")
+def _matches(pairs: DataFrame) -> DataFrame:
+    return rare_words.matches(pairs.select("one.entry", "other.entry").toDF("one", "other"))
+
+
+def _similar(
+    pairs: DataFrame, lines: DataFrame, min_similarity: float, work: Workspace
+) -> DataFrame:
+    """The `pairs` of serial numbers that are few edits apart, with `one_line` and `other_line`."""
+    wanted = pairs.select(F.explode(F.array("one", "other")).alias("serial"))
+    lines = _among(lines, wanted, work).select("serial", "line", "n_words", "symbols")
     for side in ("one", "other"):
-        named = symbols.toDF(f"{side}_line", f"{side}_symbols")
-        pairs = pairs.join(named.hint("merge"), f"{side}_line")
-    similar = word_edits.within_edits(F.col("one_symbols"), F.col("other_symbols"), F.col("limit"))
-    return pairs.where(similar).select("one", "other")
+        named = lines.toDF(side, f"{side}_line", f"{side}_words", f"{side}_symbols")
+        pairs = pairs.join(named.hint("merge"), side)
+    limit = word_edits.allowed_edits(F.col("one_words"), F.col("other_words"), min_similarity)
+    similar = word_edits.within_edits(F.col("one_symbols"), F.col("other_symbols"), limit)
+    return pairs.where(similar).select("one", "other", "one_line", "other_line")
 
 
 def _later_occurrences(

@@ -38,62 +38,49 @@ def run_places(lines: DataFrame, min_similarity: float) -> DataFrame:
     return widths.where(F.col("first") <= F.col("last"))
 
 
-def word_runs(lines: DataFrame, places: DataFrame, min_similarity: float) -> DataFrame:
-    """Each run of `symbols` at the `run_places`, with its hash `bucket` and its place `at`.
-
-    A run that begins a segment of its own line has that segment's number as `segment`.
-    """
-    width, at = F.col("width"), F.col("at")
+def word_runs(lines: DataFrame, places: DataFrame) -> DataFrame:
+    """Each run of `symbols` at the `run_places`, with its hash `bucket` and its place `at`."""
     runs = lines.join(places, "n_words").withColumn("at", F.explode(F.sequence("first", "last")))
-    run = F.substring("symbols", at * _SYMBOL_BYTES + 1, width * _SYMBOL_BYTES)
-    size, shorts = _segments(F.col("n_words"), min_similarity)
+    return runs.withColumn("bucket", run_hash(F.col("at"), F.col("width")))
+
+
+def word_segments(lines: DataFrame, min_similarity: float) -> DataFrame:
+    """Each `segment` of the lines that allow an edit, with the `bucket` of its first words."""
+    length, number = F.col("n_words"), F.col("segment")
+    limit = allowed_edits(length, length, min_similarity)
+    numbers = F.explode(F.sequence(F.lit(0), F.least(limit, length - 1)))
+    start, size = _segment_span(length, number, min_similarity)
+    segments = lines.where(limit > 0).withColumn("segment", numbers)
+    return segments.withColumn("bucket", run_hash(start, _key_width(size)))
 
-    def number(at: Column, size: Column) -> Column:
-        return F.when((at % size == 0) & (width == _key_width(size)), (at / size).cast("int"))
 
-    segment = F.when(at < shorts * size, number(at, size)).otherwise(number(at + shorts, size + 1))
-    return runs.withColumns({"bucket": F.xxhash64(run), "segment": segment})
+def run_hash(at: Column, width: Column) -> Column:
+    """The hash of `width` words of `symbols`, from the place `at` on."""
+    return F.xxhash64(F.substring("symbols", at * _SYMBOL_BYTES + 1, width * _SYMBOL_BYTES))
 
 
-def reach(min_similarity: float) -> Column:
-    """Aggregates the equal `word_runs` of a line: where they are, and where they may be found.
+def may_align(
+    length: Column, at: Column, longer: Column, segment: Column, min_similarity: float
+) -> Column:
+    """Whether the run `at` a place of a line can be the unchanged `segment` of a `longer` one.
 
     Of k + 1 segments, some segment i is unchanged with at most i edits before it and k - i after.
     """
-    length, at, before = F.col("n_words"), F.col("at"), F.col("segment")
-    after = allowed_edits(length, length, min_similarity) - before
-    return F.struct(
-        F.min(at).alias("first"),
-        F.max(at).alias("last"),
-        F.min(at - before).alias("min_head"),
-        F.max(at + before).alias("max_head"),
-        F.min(length - at - after).alias("min_tail"),
-        F.max(length - at + after).alias("max_tail"),
-    )
-
-
-def may_align(one: Column, other: Column, min_similarity: float) -> Column:
-    """Whether a shared run can be the unchanged segment of two lines with `n_words` and `reach`."""
-
-    def holds_segment(shorter: Column, longer: Column) -> Column:
-        length, found, wanted = shorter["n_words"], shorter["reach"], longer["reach"]
-        limit = allowed_edits(length, longer["n_words"], min_similarity)
-        return (
-            (found["last"] >= wanted["min_head"])
-            & (found["first"] <= wanted["max_head"])
-            & (length - found["first"] >= wanted["min_tail"])
-            & (length - found["last"] <= wanted["max_tail"])
-            & (longer["n_words"] - length).between(0, limit)
-        )
-
-    return holds_segment(one, other) | holds_segment(other, one)
+    limit, surplus = allowed_edits(longer, longer, min_similarity), longer - length
+    shift = _segment_span(longer, segment, min_similarity)[0] - at
+    fits = (F.abs(shift) <= segment) & (F.abs(surplus - shift) <= limit - segment)
+    return (surplus >= 0) & (surplus <= limit) & fits
 
 
 def word_symbols(words: Column) -> Column:
     """One of a million code points per word, so that `levenshtein` counts edits of words."""
-    points = F.transform(words, lambda word: F.xxhash64(word).bitwiseAND(0xFFFFF) + 0x10000)
-    digits = F.array_join(F.transform(points, lambda point: F.lpad(F.hex(point), 8, "0")), "")
-    return F.decode(F.unhex(digits), "UTF-32").cast("binary")
+
+    def digits(word: Column) -> Column:
+        return F.hex(F.pmod(F.xxhash64(word), F.lit(0xF0000)) + 0x10000)
+
+    # Every code point has five digits, and the separator fills it up to the eight of UTF-32.
+    padded = F.concat_ws("000", F.lit(""), F.transform(words, digits))
+    return F.decode(F.unhex(padded), "UTF-32").cast("binary")
 
 
 def allowed_edits(one_length: Column, other_length: Column, min_similarity: float) -> Column:
@@ -125,5 +112,12 @@ def _segments(length: Column, min_similarity: float) -> tuple[Column, Column]:
     return (length / count).cast("int"), count - length % count
 
 
+def _segment_span(length: Column, number: Column, min_similarity: float) -> tuple[Column, Column]:
+    """The place of a segment's first word, and how many it has."""
+    size, shorts = _segments(length, min_similarity)
+    start = number * size + F.greatest(number - shorts, F.lit(0))
+    return start, size + (number >= shorts).cast("int")
+
+
 def _key_width(size: Column) -> Column:
     return F.least(size, F.lit(_KEY_WORDS))

@@ -125,3 +125,38 @@ def test_a_similarity_exactly_at_the_threshold_counts(spark):
     one, other = (word_edits.word_symbols(word_edits.normal_words(F.col(c))) for c in "ab")
     limit = word_edits.allowed_edits(F.lit(5), F.lit(5), 0.8)
     assert pairs.select(word_edits.within_edits(one, other, limit)).collect() == [(True,), (False,)]
+
+
+def test_lines_that_only_share_a_passage_are_not_compared_pair_by_pair(spark, monkeypatch):
+    rng, compared, similar = random.Random(7), [], line_dedup._similar
+    passage = words(rng, 20)
+    lines = [words(rng, 10) + passage + words(rng, 10) for _ in range(300)]
+    texts = [" ".join(line) for line in lines + [altered(rng, line, 8) for line in lines[:20]]]
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return similar(pairs, *rest)
+
+    monkeypatch.setattr(line_dedup, "_similar", counted)
+    cleaned = sorted(dedup_lines(table(spark, enumerate(texts))).collect())
+    assert [row.text for row in cleaned] == texts[:300] + [""] * 20
+    assert sum(compared) < len(texts)
+
+
+@pytest.mark.parametrize("percent", [80, 50])
+def test_rare_words_alone_find_every_pair(spark, monkeypatch, percent):
+    monkeypatch.setattr(line_dedup, "_COMMON", 1)
+    monkeypatch.setattr(line_dedup, "TILE", 3)
+    rng, pairs = random.Random(11), []
+    for length in [*range(2, 30), 50, 75] * 6:
+        original = rng.choices(words(rng, rng.choice([3, length, 200])), k=length)
+        copy = list(original)
+        for _ in range(length * (100 - percent) // 100 + rng.randint(0, 1)):
+            at, (removed, added) = rng.randrange(length), rng.choice([(1, 1), (1, 0), (0, 1)])
+            copy[at : at + removed] = words(rng, added)
+        own = ([f"{word}{len(pairs)}" for word in line] for line in (original, copy))
+        pairs.append("\n".join(map(" ".join, own)))
+    texts = fuzzy_corpus()
+    cleaned = dedup_lines(table(spark, enumerate(texts + pairs)), min_similarity=percent / 100)
+    expected = by_all_pairs(texts, percent) + [by_all_pairs([text], percent)[0] for text in pairs]
+    assert [row.text for row in sorted(cleaned.collect())] == expected
