@@ -106,12 +106,12 @@ def session_changes(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     )
     fragments = nearby.unionByName(fresh.withColumn("is_fresh", F.lit(True)))
 
-    touched = {**measures, "is_fresh": combiners.greatest("is_fresh")}
-    sessions = merge_fragments(fragments, keys, gap, touched).where("is_fresh")
+    touched, n_fresh = {**measures, "is_fresh": combiners.greatest("is_fresh")}, fresh.count()
+    sessions = merge_fragments(fragments, keys, gap, touched, n_fresh).where("is_fresh")
     written = session_results(sessions, keys, gap, measures).withColumn(DELETED, F.lit(False))
     last = F.max("last_ts").over(Window.partitionBy(*keys, "session_start"))
     has_grown = (F.col("first_ts") != F.col("session_start")) | (F.col("last_ts") != last)
-    outgrown = label_sessions(fragments, keys, gap).withColumn("has_grown", has_grown)
+    outgrown = label_sessions(fragments, keys, gap, n_fresh).withColumn("has_grown", has_grown)
     outgrown = session_results(outgrown.where("has_grown AND NOT is_fresh"), keys, gap, measures)
     return written.unionByName(outgrown.withColumn(DELETED, F.lit(True)))
 

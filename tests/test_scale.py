@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from panewright.operators import combiners, skew
 from panewright.operators.open_ended_panes import OpenEndedPanes
 from panewright.operators.panes import pane_aggregate
+from panewright.operators.sessions import session_fragments
 from panewright.operators.triggers import Trigger
-from panewright.operators.windows import Sliding, Tumbling
+from panewright.operators.windows import Session, Sliding, Tumbling, window_aggregate
 from panewright.plans.catalog import JOBS
+from panewright.plans.retail.serving import session_changes
 from panewright.session import overriding
 from panewright.sources import records
 from panewright.sources.tables import STORE_MESSAGES
@@ -128,6 +130,18 @@ def test_the_gap_sweep_sizes_its_tasks_and_holds_no_table_of_sessions(spark, odd
     assert_same(sweep, run_sql(expected_sql("session_gap_sweep"), odd_dir))
 
 
+def test_sessions_are_merged_in_more_tasks_as_their_input_grows(spark, odd_dir, small_tasks):
+    sales = spark.read.parquet(str(odd_dir / "store_history.parquet"))
+    measures = dict.fromkeys(["n_rows", "n_live", "profit"], combiners.count())
+    stored = window_aggregate(sales, ["product_id"], Session(3), measures)
+    assert most_tasks(stored, "product_id") > 10
+    live = one_key(spark, 20_000, 5_000_000).withColumnRenamed("key", "product_id")
+    changes = session_changes(stored, session_fragments(live, ["product_id"], 3, measures))
+    assert most_tasks(changes, "product_id") > 400
+    merged = JOBS["product_session_merge"](spark, str(odd_dir))
+    assert_same(merged, run_sql(expected_sql("product_session_merge"), odd_dir))
+
+
 def test_panes_are_cut_in_more_tasks_for_more_rows_and_windows(spark, small_tasks):
     rows, window = one_key(spark, 300, 1_000_000), Sliding(30, 10)
     with Carry(n_rows=300) as carry:
