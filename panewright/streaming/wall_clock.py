@@ -1,5 +1,6 @@
 """Running a job whose panes fire by the wall clock."""
 
+import math
 import time
 from collections.abc import Callable, Sequence
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from panewright.functions.clock import MICROS
 from panewright.operators.windows import Sliding
-from panewright.session import IDLE_BATCHES, REQUIRED_SETTINGS
+from panewright.session import IDLE_BATCHES, REQUIRED_SETTINGS, parallelism
 from panewright.storage import cached
 from panewright.streaming.job import Job
 from panewright.streaming.options import Mode, RunOptions
@@ -18,6 +19,13 @@ from panewright.streaming.wall_clock_panes import FORGOTTEN, WallClockTrigger, w
 # With timers pending, Spark would go on running empty micro-batches for ever.
 _STOP_WITH_INPUT = {**REQUIRED_SETTINGS, IDLE_BATCHES: "false"}
 
+# PySpark holds all panes that a partition's timers fire in one list, and in a backlog that is one
+# for every open window. So a partition takes only this much of the feed.
+FEED_BYTES_PER_PARTITION = 4 * 2**20
+
+# A checkpoint keeps its partitions for good, so a longer backlog takes more micro-batches instead.
+_PARTITIONS_PER_CORE = 32
+
 
 class WallClockJob(Job):
     """A job whose drain waits for its timers instead of moving a watermark."""
@@ -29,6 +37,7 @@ class WallClockJob(Job):
             raise ValueError("wall-clock timers need a stream")
         super().__init__(spark, data_dir, options)
         self.trigger = trigger
+        self._batch_bytes = FEED_BYTES_PER_PARTITION * _PARTITIONS_PER_CORE * parallelism(spark)
 
     def publish_panes(
         self,
@@ -69,3 +78,6 @@ class WallClockJob(Job):
             # The tick brings about one more micro-batch, in which the timers fire.
             self._ticks.note(last_close + 1, tick=self._last_arrival.value())
             self._run_queries(_STOP_WITH_INPUT)
+
+    def _min_partitions(self, batch_bytes: int) -> int:
+        return math.ceil(batch_bytes / FEED_BYTES_PER_PARTITION)

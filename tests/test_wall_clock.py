@@ -9,6 +9,7 @@ from panewright.plans.game import scores
 from panewright.plans.game.battles import SCORE_KEY
 from panewright.plans.game.scores_sql import FINAL_SCORES
 from panewright.plans.retail.profit_sql import STORE_PROFIT_TUMBLING
+from panewright.streaming import wall_clock
 from panewright.streaming.options import Mode
 from panewright.streaming.wall_clock_panes import OpenWindow, WallClockTrigger
 from tests.builders import SECOND, at, battle, line_of, odd_tables
@@ -87,3 +88,14 @@ def test_a_pane_fires_while_the_feed_is_idle(spark, tmp_path):
     panes = rows_of(job.table("results/batch-*").select("scope", "fire_reason", "wins", "fire_ts"))
     assert [pane[:3] for pane in panes] == [("Player", "delay", 1), ("Team", "delay", 1)]
     assert all(pane[3] >= started + 2 * SECOND for pane in panes)
+
+
+def test_a_backlog_gets_more_state_partitions_than_the_session_has(spark, tmp_path, monkeypatch):
+    job = Deployment(spark, tmp_path, "wall_clock_scores")
+    job.feed("battle_messages", odd_tables()["battle_messages"])
+    size = sum(path.stat().st_size for path in job.data.rglob("*") if path.is_file())
+    monkeypatch.setattr(wall_clock, "FEED_BYTES_PER_PARTITION", size // 7 + 1, raising=False)
+    windows = job.run().groupBy(*SCORE_KEY, "window_start", "window_end")
+    assert len(list(job.output.glob("checkpoints/results/state/0/[0-9]*"))) == 7
+    totals = windows.agg(F.max_by("wins", "pane_index").alias("wins"))
+    assert_same(totals, run_sql(FINAL_SCORES, job.data))
