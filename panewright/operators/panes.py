@@ -194,7 +194,8 @@ class FixedPanes:
         rows = self.number(assigned).withColumn("_lot", floor_div(F.col("row_number"), _LOT_ROWS))
         # As one struct, lots join even where a key is null, and the aggregate reuses that shuffle.
         lot = F.struct(*self.group, "_lot")
-        spans = self._dealt(spans.select(lot.alias("_lot"), "_pane"), ["_lot"])
+        lot = lot.cast(rows.select(lot).schema[0].dataType.toNullable())
+        spans = self._dealt(spans.select(lot.alias("_lot"), "_pane"), ["_lot"]).hint("merge")
         placed = self._dealt(rows.withColumn("_lot", lot), ["_lot"]).join(spans, "_lot")
         placed = placed.where(F.col("row_number").between(first, last))
         parts = placed.groupBy("_lot", "_pane").agg(*combiners.from_rows(self.measures))

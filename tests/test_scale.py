@@ -34,6 +34,11 @@ def one_key(spark, n_rows: int, step_us: int):
     return spark.range(n_rows).select(F.lit("hot").alias("key"), arrival, F.col("id").alias("seq"))
 
 
+def stored_key(spark, n_rows: int, step_us: int):
+    """`one_key` as stored rows, whose key the optimizer cannot fold into a constant."""
+    return one_key(spark, n_rows, step_us).localCheckpoint()
+
+
 def share_of_fullest_task(results) -> float:
     """With the plan that large input would get: no broadcasts and no merged partitions."""
     settings = {
@@ -143,7 +148,7 @@ def test_sessions_are_merged_in_more_tasks_as_their_input_grows(spark, odd_dir,
 
 
 def test_panes_are_cut_in_more_tasks_for_more_rows_and_windows(spark, small_tasks):
-    rows, window = one_key(spark, 300, 1_000_000), Sliding(30, 10)
+    rows, window = stored_key(spark, 300, 1_000_000), Sliding(30, 10)
     with Carry(n_rows=300) as carry:
         panes = fired_panes(rows, carry, ["key"], window, Trigger(5, 10))
         assert most_tasks(panes, "key") == 18
@@ -152,7 +157,7 @@ def test_panes_are_cut_in_more_tasks_for_more_rows_and_windows(spark, small_task
 
 def test_running_measures_cut_and_shuffle_their_panes_only_once(spark):
     measures = {"mean": combiners.mean("seq"), "low": combiners.least("seq")}
-    rows = one_key(spark, 500, 1_000)
+    rows = stored_key(spark, 500, 1_000)
     panes = pane_aggregate(rows, ["key"], Tumbling(20), Trigger(5, 10), measures)
     assert plan_of(panes).count("MapInArrow") == 1
     assert plan_of(panes).count("Exchange") <= 5
