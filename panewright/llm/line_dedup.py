@@ -1,27 +1,27 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus. Built-in functions only.
 
-A line holds a segment of each longer one that is similar, at about the same place, so a join of
-runs of words to segments finds the pairs. A segment that many lines have would pair them all. Lines
-with such a passage meet only in buckets of that passage and one of their rarest words. There a line
-is first compared with the hub of each crowded bucket, which unites a crowd of near copies in linear
-time. Then the pairs that still lie in different groups are compared, so the groups are those that
-comparing all pairs would give.
+Similar lines share some of their rarest runs of three words, so sorting those grams into buckets
+finds the pairs. A gram that many lines have would pair them all. A line with such a passage is
+first compared with the passage's hub, which unites a crowd of near copies in linear time. Lines
+that still lie in different groups then meet in buckets of the passage and one of their rarest
+words, so the groups are those that comparing all pairs would give.
 """
 
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panewright.functions.general import evaluated_once
-from panewright.llm import rare_words, word_edits
+from panewright.llm import frames, rare_words, word_edits
 from panewright.llm.frames import (
     Workspace,
     bind,
     document_key,
     lookup_side,
     saved,
+    sized_side,
     spread,
     with_lookup,
 )
@@ -32,17 +32,23 @@ from panewright.operators.skew import with_group_totals
 # A bucket is searched in tiles of about this many lines.
 TILE = 256
 
-# Buckets are searched in this many parts, one after another, so that less is on disk at once.
-_PARTS = 4
+# Buckets are searched in up to this many parts, one after another, so that less is on disk at once.
+_PARTS = 3
 
-# A task looks up about this many runs, in a hash table of their share of the segments.
-_RUNS_PER_TASK = 2_000_000
+# Fewer rows than this are not worth a part of their own.
+_ROWS_PER_PART = 10_000_000
 
-# A segment that occurs this often is a common passage.
+# A task sorts the grams of about this many words.
+_WORDS_PER_TASK = 2_000_000
+
+# A gram that occurs this often is a common passage.
 _COMMON = 32
 
-# A bucket of fewer lines needs no hub, since it has few pairs.
-_CROWD = 16
+# So is one that occurs this often in one of so many lines. It is never brought to a single task.
+_SAMPLE_HITS, _SAMPLE_STEP = 4, 64
+
+# What the flags of 64 consecutive lines take in a hash table.
+_BYTES_PER_BLOCK = 32
 
 # Hubs are chosen among lines whose lengths differ by at most the square of this factor.
 _LENGTH_STEP = 1.1
@@ -72,14 +78,12 @@ def dedup_lines(
     key, text = document_key(id_col, text_col), F.col(text_col)
     texts = docs.select(key.alias("doc"), text.alias("text"))
     with Workspace(docs.sparkSession) as work:
-        occurrences = work.save(_occurrences(texts))
-        copies = occurrences.groupBy("line").agg(F.count("*").alias("copies"))
-        copied = work.save(copies.where(F.col("copies") > 1))
-        lines = _distinct_lines(occurrences, copied, work)
-        links = _links(lines, min_similarity, work)
-        linked = links.select(F.explode(F.array("one", "other")).alias("line")).distinct()
-        groups = merge_groups(linked.withColumn("group", F.col("line")), links, work)
-        removals = saved(_later_occurrences(occurrences, copied, groups, work))
+        occurrences = work.save(_occurrences(texts, min_similarity))
+        copies = F.min("serial").alias("serial"), F.count("*").alias("copies")
+        distinct = work.save(occurrences.groupBy("line").agg(*copies))
+        lines = _among(occurrences.drop("doc", "line_no", "line"), distinct, work)
+        groups = _groups(lines, distinct.where(F.col("copies") > 1), min_similarity, work)
+        removals = saved(_later_occurrences(occurrences, distinct, groups, work))
 
     def cleaned(found: Column) -> dict[str, Column]:
         removed = found["line_nos"]
@@ -92,129 +96,151 @@ def dedup_lines(
     return with_lookup(docs, key, removals, cleaned, 96 + 4 * F.size("line_nos"))
 
 
-def _occurrences(texts: DataFrame) -> DataFrame:
-    """Each line with words: `doc`, `line_no`, a `serial`, hash `line`, `n_words`, `symbols`."""
+def _occurrences(texts: DataFrame, min_similarity: float) -> DataFrame:
+    """Each line with words: `doc`, `line_no`, a `serial`, hash `line`, and what its keys need."""
     lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "raw"))
     lines = lines.withColumn("words", evaluated_once(word_edits.normal_words(F.col("raw"))))
-    return lines.where(F.size("words") > 0).select(
+    lines = lines.where(F.size("words") > 0).select(
         "doc",
         "line_no",
         # Unlike hashes, rising numbers take next to no room in a compressed shuffle.
         F.monotonically_increasing_id().alias("serial"),
         F.xxhash64("words").alias("line"),
         F.size("words").alias("n_words"),
-        word_edits.word_symbols(F.col("words")).alias("symbols"),
+        word_edits.word_codes(F.col("words")).alias("codes"),
     )
+    return lines.withColumn("least_rarity", word_edits.least_rarity(F.col("codes"), min_similarity))
 
 
-def _distinct_lines(occurrences: DataFrame, copied: DataFrame, work: Workspace) -> DataFrame:
-    """Each line once, with its number of `copies`. Only the `copied` ones are stored again."""
-    lines, copied = occurrences.drop("doc", "line_no"), lookup_side(copied)
-    single = lines.join(copied, "line", "anti").withColumn("copies", F.lit(1))
-    return single.unionByName(work.save(lines.join(copied, "line").dropDuplicates(["line"])))
+def _groups(
+    lines: DataFrame, copied: DataFrame, min_similarity: float, work: Workspace
+) -> DataFrame:
+    """The `group` of each `serial` that is similar to another."""
 
+    def similar(pairs: DataFrame, among: DataFrame) -> DataFrame:
+        return work.save(_similar(work.save(pairs), among, min_similarity, work))
 
-def _links(lines: DataFrame, min_similarity: float, work: Workspace) -> DataFrame:
-    """Enough pairs of similar lines, `one` and `other`, to connect every group."""
+    direct, passages = _gram_matches(lines, min_similarity, work)
+    holders = work.save(_among(lines, passages, work))
+    members = rare_words.sketches(holders, min_similarity).join(passages, "serial")
+    members = work.save(members.join(copied.drop("line"), "serial", "left").fillna(1, "copies"))
+    links = similar(direct.union(_pairs_with_hubs(members, work)).distinct(), lines)
+    groups = merge_groups(_ends(links).withColumn("group", F.col("serial")), links, work)
 
-    def similar(pairs: DataFrame) -> DataFrame:
-        return work.save(_similar(work.save(pairs), lines, min_similarity, work))
+    members = _unsettled(work.save(_with_group(members, groups)), work)
+    across = _pairs_across_groups(rare_words.postings(members, holders, work), work)
+    more = similar(rare_words.candidates(across), holders)
+    bridges = _with_group(_with_group(more, groups, "one", "from"), groups, "other", "to")
+    groups = _with_group(_ends(links.union(more)), groups)
+    return merge_groups(groups, bridges.select("from", "to").toDF("one", "other"), work)
 
-    found, is_common = _segment_matches(lines, min_similarity, work), F.col("other").isNull()
-    held = found.where(is_common).select(F.col("one").alias("serial"), "run")
-    members = _passage_buckets(held, lines, min_similarity, work)
-    with_hubs = similar(rare_words.candidates(_pairs_with_hubs(members, work)))
-    members = members.withColumn("group", F.col("serial"))
-    members = merge_groups(members, with_hubs.select("one", "other"), work)
-    across = rare_words.candidates(_pairs_across_groups(members, work))
-    direct = found.where(~is_common).select("one", "other")
-    links = with_hubs.union(similar(direct.union(across).distinct()))
-    return links.select("one_line", "other_line").toDF("one", "other")
 
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("one", "other")).alias("serial")).distinct()
 
-def _segment_matches(lines: DataFrame, min_similarity: float, work: Workspace) -> DataFrame:
-    """The serial numbers, `one` and `other`, of lines that share a segment at a fitting place.
 
-    A common segment gives no pairs. Each line that holds it comes with that `run` and no `other`.
-    """
-    length, serial, at = F.col("n_words"), F.col("serial"), F.col("at")
-    lengths = work.save(lines.groupBy(length).agg(F.sum(length).alias("total")))
-    tasks = (lengths.agg(F.sum("total")).first()[0] or 0) // (_PARTS * _RUNS_PER_TASK)
-    may_differ = word_edits.allowed_edits(length, length + 1, min_similarity) > 0
-    places = work.save(word_edits.run_places(lengths.where(may_differ), min_similarity))
-    runs = word_edits.word_runs(lines, lookup_side(places))
-    segments = word_edits.word_segments(lines, min_similarity).select(
-        "bucket", serial.alias("host"), length.alias("longer"), "segment"
-    )
-    # Nearly all segments are unique, so counting them before the shuffle would only spill.
-    counts = spread(segments.select("bucket"), "bucket", at_least=tasks).groupBy("bucket").count()
-    common = lookup_side(work.save(counts.where(F.col("count") >= _COMMON)))
+def _with_group(
+    rows: DataFrame, groups: DataFrame, serial: str = "serial", group: str = "group"
+) -> DataFrame:
+    """`rows` with the `group` of their `serial`. A line that `groups` lacks is its own."""
+    joined = rows.join(groups.toDF(serial, group), serial, "left")
+    return joined.withColumn(group, F.coalesce(group, serial))
 
-    host, longer, is_rare = F.col("host"), F.col("longer"), F.col("count").isNull()
-    met_once = (length < longer) | (serial < host)
-    aligned = word_edits.may_align(length, at, longer, F.col("segment"), min_similarity)
 
-    def matches(is_own: Column) -> DataFrame:
-        hosts = segments.where(is_own).join(common, "bucket", "anti")
-        hosts = spread(hosts, "bucket", at_least=tasks).hint("shuffle_hash")
-        # A common run is salted, so that it goes to any task. Without its place it matches nothing.
-        key = F.col("bucket").bitwiseXOR(F.when(is_rare, 0).otherwise(serial)).alias("key")
-        visitors = runs.where(is_own).join(common, "bucket", "left")
-        visitors = visitors.select(key, serial, length, F.when(is_rare, at).alias("at"))
-        meets = (F.col("key") == F.col("bucket")) & met_once & aligned
-        found = spread(visitors, "key", at_least=tasks).join(hosts, meets, "left")
-        other = F.when(host.isNotNull(), F.greatest(serial, host))
-        ends = F.least(serial, host).alias("one"), other.alias("other")
-        run = F.when(at.isNull(), F.col("key").bitwiseXOR(serial)).alias("run")
-        return found.where(host.isNotNull() | at.isNull()).select(*ends, run).distinct()
-
-    return _in_parts(matches, work)
-
-
-def _passage_buckets(
-    held: DataFrame, lines: DataFrame, min_similarity: float, work: Workspace
-) -> DataFrame:
-    """The lines that have `held` runs, under each passage and rare word that they share.
+def _gram_matches(
+    lines: DataFrame, min_similarity: float, work: Workspace
+) -> tuple[DataFrame, DataFrame]:
+    """The lines, `one` and `other`, that share enough rare grams at fitting places.
 
-    A run counts under the name of one line that holds it. Most runs of a long passage get the same
-    name that way, so they do not multiply the buckets.
+    Common grams give no pairs. A second table has each `passage` of a `serial` with enough of them.
+    A passage is named after one line that holds it, so most grams of a long one get the same name.
     """
-    names = work.save(held.groupBy("run").agg(F.min(F.xxhash64("serial")).alias("passage")))
-    passages = work.save(held.join(lookup_side(names), "run").drop("run").distinct())
-    postings = rare_words.postings(work.save(_among(lines, passages, work)), min_similarity, work)
-    members = postings.join(passages.hint("shuffle_hash"), "serial")
-    bucket = F.xxhash64("passage", "bucket")
-    members = work.save(members.withColumn("bucket", bucket).drop("passage"))
-    shared = members.groupBy("bucket").count().where(F.col("count") > 1).select("bucket")
-    return work.save(members.join(lookup_side(work.save(shared)), "bucket", "semi"))
+    length, serial, at, other = (F.col(name) for name in ("n_words", "serial", "at", "other"))
+    total = lines.agg(F.sum(length)).first()[0] or 0
+    tasks = total // (_PARTS * _WORDS_PER_TASK)
+    grams, name = word_edits.key_grams(lines, min_similarity), F.min(F.xxhash64(serial))
+    sample = lines.where(F.pmod(F.xxhash64(serial), F.lit(_SAMPLE_STEP)) == 0)
+    hot = word_edits.key_grams(sample, min_similarity).groupBy("bucket")
+    hot = hot.agg(F.count("*").alias("count"), name.alias("passage"))
+    hot = lookup_side(work.save(hot.where(F.col("count") >= _SAMPLE_HITS).drop("count")), 32)
+
+    bucket, is_common = Window.partitionBy("bucket"), F.col("count") >= _COMMON
+    aligned = word_edits.may_align(length, at, other["n_words"], other["at"], min_similarity)
+
+    def matches(is_own: Column) -> DataFrame:
+        own = spread(grams.where(is_own).join(hot, "bucket", "anti"), "bucket", at_least=tasks)
+        shared = own.withColumn("count", F.count("*").over(bucket)).where(F.col("count") > 1)
+        others = F.collect_list(F.when(~is_common, F.struct(serial, length, at))).over(bucket)
+        met = shared.withColumns({"others": others, "passage": name.over(bucket)})
+        met = met.withColumn("other", F.explode_outer("others"))
+        found = met.where(is_common | ((serial < other["serial"]) & aligned)).select(
+            serial,
+            F.least(length, other["n_words"]).alias("n_words"),
+            F.when(is_common, F.col("passage")).alias("passage"),
+            other["serial"].alias("other"),
+        )
+        return found.groupBy(found.columns).count()
+
+    found = _in_parts(matches, total, work)
+    rare, common = word_edits.quotas(length, min_similarity)
+    pairs = found.where(other.isNotNull()).groupBy(serial.alias("one"), other, length)
+    pairs = pairs.agg(F.sum("count").alias("count")).where(F.col("count") >= rare)
+    held = grams.join(hot, "bucket").groupBy(serial, length, "passage").count()
+    held = held.union(found.where(other.isNull()).drop("other")).repartition(serial)
+    held = held.withColumn("count", F.sum("count").over(Window.partitionBy(serial)))
+    passages = held.where(F.col("count") >= common).select(serial, "passage").distinct()
+    return pairs.select("one", "other"), work.save(passages)
 
 
-def _in_parts(step: Callable[[Column], DataFrame], work: Workspace) -> DataFrame:
+def _in_parts(step: Callable[[Column], DataFrame], n_rows: int, work: Workspace) -> DataFrame:
     """What `step` makes of each part of the buckets, saved before the next part begins."""
-    parts = (F.pmod("bucket", F.lit(_PARTS)) == n for n in range(_PARTS))
+    count = min(n_rows // _ROWS_PER_PART + 1, _PARTS)
+    parts = (F.pmod("bucket", F.lit(count)) == n for n in range(count))
     return reduce(lambda some, more: some.union(more), (work.save(step(part)) for part in parts))
 
 
 def _among(lines: DataFrame, wanted: DataFrame, work: Workspace) -> DataFrame:
-    serials = work.save(wanted.select("serial").distinct())
-    return lines.join(lookup_side(serials, 32), "serial", "semi")
+    """The `lines` with a `wanted` serial number. Reading them again never repeats a shuffle.
+
+    A wanted line is one bit, so that even tens of millions are looked up where the lines lie.
+    """
+    block = F.shiftright("serial", 6).alias("block")
+    flag = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("serial") % 64).cast("int"))
+    blocks = work.save(wanted.groupBy(block).agg(F.bit_or(flag).alias("flags")))
+    size = blocks.count() * _BYTES_PER_BLOCK
+    flagged = lines.select("*", block).join(sized_side(blocks, size), "block")
+    chosen = flagged.where(F.col("flags").bitwiseAND(flag) != 0).select(lines.columns)
+    return chosen if size <= frames.MAX_BROADCAST_BYTES else work.save(chosen)
 
 
 def _pairs_with_hubs(members: DataFrame, work: Workspace) -> DataFrame:
-    """Each line with the most copied one of about its length, per crowded bucket."""
-    crowded = members.groupBy("bucket").count().where(F.col("count") >= _CROWD).select("bucket")
-    members = members.join(lookup_side(work.save(crowded), 32), "bucket", "semi")
-    step = F.floor(F.log(_LENGTH_STEP, "entry.n_words"))
-    rarity = (-F.col("copies")).alias("rarity")
-    members = members.select(
-        "bucket",
-        "serial",
-        F.explode(F.array(step, step + 1)).alias("band"),
-        F.struct(rarity, "serial", "entry").alias("one"),
-    )
-    hub = {"other": combiners.least("one")}
-    pairs = with_group_totals(members, ["bucket", "band"], hub, salt_by="serial")
-    return _matches(pairs.where(F.col("one.serial") != F.col("other.serial")))
+    """Each line with the most copied one of about its length, per passage, if they look alike."""
+    step = F.floor(F.log(_LENGTH_STEP, "n_words"))
+    members = members.withColumn("band", F.explode(F.array(step, step + 1)))
+    hub = F.max_by("serial", _untied("copies", "serial")).alias("hub")
+    hubs = members.groupBy("passage", "band").agg(hub, F.count("*").alias("count"))
+    hubs = hubs.where(F.col("count") > 1).withColumnRenamed("hub", "serial")
+    one, other = F.struct(*rare_words.SKETCH), F.col("other")
+    hubs = hubs.join(members, ["passage", "band", "serial"])
+    hubs = work.save(hubs.select("passage", "band", one.alias("other")))
+    pairs = members.join(lookup_side(hubs, 128), ["passage", "band"])
+    pairs = pairs.where((one["serial"] != other["serial"]) & rare_words.may_be_similar(one, other))
+    return pairs.select("serial", other["serial"]).toDF("one", "other")
+
+
+def _unsettled(members: DataFrame, work: Workspace) -> DataFrame:
+    """The `members` whose length fits those of their passage that are not in its largest group."""
+    sizes = members.groupBy("passage", "group").count().groupBy("passage")
+    largest = work.save(sizes.agg(F.max_by("group", _untied("count", "group")).alias("group")))
+    strays = members.join(lookup_side(largest), ["passage", "group"], "anti").groupBy("passage")
+    spans = work.save(strays.agg(F.min("unchanged").alias("low"), F.max("n_words").alias("high")))
+    fits = (F.col("n_words") >= F.col("low")) & (F.col("unchanged") <= F.col("high"))
+    return members.join(lookup_side(spans), "passage").where(fits)
+
+
+def _untied(count: str, name: str) -> Column:
+    """`count` plus a fraction that is drawn by `name`, so that ties always end alike."""
+    return F.col(count) + F.xxhash64(name) / 2.0**65
 
 
 def _pairs_across_groups(members: DataFrame, work: Workspace) -> DataFrame:
@@ -222,6 +248,10 @@ def _pairs_across_groups(members: DataFrame, work: Workspace) -> DataFrame:
 
     The largest group of a bucket is dealt out over tiles, and only the others visit every tile.
     """
+    mixed = members.groupBy("bucket").agg((F.min("group") < F.max("group")).alias("is_mixed"))
+    mixed = work.save(mixed.where("is_mixed").select("bucket"))
+    members = work.save(members.join(lookup_side(mixed, 32), "bucket", "semi"))
+    n_members = members.count()
     buckets = members.groupBy("bucket", "group").count().groupBy("bucket")
     buckets = buckets.agg(
         F.count("*").alias("n_groups"),
@@ -242,39 +272,31 @@ def _pairs_across_groups(members: DataFrame, work: Workspace) -> DataFrame:
             F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"),
             line.alias("one"),
         )
-        return _matches(visitors.join(hosts.hint("merge"), ["bucket", "tile"]).where(met_once))
-
-    return _in_parts(matches, work)
+        met = visitors.join(hosts.hint("merge"), ["bucket", "tile"]).where(met_once)
+        return rare_words.matches(met.select("one.entry", "other.entry").toDF("one", "other"))
 
-
-def _matches(pairs: DataFrame) -> DataFrame:
-    return rare_words.matches(pairs.select("one.entry", "other.entry").toDF("one", "other"))
+    return _in_parts(matches, n_members, work)
 
 
 def _similar(
     pairs: DataFrame, lines: DataFrame, min_similarity: float, work: Workspace
 ) -> DataFrame:
-    """The `pairs` of serial numbers that are few edits apart, with `one_line` and `other_line`."""
-    wanted = pairs.select(F.explode(F.array("one", "other")).alias("serial"))
-    lines = _among(lines, wanted, work).select("serial", "line", "n_words", "symbols")
+    """The `pairs` of serial numbers that are few edits apart."""
+    lines = _among(lines, _ends(pairs), work).select("serial", "n_words", "codes")
     for side in ("one", "other"):
-        named = lines.toDF(side, f"{side}_line", f"{side}_words", f"{side}_symbols")
-        pairs = pairs.join(named.hint("merge"), side)
+        pairs = pairs.join(lines.toDF(side, f"{side}_words", f"{side}_codes").hint("merge"), side)
     limit = word_edits.allowed_edits(F.col("one_words"), F.col("other_words"), min_similarity)
-    similar = word_edits.within_edits(F.col("one_symbols"), F.col("other_symbols"), limit)
-    return pairs.where(similar).select("one", "other", "one_line", "other_line")
+    similar = word_edits.codes_within_edits(F.col("one_codes"), F.col("other_codes"), limit)
+    return pairs.where(similar).select("one", "other")
 
 
 def _later_occurrences(
-    occurrences: DataFrame, copied: DataFrame, groups: DataFrame, work: Workspace
+    occurrences: DataFrame, distinct: DataFrame, groups: DataFrame, work: Workspace
 ) -> DataFrame:
     """Per `doc`, the `line_nos` of the lines whose group has an earlier occurrence."""
-    linked = groups.where(F.col("line") != F.col("group")).select(
-        F.explode(F.array("line", "group")).alias("line"), "group"
-    )
-    # A group is named after its least line.
-    repeated = linked.union(copied.select("line", "line")).groupBy("line")
-    repeated = repeated.agg(F.min("group").alias("group"))
+    is_repeated = (F.col("copies") > 1) | F.col("group").isNotNull()
+    repeated = distinct.join(groups, "serial", "left").where(is_repeated)
+    repeated = repeated.select("line", F.coalesce("group", "serial").alias("group"))
     place = F.struct(F.col("doc.id").isNull().alias("unnamed"), "doc", "line_no")
     members = occurrences.join(lookup_side(work.save(repeated)), "line")
     members = work.save(members.select("group", place.alias("place")))

@@ -1,14 +1,22 @@
 """Edit similarity of lines by words, and keys that similar lines share, in built-in functions.
 
-A line that allows k edits is cut into k + 1 segments, so a similar line that is no longer holds one
-of them unchanged. See Li et al., "Pass-Join: A Partition-based Method for Similarity Joins" (2011).
+A word with its two neighbours is a *gram*. An edit spoils at most three, so similar lines have a
+known number in common, and a line can leave out almost that many of its most ordinary grams without
+losing a partner. See Xiao et al., "Ed-Join: An Efficient Algorithm for Similarity Joins with Edit
+Distance Constraints" (VLDB 2008). Any order of the grams finds every pair. Here long words count as
+rare, which needs no table of frequencies.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A segment is looked up by at most this many of its first words.
-_KEY_WORDS = 5
+from panewright.llm.frames import bind
+
+# A word's code is its length above so many bits of its hash. Three codes add up within an integer.
+_HASH_BITS, _LENGTH_MASK = 24, 31
+
+# A bucket is shorter in a shuffle than a whole hash. Collisions only add candidates.
+_BUCKET_BITS = 48
 
 _SYMBOL_BYTES = 4
 _STRETCH_BYTES = 1024 * _SYMBOL_BYTES
@@ -19,57 +27,62 @@ def normal_words(line: Column) -> Column:
     return F.regexp_extract_all(F.lower(line), F.lit(r"(?U)\w+"), 0)
 
 
-def run_places(lines: DataFrame, min_similarity: float) -> DataFrame:
-    """Per `n_words` and `width`: from `first` to `last`, a similar line's segment may be found."""
-    length, longer = F.col("n_words"), F.col("longer")
-    longest = F.floor((length + 1e-6) / min_similarity).cast("int")
-    lengths = lines.select(length).distinct()
-    lengths = lengths.withColumn("longer", F.explode(F.sequence(length, longest)))
-    size, shorts = _segments(longer, min_similarity)
+def word_codes(words: Column) -> Column:
+    """A number per word, greater for longer words."""
+
+    def code(word: Column) -> Column:
+        length = F.shiftleft(F.octet_length(word).bitwiseAND(_LENGTH_MASK), _HASH_BITS)
+        return length.bitwiseOR(F.shiftrightunsigned(F.hash(word), 32 - _HASH_BITS))
+
+    return F.transform(words, code)
+
 
-    def places(size: Column, first: Column, last: Column) -> Column:
-        return F.struct(_key_width(size).alias("width"), first.alias("first"), last.alias("last"))
+def quotas(length: Column, min_similarity: float) -> tuple[Column, Column]:
+    """Similar lines share so many rare `key_grams`, or else so many common ones.
+
+    `length` is that of the shorter. This holds wherever the border between rare and common lies.
+    The second quota grows with the length, so that a few stock phrases do not fill it.
+    """
+    shared = _shared_grams(length, min_similarity)
+    rare = F.when(shared >= 6, 2).otherwise(1)
+    return rare, F.when(shared >= 4, (shared / 6).cast("int") + 2).otherwise(1)
 
-    short = places(size, F.lit(0), (shorts - 1) * (size + 1))
-    long = F.when(shorts * size < longer, places(size + 1, shorts * (size - 1), length))
-    kinds = lengths.select(length, F.inline(F.array(short, long))).where(F.col("width") <= length)
-    last = F.max(F.least("last", length - F.col("width"))).alias("last")
-    widths = kinds.groupBy("n_words", "width").agg(F.min("first").alias("first"), last)
-    return widths.where(F.col("first") <= F.col("last"))
 
+def least_rarity(codes: Column, min_similarity: float) -> Column:
+    """The sum of codes from which a gram has to be a key for the line to meet its `quotas`."""
+    rare, common = quotas(F.size(codes), min_similarity)
+    spare = _shared_grams(F.size(codes), min_similarity) - (rare + common - 1)
 
-def word_runs(lines: DataFrame, places: DataFrame) -> DataFrame:
-    """Each run of `symbols` at the `run_places`, with its hash `bucket` and its place `at`."""
-    runs = lines.join(places, "n_words").withColumn("at", F.explode(F.sequence("first", "last")))
-    return runs.withColumn("bucket", run_hash(F.col("at"), F.col("width")))
+    def rarities(padded: Column) -> Column:
+        def rarity(code: Column, at: Column) -> Column:
+            around = [padded[at], padded[at + 2]][: _gram_width(min_similarity) - 1]
+            # An array that cannot hold nulls is sorted as plain integers.
+            return F.coalesce(sum(around, code), F.lit(0))
 
+        return F.transform(codes, rarity)
 
-def word_segments(lines: DataFrame, min_similarity: float) -> DataFrame:
-    """Each `segment` of the lines that allow an edit, with the `bucket` of its first words."""
-    length, number = F.col("n_words"), F.col("segment")
-    limit = allowed_edits(length, length, min_similarity)
-    numbers = F.explode(F.sequence(F.lit(0), F.least(limit, length - 1)))
-    start, size = _segment_span(length, number, min_similarity)
-    segments = lines.where(limit > 0).withColumn("segment", numbers)
-    return segments.withColumn("bucket", run_hash(start, _key_width(size)))
+    edge = F.array(F.lit(0))
+    return F.sort_array(bind(F.concat(edge, codes, edge), rarities))[spare]
 
 
-def run_hash(at: Column, width: Column) -> Column:
-    """The hash of `width` words of `symbols`, from the place `at` on."""
-    return F.xxhash64(F.substring("symbols", at * _SYMBOL_BYTES + 1, width * _SYMBOL_BYTES))
+def key_grams(lines: DataFrame, min_similarity: float) -> DataFrame:
+    """Each gram of `codes` from the `least_rarity` up, with its hash `bucket` and place `at`."""
+    at = F.col("at")
+    around = (F.coalesce(F.get("codes", place), F.lit(0)) for place in (at - 1, at + 1))
+    code, *around = [F.col("code"), *around][: _gram_width(min_similarity)]
+    grams = lines.select("*", F.posexplode("codes").alias("at", "code"))
+    keys = grams.where(sum(around, code) >= F.col("least_rarity"))
+    bucket = F.shiftrightunsigned(F.xxhash64(code, *around), 64 - _BUCKET_BITS)
+    return keys.select(bucket.alias("bucket"), "serial", "n_words", at)
 
 
 def may_align(
-    length: Column, at: Column, longer: Column, segment: Column, min_similarity: float
+    length: Column, at: Column, other_length: Column, other_at: Column, min_similarity: float
 ) -> Column:
-    """Whether the run `at` a place of a line can be the unchanged `segment` of a `longer` one.
-
-    Of k + 1 segments, some segment i is unchanged with at most i edits before it and k - i after.
-    """
-    limit, surplus = allowed_edits(longer, longer, min_similarity), longer - length
-    shift = _segment_span(longer, segment, min_similarity)[0] - at
-    fits = (F.abs(shift) <= segment) & (F.abs(surplus - shift) <= limit - segment)
-    return (surplus >= 0) & (surplus <= limit) & fits
+    """Whether the allowed edits can move a word `at` a place of one line to that of the other."""
+    shift = other_at - at
+    needed = F.abs(shift) + F.abs(other_length - length - shift)
+    return needed <= allowed_edits(length, other_length, min_similarity)
 
 
 def word_symbols(words: Column) -> Column:
@@ -106,18 +119,58 @@ def within_edits(one: Column, other: Column, limit: Column) -> Column:
     return F.when((size > 2 * _STRETCH_BYTES) & (at_most <= limit), True).otherwise(exact >= 0)
 
 
-def _segments(length: Column, min_similarity: float) -> tuple[Column, Column]:
-    """The words of a line's short segments, and their number. The rest follow with a word more."""
-    count = F.least(allowed_edits(length, length, min_similarity) + 1, length)
-    return (length / count).cast("int"), count - length % count
+def codes_within_edits(one: Column, other: Column, limit: Column) -> Column:
+    """`within_edits` for `word_codes`. Most pairs are settled by bounds that take linear time.
+
+    From above, the words are compared in place, and then with one gap where it saves most. From
+    below, each word that only the longer line has takes an edit, and then each surplus repeat.
+    """
+    is_shorter, gap = F.size(one) <= F.size(other), F.abs(F.size(one) - F.size(other))
+    short = F.when(is_shorter, one).otherwise(other)
+    long = F.when(is_shorter, other).otherwise(one)
+
+    def agreeing(start: Column | int) -> Column:
+        facing = F.slice(long, start, F.size(short))
+        return F.zip_with(short, facing, lambda a, b: (a == b).cast("int"))
+
+    in_place = F.size(F.array_remove(F.zip_with(one, other, lambda a, b: a.eqNullSafe(b)), True))
+    gains = F.zip_with(agreeing(gap + 1), agreeing(1), lambda moved, still: moved - still)
+    saving = F.aggregate(gains, F.lit(0), lambda best, gain: F.greatest(best + gain, F.lit(0)))
+    symbols = F.array(word_symbols(one), word_symbols(other))
+    return (
+        F.when(in_place <= limit, True)
+        .when(F.size(F.array_except(long, short)) > limit, False)
+        .when((gap > 0) & (in_place - saving <= limit), True)
+        .when(F.size(F.array_except(_numbered(long), _numbered(short))) > limit, False)
+        .otherwise(bind(symbols, lambda both: within_edits(both[0], both[1], limit)))
+    )
+
+
+def _numbered(codes: Column) -> Column:
+    """A different number for the first, second and each further occurrence of every code."""
+
+    def numbered(ordered: Column) -> Column:
+        def is_border(at: Column) -> Column:
+            return ~F.get(ordered, at).eqNullSafe(F.get(ordered, at - 1))
+
+        def run(start: Column, end: Column) -> Column:
+            first = F.shiftleft(ordered[start].cast("long"), 32)
+            return F.sequence(first, first + end - start - 1)
+
+        def runs(borders: Column) -> Column:
+            return F.zip_with(*(F.slice(borders, n, F.size(borders) - 1) for n in (1, 2)), run)
+
+        return F.flatten(bind(F.filter(F.sequence(F.lit(0), F.size(ordered)), is_border), runs))
+
+    return bind(F.sort_array(codes), numbered)
 
 
-def _segment_span(length: Column, number: Column, min_similarity: float) -> tuple[Column, Column]:
-    """The place of a segment's first word, and how many it has."""
-    size, shorts = _segments(length, min_similarity)
-    start = number * size + F.greatest(number - shorts, F.lit(0))
-    return start, size + (number >= shorts).cast("int")
+def _gram_width(min_similarity: float) -> int:
+    """Three words, or fewer where so many edits are allowed that hardly a gram would be left."""
+    return next((width for width in (3, 2) if width * (1 - min_similarity) < 0.9), 1)
 
 
-def _key_width(size: Column) -> Column:
-    return F.least(size, F.lit(_KEY_WORDS))
+def _shared_grams(length: Column, min_similarity: float) -> Column:
+    """How many grams a line has in common with any similar one, at least."""
+    share = 1 - _gram_width(min_similarity) * (1 - min_similarity)
+    return F.greatest(F.ceil(length * share - 1e-6).cast("int"), F.lit(1))

@@ -5,7 +5,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from panewright.llm import frames, line_dedup, word_edits
+from panewright.llm import frames, line_dedup, rare_words, word_edits
 from panewright.llm.line_dedup import dedup_lines
 from tests.llm import support
 from tests.llm.support import altered, components, table, words
@@ -160,3 +160,46 @@ def test_rare_words_alone_find_every_pair(spark, monkeypatch, percent):
     cleaned = dedup_lines(table(spark, enumerate(texts + pairs)), min_similarity=percent / 100)
     expected = by_all_pairs(texts, percent) + [by_all_pairs([text], percent)[0] for text in pairs]
     assert [row.text for row in sorted(cleaned.collect())] == expected
+
+
+def test_a_passage_of_otherwise_rare_words_does_not_bring_its_lines_together(spark, monkeypatch):
+    rng, met, matches = random.Random(13), [], rare_words.matches
+    passage, ordinary = words(rng, 10), words(rng, 500)
+    lines = [passage + rng.sample(ordinary, 10) for _ in range(150)]
+    # This line makes every ordinary word more frequent than those of the passage.
+    lines.append(ordinary * 160)
+    texts = [" ".join(line) for line in lines]
+
+    def counted(meetings):
+        met.append(meetings.select("one.serial", "other.serial").toDF("a", "b").distinct().count())
+        return matches(meetings)
+
+    monkeypatch.setattr(rare_words, "matches", counted)
+    cleaned = sorted(dedup_lines(table(spark, enumerate(texts))).collect())
+    assert [row.text for row in cleaned] == texts
+    assert 0 < sum(met) < 150 * 149 / 2 / 5
+
+
+def test_the_bounds_on_edits_never_change_a_verdict(spark):
+    rng, rows = random.Random(17), []
+    for _ in range(1500):
+        one = rng.choices(range(rng.choice([2, 5, 100])), k=rng.randint(1, 25))
+        other = list(one)
+        for _ in range(rng.randint(0, 4)):
+            at = rng.randint(0, len(other))
+            other[at : at + rng.randint(0, 2)] = rng.choices(range(100), k=rng.randint(0, 2))
+        distance = edits(one, other := other or [0])
+        rows += [(one, other, n, n >= distance) for n in (max(distance - 1, 0), distance)]
+    pairs = table(spark, rows, "a array<int>, b array<int>, n int, expected boolean")
+    verdict = word_edits.codes_within_edits(F.col("a"), F.col("b"), F.col("n"))
+    assert pairs.where(~verdict.eqNullSafe(F.col("expected"))).collect() == []
+
+
+def test_choosing_many_lines_needs_no_shuffle_of_their_words(spark, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", 20_000)
+    lines = spark.range(2**33 - 15_000, 2**33 + 15_000).toDF("serial")
+    wanted = lines.where("serial % 3 = 0")
+    with frames.Workspace(spark) as work:
+        chosen = line_dedup._among(lines, wanted, work)
+        assert "strategy=broadcast" in support.plan_of(chosen)
+        assert sorted(chosen.collect()) == sorted(wanted.collect())
