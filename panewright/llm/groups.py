@@ -1,11 +1,13 @@
-"""Uniting groups along links, in built-in functions.
+"""Uniting groups along links. Tasks run built-in functions only.
 
 The links are contracted step by step: every node takes the name of the first in its neighbourhood,
 in an order that is drawn anew each time, and links within one name vanish. See Bögeholz et al.,
 "In-database Connected Component Analysis" (ICDE 2020). Most groups of duplicates are pairs or
-stars, which are gone after a step or two; chains take logarithmically many.
+stars, which are gone after a step or two; chains take logarithmically many. A step takes as many
+queries for ten links as for millions, so the last few that the steps leave are united in memory.
 """
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,9 @@ from panewright.operators.transforms import fan_out
 # The tables of a step are written by one task for this many links, so that they shrink with them.
 LINKS_PER_TASK = 50_000
 
+# Steps go on until they leave at most this many links.
+LAST_LINKS = 10_000
+
 # What the names of a link's two ends take in a hash table.
 _BYTES_PER_LINK = 128
 
@@ -33,6 +38,9 @@ def merge_groups(members: DataFrame, links: DataFrame, work: Workspace) -> DataF
 
     steps, links = [], work.save(links)
     while count := links.count():
+        if steps and count <= LAST_LINKS:
+            steps.append((save_names(_roots(links), count), count))
+            break
         steps.append((names := save_names(_first_neighbours(links, len(steps)), count), count))
         links = save(_between_groups(_renamed(links, names, "one", "other")), count)
     if not steps:
@@ -61,6 +69,22 @@ def _first_neighbours(links: DataFrame, step: int) -> DataFrame:
     return ends.groupBy("node").agg(F.min_by("first", "draw").alias("name"))
 
 
+def _roots(links: DataFrame) -> DataFrame:
+    """Each `node` of a few `links`, with one `name` for all that they join."""
+    parents = {}
+
+    def root(node: int) -> int:
+        while (parent := parents.setdefault(node, node)) != node:
+            parents[node], node = parents[parent], parent
+        return node
+
+    for one, other in links.collect():
+        parents[root(one)] = root(other)
+    names = pa.table({"node": list(parents), "name": [root(node) for node in parents]})
+    schema = links.select("one", "other").toDF("node", "name").schema
+    return links.sparkSession.createDataFrame(names, schema)
+
+
 def _renamed(rows: DataFrame, names: DataFrame, *columns: str) -> DataFrame:
     """Replace the values of `columns` that the first column of `names` holds by its second."""
     for column in columns:

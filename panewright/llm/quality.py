@@ -7,8 +7,9 @@ texts is weighted by inverse document frequency and factored by a truncated SVD
 document is compared with all of them, block by block. Scoring shuffles nothing.
 """
 
+import pickle
 import string
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -85,9 +86,9 @@ def fit_quality(
 ) -> QualityModel:
     """Fit on at most `max_examples` documents that have a label of 0 or 1, drawn by id hash.
 
-    That bounds both what is collected, 3.5 kB per example, and what is later broadcast. Null ids,
-    other labels and texts without words teach nothing. A repeated id counts once, with the mean of
-    its labels and the least of its texts.
+    That bounds both what a task factorises, 3.5 kB per example, and the model, which is all that
+    is collected and later broadcast. Null ids, other labels and texts without words teach nothing.
+    A repeated id counts once, with the mean of its labels and the least of its texts.
     """
 
     @F.arrow_udf("binary")
@@ -95,6 +96,11 @@ def fit_quality(
         for texts in text_portions(batches):
             yield pa.array(map(bytes, term_weights(texts)), pa.binary())
 
+    def packed_model(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = _factorise(*_usable_examples(batches), dimensions)
+        pa.default_memory_pool().release_unused()
+        yield pa.record_batch({"model": [pickle.dumps(tuple(model))]})
+
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label"))
     known = known.where(F.col("label").isin(0, 1)).groupBy("id").agg(F.avg("label").alias("label"))
@@ -102,11 +108,12 @@ def fit_quality(
         present = work.save(known.join(texts.select("id"), "id", "semi"))
         chosen = texts.join(F.broadcast(bounded_sample(present, "id", max_examples)), "id")
         examples = chosen.groupBy("id", "label").agg(F.min("text").alias("text"))
-        sample = examples.select("id", "label", packed_terms("text").alias("terms")).toArrow()
-    terms = [np.frombuffer(packed.as_buffer(), np.float32) for packed in sample["terms"]]
-    usable = [row for row in np.argsort(sample["id"].to_numpy()) if terms[row].any()]
-    matrix = np.array([terms[row] for row in usable]).reshape(-1, N_TERMS)
-    return _factorise(matrix, sample["label"].to_numpy()[usable], dimensions)
+        sample = examples.select("id", "label", packed_terms("text").alias("terms"))
+        in_order = sample.repartition(1).sortWithinPartitions("id")
+        fitted = in_order.mapInArrow(packed_model, "model binary").collect()
+    if not fitted:
+        return _factorise(*_usable_examples([]), dimensions)
+    return QualityModel(*pickle.loads(fitted[0].model))
 
 
 def score_quality(
@@ -160,6 +167,17 @@ def term_weights(texts: pa.Array) -> np.ndarray:
     return np.sqrt(np.hstack(shares), dtype=np.float32)
 
 
+def _usable_examples(batches: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+    """The term matrix and the labels of those examples that have any terms."""
+    matrix, labels = bytearray(), []
+    for batch in batches:
+        for packed, label in zip(batch["terms"], batch["label"].to_pylist()):
+            if np.frombuffer(packed.as_buffer(), np.float32).any():
+                matrix += packed.as_py()
+                labels.append(label)
+    return np.frombuffer(matrix, np.float32).reshape(-1, N_TERMS), np.array(labels)
+
+
 def _factorise(terms: np.ndarray, labels: np.ndarray, dimensions: int) -> QualityModel:
     """The truncated SVD of the centred, weighted term matrix, by way of its Gram matrix."""
     rarity = 1 + np.log((1 + len(terms)) / (1 + np.count_nonzero(terms, axis=0)))

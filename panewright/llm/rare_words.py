@@ -4,6 +4,10 @@ A line keeps all but k of its words in any line that is similar, so the rarest t
 have in common are among its rarest k + t. See Wang et al., "Can We Beat the Prefix Filtering?"
 (SIGMOD 2012). Rarity is judged among the holders of each passage, where its own words come last
 however rare they are elsewhere. In any order, no test here ever rejects a similar pair.
+
+A word of the passage would bring all its holders together. So the passage is taken out of a line,
+each word as often as the passage has it. If more than k words are left, any similar line has one of
+them left too, and the line is posted under those alone.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -58,16 +62,23 @@ def postings(members: DataFrame, lines: DataFrame, work: Workspace) -> DataFrame
 
     Members have a `SKETCH` and a `group`. A posting has that group, and an `entry` for `matches`.
     """
-    ranked = lookup_side(work.save(_frequent_words(members, lines)), 64 + 4 * F.size("frequent"))
+    row_bytes = 64 + 8 * (F.size("usual") + F.size("frequent"))
+    ranked = lookup_side(work.save(_frequent_words(members, lines)), row_bytes)
     held = lines.select("serial", "codes").join(members.hint("shuffle_hash"), "serial")
-    frequent = F.coalesce("frequent", F.array().cast("array<int>"))
-    others = F.sort_array(F.array_except("codes", frequent), asc=False)
-    rarest_first = F.concat(others, F.array_intersect(frequent, "codes"))
-    held = held.join(ranked, "passage", "left").withColumn("words", evaluated_once(rarest_first))
-    held = held.withColumn("prefix", evaluated_once(_prefix(F.col("words"))))
-    rarest = F.slice("words", 1, F.col("prefix.size")).alias("rarest")
-    held = work.save(held.select("passage", "group", *SKETCH, "prefix.quota", rarest))
-    return held.select("*", F.posexplode("rarest").alias("rank", "word")).select(
+    held = held.join(ranked, "passage", "left")
+    usual, frequent = (F.coalesce(c, F.array().cast("array<long>")) for c in ("usual", "frequent"))
+    others = F.sort_array(F.array_except("own", frequent), asc=False)
+    steps = {
+        "numbered": word_edits.numbered_codes(F.col("codes")),
+        "own": F.transform(F.array_except("numbered", usual), lambda word: F.shiftright(word, 32)),
+        "words": F.concat(others, F.array_intersect(frequent, "own")),
+        "prefix": _prefix(F.col("own"), F.col("words"), F.array_intersect(usual, "numbered")),
+    }
+    for name, step in steps.items():
+        held = held.withColumn(name, evaluated_once(step))
+    held = work.save(held.select("passage", "group", *SKETCH, "prefix.*"))
+    posted = held.select("*", F.posexplode("rarest").alias("rank", "word"))
+    return posted.where(F.col("word").isNotNull()).select(
         F.xxhash64("passage", "word").alias("bucket"),
         "serial",
         "group",
@@ -94,35 +105,53 @@ def candidates(matched: DataFrame) -> DataFrame:
     return counted.where(F.col("count") >= F.col("quota")).select("one", "other")
 
 
-def _prefix(words: Column) -> Column:
-    """How many of a line's distinct `words` are posted, as `size`, and its `quota` of matches.
+def _prefix(own: Column, words: Column, borrowed: Column) -> Column:
+    """The `rarest` words of a line, which are posted, and its `quota` of matches.
 
-    Losing a word takes an edit for each time it occurs, so a line that repeats a few needs fewer.
+    The line consists of those `borrowed` from the passage and its `own`, of which `words` are the
+    distinct ones. Losing a word takes an edit for each time it occurs, so a line that repeats a few
+    needs fewer. Before borrowed words, a null stands for each such repeat.
     """
-    length, limit = F.col("n_words"), F.col("n_words") - F.col("unchanged")
+    length, limit = F.size(own), F.col("n_words") - F.col("unchanged")
     kept = F.greatest(F.size(words) - limit, F.lit(1))
-    quota = F.least((length / _WORDS_PER_MATCH).cast("int") + 1, kept)
+    quota = F.least((F.col("n_words") / _WORDS_PER_MATCH).cast("int") + 1, kept)
 
     def lose(rest: Column, word: Column) -> Column:
         return F.when(length - F.size(rest) > limit, rest).otherwise(F.array_remove(rest, word))
 
-    def prefix(size: Column, quota: Column) -> Column:
-        return F.struct(size.alias("size"), quota.alias("quota"))
+    def prefix(ordered: Column, size: Column, quota: Column | int) -> Column:
+        return F.struct(F.slice(ordered, 1, size).alias("rarest"), F.lit(quota).alias("quota"))
 
-    needed = F.size(words) - F.size(F.array_distinct(F.aggregate(words, "codes", lose)))
+    repeats = F.array_repeat(F.lit(None).cast("long"), length - F.size(words))
+    needed = F.size(words) - F.size(F.array_distinct(F.aggregate(words, own, lose)))
     is_repetitive = (F.size(words) <= _FEW_WORDS) & (2 * F.size(words) < length)
-    return F.when(is_repetitive, prefix(needed, F.lit(1))).otherwise(prefix(limit + quota, quota))
+    return (
+        F.when(length <= limit, prefix(F.concat(words, repeats, borrowed), limit + 1, 1))
+        .when(is_repetitive, prefix(words, needed, 1))
+        .otherwise(prefix(words, limit + quota, quota))
+    )
 
 
 def _frequent_words(members: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per `passage`, the words that are `frequent` among its holders, the most frequent last."""
+    """Per `passage`, the numbered words that are `usual` in its holders, and `frequent` others.
+
+    Most holders have the usual ones. In both lists the most frequent come last.
+    """
     is_drawn = F.pmod(F.xxhash64("serial"), F.lit(_SAMPLE_STEP)) == 0
     sample = members.where(is_drawn).select("serial", "passage")
     sizes = sample.groupBy("passage").agg(F.count("*").alias("holders"))
-    words = sample.join(lines.where(is_drawn), "serial")
-    words = words.select("passage", F.explode(F.array_distinct("codes")).alias("word"))
+    numbered = F.explode(word_edits.numbered_codes(F.col("codes"))).alias("word")
+    words = sample.join(lines.where(is_drawn), "serial").select("passage", numbered)
     counts = words.groupBy("passage", "word").count().where(F.col("count") > 1)
     is_frequent = F.col("count") * _RANKED_HOLDERS >= F.col("holders")
     counts = counts.join(sizes, "passage").where(is_frequent)
-    in_order = F.sort_array(F.collect_list(F.struct("count", "word")))["word"]
-    return counts.groupBy("passage").agg(in_order.alias("frequent"))
+    counts = counts.withColumn("is_usual", 2 * F.col("count") > F.col("holders"))
+    is_usual = F.col("is_usual")
+    word = F.when(is_usual, F.col("word")).otherwise(F.shiftright("word", 32)).alias("word")
+    counts = counts.groupBy("passage", is_usual, word).agg(F.max("count").alias("count"))
+
+    def in_order(is_listed: Column) -> Column:
+        return F.sort_array(F.collect_list(F.when(is_listed, F.struct("count", "word"))))["word"]
+
+    lists = in_order(is_usual).alias("usual"), in_order(~is_usual).alias("frequent")
+    return counts.groupBy("passage").agg(*lists)

@@ -141,13 +141,13 @@ def codes_within_edits(one: Column, other: Column, limit: Column) -> Column:
         F.when(in_place <= limit, True)
         .when(F.size(F.array_except(long, short)) > limit, False)
         .when((gap > 0) & (in_place - saving <= limit), True)
-        .when(F.size(F.array_except(_numbered(long), _numbered(short))) > limit, False)
+        .when(F.size(F.array_except(numbered_codes(long), numbered_codes(short))) > limit, False)
         .otherwise(bind(symbols, lambda both: within_edits(both[0], both[1], limit)))
     )
 
 
-def _numbered(codes: Column) -> Column:
-    """A different number for the first, second and each further occurrence of every code."""
+def numbered_codes(codes: Column) -> Column:
+    """A different number for each occurrence of every code. The code is its upper 32 bits."""
 
     def numbered(ordered: Column) -> Column:
         def is_border(at: Column) -> Column:

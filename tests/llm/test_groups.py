@@ -1,7 +1,9 @@
 import random
 from itertools import pairwise
 
-from panewright.llm import frames
+import pytest
+
+from panewright.llm import frames, groups
 from panewright.llm.frames import Workspace, bounded_sample
 from panewright.llm.groups import merge_groups
 from panewright.storage import shared_root
@@ -18,6 +20,30 @@ def test_chains_stars_and_loners_get_their_least_member(spark):
     assert sorted(merged) == sorted(components(nodes, links).items())
 
 
+def test_the_last_few_links_take_no_further_steps(spark, monkeypatch):
+    members = table(spark, zip(range(3000), range(3000)), "node long, group long")
+    links = table(spark, pairwise(range(3000)), "one long, other long")
+    tables, save = [], Workspace.save
+    monkeypatch.setattr(Workspace, "save", lambda *given: tables.append(given) or save(*given))
+    with Workspace(spark) as work:
+        merged = merge_groups(members, links, work).collect()
+    assert sorted(merged) == [(node, 0) for node in range(3000)]
+    assert len(tables) <= 8
+
+
+@pytest.mark.parametrize("bound", [0, 20])
+def test_steps_go_on_until_few_links_are_left(spark, monkeypatch, bound):
+    members = table(spark, zip(range(100), range(100)), "node long, group long")
+    links = table(spark, [*pairwise(range(70)), *pairwise(range(70, 100))], "one long, other long")
+    counts, roots = [], groups._roots
+    monkeypatch.setattr(groups, "LAST_LINKS", bound)
+    monkeypatch.setattr(groups, "_roots", lambda last: counts.append(last.count()) or roots(last))
+    with Workspace(spark) as work:
+        merged = merge_groups(members, links, work).collect()
+    assert sorted(merged) == [(node, 0 if node < 70 else 70) for node in range(100)]
+    assert sum(counts) <= bound
+
+
 def test_a_workspace_leaves_neither_files_nor_settings_behind(spark):
     before = set(shared_root(spark).names()), dict(spark.conf.getAll)
     with Workspace(spark) as work:

@@ -180,6 +180,42 @@ def test_a_passage_of_otherwise_rare_words_does_not_bring_its_lines_together(spa
     assert 0 < sum(met) < 150 * 149 / 2 / 5
 
 
+def test_lines_that_are_mostly_one_passage_do_not_meet_pair_by_pair(spark, monkeypatch):
+    rng, met, matches = random.Random(19), [], rare_words.matches
+    passage = words(rng, 60)
+    lengths = [rng.randint(13, 18) for _ in range(400)]
+    texts = [" ".join(words(rng, length) + passage) for length in [15, *lengths]]
+
+    def counted(meetings):
+        met.append(meetings.count())
+        return matches(meetings)
+
+    monkeypatch.setattr(rare_words, "matches", counted)
+    cleaned = sorted(dedup_lines(table(spark, enumerate(texts))).collect())
+    assert [row.n_lines_removed for row in cleaned] == [0, *(int(n <= 15) for n in lengths)]
+    assert sum(met) < len(texts)
+
+
+def test_lines_that_edit_and_repeat_the_words_of_a_passage_lose_no_link(spark, monkeypatch):
+    hubs = line_dedup._pairs_with_hubs
+    monkeypatch.setattr(line_dedup, "_COMMON", 1)
+    monkeypatch.setattr(line_dedup, "_pairs_with_hubs", lambda *given: hubs(*given).limit(0))
+    monkeypatch.setattr(rare_words, "_SAMPLE_STEP", 1)
+    rng, texts = random.Random(23), []
+    for family in range(60):
+        known = [f"{word}{family}" for word in words(rng, rng.choice([4, 12, 40]))]
+        passage, lines = rng.choices(known, k=rng.randint(8, 30)), []
+        for _ in range(8):
+            line = rng.choices(known, k=rng.randint(0, len(passage) // 2)) + passage
+            for _ in range(rng.randint(0, 3)):
+                at = rng.randrange(len(line))
+                line[at : at + rng.randint(0, 1)] = rng.choices(known, k=rng.randint(0, 1))
+            lines.append(" ".join(line))
+        texts.append("\n".join(lines))
+    cleaned = sorted(dedup_lines(table(spark, enumerate(texts))).collect())
+    assert [row.text for row in cleaned] == [by_all_pairs([text], 80)[0] for text in texts]
+
+
 def test_the_bounds_on_edits_never_change_a_verdict(spark):
     rng, rows = random.Random(17), []
     for _ in range(1500):

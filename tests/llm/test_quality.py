@@ -1,9 +1,10 @@
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
 
-from panewright.llm.quality import QualityModel, fit_quality, score_quality
+from panewright.llm.quality import N_TERMS, QualityModel, fit_quality, score_quality
 from tests.llm import support
 from tests.llm.support import table, words
 
@@ -34,6 +35,21 @@ def test_held_out_documents_are_classified(spark, model):
     assert [int(row.score >= 0.3) for row in found] == [label for _, _, label in rows]
 
 
+def test_fitting_collects_the_model_and_not_the_examples(spark):
+    rows = corpus(4000)
+    docs = table(spark, [row[:2] for row in rows])
+    labels = table(spark, [row[::2] for row in rows], LABELS)
+    fit_quality(docs, labels, max_examples=5)
+    tracemalloc.start()
+    try:
+        model = fit_quality(docs, labels)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert model.labels.tolist() == [label for _, _, label in rows]
+    assert peak < len(rows) * N_TERMS * np.float32().nbytes
+
+
 def test_votes_are_weighted_by_cosine_and_ties_all_vote():
     examples = np.array([[1, 0], [0.6, 0.8], [0.6, -0.8], [0, 1], [-1, 0]])
     model = QualityModel(np.empty(0), np.empty(0), examples, np.array([1.0, 0, 1, 0, 0]))
