@@ -1,5 +1,7 @@
 import random
+import re
 from itertools import pairwise
+from pathlib import Path
 
 import pytest
 
@@ -51,6 +53,28 @@ def test_a_workspace_leaves_neither_files_nor_settings_behind(spark):
     assert (set(shared_root(spark).names()), dict(spark.conf.getAll)) == before
 
 
+def test_a_workspace_gives_freed_memory_back_to_the_system(spark):
+    native, size = spark._jvm.org.apache.spark.unsafe.Platform, 100_000
+    status = Path(spark._jvm.java.io.File("/proc/self/status").getCanonicalPath())
+
+    def resident() -> int:
+        return 1024 * int(re.search(r"RssAnon:\s+(\d+)", status.read_text())[1])
+
+    with Workspace(spark):
+        blocks = [native.allocateMemory(size) for _ in range(2000)]
+        for block in blocks:
+            native.copyMemory(None, blocks[0], None, block, size)
+        # Blocks that stay in use keep the allocator from shrinking by itself.
+        in_use = set(blocks[49::50])
+        for block in set(blocks) - in_use:
+            native.freeMemory(block)
+        before = resident()
+    released = before - resident()
+    for block in in_use:
+        native.freeMemory(block)
+    assert released > len(blocks) * size / 2
+
+
 def test_a_table_is_broadcast_only_within_the_bound(spark):
     assert "broadcast" in plan_of(spark.range(9).join(frames.lookup_side(spark.range(9)), "id"))
     large = frames.lookup_side(spark.range(9), frames.MAX_BROADCAST_BYTES)
