@@ -2,13 +2,16 @@
 
 Similar lines share some of their rarest runs of three words, so sorting those grams into buckets
 finds the pairs. A gram that many lines have would pair them all. A line with such a passage is
-first compared with the passage's hub, which unites a crowd of near copies in linear time. Lines
-that still lie in different groups then meet in buckets of the passage and one of their rarest
-words, so the groups are those that comparing all pairs would give.
+first compared with the passage's hubs, which unites a crowd of near copies in linear time. Lines
+that still lie in different groups are put in buckets of the passage and one of their rarest words.
+While those are crowded, each line tries a few others, which unites the crowds that the hubs missed.
+Then all that are left apart meet, so the groups are those that comparing all pairs would give.
 """
 
+import math
 from collections.abc import Callable
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -53,6 +56,20 @@ _BYTES_PER_BLOCK = 32
 # Hubs are chosen among lines whose lengths differ by at most the square of this factor.
 _LENGTH_STEP = 1.1
 
+# In a round of trials, a line is compared with at most this many others.
+_TRIALS = 8
+
+# Buckets are searched whole once that takes at most this many meetings for each line in them.
+_MEETINGS_PER_POSTING = 32
+
+
+class _Buckets(NamedTuple):
+    """The `postings` of buckets with several groups, with their `size` and `largest` group."""
+
+    postings: DataFrame
+    n_postings: int
+    n_meetings: float
+
 
 def dedup_lines(
     docs: DataFrame,
@@ -99,15 +116,16 @@ def dedup_lines(
 def _occurrences(texts: DataFrame, min_similarity: float) -> DataFrame:
     """Each line with words: `doc`, `line_no`, a `serial`, hash `line`, and what its keys need."""
     lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "raw"))
-    lines = lines.withColumn("words", evaluated_once(word_edits.normal_words(F.col("raw"))))
-    lines = lines.where(F.size("words") > 0).select(
+    codes = word_edits.word_codes(word_edits.normal_words(F.col("raw")))
+    lines = lines.withColumn("codes", evaluated_once(codes))
+    lines = lines.where(F.size("codes") > 0).select(
         "doc",
         "line_no",
         # Unlike hashes, rising numbers take next to no room in a compressed shuffle.
         F.monotonically_increasing_id().alias("serial"),
-        F.xxhash64("words").alias("line"),
-        F.size("words").alias("n_words"),
-        word_edits.word_codes(F.col("words")).alias("codes"),
+        F.xxhash64("codes").alias("line"),
+        F.size("codes").alias("n_words"),
+        "codes",
     )
     return lines.withColumn("least_rarity", word_edits.least_rarity(F.col("codes"), min_similarity))
 
@@ -128,10 +146,21 @@ def _groups(
     groups = merge_groups(_ends(links).withColumn("group", F.col("serial")), links, work)
 
     members = _unsettled(work.save(_with_group(members, groups)), work)
-    across = _pairs_across_groups(rare_words.postings(members, holders, work), work)
-    more = similar(rare_words.candidates(across), holders)
-    bridges = _with_group(_with_group(more, groups, "one", "from"), groups, "other", "to")
-    groups = _with_group(_ends(links.union(more)), groups)
+    buckets, before = _mixed_buckets(rare_words.postings(members, holders, work), work), math.inf
+    # Trials go on as long as they halve a costly search of the whole buckets.
+    while _MEETINGS_PER_POSTING * buckets.n_postings < buckets.n_meetings <= before / 2:
+        groups = _united(groups, similar(_trial_pairs(buckets), holders), work)
+        regrouped = _with_group(buckets.postings.select("bucket", "serial", "entry"), groups)
+        buckets, before = _mixed_buckets(regrouped, work), buckets.n_meetings
+    across = rare_words.candidates(_pairs_across_groups(buckets, work))
+    return _united(groups, similar(across, holders), work)
+
+
+def _united(groups: DataFrame, links: DataFrame, work: Workspace) -> DataFrame:
+    """`groups` with further `links` between lines."""
+    bridges = _with_group(_with_group(links, groups, "one", "from"), groups, "other", "to")
+    groups = groups.join(_ends(links), "serial", "full")
+    groups = groups.withColumn("group", F.coalesce("group", "serial"))
     return merge_groups(groups, bridges.select("from", "to").toDF("one", "other"), work)
 
 
@@ -152,26 +181,34 @@ def _gram_matches(
 ) -> tuple[DataFrame, DataFrame]:
     """The lines, `one` and `other`, that share enough rare grams at fitting places.
 
-    Common grams give no pairs. A second table has each `passage` of a `serial` with enough of them.
-    A passage is named after one line that holds it, so most grams of a long one get the same name.
+    Common grams give no pairs. A second table has each `passage` of a `serial` with enough of them,
+    and its `n_grams` there. A passage is named after one line that holds it, so most grams of a
+    long one get the same name.
     """
     length, serial, at, other = (F.col(name) for name in ("n_words", "serial", "at", "other"))
     total = lines.agg(F.sum(length)).first()[0] or 0
     tasks = total // (_PARTS * _WORDS_PER_TASK)
-    grams, name = word_edits.key_grams(lines, min_similarity), F.min(F.xxhash64(serial))
+    grams = word_edits.key_grams(lines, min_similarity)
+    name = F.min(F.shiftrightunsigned(F.xxhash64(serial), 1))
     sample = lines.where(F.pmod(F.xxhash64(serial), F.lit(_SAMPLE_STEP)) == 0)
     hot = word_edits.key_grams(sample, min_similarity).groupBy("bucket")
     hot = hot.agg(F.count("*").alias("count"), name.alias("passage"))
     hot = lookup_side(work.save(hot.where(F.col("count") >= _SAMPLE_HITS).drop("count")), 32)
 
-    bucket, is_common = Window.partitionBy("bucket"), F.col("count") >= _COMMON
+    # Hot grams go to a negative bucket per line and passage, from which the passage is read back.
+    apart = F.coalesce(F.bitwise_not(F.col("passage").bitwiseXOR(serial)), "bucket")
+    is_hot, hot_name = F.col("bucket") < 0, F.bitwise_not("bucket").bitwiseXOR(serial)
+    bucket, is_common = Window.partitionBy("bucket"), is_hot | (F.col("count") >= _COMMON)
+    passage = F.when(is_hot, hot_name).otherwise(name.over(bucket))
     aligned = word_edits.may_align(length, at, other["n_words"], other["at"], min_similarity)
 
     def matches(is_own: Column) -> DataFrame:
-        own = spread(grams.where(is_own).join(hot, "bucket", "anti"), "bucket", at_least=tasks)
-        shared = own.withColumn("count", F.count("*").over(bucket)).where(F.col("count") > 1)
+        own = grams.where(is_own).join(hot, "bucket", "left").withColumn("bucket", apart)
+        own = spread(own.drop("passage"), "bucket", at_least=tasks)
+        own = own.withColumn("count", F.count("*").over(bucket))
+        shared = own.where(is_hot | (F.col("count") > 1))
         others = F.collect_list(F.when(~is_common, F.struct(serial, length, at))).over(bucket)
-        met = shared.withColumns({"others": others, "passage": name.over(bucket)})
+        met = shared.withColumns({"others": others, "passage": passage})
         met = met.withColumn("other", F.explode_outer("others"))
         found = met.where(is_common | ((serial < other["serial"]) & aligned)).select(
             serial,
@@ -185,11 +222,10 @@ def _gram_matches(
     rare, common = word_edits.quotas(length, min_similarity)
     pairs = found.where(other.isNotNull()).groupBy(serial.alias("one"), other, length)
     pairs = pairs.agg(F.sum("count").alias("count")).where(F.col("count") >= rare)
-    held = grams.join(hot, "bucket").groupBy(serial, length, "passage").count()
-    held = held.union(found.where(other.isNull()).drop("other")).repartition(serial)
-    held = held.withColumn("count", F.sum("count").over(Window.partitionBy(serial)))
-    passages = held.where(F.col("count") >= common).select(serial, "passage").distinct()
-    return pairs.select("one", "other"), work.save(passages)
+    held = found.where(other.isNull()).repartition(serial)
+    held = held.withColumn("total", F.sum("count").over(Window.partitionBy(serial)))
+    passages = held.where(F.col("total") >= common).groupBy(serial, "passage")
+    return pairs.select("one", "other"), work.save(passages.agg(F.sum("count").alias("n_grams")))
 
 
 def _in_parts(step: Callable[[Column], DataFrame], n_rows: int, work: Workspace) -> DataFrame:
@@ -214,12 +250,18 @@ def _among(lines: DataFrame, wanted: DataFrame, work: Workspace) -> DataFrame:
 
 
 def _pairs_with_hubs(members: DataFrame, work: Workspace) -> DataFrame:
-    """Each line with the most copied one of about its length, per passage, if they look alike."""
+    """Each line with the hubs of about its length, per passage, if they look alike.
+
+    One hub is the most copied line. In a crowd the barest is another: lines that add a few words to
+    the passage are similar to it, even where a slightly longer hub is too far from them all.
+    """
     step = F.floor(F.log(_LENGTH_STEP, "n_words"))
     members = members.withColumn("band", F.explode(F.array(step, step + 1)))
-    hub = F.max_by("serial", _untied("copies", "serial")).alias("hub")
-    hubs = members.groupBy("passage", "band").agg(hub, F.count("*").alias("count"))
-    hubs = hubs.where(F.col("count") > 1).withColumnRenamed("hub", "serial")
+    members = members.withColumn("added", F.col("n_words") - F.col("n_grams"))
+    copied = F.when(F.count("*") > 1, F.max_by("serial", _untied("copies", "serial")))
+    barest = F.when(F.count("*") >= _COMMON, F.min_by("serial", _untied("added", "serial")))
+    hubs = members.groupBy("passage", "band").agg(F.array(copied, barest).alias("hubs"))
+    hubs = hubs.select("passage", "band", F.explode(F.array_distinct("hubs")).alias("serial"))
     one, other = F.struct(*rare_words.SKETCH), F.col("other")
     hubs = hubs.join(members, ["passage", "band", "serial"])
     hubs = work.save(hubs.select("passage", "band", one.alias("other")))
@@ -243,28 +285,55 @@ def _untied(count: str, name: str) -> Column:
     return F.col(count) + F.xxhash64(name) / 2.0**65
 
 
-def _pairs_across_groups(members: DataFrame, work: Workspace) -> DataFrame:
-    """All pairs of lines that share a bucket and are not yet in one group.
-
-    The largest group of a bucket is dealt out over tiles, and only the others visit every tile.
-    """
-    mixed = members.groupBy("bucket").agg((F.min("group") < F.max("group")).alias("is_mixed"))
+def _mixed_buckets(postings: DataFrame, work: Workspace) -> _Buckets:
+    """The buckets in which groups can meet, and about how many meetings of lines that takes."""
+    mixed = postings.groupBy("bucket").agg((F.min("group") < F.max("group")).alias("is_mixed"))
     mixed = work.save(mixed.where("is_mixed").select("bucket"))
-    members = work.save(members.join(lookup_side(mixed, 32), "bucket", "semi"))
-    n_members = members.count()
-    buckets = members.groupBy("bucket", "group").count().groupBy("bucket")
+    n_buckets = mixed.count()
+    postings = work.save(postings.join(sized_side(mixed, 32 * n_buckets), "bucket", "semi"))
+    size = F.sum("count")
+    buckets = postings.groupBy("bucket", "group").count().groupBy("bucket")
     buckets = buckets.agg(
-        F.count("*").alias("n_groups"),
+        size.alias("size"),
         F.max_by("group", "count").alias("largest"),
-        F.ceil(F.sum("count") / TILE).alias("tiles"),
+        ((size - F.max("count")) * size.cast("double")).alias("meetings"),
     )
-    members = members.join(lookup_side(work.save(buckets.where(F.col("n_groups") > 1))), "bucket")
+    buckets = work.save(buckets)
+    totals = (total or 0 for total in buckets.agg(F.sum("size"), F.sum("meetings")).first())
+    return _Buckets(postings.join(sized_side(buckets, 64 * n_buckets), "bucket"), *totals)
+
 
-    line, tiles, host = F.struct("group", "entry"), F.col("tiles"), F.col("other.group")
+def _trial_pairs(buckets: _Buckets) -> DataFrame:
+    """Each line outside a bucket's largest group, with a few of other groups that look alike.
+
+    They are drawn anew in each round, so a line that is similar to much of a crowd soon joins it.
+    """
+    seed, one, other = F.lit(buckets.n_meetings), F.col("one.entry"), F.col("other.entry")
+    cell = F.pmod(F.xxhash64(seed, "bucket", "serial"), F.ceil(F.col("size") / _TRIALS))
+    drawn, line = buckets.postings.withColumn("cell", cell), F.struct("group", "entry")
+    hosts = drawn.select("bucket", "cell", line.alias("other"))
+    visitors = drawn.where(F.col("group") != F.col("largest"))
+    visitors = visitors.select("bucket", "cell", line.alias("one"))
+    met = visitors.join(hosts.hint("merge"), ["bucket", "cell"])
+    is_apart = F.col("one.group") != F.col("other.group")
+    alike = met.where(is_apart & rare_words.may_be_similar(one, other))
+    pairs = alike.select(one["serial"], other["serial"]).toDF("one", "other")
+    draw = F.xxhash64(seed, "one", "other")
+    trials = pairs.groupBy("one", F.pmod(draw, F.lit(_TRIALS)))
+    return trials.agg(F.min_by("other", draw).alias("other")).select("one", "other")
+
+
+def _pairs_across_groups(buckets: _Buckets, work: Workspace) -> DataFrame:
+    """All pairs of lines that share a bucket and are not yet in one group.
+
+    The largest group of a bucket is dealt out over tiles, and only the others visit every tile.
+    """
+    line, host = F.struct("group", "entry"), F.col("other.group")
+    tiles = F.ceil(F.col("size") / TILE)
     met_once = (host == F.col("largest")) | (host < F.col("one.group"))
 
     def matches(is_own: Column) -> DataFrame:
-        own, tile = members.where(is_own), F.pmod(F.xxhash64("serial"), tiles)
+        own, tile = buckets.postings.where(is_own), F.pmod(F.xxhash64("serial"), tiles)
         hosts = own.select("bucket", tile.alias("tile"), line.alias("other"))
         visitors = own.where(F.col("group") != F.col("largest")).select(
             "bucket",
@@ -275,7 +344,7 @@ def _pairs_across_groups(members: DataFrame, work: Workspace) -> DataFrame:
         met = visitors.join(hosts.hint("merge"), ["bucket", "tile"]).where(met_once)
         return rare_words.matches(met.select("one.entry", "other.entry").toDF("one", "other"))
 
-    return _in_parts(matches, n_members, work)
+    return _in_parts(matches, buckets.n_postings, work)
 
 
 def _similar(

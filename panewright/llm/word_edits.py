@@ -24,7 +24,8 @@ _STRETCH_BYTES = 1024 * _SYMBOL_BYTES
 
 def normal_words(line: Column) -> Column:
     """The words of a line in lower case, without its punctuation and white space."""
-    return F.regexp_extract_all(F.lower(line), F.lit(r"(?U)\w+"), 0)
+    # Naming the plain letters first spares most characters a look into the Unicode tables.
+    return F.regexp_extract_all(F.lower(line), F.lit(r"(?U)[a-z\w]+"), 0)
 
 
 def word_codes(words: Column) -> Column:

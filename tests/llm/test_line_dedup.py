@@ -184,7 +184,8 @@ def test_lines_that_are_mostly_one_passage_do_not_meet_pair_by_pair(spark, monke
     rng, met, matches = random.Random(19), [], rare_words.matches
     passage = words(rng, 60)
     lengths = [rng.randint(13, 18) for _ in range(400)]
-    texts = [" ".join(words(rng, length) + passage) for length in [15, *lengths]]
+    own = ([f"{word}{n}" for word in words(rng, size)] for n, size in enumerate([15, *lengths]))
+    texts = [" ".join(line + passage) for line in own]
 
     def counted(meetings):
         met.append(meetings.count())
@@ -196,6 +197,50 @@ def test_lines_that_are_mostly_one_passage_do_not_meet_pair_by_pair(spark, monke
     assert sum(met) < len(texts)
 
 
+def test_a_crowd_is_united_although_its_most_copied_line_is_too_long(spark, monkeypatch):
+    rng, met, matches = random.Random(29), [], rare_words.matches
+    passage = words(rng, 56)
+    crowd = [" ".join(words(rng, rng.randint(11, 14)) + passage) for _ in range(32)]
+    texts = crowd + [" ".join(words(rng, 16) + passage)] * 2
+
+    def counted(meetings):
+        met.append(meetings.count())
+        return matches(meetings)
+
+    monkeypatch.setattr(rare_words, "matches", counted)
+    monkeypatch.setattr(rare_words, "_SAMPLE_STEP", 1)
+    cleaned = sorted(dedup_lines(table(spark, enumerate(texts))).collect())
+    assert [row.doc_id for row in cleaned if row.text] == [0, len(crowd)]
+    assert sum(met) < len(texts)
+
+
+def test_a_crowd_that_no_hub_unites_does_not_meet_pair_by_pair(spark, monkeypatch):
+    rng, met, matches = random.Random(31), [], rare_words.matches
+    passage = words(rng, 56)
+    crowd = [" ".join(words(rng, 14) + passage) for _ in range(600)]
+    # The most copied and barest line has its own words on the other side.
+    texts = crowd + [" ".join(passage + list("0123456789x"))] * 2
+
+    def counted(meetings):
+        met.append(meetings.count())
+        return matches(meetings)
+
+    monkeypatch.setattr(rare_words, "matches", counted)
+    cleaned = sorted(dedup_lines(table(spark, enumerate(texts))).collect())
+    assert [row.doc_id for row in cleaned if row.text] == [0, len(crowd)]
+    assert sum(met) < 10 * len(texts)
+
+
+def test_rounds_of_trials_neither_lose_nor_invent_a_link(spark, monkeypatch):
+    hubs = line_dedup._pairs_with_hubs
+    monkeypatch.setattr(line_dedup, "_COMMON", 1)
+    monkeypatch.setattr(line_dedup, "_MEETINGS_PER_POSTING", 0)
+    monkeypatch.setattr(line_dedup, "_pairs_with_hubs", lambda *given: hubs(*given).limit(0))
+    texts = fuzzy_corpus()
+    cleaned = sorted(dedup_lines(table(spark, enumerate(texts))).collect())
+    assert [row.text for row in cleaned] == by_all_pairs(texts, 80)
+
+
 def test_lines_that_edit_and_repeat_the_words_of_a_passage_lose_no_link(spark, monkeypatch):
     hubs = line_dedup._pairs_with_hubs
     monkeypatch.setattr(line_dedup, "_COMMON", 1)
