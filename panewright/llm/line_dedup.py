@@ -29,8 +29,6 @@ from panewright.llm.frames import (
     with_lookup,
 )
 from panewright.llm.groups import merge_groups
-from panewright.operators import combiners
-from panewright.operators.skew import with_group_totals
 
 # A bucket is searched in tiles of about this many lines.
 TILE = 256
@@ -44,6 +42,9 @@ _ROWS_PER_PART = 10_000_000
 # A task sorts the grams of about this many words.
 _WORDS_PER_TASK = 2_000_000
 
+# The working tables hold hashes and serial numbers, for which a dictionary is not worth its time.
+_PLAIN_NUMBERS = {"parquet.enable.dictionary": "false"}
+
 # A gram that occurs this often is a common passage.
 _COMMON = 32
 
@@ -94,7 +95,7 @@ def dedup_lines(
         raise ValueError("min_similarity must be above 0, up to 1")
     key, text = document_key(id_col, text_col), F.col(text_col)
     texts = docs.select(key.alias("doc"), text.alias("text"))
-    with Workspace(docs.sparkSession) as work:
+    with Workspace(docs.sparkSession, _PLAIN_NUMBERS) as work:
         occurrences = work.save(_occurrences(texts, min_similarity))
         copies = F.min("serial").alias("serial"), F.count("*").alias("copies")
         distinct = work.save(occurrences.groupBy("line").agg(*copies))
@@ -183,7 +184,9 @@ def _gram_matches(
 
     Common grams give no pairs. A second table has each `passage` of a `serial` with enough of them,
     and its `n_grams` there. A passage is named after one line that holds it, so most grams of a
-    long one get the same name.
+    long one get the same name. Two lines need to meet only under the greatest name that they share,
+    up to which both have enough grams. So a line leaves out its passages before that point, and
+    those with the most holders tend to be among them.
     """
     length, serial, at, other = (F.col(name) for name in ("n_words", "serial", "at", "other"))
     total = lines.agg(F.sum(length)).first()[0] or 0
@@ -223,9 +226,10 @@ def _gram_matches(
     pairs = found.where(other.isNotNull()).groupBy(serial.alias("one"), other, length)
     pairs = pairs.agg(F.sum("count").alias("count")).where(F.col("count") >= rare)
     held = found.where(other.isNull()).repartition(serial)
-    held = held.withColumn("total", F.sum("count").over(Window.partitionBy(serial)))
-    passages = held.where(F.col("total") >= common).groupBy(serial, "passage")
-    return pairs.select("one", "other"), work.save(passages.agg(F.sum("count").alias("n_grams")))
+    held = held.groupBy(serial, length, "passage").agg(F.sum("count").alias("n_grams"))
+    so_far = F.sum("n_grams").over(Window.partitionBy(serial).orderBy("passage"))
+    passages = held.withColumn("so_far", so_far).where(F.col("so_far") >= common)
+    return pairs.select("one", "other"), work.save(passages.select(serial, "passage", "n_grams"))
 
 
 def _in_parts(step: Callable[[Column], DataFrame], n_rows: int, work: Workspace) -> DataFrame:
@@ -369,10 +373,12 @@ def _later_occurrences(
     place = F.struct(F.col("doc.id").isNull().alias("unnamed"), "doc", "line_no")
     members = occurrences.join(lookup_side(work.save(repeated)), "line")
     members = work.save(members.select("group", place.alias("place")))
-    first = {"first": combiners.least("place")}
-    ranked = with_group_totals(members, ["group"], first, salt_by="place")
-    later = ranked.where(F.col("place") != F.col("first"))
-    return later.groupBy("place.doc").agg(F.collect_set("place.line_no").alias("line_nos"))
+    firsts = members.groupBy("group").agg(F.min("place").alias("place"))
+    firsts = firsts.select("place.doc", F.col("place.line_no").alias("first"))
+    places = members.select("place.doc", "place.line_no")
+    places = places.unionByName(firsts, allowMissingColumns=True)
+    later = F.array_except(F.collect_set("line_no"), F.collect_set("first")).alias("line_nos")
+    return places.groupBy("doc").agg(later).where(F.size("line_nos") > 0)
 
 
 def _without_lines(text: Column, line_nos: Column) -> Column:

@@ -24,8 +24,8 @@ _STRETCH_BYTES = 1024 * _SYMBOL_BYTES
 
 def normal_words(line: Column) -> Column:
     """The words of a line in lower case, without its punctuation and white space."""
-    # Naming the plain letters first spares most characters a look into the Unicode tables.
-    return F.regexp_extract_all(F.lower(line), F.lit(r"(?U)[a-z\w]+"), 0)
+    # Naming the plain letters and the space spares most characters a look into the Unicode tables.
+    return F.regexp_extract_all(F.lower(line), F.lit(r"(?U)([a-z\w]+) ?"), 1)
 
 
 def word_codes(words: Column) -> Column:
@@ -124,7 +124,8 @@ def codes_within_edits(one: Column, other: Column, limit: Column) -> Column:
     """`within_edits` for `word_codes`. Most pairs are settled by bounds that take linear time.
 
     From above, the words are compared in place, and then with one gap where it saves most. From
-    below, each word that only the longer line has takes an edit, and then each surplus repeat.
+    below, each word that only the longer line has takes an edit, and so does each surplus repeat.
+    Those are worth counting only in a line that is mostly repeats.
     """
     is_shorter, gap = F.size(one) <= F.size(other), F.abs(F.size(one) - F.size(other))
     short = F.when(is_shorter, one).otherwise(other)
@@ -137,12 +138,14 @@ def codes_within_edits(one: Column, other: Column, limit: Column) -> Column:
     in_place = F.size(F.array_remove(F.zip_with(one, other, lambda a, b: a.eqNullSafe(b)), True))
     gains = F.zip_with(agreeing(gap + 1), agreeing(1), lambda moved, still: moved - still)
     saving = F.aggregate(gains, F.lit(0), lambda best, gain: F.greatest(best + gain, F.lit(0)))
+    is_repetitive = 2 * F.size(F.array_distinct(long)) < F.size(long)
+    surplus = F.size(F.array_except(numbered_codes(long), numbered_codes(short)))
     symbols = F.array(word_symbols(one), word_symbols(other))
     return (
         F.when(in_place <= limit, True)
         .when(F.size(F.array_except(long, short)) > limit, False)
+        .when(is_repetitive & (surplus > limit), False)
         .when((gap > 0) & (in_place - saving <= limit), True)
-        .when(F.size(F.array_except(numbered_codes(long), numbered_codes(short))) > limit, False)
         .otherwise(bind(symbols, lambda both: within_edits(both[0], both[1], limit)))
     )
 

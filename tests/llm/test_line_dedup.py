@@ -2,6 +2,7 @@ import random
 import re
 from itertools import combinations
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -284,3 +285,42 @@ def test_choosing_many_lines_needs_no_shuffle_of_their_words(spark, monkeypatch)
         chosen = line_dedup._among(lines, wanted, work)
         assert "strategy=broadcast" in support.plan_of(chosen)
         assert sorted(chosen.collect()) == sorted(wanted.collect())
+
+
+def test_a_line_of_many_stock_phrases_is_not_searched_under_each(spark):
+    # Every made-up line has four of the phrases, of which no single one fills its quota.
+    rng = random.Random(37)
+    phrases = [[word.ljust(20, "x") for word in words(rng, 5)] for _ in range(12)]
+    lines = [
+        [word for phrase in rng.sample(phrases, 4) for word in words(rng, 20) + phrase]
+        + words(rng, 1)
+        for _ in range(200)
+    ]
+    texts = table(spark, enumerate(map(" ".join, lines)), "doc long, text string").coalesce(1)
+    with frames.Workspace(spark) as work:
+        coded = work.save(line_dedup._occurrences(texts, 0.8))
+        passages = line_dedup._gram_matches(coded, 0.8, work)[1].collect()
+    assert len({row.serial for row in passages}) == len(lines)
+    assert len(passages) <= 2 * len(lines)
+
+
+def test_lines_made_of_stock_phrases_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_COMMON", 3)
+    rng, texts = random.Random(41), []
+    for family in range(150):
+        phrases = [[f"{word}{family}" for word in words(rng, rng.randint(2, 6))] for _ in range(6)]
+        lines = []
+        for _ in range(4):
+            line = [word for phrase in rng.choices(phrases, k=rng.randint(2, 9)) for word in phrase]
+            lines += [line, altered(rng, line, len(line) // 5 + rng.randint(0, 1))]
+        texts.append("\n".join(map(" ".join, lines)))
+    cleaned = sorted(dedup_lines(table(spark, enumerate(texts))).collect())
+    assert [row.text for row in cleaned] == [by_all_pairs([text], 80)[0] for text in texts]
+
+
+@pytest.mark.alone
+def test_a_workspace_can_save_numbers_without_a_dictionary(spark):
+    with frames.Workspace(spark, line_dedup._PLAIN_NUMBERS) as work:
+        (file,) = work.save(spark.range(0, 1000, 1, 1).selectExpr("id % 3 AS n")).inputFiles()
+        assert not pq.read_metadata(file).row_group(0).column(0).has_dictionary_page
+    assert spark.conf.get("parquet.enable.dictionary", None) is None
