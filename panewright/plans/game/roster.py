@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panewright.functions.clock import ARRIVAL, MINUTE, SEQ, floor_time
+from panewright.operators.skew import dealt, estimated_rows
 from panewright.operators.transforms import fan_out
 from panewright.sources import records
 from panewright.sources.tables import BATTLE_HISTORY, BATTLE_MESSAGES
-from panewright.storage import cached
+from panewright.storage import cached, cached_on_disk
 from panewright.streaming.job import Job
 from panewright.streaming.keyed_table import DELETED, KeyedTable, distinct_sections, hashed_section
 from panewright.streaming.options import DEFAULT_OPTIONS, RunOptions
@@ -22,9 +23,14 @@ SIGHTING_ORDER = (ARRIVAL, SEQ, "is_live", "has_lost")
 # Sightings are stored in sections of this many seconds.
 SIGHTING_SECTION = 15 * MINUTE
 
+_PLAYER_MINUTE = ["player_id", "minute"]
+
 
 def sightings_in(battles: DataFrame, live: bool) -> DataFrame:
-    """Each side of each distinct battle whose id, name and team are all known."""
+    """Each side of each distinct battle whose id, name and team are all known, with its `minute`.
+
+    Copies are dropped in a shuffle by player and minute, which `versions_of` can use as it is.
+    """
 
     def side(*columns: str, lost: bool) -> dict[str, Column]:
         return dict(zip(("player_id", *PROFILE), map(F.col, columns)), has_lost=F.lit(lost))
@@ -33,7 +39,8 @@ def sightings_in(battles: DataFrame, live: bool) -> DataFrame:
     loser = side("loser_id", "loser_name", "loser_team_id", lost=True)
     sides = fan_out(battles, [ARRIVAL, SEQ], winner, loser).withColumn("is_live", F.lit(live))
     known = (F.col("player_id") != "") & (F.col("player_name") != "") & (F.col("team_id") != "")
-    return sides.where(known).distinct()
+    sightings = _with_minute(sides.where(known))
+    return dealt(sightings, _PLAYER_MINUTE, 2 * estimated_rows(battles)).distinct()
 
 
 def versions_of(sightings: DataFrame, anchors: DataFrame | None = None) -> DataFrame:
@@ -41,47 +48,48 @@ def versions_of(sightings: DataFrame, anchors: DataFrame | None = None) -> DataF
 
     Runs are found within each minute first, so a player who never rests is not one task's.
     """
-    single = sightings.select(
-        "player_id",
-        *PROFILE,
-        floor_time(ARRIVAL, MINUTE).alias("minute"),
-        F.struct(*SIGHTING_ORDER).alias("order"),
-        F.col(ARRIVAL).alias("valid_from"),
-        F.lit(1).alias("n_sightings"),
-        F.lit(0).alias("version_index"),
-    )
-    fragments = _runs(single, ["player_id", "minute"]).drop("minute", "run")
+    single = _with_minute(sightings).withColumn("n_sightings", F.lit(1))
+    unanchored = {"version_index": F.lit(0).cast("long"), "n_onwards": F.lit(None).cast("long")}
+    fragments = _runs(single, _PLAYER_MINUTE).withColumns(unanchored)
     if anchors is not None:
-        # Without an `order`, an anchor comes first.
-        fragments = fragments.unionByName(anchors.drop("valid_to"), allowMissingColumns=True)
-    in_order = Window.partitionBy("player_id").orderBy("run")
-    return _runs(fragments, ["player_id"]).select(
+        anchors = anchors.withColumnRenamed("valid_from", ARRIVAL)
+        fragments = fragments.unionByName(anchors, allowMissingColumns=True)
+    in_order = Window.partitionBy("player_id").orderBy(*SIGHTING_ORDER)
+    index = F.first("version_index").over(in_order) + F.row_number().over(in_order) - 1
+    return _runs(fragments, ["player_id"], F.col("n_onwards")).select(
         "player_id",
-        (F.first("version_index").over(in_order) + F.col("run")).alias("version_index"),
+        index.alias("version_index"),
         *PROFILE,
-        "valid_from",
-        F.lead("valid_from").over(in_order).alias("valid_to"),
+        F.col(ARRIVAL).alias("valid_from"),
+        F.lead(ARRIVAL).over(in_order).alias("valid_to"),
         "n_sightings",
     )
 
 
-def revised_versions(stored: DataFrame, known: DataFrame, fresh: DataFrame) -> DataFrame:
+def cuts_of(fresh: DataFrame) -> DataFrame:
+    """Per player, the arrival of their earliest `fresh` sighting and the number of those."""
+    players = fresh.groupBy("player_id")
+    return players.agg(F.min(ARRIVAL).alias("cut"), F.count("*").alias("n_fresh"))
+
+
+def revised_versions(
+    stored: DataFrame, known: DataFrame, fresh: DataFrame, cuts: DataFrame
+) -> DataFrame:
     """The versions to write for `fresh` sightings, given the `known` ones from that time on.
 
-    A player is replayed from their earliest fresh sighting, anchored in the version before it.
+    A player is replayed from their row of `cuts`, anchored in the version before it. The anchor's
+    `n_onwards` counts all sightings since it began, so it keeps those that no later version takes.
     More sightings never make fewer versions, so none has to be removed.
     """
-    cuts = fresh.groupBy("player_id").agg(F.min(ARRIVAL).alias("cut"))
-    replayed = known.join(cuts, "player_id").where(F.col(ARRIVAL) >= F.col("cut")).drop("cut")
+    replayed = known.join(cuts, "player_id").where(F.col(ARRIVAL) >= F.col("cut"))
     reached = stored.join(cuts, "player_id").where(F.coalesce("valid_to", "cut") >= F.col("cut"))
     from_here_on = F.sum("n_sightings").over(Window.partitionBy("player_id"))
     anchors = (
-        reached.withColumn("n_sightings", from_here_on)
+        reached.withColumn("n_onwards", from_here_on + F.col("n_fresh"))
         .where(F.col("valid_from") < F.col("cut"))
-        .join(replayed.groupBy("player_id").count(), "player_id", "left")
-        .withColumn("n_sightings", F.col("n_sightings") - F.coalesce("count", F.lit(0)))
+        .select("player_id", "version_index", *PROFILE, "valid_from", "n_onwards")
     )
-    return versions_of(fresh.unionByName(replayed), anchors.select(stored.columns))
+    return versions_of(fresh.select(known.columns).union(replayed.select(known.columns)), anchors)
 
 
 def player_roster_history(
@@ -103,33 +111,48 @@ def player_roster_history(
                 return
             since = min(map(int, periods))
             known = sightings.read([name for name in sightings.sections() if int(name) >= since])
-            with cached(seen.join(known, list(SIGHTING_ORDER), "left_anti")) as fresh:
+            # A copy lies in the same period as its original.
+            unknown = seen.join(sightings.read(periods), list(SIGHTING_ORDER), "left_anti")
+            with cached(unknown.drop("minute")) as fresh, cached(cuts_of(fresh)) as cuts:
                 # Versions go first. After a crash in between, the same sightings are still fresh.
                 table.merge(
                     batch_id,
-                    lambda stored: written(revised_versions(stored, known, fresh)),
-                    distinct_sections(fresh, by_player),
+                    lambda stored: written(revised_versions(stored, known, fresh, cuts)),
+                    distinct_sections(cuts, by_player),
                 )
                 sightings.merge(batch_id, lambda _: written(fresh), sections=[])
 
-    sightings.create_if_missing(sightings_in(job.load(BATTLE_HISTORY), live=False))
-    table.create_if_missing(versions_of(sightings.read()))
+    # The archive may have changed since an earlier start, and versions must match what is stored.
+    resumes = (job.folder / "sightings").exists()
+    with cached_on_disk(sightings_in(job.load(BATTLE_HISTORY), live=False)) as archived:
+        sightings.create_if_missing(archived.drop("minute"))
+        table.create_if_missing(versions_of(sightings.read() if resumes else archived))
     job.add_sink("merge", records.battles(job.read(BATTLE_MESSAGES), options.strict), merge)
     job.run()
     return table.read()
 
 
-def _runs(fragments: DataFrame, keys: list[str]) -> DataFrame:
-    """Merge the consecutive fragments of each group that agree in `PROFILE`, as `run` 0, 1, ..."""
-    in_order, profile = Window.partitionBy(*keys).orderBy("order"), F.struct(*PROFILE)
+def _with_minute(sightings: DataFrame) -> DataFrame:
+    """Add `minute` where it is missing. Computing it anew would cost another shuffle."""
+    if "minute" in sightings.columns:
+        return sightings
+    return sightings.withColumn("minute", floor_time(ARRIVAL, MINUTE))
+
+
+def _runs(fragments: DataFrame, keys: list[str], n_onwards: Column | None = None) -> DataFrame:
+    """Merge the consecutive fragments of each group that agree in `PROFILE` into the first of them.
+
+    A run has the sightings from its start onwards, less those from the next run's start onwards.
+    They are counted here, except for fragments that bring their own `n_onwards`.
+    """
+    latest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, SIGHTING_ORDER))
+    counted = F.sum("n_sightings").over(latest_first.rowsBetween(Window.unboundedPreceding, 0))
+    profile, onwards = F.struct(*PROFILE), F.col("n_onwards")
+    starts = ~profile.eqNullSafe(F.lead(profile).over(latest_first))
+    marks = {"starts": starts, "n_onwards": F.coalesce(F.lit(n_onwards), counted)}
     return (
-        fragments.withColumn("changes", profile != F.lag(profile).over(in_order))
-        .withColumn("run", F.count_if("changes").over(in_order))
-        .groupBy(*keys, "run", *PROFILE)
-        .agg(
-            F.min("order").alias("order"),
-            F.min("valid_from").alias("valid_from"),
-            F.sum("n_sightings").alias("n_sightings"),
-            F.max("version_index").alias("version_index"),
-        )
+        fragments.withColumns(marks)
+        .where("starts")
+        .withColumn("n_sightings", onwards - F.lag(onwards, default=0).over(latest_first))
+        .drop(*marks)
     )
