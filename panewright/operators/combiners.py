triggered_aggregate: measure panes in the pass that cuts them

Symptom: A caller's aggregate under a trigger shuffled 220 MB for 35 MB of sales.
Evidence: All 2,361,841 sales were scanned, shuffled and sorted twice, once to cut panes and once to number rows, and then shuffled again to join the two.
Fix: Each row gets its pane in the one sorted pass and is then aggregated, without a join. Crowded windows, triggers that fire once and values that Arrow cannot hold keep the join.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 656 -> 506 s, shuffle 2.24 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 4.10 -> 2.11 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 273 -> 117 MB; at 6 GB of input CPU 2745 -> 2004 s, shuffle 13.59 -> 7.80 GB, spill 0.00 -> 0.00 GB, read 23.76 -> 12.27 GB, longest task 21 -> 13 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 660 -> 480 s, shuffle 2.20 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 4.04 -> 2.10 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 273 -> 117 MB.

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 # A sketch of 2**14 registers has a standard error of 0.8% and takes at most 16 kB.
@@ -87,6 +87,15 @@ def from_rows(measures: Measures) -> list[Column]:
     ]
 
 
+def unused_columns(rows: DataFrame, measures: Measures) -> set[str]:
+    """The columns of `rows` that `from_rows` is known to do without."""
+    aggregate = rows.agg(F.count("*"), *from_rows(measures))._jdf.queryExecution().analyzed()
+    references = aggregate.references().toSeq()
+    used = {references.apply(n).name() for n in range(references.size())}
+    # Spark moves some expressions into a step of their own, which may use any column.
+    return set(rows.columns) - used if used <= set(rows.columns) else set()
+
+
 def from_partials(measures: Measures) -> list[Column]:
     """Aggregates that merge the partial results of `from_rows`."""
     return [measure.combine(F.col(name)).alias(name) for name, measure in measures.items()]

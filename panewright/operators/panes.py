@@ -9,8 +9,10 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.errors import PySparkTypeError, UnsupportedOperationException
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegralType, LongType, StructField, StructType
 
 from panewright.functions.clock import ARRIVAL, MICROS, SEQ, add_seconds, floor_div
@@ -77,7 +79,8 @@ def accumulating(panes: DataFrame, total_name: str = "total") -> DataFrame:
 class FixedPanes:
     """The steps of `pane_aggregate`, which a stream takes for each micro-batch.
 
-    Integers are summed while the panes are cut. Other measures take a join and an aggregate more.
+    Integers are summed while the panes are cut. Other measures take an aggregate more, and also a
+    join where their values cannot come along with the rows, as in a `crowded` window.
     `n_rows` is about how many rows there are, which decides the number of tasks.
     """
 
@@ -110,6 +113,11 @@ class FixedPanes:
         lateness = None if self.time_col == ARRIVAL else self.lateness
         return assign_windows(rows, self.window, self.time_col, lateness).drop("window_start")
 
+    def unused_columns(self, assigned: DataFrame) -> set[str]:
+        """The columns that neither place a row in its pane nor go into the `measures`."""
+        others = assigned.drop(*self.group, ARRIVAL, SEQ).columns
+        return combiners.unused_columns(assigned, self.measures).intersection(others)
+
     def number(self, assigned: DataFrame) -> DataFrame:
         """Add `row_number`, counted from 1 within key and window in the order of arrival."""
         if not self.crowded:
@@ -121,32 +129,26 @@ class FixedPanes:
 
     def cut(self, assigned: DataFrame) -> DataFrame:
         """The panes of these rows alone, with `last_row_number` and with partial measures."""
-        trigger, end = self.trigger, F.timestamp_micros("end_us")
-        narrow = assigned.select(
-            *self.keys,
-            F.unix_micros("window_end").alias("end_us"),
-            F.unix_micros(ARRIVAL).alias("arrival_us"),
-            SEQ,
-            amount_of(assigned, None if self.measures else self.value).alias("amount"),
-        )
-        cut = cut_crowded if self.crowded else _cut_by_timer if trigger.delay else _cut_by_count
-        group = [*self.keys, "end_us"]
-        panes = cut(narrow if self.crowded else self._dealt(narrow, group), group, trigger)
+        if in_one_pass := self._can_carry_values(assigned):
+            panes = self._cut_with_measures(assigned)
+            sums, measures = ["n_rows", "running_rows"], ["_measures.*"]
+        else:
+            panes = self._cut_with_totals(assigned)
+            sums, measures = ["n_rows", "total", "running_rows", "running_total"], []
+        trigger, end = self.trigger, F.col("window_end")
         if trigger.once:
             panes = panes.where(F.col("pane_index") == 0)
         panes = panes.withColumn("_firing", _firing(trigger, end, self.lateness)).select(
             *self.keys,
             add_seconds(end, -self.window.size).alias("window_start"),
-            end.alias("window_end"),
+            end,
             "pane_index",
             "_firing.*",
-            "n_rows",
-            "total",
-            "running_rows",
-            "running_total",
+            *sums,
             F.col("running_rows").alias("last_row_number"),
+            *measures,
         )
-        return self._measured(panes, assigned) if self.measures else panes
+        return self._measured(panes, assigned) if self.measures and not in_one_pass else panes
 
     def continued(self, panes: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
         """Let indexes and running values go on from each window's `earlier` pane, if it has one."""
@@ -159,8 +161,7 @@ class FixedPanes:
         if not self.measures:
             return panes
         pane, names = [*self.group, "pane_index"], {n: _RUNNING + n for n in self.measures}
-        so_far = Window.partitionBy(*self.group).orderBy("pane_index")
-        so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        so_far = self._panes_so_far()
         merged = {names[n]: combiners.over(m, F.col(n), so_far) for n, m in self.measures.items()}
         if not self.crowded and all(column is not None for column in merged.values()):
             if earlier is not None:
@@ -185,6 +186,62 @@ class FixedPanes:
     def _dealt(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         return dealt(rows, keys, self.n_rows * math.ceil(self.window.size / self.window.period))
 
+    def _cut_with_totals(self, assigned: DataFrame) -> DataFrame:
+        narrow = assigned.select(*self._cutter_input(assigned), SEQ)
+        trigger, group = self.trigger, [*self.keys, "end_us"]
+        cut = cut_crowded if self.crowded else _cut_by_timer if trigger.delay else _cut_by_count
+        panes = cut(narrow if self.crowded else self._dealt(narrow, group), group, trigger)
+        return panes.withColumn("window_end", F.timestamp_micros("end_us"))
+
+    def _can_carry_values(self, assigned: DataFrame) -> bool:
+        """With `once`, rows after the first pane are lost, and their values are never computed."""
+        if not self.measures or self.crowded or self.trigger.once:
+            return False
+        values, _ = self._with_values(assigned)
+        return _fits_arrow(values.schema)
+
+    def _with_values(self, assigned: DataFrame) -> tuple[DataFrame, Measures]:
+        """The rows narrowed to what they add to each measure, and the measures of those columns."""
+        values = {f"_value_{n}": measure.value for n, measure in enumerate(self.measures.values())}
+        measures = {
+            name: replace(measure, value=F.col(column))
+            for (name, measure), column in zip(self.measures.items(), values)
+        }
+        rows = assigned.withColumns(values)
+        return rows.drop(*replace(self, value=measures).unused_columns(rows)), measures
+
+    def _cut_with_measures(self, assigned: DataFrame) -> DataFrame:
+        """Rows get their pane while they are in order, so they are read and sorted only once."""
+        ordered = self._dealt(assigned, self.group).sortWithinPartitions(*self.group, ARRIVAL, SEQ)
+        rows, measures = self._with_values(ordered)
+        if self.trigger.delay:
+            cutter = _timed_cutter([*self.keys, "end_us"], self.trigger)
+            schema = StructType([*rows.schema, StructField("_pane", LongType())])
+            rows = rows.withColumn("_row", F.struct(*self._cutter_input(rows)))
+            # Spark forgets how rows are partitioned once they have been through Python.
+            placed = self._dealt(rows.mapInArrow(cutter.place, schema), self.group)
+        else:
+            placed = rows.withColumn("_pane", _pane_by_count(self.group, self.trigger))
+        panes = placed.groupBy(*self.group, F.col("_pane").alias("pane_index")).agg(
+            F.unix_micros(F.min(ARRIVAL)).alias("first_us"),
+            F.unix_micros(F.max(ARRIVAL)).alias("last_us"),
+            F.count("*").alias("n_rows"),
+            F.struct(*combiners.from_rows(measures)).alias("_measures"),
+        )
+        return panes.withColumn("running_rows", F.sum("n_rows").over(self._panes_so_far()))
+
+    def _cutter_input(self, assigned: DataFrame) -> list[Column | str]:
+        return [
+            *self.keys,
+            F.unix_micros("window_end").alias("end_us"),
+            F.unix_micros(ARRIVAL).alias("arrival_us"),
+            amount_of(assigned, None if self.measures else self.value).alias("amount"),
+        ]
+
+    def _panes_so_far(self) -> WindowSpec:
+        in_order = Window.partitionBy(*self.group).orderBy("pane_index")
+        return in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
     def _measured(self, panes: DataFrame, assigned: DataFrame) -> DataFrame:
         """Aggregate the rows of each pane, which are those between two row numbers."""
         panes, last = panes.drop("total", "running_total"), F.col("_pane.last_row_number")
@@ -213,6 +270,14 @@ def amount_of(rows: DataFrame, value: str | None) -> Column:
     return F.coalesce(value, F.lit(0)).cast("long")
 
 
+def _fits_arrow(schema: StructType) -> bool:
+    try:
+        to_arrow_schema(schema, error_on_duplicated_field_names_in_struct=True)
+    except (PySparkTypeError, UnsupportedOperationException):
+        return False
+    return True
+
+
 def _cut_by_count(rows: DataFrame, group: list[str], trigger: Trigger) -> DataFrame:
     """Without a timer, a row's pane follows from its position among on-time or late rows."""
     late = F.col("arrival_us") >= F.col("end_us")
@@ -248,15 +313,31 @@ def _cut_by_count(rows: DataFrame, group: list[str], trigger: Trigger) -> DataFr
     )
 
 
-def _cut_by_timer(rows: DataFrame, group: list[str], trigger: Trigger) -> DataFrame:
-    """Each group's `rows` must lie in one partition."""
-    cutter = TimedPaneCutter(
+def _pane_by_count(group: list[str], trigger: Trigger) -> Column:
+    """A row's `pane_index` without a timer, from the on-time and late panes opened up to it."""
+    late = F.col(ARRIVAL) >= F.col("window_end")
+    in_order = Window.partitionBy(*group).orderBy(ARRIVAL, SEQ)
+
+    def opened(belongs: Column, size: int | None) -> Column:
+        n_rows = F.count_if(belongs).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+        return floor_div(n_rows - 1, size) + 1 if size else F.least(n_rows, F.lit(1))
+
+    return opened(~late, trigger.count) + opened(late, trigger.late_count) - 1
+
+
+def _timed_cutter(group: list[str], trigger: Trigger) -> TimedPaneCutter:
+    return TimedPaneCutter(
         group=tuple(group),
         delay_us=trigger.delay * MICROS,
         count=trigger.count,
         require_both=trigger.require_both,
         late_count=trigger.late_count,
     )
+
+
+def _cut_by_timer(rows: DataFrame, group: list[str], trigger: Trigger) -> DataFrame:
+    """Each group's `rows` must lie in one partition."""
+    cutter = _timed_cutter(group, trigger)
     summary = [StructField(name, LongType()) for name in SUMMARY_COLUMNS]
     schema = StructType([*(rows.schema[name] for name in group), *summary])
     ordered = rows.sortWithinPartitions(*group, "arrival_us", SEQ)

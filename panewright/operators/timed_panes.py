@@ -51,6 +51,18 @@ class TimedPaneCutter:
         if last_pane is not None:
             yield last_pane
 
+    def place(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Replace the struct `_row` by the index of its `_pane`, and pass other columns on."""
+        last_pane = None
+        for batch in filter(len, batches):
+            panes = self._cut(pa.RecordBatch.from_struct_array(batch["_row"]), last_pane)
+            sizes = panes["n_rows"].to_numpy().copy()
+            if last_pane is not None:
+                sizes[0] -= last_pane["n_rows"][0].as_py()
+            indexes = np.repeat(panes["pane_index"].to_numpy(), sizes)
+            yield batch.drop_columns("_row").append_column("_pane", pa.array(indexes))
+            last_pane = panes[-1:]
+
     def _cut(self, batch: pa.RecordBatch, last_pane: pa.RecordBatch | None) -> pa.RecordBatch:
         """Summarise a batch. The previous batch's last pane may go on, so it is the first row."""
         groups = batch.select(self.group)

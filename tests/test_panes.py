@@ -187,6 +187,46 @@ def test_any_combiner_over_doubles_equals_a_replay(spark, crowded):
     assert rows_of(panes.select(columns)) == expected
 
 
+@pytest.mark.parametrize("trigger", TRIGGERS, ids=str)
+def test_measures_equal_a_replay_with_null_keys_and_copies(spark, tiny_arrow_batches, trigger):
+    rows, groups, size = random_rows(3), defaultdict(list), 20 * SECOND
+    for key, arrival, seq, value, sold in rows:
+        groups[key, sold - sold % size, sold - sold % size + size].append((arrival, seq, value))
+    expected = [
+        (*group, *pane)
+        for group, members in groups.items()
+        for pane in replay_window(members, trigger, group[-1], 40)
+    ]
+    table = frame(spark, rows, SCHEMA).withColumnRenamed("v", "amount")
+    measures = {"total": combiners.total("amount")}
+    panes = pane_aggregate(table, ["key"], Tumbling(20), trigger, measures, "event_ts", 40)
+    found = rows_of(panes.select("key", "window_start", "window_end", *OUTCOME))
+    assert found == in_order(expected)
+
+
+@pytest.mark.parametrize(
+    "value",
+    [
+        "null",
+        "nullif(v, 1)",
+        "map('v', array(v * 1.5, null))",
+        "parse_json(string(v))",
+        "collate(concat('a', v), 'UTF8_LCASE')",
+        "timestamp_ntz'2025-03-09 02:30:00' + make_dt_interval(int(v))",
+        "make_ym_interval(int(v))",
+        "make_interval(0, int(v))",
+        "struct(v, v)",
+    ],
+)
+def test_a_measure_may_have_values_of_any_type(spark, value):
+    rows = one_window(spark, (1, 1), (15, 2)).withColumn("v", F.expr(value))
+    text = Combiner(rows.v, F.max, start=lambda values: F.max(values.cast("string")))
+    rule = ["key"], Tumbling(20), Trigger(5, 10), {"text": text}
+    expected = rows_of(rows.select(rows.v.cast("string")))
+    assert rows_of(pane_aggregate(rows, *rule).select("text")) == expected
+    assert pane_aggregate(rows.where("seq < 0"), *rule).isEmpty()
+
+
 def test_a_column_of_doubles_is_summed_too(spark):
     halves = one_window(spark, (1, 1), (2, 2), (3, 4)).withColumn("v", F.col("v") / 2)
     panes = pane_aggregate(halves, ["key"], Tumbling(20), Trigger(count=2), "v")

@@ -163,3 +163,12 @@ def test_running_measures_cut_and_shuffle_their_panes_only_once(spark):
     assert plan_of(panes).count("Exchange") <= 5
     found = sorted(panes.select("pane_index", "mean", "running_mean", "running_low").collect())
     assert found == [(n, 5 * n + 2, (5 * n + 4) / 2, 0) for n in range(100)]
+
+
+@pytest.mark.parametrize("trigger, shuffles", [(Trigger(5, 10), 2), (Trigger(5), 1)], ids=str)
+def test_measured_panes_scan_their_rows_once_and_need_no_join(spark, trigger, shuffles):
+    rows = one_key(spark, 500, 1_000).withColumn("note", F.lit("unused")).localCheckpoint()
+    panes = pane_aggregate(rows, ["key"], Tumbling(20), trigger, {"mean": combiners.mean("seq")})
+    plan = plan_of(panes)
+    assert [plan.count(step) for step in ("Scan", "Exchange", "Join")] == [1, shuffles, 0]
+    assert plan.count("note#") == 1
