@@ -10,6 +10,7 @@ from panewright.functions.clock import utc_day
 from panewright.plans.game.battles import BATTLE_KEY
 from panewright.plans.retail.profit import labelled_profit
 from panewright.plans.retail.sales import CITIES, count_and_profit
+from panewright.session import packing_small_files
 from panewright.sources import records
 from panewright.sources.text_files import BATTLE_FILES, FILES_BY_FEED, STORE_FILES, split_lines
 from panewright.streaming.job import Job
@@ -34,9 +35,10 @@ def text_scan(
         lines = lines.select(F.lit(feed).alias("feed"), "file_name", F.col("value").alias("line"))
         BatchFolder(job.folder / "lines" / feed).write(batch_id, lines)
 
-    for feed in feeds:
-        job.add_sink(feed, job.read(FILES_BY_FEED[feed]), partial(scan, feed))
-    job.run()
+    with packing_small_files(spark):
+        for feed in feeds:
+            job.add_sink(feed, job.read(FILES_BY_FEED[feed]), partial(scan, feed))
+        job.run()
     return BatchFolder(job.folder / "lines").read("feed string, file_name string, line binary")
 
 

@@ -133,6 +133,31 @@ def test_every_file_under_a_folder_is_read_or_reported(spark, tmp_path, caplog,
     assert all(name in caplog.text for name in hidden)
 
 
+@pytest.mark.parametrize("mode", [Mode.BATCH, Mode.DRAIN])
+def test_many_small_files_are_scanned_in_few_tasks(spark, tmp_path, mode):
+    folder, copies = tmp_path / "in", range(40)
+    folder.mkdir()
+    for copy in copies:
+        write_files(folder / str(copy))
+    job = Deployment(spark, tmp_path, "text_scan", feeds=["store"])
+    with overriding(spark, {"spark.sql.files.minPartitionNum": "2"}):
+        before = dict(spark.conf.getAll)
+        lines = job.run(mode, sources={"store_files": str(folder)})
+        assert dict(spark.conf.getAll) == before
+    assert 2 <= len(lines.inputFiles()) <= 3
+    expected = [(f"{copy}/{name}", line) for copy in copies for name, line in lines_of_files(True)]
+    assert rows_of(lines.drop("feed")) == sorted(expected)
+
+
+def test_a_scan_keeps_the_cost_of_a_file_that_the_session_names(spark, tmp_path):
+    write_files(tmp_path / "in")
+    job = Deployment(spark, tmp_path, "text_scan", feeds=["battle"])
+    settings = {"spark.sql.files.minPartitionNum": "1", "spark.sql.files.openCostInBytes": "1g"}
+    with overriding(spark, settings):
+        lines = job.run(sources={"battle_files": str(tmp_path / "in")})
+    assert len(lines.inputFiles()) == sum(map(bool, FILES.values()))
+
+
 def test_published_lines_keep_their_numbers_and_take_their_time_from_line_or_file(spark, tmp_path):
     folder = tmp_path / "in"
     folder.mkdir()
