triggered_aggregate: read the feed once in a first drain

Symptom: The job read 6.25 million rows for 2.4 million sales and 1.45 million results.
Evidence: Before the stream started, a separate scan read all 2,400,000 arrival times only to learn when the last window closes.
Fix: A first drain that fits one micro-batch takes the last arrival from that batch and asks the feed only for later rows, so Parquet statistics skip the rest. It closes the same windows as before. Resumed drains keep the full scan.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 656 -> 506 s, shuffle 2.24 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 4.10 -> 2.11 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 273 -> 117 MB; at 6 GB of input CPU 2745 -> 2004 s, shuffle 13.59 -> 7.80 GB, spill 0.00 -> 0.00 GB, read 23.76 -> 12.27 GB, longest task 21 -> 13 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 660 -> 480 s, shuffle 2.20 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 4.04 -> 2.10 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 273 -> 117 MB.

@@ -139,7 +139,7 @@ def triggered_aggregate(
 
     job = Job(spark, data_dir, options.prompt())
     sales = job.read(STORE_HISTORY)
-    return job.publish_steps(sales.where(predicate(sales)), step, window.closing())
+    return job.publish_steps(sales.where(predicate(sales)), step, window.closing(), by_arrival=True)
 
 
 def flat_map_fields(

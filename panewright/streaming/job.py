@@ -139,6 +139,12 @@ class Job:
         """Once a drain has read everything, the last arrival among the rows, in microseconds."""
         return self._last_arrival.value() if self._input_has_ended else None
 
+    def drains_in_first_batch(self) -> bool:
+        """Whether this is a first start that drains its files in one micro-batch."""
+        is_first_start = not (self._checkpoints / "results").exists()
+        reads_all = bool(self._feeds) and self._reads_all_at_once
+        return self.options.mode == Mode.DRAIN and is_first_start and reads_all
+
     def add_table(self, name: str, rows: DataFrame) -> None:
         """Append `rows` to the Parquet table `name` in the output folder, exactly once."""
         path = (self.folder / name).uri
@@ -211,24 +217,36 @@ class Job:
         closing: Closing,
         message: Column | None = None,
         drain_to: DrainTo = DrainTo.FEED,
+        by_arrival: bool = False,
     ) -> DataFrame:
-        """Like `publish`, for results that `step` computes from new rows and carried tables."""
+        """Like `publish`, for results that `step` computes from new rows and carried tables.
+
+        If windows are cut `by_arrival`, a first drain need not read the feed to find its end.
+        """
         if not rows.isStreaming:
             with cached(rows), Carry(rows.count()) as carry:
                 return self.publish(step(rows, carry), message)
         publisher = Publisher(self.folder, message, self.options.second_sink)
         store = CarryStore(BatchFolder(self._checkpoints / "carry"))
+        at_once = by_arrival and drain_to == DrainTo.FEED and self.drains_in_first_batch()
+        # Files are listed before the stream starts, so the drain passes none that it has not read.
+        feeds = [self.load(feed.table) for feed in self._feeds] if at_once else []
 
         def write(batch: DataFrame, batch_id: int) -> None:
             delay = self._watermark_delay() * MICROS
             with cached(batch), store.open(batch, batch_id, closing.last, delay) as carry:
+                if at_once and batch_id == 0:
+                    self._close_windows(carry, feeds)
                 results = step(batch.where(~F.col(IS_TICK)).drop(IS_TICK), carry)
                 store.save(batch_id, carry)
                 self._set_aside(batch_id, carry.stragglers)
                 publisher.write(results, batch_id)
 
         self.add_sink("results", self._with_ticks(rows, closing, drain_to), write)
-        self.run()
+        if at_once:
+            self._run_queries()
+        if not at_once or has_open_windows(self.folder):
+            self.run()
         return publisher.results(lambda: step(self.no_rows(rows), Carry(n_rows=0)))
 
     def split(
@@ -270,6 +288,21 @@ class Job:
         observed = rows.observe(name, arrival.alias("arrival"), close.alias("close"))
         return with_ticks(observed, self._ticks)
 
+    def _close_windows(self, carry: Carry, feeds: list[DataFrame]) -> None:
+        """Take the watermark of a micro-batch that holds all of `feeds` past their last close."""
+        if carry.n_rows:
+            # Only what arrived after the job's own rows can close later. The scan skips the rest.
+            last_arrival = carry.after.watermark + self._watermark_delay() * MICROS
+            is_later = F.col(ARRIVAL) > F.timestamp_micros(F.lit(last_arrival))
+            feeds = [feed.where(is_later) for feed in feeds]
+        close = F.unix_micros(self._closing.last).alias("close")
+        closes = reduce(DataFrame.union, (feed.select(close).dropna() for feed in feeds))
+        last = closes.orderBy(F.desc("close")).first()
+        if last or carry.n_rows:
+            watermark = (last.close if last else carry.after.last_close) + _MILLISECOND
+            carry.after = carry.after._replace(watermark=watermark)
+            self._ticks.note(watermark)
+
     def _tick_past(self, instant: int) -> None:
         watermark = instant + _MILLISECOND
         self._ticks.note(watermark, tick=watermark + self._watermark_delay() * MICROS)
