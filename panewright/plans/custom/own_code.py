@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from panewright.functions.clock import ARRIVAL
 from panewright.operators import combiners
 from panewright.operators.combiners import Combiner, Measures
-from panewright.operators.panes import PANE_COLUMNS
+from panewright.operators.panes import PANE_COLUMNS, FixedPanes
 from panewright.operators.reducers import Reducer
 from panewright.operators.transforms import RowFunction, fan_out, filter_map, flat_map
 from panewright.operators.triggers import Trigger
@@ -133,13 +133,21 @@ def triggered_aggregate(
     reports = [{"mode": F.lit(mode), **columns[mode]} for mode in pane_modes]
 
     def step(sales: DataFrame, carry: Carry) -> DataFrame:
+        # Carried rows need the same columns in every run.
+        sales = sales.withColumns(blanks)
         panes = fired_panes(sales, carry, ["store_id"], window, trigger, measures)
         pane = ["store_id", *PANE_COLUMNS]
         return fan_out(panes, pane, *reports).select("mode", *pane, *own)
 
     job = Job(spark, data_dir, options.prompt())
     sales = job.read(STORE_HISTORY)
-    return job.publish_steps(sales.where(predicate(sales)), step, window.closing(), by_arrival=True)
+    sales, unused = sales.where(predicate(sales)), []
+    # Stragglers are set aside with all their columns, but a run of one batch has none.
+    if not sales.isStreaming or job.drains_in_first_batch():
+        rule = FixedPanes(["store_id"], window, trigger, measures)
+        unused = sorted(rule.unused_columns(rule.assign(sales)))
+    blanks = {name: F.lit(None).cast(sales.schema[name].dataType) for name in unused}
+    return job.publish_steps(sales.drop(*unused), step, window.closing(), by_arrival=True)
 
 
 def flat_map_fields(

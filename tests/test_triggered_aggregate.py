@@ -2,10 +2,12 @@
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
+from panewright.operators.combiners import Combiner
 from panewright.plans.custom.own_code_sql import TRIGGERED_AGGREGATE
-from panewright.storage import SharedPath
+from panewright.storage import SharedPath, cached
 from panewright.streaming.carry import CarryStore
 from panewright.streaming.job import Job, has_open_windows
 from panewright.streaming.options import Mode
@@ -41,6 +43,35 @@ def test_a_first_drain_reads_no_row_beside_its_stream(spark, tmp_path, monkeypat
     assert not has_open_windows(SharedPath(spark, str(job.output)))
 
 
+@pytest.mark.parametrize("mode", [Mode.BATCH, Mode.DRAIN])
+def test_a_run_of_one_batch_holds_only_the_columns_it_uses(spark, tmp_path, monkeypatch, mode):
+    held = []
+
+    def noting(rows: DataFrame):
+        held.extend(name for name in rows.columns if not name.startswith("_"))
+        return cached(rows)
+
+    monkeypatch.setattr("panewright.streaming.job.cached", noting)
+    Deployment(spark, tmp_path, NAME).feed(SALES, sales(1)).run(mode)
+    assert held == ["seq", "arrival_ts", "store_id", "pieces_sold", "buy_rate", "sell_price"]
+
+
+@pytest.mark.parametrize(
+    "aggregate, expected",
+    [
+        ("max(PRODUCT_ID)", "P1"),
+        ("max_by(product_category, event_ts)", "Toys"),
+        ("max(struct(*).store_location)", "Pune"),
+        ("max(window(event_ts, '1 minute').end)", at(60)),
+        ("max(window_end)", at(20)),
+    ],
+)
+def test_an_aggregate_may_use_any_column(spark, tmp_path, aggregate, expected):
+    measures = {"found": Combiner(F.lit(1), F.max, start=lambda _: F.expr(aggregate))}
+    job = Deployment(spark, tmp_path, NAME, aggregate=lambda: measures)
+    assert rows_of(job.feed(SALES, sales(1)).run().select("found")) == [(expected,)] * 2
+
+
 def test_a_first_drain_takes_nulls_and_copies(spark, tmp_path):
     job = Deployment(spark, tmp_path, NAME).feed(SALES, odd_tables()[SALES])
     expected = run_sql(TRIGGERED_AGGREGATE, job.data)
