@@ -27,9 +27,10 @@ _PLAYER_MINUTE = ["player_id", "minute"]
 
 
 def sightings_in(battles: DataFrame, live: bool) -> DataFrame:
-    """Each side of each distinct battle whose id, name and team are all known, with its `minute`.
+    """Each side of each distinct battle whose id, name and team are all known.
 
-    Copies are dropped in a shuffle by player and minute, which `versions_of` can use as it is.
+    The archive loses its copies in a shuffle by player and `minute`, which `versions_of` can use
+    as it is. Live sightings gain nothing by that, since stored ones are mixed with them first.
     """
 
     def side(*columns: str, lost: bool) -> dict[str, Column]:
@@ -39,8 +40,10 @@ def sightings_in(battles: DataFrame, live: bool) -> DataFrame:
     loser = side("loser_id", "loser_name", "loser_team_id", lost=True)
     sides = fan_out(battles, [ARRIVAL, SEQ], winner, loser).withColumn("is_live", F.lit(live))
     known = (F.col("player_id") != "") & (F.col("player_name") != "") & (F.col("team_id") != "")
-    sightings = _with_minute(sides.where(known))
-    return dealt(sightings, _PLAYER_MINUTE, 2 * estimated_rows(battles)).distinct()
+    sightings = sides.where(known)
+    if not live:
+        sightings = dealt(_with_minute(sightings), _PLAYER_MINUTE, 2 * estimated_rows(battles))
+    return sightings.distinct()
 
 
 def versions_of(sightings: DataFrame, anchors: DataFrame | None = None) -> DataFrame:
@@ -113,7 +116,7 @@ def player_roster_history(
             known = sightings.read([name for name in sightings.sections() if int(name) >= since])
             # A copy lies in the same period as its original.
             unknown = seen.join(sightings.read(periods), list(SIGHTING_ORDER), "left_anti")
-            with cached(unknown.drop("minute")) as fresh, cached(cuts_of(fresh)) as cuts:
+            with cached(unknown) as fresh, cached(cuts_of(fresh)) as cuts:
                 # Versions go first. After a crash in between, the same sightings are still fresh.
                 table.merge(
                     batch_id,

@@ -47,6 +47,12 @@ def test_copies_and_runs_are_found_in_the_same_shuffle(spark, odd_dir):
     assert "SortAggregate" not in plan
 
 
+def test_live_copies_take_one_hash_table_on_either_side_of_their_shuffle(spark, odd_dir):
+    sightings = sightings_in(BATTLE_HISTORY.load(spark, str(odd_dir)), live=True)
+    stages = sightings._jdf.queryExecution().executedPlan().toString().split("Exchange")
+    assert [stage.count("HashAggregate") for stage in stages] == [1, 1]
+
+
 def test_odd_battles_give_the_same_history_in_any_order(spark, tmp_path):
     job, messages = Deployment(spark, tmp_path, "player_roster_history"), "battle_messages"
     job.feed("battle_history", odd_tables()["battle_history"])
